@@ -1,7 +1,8 @@
 """Validation and decoding of oracle responses, in built-in functions only.
 
-A response's ``result`` is ``0x`` and five 256-bit words in hex. The expressions here read the
-``result``, ``decimals`` and ``error`` columns of a response.
+A response's ``result`` is ``0x`` and five 256-bit words in hex. The expressions here read the ``result``,
+``decimals`` and ``error`` columns of a response. They cut the result as bytes, which takes constant time,
+where cutting text would count characters from its start.
 """
 
 from enum import IntEnum
@@ -12,11 +13,7 @@ from pyspark.sql import functions as F
 WORD_DIGITS = 64
 MAX_DECIMALS = 255
 
-# Decimal digits of the largest 80-bit round id.
-ROUND_ID_DIGITS = 25
-
 _ADDRESS = r"\A0x[0-9a-f]{40}\z"
-_RESULT = r"\A0x[0-9a-fA-F]{320}\z"
 
 
 class Word(IntEnum):
@@ -29,6 +26,12 @@ class Word(IntEnum):
     ANSWERED_IN_ROUND = 4
 
 
+_IS_WHOLE = f"""(
+    octet_length(result) = {len("0x") + len(Word) * WORD_DIGITS} AND startswith(result, '0x')
+    AND unhex(string(substring(binary(result), 3))) IS NOT NULL
+)"""
+
+
 def canonical_address() -> Column:
     """``feed_address`` as a join key. Mixed case in an address is only a checksum."""
     return F.lower("feed_address")
@@ -41,69 +44,68 @@ def is_valid_address(address: Column) -> Column:
 
 def is_decodable() -> Column:
     """Whether the call succeeded and returned five whole words."""
-    return F.col("error").isNull() & F.col("result").rlike(_RESULT)
+    return F.expr(f"error IS NULL AND {_IS_WHOLE}")
 
 
 def defect() -> Column:
     """The first reason why a response yields no price, or null for a good response."""
-    answer = word(Word.ANSWER)
-    return (
-        F.when(F.col("error").isNotNull(), "call_failed")
-        .when(F.col("result").isNull() | ~F.col("result").rlike(_RESULT), "malformed")
-        .when(F.col("decimals").isNull() | ~F.col("decimals").between(0, MAX_DECIMALS), "bad_decimals")
-        .when(_has_sign_bit(answer) | (answer == "0" * WORD_DIGITS), "not_positive")
-    )
-
-
-def word(which: Word) -> Column:
-    """The 64 hex digits of one word of ``result``."""
-    return F.substring("result", len("0x") + which * WORD_DIGITS + 1, WORD_DIGITS)
-
-
-def decoded(which: Word) -> Column:
-    """One word of a whole result as a number, under its lower-case name; null if it is too large."""
-    digits = word(which)
-    if which is Word.ANSWER:
-        number = signed_decimal(digits)
-    elif which in (Word.ROUND_ID, Word.ANSWERED_IN_ROUND):
-        number = unsigned_decimal(digits, ROUND_ID_DIGITS)
+    answer = _digits(Word.ANSWER)
+    return F.expr(f"""CASE
+        WHEN error IS NOT NULL THEN 'call_failed'
+        WHEN {_IS_WHOLE} IS NOT TRUE THEN 'malformed'
+        WHEN decimals IS NULL OR decimals < 0 OR decimals > {MAX_DECIMALS} THEN 'bad_decimals'
+        WHEN {_has_sign_bit(answer)} OR {answer} = repeat('0', {WORD_DIGITS}) THEN 'not_positive'
+    END""")
+
+
+def decoded(word: Word) -> Column:
+    """One word of a whole result as an exact number, under its lower-case name; null if it is too large.
+
+    Round ids have 80 bits and become ``decimal(25,0)``, the signed answer ``decimal(38,0)``, and times bigints.
+    """
+    if word is Word.ANSWER:
+        inverted = f"translate({_digits(word)}, '0123456789abcdefABCDEF', 'fedcba9876543210543210')"
+        negative = f"try_subtract(-1, {_unsigned_decimal(f'binary({inverted})', 1)})"
+        number = f"if({_has_sign_bit(_digits(word))}, {negative}, {_unsigned_decimal(*_place(word))})"
+    elif word in (Word.ROUND_ID, Word.ANSWERED_IN_ROUND):
+        number = f"try_cast({_unsigned_decimal(*_place(word))} AS DECIMAL(25, 0))"
     else:
-        number = unsigned_long(digits)
-    return number.alias(which.name.lower())
+        number = _unsigned_long(*_place(word))
+    return F.expr(f"{number} AS {word.name.lower()}")
 
 
-def unsigned_long(digits: Column) -> Column:
-    """An unsigned word as a bigint; null from 2^63 on."""
-    low = F.substring(digits, 49, 16)
-    return F.when(digits.startswith("0" * 48) & ~_has_sign_bit(low), F.conv(low, 16, 10).cast("bigint"))
+def answer_price() -> Column:
+    """The price of a good response: its answer over 10^decimals, each taken as the nearest double."""
+    # A hexadecimal floating-point literal rounds an answer of any width correctly.
+    wide = f"try_cast(concat('0x', {_digits(Word.ANSWER)}, 'p0') AS DOUBLE)"
+    answer = f"coalesce(double({_unsigned_long(*_place(Word.ANSWER))}), {wide})"
+    return F.expr(f"try_divide({answer}, try_cast(concat('1e', decimals) AS DOUBLE))")
 
 
-def unsigned_decimal(digits: Column, precision: int) -> Column:
-    """An unsigned word as an exact decimal; null if it has more than ``precision`` digits."""
-    return F.when(digits.startswith("0" * 32), _low_128_bits(digits).try_cast(f"decimal({precision},0)"))
+def _place(word: Word) -> tuple[str, int]:
+    """The bytes that hold a word, and the position of its first digit in them."""
+    return "binary(result)", len("0x") + word * WORD_DIGITS + 1
 
 
-def signed_decimal(digits: Column) -> Column:
-    """A two's-complement word as an exact decimal; null if it has more than 38 digits."""
-    inverted = F.translate(digits, "0123456789abcdefABCDEF", "fedcba9876543210543210")
-    negative = F.try_subtract(F.lit(-1), unsigned_decimal(inverted, 38))
-    return F.when(_has_sign_bit(digits), negative).otherwise(unsigned_decimal(digits, 38))
+def _cut(source: str, start: int, length: int) -> str:
+    return f"string(substring({source}, {start}, {length}))"
 
 
-def answer_price() -> Column:
-    """The price of a good response: its answer over 10^decimals, each taken as the nearest double."""
-    answer = word(Word.ANSWER)
-    # A hexadecimal floating-point literal rounds an answer of any width correctly.
-    wide = F.concat(F.lit("0x"), answer, F.lit("p0")).try_cast("double")
-    scale = F.concat(F.lit("1e"), F.col("decimals").cast("string")).try_cast("double")
-    return F.try_divide(F.coalesce(unsigned_long(answer).cast("double"), wide), scale)
+def _digits(word: Word) -> str:
+    return _cut(*_place(word), WORD_DIGITS)
 
 
-def _has_sign_bit(digits: Column) -> Column:
+def _has_sign_bit(digits: str) -> str:
     # The digits 8, 9 and a to f of either case all sort after 7.
-    return digits >= "8"
+    return f"{digits} >= '8'"
+
+
+def _unsigned_long(source: str, start: int) -> str:
+    low = _cut(source, start + 48, 16)
+    fits = f"{_cut(source, start, 48)} = repeat('0', 48) AND NOT {_has_sign_bit(low)}"
+    return f"if({fits}, bigint(conv({low}, 16, 10)), NULL)"
 
 
-def _low_128_bits(digits: Column) -> Column:
-    high, low = (F.conv(F.substring(digits, start, 16), 16, 10).cast("decimal(20,0)") for start in (33, 49))
-    return F.try_add(F.try_multiply(high, F.expr(f"{2**64}BD")), low)
+def _unsigned_decimal(source: str, start: int) -> str:
+    high, low = (f"CAST(conv({_cut(source, start + skip, 16)}, 16, 10) AS DECIMAL(20, 0))" for skip in (32, 48))
+    return f"if({_cut(source, start, 32)} = repeat('0', 32), try_add(try_multiply({high}, {2**64}BD), {low}), NULL)"

@@ -90,7 +90,7 @@ def profiles(prices: DataFrame) -> Panel:
     The dot product of two profiles is their similarity. A token with few closes, or flat ones, has none.
     """
     moving = close_series(prices).where(f"size(values) >= {MIN_PROFILE_CLOSES} AND array_min(values) < array_max(values)")
-    scaled = F.expr("transform(values, value -> (value - mean) / sqrt(variance * size(values)))")
+    scaled = F.expr("transform(values, value -> (value - mean) / sqrt(spread))")
     return Panel.of(moving.withColumn("values", scaled))
 
 

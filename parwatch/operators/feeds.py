@@ -7,8 +7,9 @@ from parwatch.config import MAX_PRICE_AGE
 from parwatch.functions import responses as response
 from parwatch.functions.clock import utc_date
 from parwatch.functions.responses import Word
-from parwatch.operators.ingest import good_responses, registry
+from parwatch.operators.ingest import oracle_updates, registry
 from parwatch.operators.skew import attach, with_previous
+from parwatch.sources import scratch
 
 # Round ids that lie this far apart belong to different phases of a feed, so none between them was missed.
 PHASE_LEAP = 2**32
@@ -58,18 +59,15 @@ def feed_reliability_daily(responses: DataFrame, stale_after: int = MAX_PRICE_AG
 
 def oracle_round_history(responses: DataFrame) -> DataFrame:
     """One row per oracle update, as first polled, compared with the feed's next lower round id."""
-    seen = (
-        good_responses(responses)
-        .select("feed_address", "polled_at", "price", *map(response.decoded, (Word.ROUND_ID, Word.UPDATED_AT)))
-        .dropna(subset=["round_id", "updated_at"])
-    )
+    seen = oracle_updates(responses, Word.ROUND_ID, Word.UPDATED_AT)
     earliest = F.max(F.struct(-F.unix_micros("polled_at"), "price", "updated_at"))
-    updates = seen.groupBy("feed_address", "round_id").agg(
+    first_polls = seen.groupBy("feed_address", "round_id").agg(
         F.min("polled_at").alias("first_polled_at"),
         F.count("*").alias("polls"),
         earliest["price"].alias("price"),
         earliest["updated_at"].alias("updated_at"),
     )
+    updates = scratch.materialize(first_polls, "updates")
     update = F.struct("round_id", "price", "updated_at")
     paired = with_previous(updates, "previous", update, key="feed_address", order=F.col("round_id"), span=_ROUND_BLOCK)
     step = F.col("round_id") - F.col("previous.round_id")

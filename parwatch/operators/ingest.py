@@ -7,6 +7,7 @@ from parwatch import schemas
 from parwatch.config import PEG
 from parwatch.functions import responses as response
 from parwatch.functions.clock import utc_date
+from parwatch.functions.columns import compute_once
 from parwatch.functions.responses import Word
 from parwatch.operators.skew import attach
 
@@ -49,6 +50,12 @@ def good_responses(responses: DataFrame) -> DataFrame:
     return good.withColumns({"feed_address": response.canonical_address(), "price": response.answer_price()})
 
 
+def oracle_updates(responses: DataFrame, *words: Word) -> DataFrame:
+    """The ``good_responses`` with some of their words decoded, where those fit their columns."""
+    decoded = compute_once(good_responses(responses), *map(response.decoded, words))
+    return decoded.dropna(subset=[word.name.lower() for word in words]).drop("result", "error")
+
+
 def ingest(responses: DataFrame, feeds: DataFrame, wanted: DataFrame) -> DataFrame:
     """The snapshot of responses: a price per good response and wanted symbol, timed by the poller's clock."""
     # Priced before the join, so the long result text is never shuffled.

@@ -12,10 +12,7 @@ spread.
 
 from pyspark.sql import DataFrame
 
-
-def extend(rows: DataFrame, columns: dict[str, str]) -> DataFrame:
-    """Add columns that are given as SQL expressions."""
-    return rows.selectExpr("*", *(f"{expression} AS {name}" for name, expression in columns.items()))
+from parwatch.functions.columns import extend
 
 
 def running_moments(rows: DataFrame, name: str, window: str, value: str) -> DataFrame:

@@ -22,7 +22,8 @@ from pyspark.sql import functions as F
 from parwatch.config import FRAME_SECONDS
 from parwatch.functions.bands import DOLLAR_BANDS
 from parwatch.functions.clock import period_of
-from parwatch.operators.moments import extend, merge_moments, running_moments, running_weighted_moments
+from parwatch.functions.columns import extend
+from parwatch.operators.moments import merge_moments, running_moments, running_weighted_moments
 from parwatch.operators.skew import attach, crowded
 
 SECOND_KEYS = ("token", "timestamp")

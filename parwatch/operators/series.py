@@ -61,14 +61,14 @@ def hours_later(column: str, hours: int = 1) -> Column:
 
 
 def close_series(prices: DataFrame) -> DataFrame:
-    """One row per token: its closes in time order as the arrays ``hours`` and ``values``, and their moments."""
+    """One row per token: its closes in time order as the arrays ``hours`` and ``values``, their mean and their spread."""
     gathered = (
         hourly_closes(prices)
         .groupBy("token")
         .agg(
             F.sort_array(F.collect_list(F.struct("hour_start", "deviation"))).alias("closes"),
             F.avg("deviation").alias("mean"),
-            F.var_pop("deviation").alias("variance"),
+            F.regr_sxx("deviation", "deviation").alias("spread"),
         )
     )
-    return gathered.selectExpr("token", "closes.hour_start AS hours", "closes.deviation AS values", "mean", "variance")
+    return gathered.selectExpr("token", "closes.hour_start AS hours", "closes.deviation AS values", "mean", "spread")

@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame
 
 from parwatch.config import DAY
 from parwatch.functions.bands import DOLLAR_BANDS
+from parwatch.functions.columns import extend
 from parwatch.operators import series
-from parwatch.operators.moments import extend, merge_moments, merged_moments, running_weighted_moments
+from parwatch.operators.moments import merge_moments, merged_moments, running_weighted_moments
 
 # After this many half-lives a weight is at the very end of what a double can hold.
 _MEMORY_HALF_LIVES = 1000

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from parwatch import schemas
 from parwatch.config import MAX_TOKEN_LENGTH
+from parwatch.functions.columns import compute_once
 from parwatch.operators.skew import attach
 from parwatch.sources.ordered import sort_globally
 
@@ -53,16 +54,13 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
         F.min("line_id").alias("_header_id"), _fields(F.lower(F.min_by("_text", "line_id"))).alias("_names")
     )
     data = attach(trimmed, headers, ["file_name"]).where("line_id <> _header_id AND _text <> ''")
-    named = data.withColumn("_fields", _fields(F.col("_text"))).withColumns(
-        {f"_{name}": _field_named(name) for name in schemas.SNAPSHOT_COLUMNS}
-    )
-    typed = named.withColumns(
-        {
-            "timestamp": F.when(F.col("_timestamp").rlike(_INTEGER), F.col("_timestamp").try_cast("bigint")),
-            "token": F.col("_token_symbol"),
-            "price": _finite_number(F.col("_price")),
-            "deviation_from_1": _finite_number(F.col("_deviation_from_peg")),
-        }
+    timestamp, symbol, price, deviation = map(_field_named, schemas.SNAPSHOT_COLUMNS)
+    typed = compute_once(
+        compute_once(data, _fields(F.col("_text")).alias("_fields")),
+        F.when(timestamp.rlike(_INTEGER), timestamp.try_cast("bigint")).alias("timestamp"),
+        symbol.alias("token"),
+        _finite_number(price).alias("price"),
+        _finite_number(deviation).alias("deviation_from_1"),
     )
     good = (
         (F.size("_fields") == F.size("_names"))

@@ -4,9 +4,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parwatch import schemas
+from parwatch.functions.columns import compute_once
 
 _BLANK = r"\A[ \t\r]*+\z"
-_ISO_TIME = r"\A(\d{4}-\d\d-\d\dT\d\d:\d\d)(:\d\d(?:[.,]\d+)?)?(Z|[+-]\d\d(?::?\d\d)?)\z"
+_ISO_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d(?::\d\d(?:[.,]\d+)?)?(?:Z|[+-]\d\d(?::?\d\d)?)\z"
+_SECONDS_AT = len("2024-03-01T13:05") + 1
 
 # Fields are declared as variants first, because a typed JSON reader would take 8 for "8" and the reverse.
 _FIELDS = ", ".join(f"{name}: VARIANT" for name in schemas.RESPONSE_COLUMNS)
@@ -23,14 +25,13 @@ def parse_response_lines(lines: DataFrame) -> DataFrame:
     # The JSON reader stops after the first value. Reaching a seal behind the line proves that nothing trails it.
     seal = F.xxhash64("raw_line")
     envelope = F.concat(F.lit('{"line":'), "raw_line", F.lit(',"seal":'), seal.cast("string"), F.lit("}"))
-    opened = lines.withColumn("_json", F.from_json(envelope, _ENVELOPE, _STRICT_JSON)).withColumns(
-        {
-            "polled_at": _instant(_field("polled_at", "STRING", "string")),
-            "feed_address": _field("feed_address", "STRING", "string"),
-            "decimals": _field("decimals", "BIGINT", "int"),
-            "result": _field("result", "STRING", "string"),
-            "error": _field("error", "STRING", "string"),
-        }
+    typed = compute_once(
+        compute_once(lines, F.from_json(envelope, _ENVELOPE, _STRICT_JSON).alias("_json")),
+        _instant(_field("polled_at", "STRING", "string")).alias("polled_at"),
+        _field("feed_address", "STRING", "string").alias("feed_address"),
+        _field("decimals", "BIGINT", "int").alias("decimals"),
+        _field("result", "STRING", "string").alias("result"),
+        _field("error", "STRING", "string").alias("error"),
     )
     complete = F.col("polled_at").isNotNull() & F.col("feed_address").isNotNull()
     status = (
@@ -39,7 +40,7 @@ def parse_response_lines(lines: DataFrame) -> DataFrame:
         .when(complete & _well_typed("decimals") & _well_typed("result") & _well_typed("error"), "ok")
         .otherwise("invalid")
     )
-    return opened.withColumn("status", status).select(
+    return compute_once(typed, status.alias("status")).select(
         *lines.columns,
         "status",
         *(F.when(F.col("status") == "ok", F.col(name)).alias(name) for name in schemas.RESPONSE_COLUMNS),
@@ -67,6 +68,8 @@ def _well_typed(name: str) -> Column:
 
 
 def _instant(text: Column) -> Column:
-    minute, second, zone = (F.regexp_extract(text, _ISO_TIME, group) for group in (1, 2, 3))
-    with_seconds = F.concat(minute, F.when(second == "", ":00").otherwise(F.translate(second, ",", ".")), zone)
-    return F.when(zone != "", with_seconds.try_cast("timestamp"))
+    has_seconds = F.substring(text, _SECONDS_AT, 1) == ":"
+    in_full = F.when(has_seconds, F.replace(text, F.lit(","), F.lit("."))).otherwise(
+        F.overlay(text, F.lit(":00"), _SECONDS_AT, 0)
+    )
+    return F.when(text.rlike(_ISO_TIME), in_full.try_cast("timestamp"))

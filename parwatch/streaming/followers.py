@@ -4,11 +4,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from parwatch.functions import responses as response
 from parwatch.functions.bands import deviation, peg_status
 from parwatch.functions.responses import Word
 from parwatch.operators.health import peg_health
-from parwatch.operators.ingest import good_responses
+from parwatch.operators.ingest import oracle_updates
 from parwatch.plans import models
 from parwatch.sources import inputs
 from parwatch.sources.warehouse import Warehouse, event_dates
@@ -99,9 +98,9 @@ class NewRounds(StreamJob):
         self._table = warehouse.table(self.name, "batch_id", "BIGINT")
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        words = map(response.decoded, (Word.ROUND_ID, Word.ANSWER, Word.UPDATED_AT))
-        responses = good_responses(inputs.response_stream(self.spark, self.source))
-        updates = responses.select("feed_address", *words, "decimals", "price").dropna()
+        responses = inputs.response_stream(self.spark, self.source)
+        seen = oracle_updates(responses, Word.ROUND_ID, Word.ANSWER, Word.UPDATED_AT)
+        updates = seen.select("feed_address", "round_id", "answer", "updated_at", "decimals", "price")
         self._table.create(updates.schema.toNullable().toDDL())
         # In a stream the current timestamp is that of the micro-batch, also when it is replayed.
         sightings = updates.withColumn("batch_time", F.current_timestamp()).groupBy(*updates.columns)
