@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from parwatch.config import DAY
 
 _EPOCH = "TIMESTAMP_NTZ'1970-01-01 00:00:00'"
+_YEAR_ONE = "TIMESTAMP_NTZ'0001-01-01 00:00:00'"
 
 # The epoch seconds at which the year 1900 begins and the year 9998 ends.
 _DATED_SECONDS = (-2_208_988_800, 253_370_764_799)
@@ -38,8 +39,8 @@ def utc_datetime(seconds: Column) -> Column:
 
 def epoch_seconds(utc_time: Column) -> Column:
     """A zone-less UTC time as epoch seconds, rounded down."""
-    whole = (utc_time - F.expr(_EPOCH)).cast("bigint")
-    return F.when(whole > 0, whole).otherwise(whole - (utc_datetime(whole) > utc_time).cast("bigint"))
+    # Measured from the year 1, so that dropping the fraction always rounds down.
+    return (utc_time - F.expr(_YEAR_ONE)).cast("bigint") - F.expr(f"bigint({_EPOCH} - {_YEAR_ONE})")
 
 
 def time_text(seconds: Column) -> Column:

@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from parwatch import schemas
 from parwatch.functions.predicates import is_among
-from parwatch.operators.health import health_columns
 from parwatch.operators.reports import hide_tokens, latest_per_token
 from parwatch.operators.snapshots import table_stats
 from parwatch.operators.zscores import VARIANTS
@@ -26,16 +25,10 @@ def setup_warehouse(warehouse: Warehouse) -> None:
 
 def build_models(warehouse: Warehouse, variant: str = "population") -> None:
     """Replace the health view, and then the z-score table that is built on it."""
-    publish_health_view(warehouse)
+    warehouse.publish_health_view()
     rebuild_zscores(warehouse, variant)
 
 
-def publish_health_view(warehouse: Warehouse) -> None:
-    """Create or replace the health view. Later appends to the raw table show through it."""
-    columns = ", ".join(health_columns())
-    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {warehouse.health_view} AS SELECT {columns} FROM {warehouse.raw.name}")
-
-
 def rebuild_zscores(warehouse: Warehouse, variant: str) -> None:
     """Replace the z-score table from all history, whichever variant it held."""
     warehouse.zscores.replace(with_event_date(VARIANTS[variant](warehouse.health())))
@@ -83,7 +76,8 @@ def describe_relations(warehouse: Warehouse) -> DataFrame:
 
 def token_states(warehouse: Warehouse, load_id: str | None = None) -> DataFrame:
     """Each shown token's rows, those from one load, and its newest reading as both models rate it."""
-    counts = warehouse.raw.read().groupBy("token").agg(
+    raw = warehouse.ensure_raw_table().read()
+    counts = raw.groupBy("token").agg(
         F.count("*").alias("total_rows"), F.count_if(F.col("load_id") == F.lit(load_id)).alias("new_rows")
     )
     reading = ["token", "timestamp", "price"]

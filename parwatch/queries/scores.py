@@ -80,7 +80,7 @@ FROM prices
 def peg_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the health view and read it: each reading's distance from the peg and its status band."""
     warehouse = _mounted(spark, data_dir)
-    models.publish_health_view(warehouse)
+    warehouse.publish_health_view()
     return warehouse.health()
 
 

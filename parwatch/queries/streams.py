@@ -1,7 +1,6 @@
 """The streaming jobs, each run over a replay of a whole table with stops and restarts on the way."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from parwatch.queries.responses import ORACLE_UPDATES_SQL, read_poll
 from parwatch.queries.scores import peg_status_sql, sample_zscores_sql
@@ -10,7 +9,7 @@ from parwatch.sources import scratch
 from parwatch.sources.inputs import read_table, read_tables
 from parwatch.sources.warehouse import Warehouse
 from parwatch.streaming import followers, loaders, monitors
-from parwatch.streaming.replay import into_folder, load_order, poll_order, replay
+from parwatch.streaming.replay import into_folder, replay
 
 _ON_TIME_SQL = """
 SELECT token, timestamp, price FROM prices
@@ -22,13 +21,13 @@ _ON_TIME_TICKS_SQL = f"SELECT token, timestamp, max(price) AS price FROM ({_ON_T
 
 def _replay_prices(spark: SparkSession, data_dir: str, follower: type[followers.PriceFollower]) -> DataFrame:
     job = follower(Warehouse.temporary(spark), scratch.new_folder(spark, "prices"))
-    return replay(job, read_table(spark, data_dir, "prices"), load_order(), into_folder(job.source))
+    return replay(job, read_table(spark, data_dir, "prices"), "loaded_at", into_folder(job.source))
 
 
 def _replay_responses(warehouse: Warehouse, data_dir: str, loader: type[loaders.ResponseLoader]) -> DataFrame:
     responses, feeds, wanted = read_poll(warehouse.spark, data_dir)
     job = loader(warehouse, scratch.new_folder(warehouse.spark, "responses"), feeds, wanted)
-    return replay(job, responses, poll_order(), into_folder(job.source))
+    return replay(job, responses, "polled_at", into_folder(job.source))
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -45,7 +44,7 @@ def catch_up_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scheduled load after each of two deliveries of JSON files and once more, and return the raw table."""
     lines, feeds, wanted = read_tables(spark, data_dir, "response_lines", "feeds", "wanted")
     job = loaders.LandedFileLoader(Warehouse.temporary(spark), scratch.new_folder(spark, "landing"), feeds, wanted)
-    replay(job, lines, F.col("line_id"), lambda part: part.select("raw_line").write.mode("append").text(job.source), 2)
+    replay(job, lines, "line_id", lambda part: part.select("raw_line").write.mode("append").text(job.source), 2)
     job.catch_up()
     return job.results()
 
@@ -59,7 +58,7 @@ def stream_refresh_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The population z-score table that a stream keeps current, correcting earlier scores when rows come late."""
     warehouse = Warehouse.temporary(spark)
     prices = read_table(spark, data_dir, "prices")
-    return replay(followers.ZscoreRefresher(warehouse), prices, load_order(), warehouse.append_prices)
+    return replay(followers.ZscoreRefresher(warehouse), prices, "loaded_at", warehouse.append_prices)
 
 
 LIVE_ZSCORES_SQL = sample_zscores_sql(_ON_TIME_SQL)
@@ -141,4 +140,4 @@ NEW_ROUNDS_SQL = f"SELECT DISTINCT * EXCLUDE (polled_at) FROM ({ORACLE_UPDATES_S
 def stream_new_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed, with each oracle update once, that a stream makes of the repeated polls."""
     job = followers.NewRounds(Warehouse.temporary(spark), scratch.new_folder(spark, "responses"))
-    return replay(job, read_table(spark, data_dir, "rounds"), poll_order(), into_folder(job.source))
+    return replay(job, read_table(spark, data_dir, "rounds"), "polled_at", into_folder(job.source))

@@ -1,22 +1,47 @@
-"""A Spark session with the settings that suit these jobs."""
+"""Spark sessions with the settings that suit these jobs. No result depends on them."""
 
 from pyspark.sql import SparkSession
 
-# No result depends on these. Adaptive execution is what splits the hot keys of a join and sizes the
-# files of a write.
+# Adaptive execution is what splits the hot keys of a join and sizes the files of a write.
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
 
+# Streaming state lives off the heap, so it can outgrow an executor's memory.
+CLUSTER_SETTINGS = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
+# Small inputs still spread over all cores. Hadoop starts a process for most operations on a local file, so
+# checksum side files are not written.
+LOCAL_SETTINGS = {
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
+    "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",
+    "spark.sql.streaming.checkpoint.fileChecksum.enabled": "false",
+    "spark.sql.streaming.checkpointFileManagerClass": (
+        "org.apache.spark.sql.execution.streaming.checkpointing.FileSystemBasedCheckpointFileManager"
+    ),
+}
+
+
+def cluster_session(settings: dict[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session on the master that was given to ``spark-submit``."""
+    return SparkSession.builder.appName("parwatch").config(map=SETTINGS | CLUSTER_SETTINGS | (settings or {})).getOrCreate()
+
 
-def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """Start or reuse a session. Without ``master``, the one given to ``spark-submit`` applies."""
-    builder = SparkSession.builder.appName("parwatch").config(map=SETTINGS | (settings or {}))
-    return (builder.master(master) if master else builder).getOrCreate()
+def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSession:
+    """Start or reuse a session on this machine."""
+    chosen = SETTINGS | LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)} | (settings or {})
+    return SparkSession.builder.appName("parwatch").master(f"local[{cores}]").config(map=chosen).getOrCreate()

@@ -1,14 +1,20 @@
 """Readers of the input tables and of landed files, each with its declared schema."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from parwatch import schemas
+from parwatch.sources import scratch
+
+# By default a stream skips a file that is a week older than the newest, as a copied backlog may be.
+_ANY_FILE_AGE = "36500d"
+_LATER_SPLITS = 2**62
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables, stored as ``<data_dir>/<name>.parquet``."""
-    return spark.read.schema(schemas.INPUT_TABLES[name]).parquet(table_path(data_dir, name))
+    return read_files(spark, table_path(data_dir, name), schemas.INPUT_TABLES[name])
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -20,30 +26,36 @@ def table_path(data_dir: str, name: str) -> str:
     return f"{data_dir}/{name}.parquet"
 
 
-def read_responses(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Typed oracle responses in any format that Spark reads. A record that breaks the schema fails the job.
+def read_files(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
+    """Typed rows from Parquet, ORC, JSON lines or CSV with a header. A record that breaks the schema fails the job.
 
     Raw poller output belongs in ``sources.landing``, which accounts for unreadable lines instead.
     """
-    return spark.read.schema(schemas.RESPONSES).option("mode", "FAILFAST").format(file_format).load(path)
+    return _strict(spark.read, schema, file_format).load(path)
 
 
-def response_stream(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
-    """Typed oracle responses as their files arrive in a folder."""
-    return spark.readStream.schema(schemas.RESPONSES).option("mode", "FAILFAST").format(file_format).load(path)
+def stream_files(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
+    """The rows of ``read_files`` as their files arrive anywhere under a folder."""
+    return _strict(spark.readStream, schema, file_format).option("maxFileAge", _ANY_FILE_AGE).load(path)
 
 
-def read_prices(spark: SparkSession, path: str) -> DataFrame:
-    """The rows in the folder of a raw price table."""
-    return spark.read.schema(schemas.PRICES).option("recursiveFileLookup", True).parquet(path)
+def read_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of the text files under a folder, each with a unique ``line_id`` that is lowest for a file's first."""
+    text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)
+    line_id = F.monotonically_increasing_id() + F.expr(f"if(_metadata.file_block_start > 0, {_LATER_SPLITS}, 0)")
+    return scratch.materialize(text.select(line_id.alias("line_id"), *_named_line()), "lines")
 
 
-def price_stream(spark: SparkSession, path: str) -> DataFrame:
-    """The rows of a raw price table as they are appended to its folder."""
-    return spark.readStream.schema(schemas.PRICES).option("recursiveFileLookup", True).parquet(path)
+def stream_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The lines of text files, with the name of their file, as they arrive anywhere under a folder."""
+    reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
+    return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(*_named_line())
 
 
-def line_stream(spark: SparkSession, path: str) -> DataFrame:
-    """The lines of text files, with the name of their file, as they arrive anywhere under a folder."""
-    text = spark.readStream.option("recursiveFileLookup", True).text(path, lineSep="\n")
-    return text.select(F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("raw_line"))
+def _strict(reader: DataFrameReader | DataStreamReader, schema: str, file_format: str):
+    dialect = {"header": True, "multiLine": True, "escape": '"', "enforceSchema": False} if file_format == "csv" else {}
+    return reader.format(file_format).schema(schema).options(mode="FAILFAST", recursiveFileLookup=True, **dialect)
+
+
+def _named_line() -> tuple:
+    return F.col("_metadata.file_path").alias("file_name"), F.col("value").alias("raw_line")

@@ -18,6 +18,10 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def _columns_of(rows: DataFrame) -> str:
+    return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
+
+
 @dataclass(frozen=True)
 class Written:
     """What one write stored: its rows, its files, and the partitions that they lie in."""
@@ -31,9 +35,9 @@ class Written:
 class PartitionedTable:
     """An external Parquet table with one partition column. It expects one writer at a time.
 
-    Writes are rebalanced by that column: small partitions become one file, and a large one is split
-    over as many tasks as its size calls for. Files are sorted by ``sort_by``, so filters on those
-    columns skip row groups.
+    Writes across partitions are rebalanced by that column: a small partition becomes one file, and a large
+    one is split over as many tasks as its size calls for. Partitions that are written whole are sorted by
+    ``sort_by``, so filters on those columns skip most of each file.
     """
 
     spark: SparkSession
@@ -49,7 +53,7 @@ class PartitionedTable:
             return True
         folders = [path for path in files.children(self.spark, self.location) if f"/{self.partition_by}=" in path]
         if folders:
-            self.create(self.spark.read.parquet(folders[0]).schema.toDDL())
+            self.create(_columns_of(self.spark.read.parquet(folders[0])))
         return bool(folders)
 
     def create(self, columns: str) -> None:
@@ -79,18 +83,22 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> Written:
         """Add rows and leave the stored ones untouched."""
-        return self._insert(self._laid_out(rows), overwrite=False)
+        return self._insert(rows.hint("rebalance", self.partition_by), overwrite=False)
 
-    def overwrite(self, rows: DataFrame) -> Written:
-        """Replace the partitions that ``rows`` fall in. Readers see the old files until the write commits."""
-        self.create(rows.drop(self.partition_by).schema.toNullable().toDDL())
-        return self._insert(self._laid_out(rows), overwrite=True)
+    def put(self, rows: DataFrame, partition: str | int) -> Written:
+        """Store rows as one partition, without a shuffle. Putting them again replaces them."""
+        self.create(_columns_of(rows))
+        return self._insert(rows.withColumn(self.partition_by, F.lit(partition)), overwrite=True)
 
     def replace(self, rows: DataFrame, partitions: Collection | None = None) -> Written:
-        """Make ``rows`` the content of the given partitions, or of the whole table along with its schema."""
+        """Make ``rows`` the content of the given partitions, or of the whole table along with its schema.
+
+        Readers see the old files until the write commits.
+        """
         if partitions is None and self.exists() and self.read().columns != rows.columns:
             self.spark.sql(f"DROP TABLE {self.name}")
-        written = self.overwrite(rows)
+        self.create(_columns_of(rows.drop(self.partition_by)))
+        written = self._insert(self._laid_out(rows), overwrite=True)
         stored = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
         in_scope = stored if partitions is None else stored & self._folders(partitions)
         for folder in in_scope - self._folders(written.partitions):
@@ -125,8 +133,7 @@ class PartitionedTable:
         return f"{self.location}_rewrites"
 
     def _read_stage(self, stage: str) -> DataFrame:
-        columns = ", ".join(f"{name} {kind}" for name, kind in self.read().dtypes)
-        return self.spark.read.schema(columns).parquet(stage)
+        return self.spark.read.schema(_columns_of(self.read())).parquet(stage)
 
     def _apply(self, stage: str) -> Written:
         written = self._insert(self._read_stage(stage), overwrite=True)

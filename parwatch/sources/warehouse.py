@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from parwatch import schemas
 from parwatch.config import MAX_TOKEN_LENGTH
 from parwatch.functions.clock import utc_date
+from parwatch.operators.health import health_columns
 from parwatch.sources import scratch
 from parwatch.sources.tables import PartitionedTable, Written, sql_text
 
@@ -90,7 +91,16 @@ class Warehouse:
         """The five price columns of the raw table."""
         return self.ensure_raw_table().read().select(*schemas.PRICE_COLUMNS)
 
+    def publish_health_view(self) -> None:
+        """Create or replace the health view. Later appends to the raw table show through it."""
+        columns = ", ".join(health_columns())
+        self.spark.sql(f"CREATE OR REPLACE VIEW {self.health_view} AS SELECT {columns} FROM {self.raw.name}")
+
     def health(self) -> DataFrame:
+        """The health view. A catalog without a metastore forgets it between applications, so it may be made anew."""
+        if not self.spark.catalog.tableExists(self.health_view):
+            self.ensure_raw_table()
+            self.publish_health_view()
         return self.spark.table(self.health_view)
 
     def scores(self) -> DataFrame:
@@ -99,7 +109,7 @@ class Warehouse:
 
     def record(self, table: str, rows: DataFrame, load_id: str) -> Written:
         """File a load's rows in a side table, such as a quarantine. Repeating the load replaces them."""
-        return self.table(table, "load_id", "STRING").overwrite(rows.withColumn("load_id", F.lit(load_id)))
+        return self.table(table, "load_id", "STRING").put(rows, load_id)
 
     def recorded(self, table: str) -> DataFrame:
         """The rows of a side table, each with the ``load_id`` that filed it."""

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
+from parwatch import schemas
 from parwatch.functions.bands import deviation, peg_status
 from parwatch.functions.responses import Word
 from parwatch.operators.health import peg_health
@@ -23,7 +24,7 @@ class PriceFollower(StreamJob):
         self.source = source or warehouse.ensure_raw_table().location
 
     def prices(self) -> DataFrame:
-        return inputs.price_stream(self.spark, self.source)
+        return inputs.stream_files(self.spark, self.source, schemas.PRICES)
 
 
 class HealthFollower(PriceFollower, AppendingJob):
@@ -92,13 +93,13 @@ class NewRounds(StreamJob):
 
     name = "new_rounds"
 
-    def __init__(self, warehouse: Warehouse, source: str):
+    def __init__(self, warehouse: Warehouse, source: str, file_format: str = "parquet"):
         super().__init__(warehouse)
-        self.source = source
+        self.source, self.file_format = source, file_format
         self._table = warehouse.table(self.name, "batch_id", "BIGINT")
 
     def writers(self) -> dict[str, DataStreamWriter]:
-        responses = inputs.response_stream(self.spark, self.source)
+        responses = inputs.stream_files(self.spark, self.source, schemas.RESPONSES, self.file_format)
         seen = oracle_updates(responses, Word.ROUND_ID, Word.ANSWER, Word.UPDATED_AT)
         updates = seen.select("feed_address", "round_id", "answer", "updated_at", "decimals", "price")
         self._table.create(updates.schema.toNullable().toDDL())
@@ -111,4 +112,4 @@ class NewRounds(StreamJob):
         return self._table.read().drop("batch_id")
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.overwrite(batch.where("is_new").withColumn("batch_id", F.lit(batch_id)))
+        self._table.put(batch.where("is_new").drop("is_new"), batch_id)

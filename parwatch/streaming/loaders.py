@@ -7,6 +7,7 @@ from dataclasses import replace
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from parwatch import schemas
 from parwatch.operators.ingest import ingest
 from parwatch.plans import loads, models
 from parwatch.plans.loads import LoadReport
@@ -30,10 +31,12 @@ class ResponseLoader(StreamJob):
         source: str,
         feeds: DataFrame,
         wanted: DataFrame,
+        file_format: str = "parquet",
         on_report: Callable[[LoadReport], object] = LoadReport.logged,
     ):
         super().__init__(warehouse)
-        self.source, self.feeds, self.wanted, self.on_report = source, feeds, wanted, on_report
+        self.source, self.file_format = source, file_format
+        self.feeds, self.wanted, self.on_report = feeds, wanted, on_report
         self._newest_batch: int | None = None
 
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -51,7 +54,7 @@ class ResponseLoader(StreamJob):
             self.on_report(LoadReport(f"idle-{uuid.uuid4().hex}", 0, 0, 0, frozenset()))
 
     def _arrivals(self) -> DataFrame:
-        return inputs.response_stream(self.spark, self.source)
+        return inputs.stream_files(self.spark, self.source, schemas.RESPONSES, self.file_format)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Only the first batch after a start can have been attempted before.
@@ -72,7 +75,7 @@ class LandedFileLoader(ResponseLoader):
     name = "landed_file_loader"
 
     def _arrivals(self) -> DataFrame:
-        return landing.parse_response_lines(inputs.line_stream(self.spark, self.source))
+        return landing.parse_response_lines(inputs.stream_lines(self.spark, self.source))
 
     def _load(self, batch: DataFrame, load_id: str, retry: bool) -> LoadReport:
         with scratch.cached(batch):
@@ -88,7 +91,7 @@ class RefreshingLoader(ResponseLoader):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         writers = super().writers()
-        models.publish_health_view(self.warehouse)
+        self.warehouse.publish_health_view()
         if models.stored_variant(self.warehouse) != "sample":
             models.rebuild_zscores(self.warehouse, "sample")
         return writers

@@ -22,6 +22,7 @@ from parwatch.operators import rolling, series
 from parwatch.operators.skew import attach, repeat_rows, with_previous
 from parwatch.operators.zscores import sample_zscores_of_frames
 from parwatch.sources import files, inputs, scratch
+from parwatch.sources.tables import PartitionedTable
 from parwatch.sources.warehouse import Warehouse
 from parwatch.streaming.followers import PriceFollower
 from parwatch.streaming.job import AppendingJob, file_sink
@@ -42,7 +43,7 @@ class Monitor(PriceFollower):
     def events(self) -> DataFrame:
         """The on-time readings with a watermarked ``event_time``. An end-of-input mark has no token or price."""
         files.make_folder(self.spark, self._end_marks)
-        marks = self.spark.readStream.schema("timestamp BIGINT").parquet(self._end_marks)
+        marks = inputs.stream_files(self.spark, self._end_marks, "timestamp BIGINT")
         on_time = self.prices().where(self._is_on_time()).select("token", "timestamp", "price")
         return (
             on_time.unionByName(marks, allowMissingColumns=True)
@@ -52,7 +53,7 @@ class Monitor(PriceFollower):
 
     def finish(self) -> None:
         """Emit everything pending. Only input moves a watermark, so a mark is sent that says time has passed."""
-        on_time = inputs.read_prices(self.spark, self.source).where(self._is_on_time())
+        on_time = inputs.read_files(self.spark, self.source, schemas.PRICES).where(self._is_on_time())
         mark = on_time.agg((F.max("timestamp") + self._wait + self.horizon).alias("timestamp"))
         mark.dropna().write.mode("append").parquet(self._end_marks)
         self.catch_up()
@@ -168,10 +169,9 @@ class OrderedMonitor(Monitor):
         with scratch.staged(batch, self.name, self.spark) as settled:
             first_second, last_second = settled.agg(F.min("timestamp"), F.max("timestamp")).first()
             if last_second is not None:
-                output = self._judge(settled, first_second, last_second, batch_id)
-                self._table().overwrite(output.withColumn("settled_through", F.lit(last_second)))
+                self._table().put(self._judge(settled, first_second, last_second, batch_id), last_second)
 
-    def _table(self):
+    def _table(self) -> PartitionedTable:
         return self.warehouse.table(self.name, "settled_through", "BIGINT")
 
 

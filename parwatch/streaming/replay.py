@@ -1,21 +1,21 @@
 """Replaying stored rows through a streaming job, to backfill its table or to try its alerts on the past."""
 
 from collections.abc import Callable
-from itertools import pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parwatch.functions.clock import epoch_seconds
 from parwatch.streaming.job import StreamJob
 
 DELIVERIES = 3
 
+_CUT_ACCURACY = 100
+
 
 def replay(
-    job: StreamJob, rows: DataFrame, order: Column, deliver: Callable[[DataFrame], object], count: int = DELIVERIES
+    job: StreamJob, rows: DataFrame, order: str, deliver: Callable[[DataFrame], object], count: int = DELIVERIES
 ) -> DataFrame:
-    """Hand all rows to a job in ``count`` deliveries, by a non-null numeric ``order``, and return its results.
+    """Hand all rows to a job in ``count`` deliveries, by the column ``order``, and return the job's results.
 
     The job catches up and stops after each delivery, and resumes from its checkpoint for the next.
     """
@@ -28,23 +28,20 @@ def replay(
     return job.results()
 
 
-def deliveries(rows: DataFrame, order: Column, count: int) -> list[DataFrame]:
-    """All rows, unchanged, in up to ``count`` consecutive stretches of ``order`` of about equal size."""
-    shares = [part / count for part in range(1, count)]
-    cuts = sorted(set(rows.select(order.alias("order")).approxQuantile("order", shares, 0.01)))
-    return [rows.where((order > low) & (order <= high)) for low, high in pairwise([float("-inf"), *cuts, float("inf")])]
+def deliveries(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
+    """All rows, unchanged, in up to ``count`` consecutive stretches of ``order`` of about equal size; nulls last."""
+    key, kind = F.col(order), rows.schema[order].dataType
+    cuts = F.percentile_approx(key, [part / count for part in range(1, count + 1)], _CUT_ACCURACY)
+    # As text, a cut comes back to Spark without passing through Python's time zone.
+    texts = rows.agg(cuts.cast("array<string>")).first()[0] or []
+    stretches = []
+    for text in dict.fromkeys(texts[:-1]):
+        cut = F.lit(text).cast(kind)
+        stretches.append(rows.where(key <= cut))
+        rows = rows.where((key > cut) | key.isNull())
+    return [*stretches, rows]
 
 
 def into_folder(path: str) -> Callable[[DataFrame], None]:
     """Deliver rows as new Parquet files in a folder."""
     return lambda rows: rows.write.mode("append").parquet(path)
-
-
-def load_order() -> Column:
-    """The order in which prices arrived."""
-    return epoch_seconds(F.col("loaded_at"))
-
-
-def poll_order() -> Column:
-    """The order in which responses were polled."""
-    return F.unix_seconds("polled_at")
