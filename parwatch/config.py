@@ -50,5 +50,5 @@ TEST_FROM = 1_709_596_800
 
 # The most rows of one group that a single task may be given, and the session setting that changes it.
 # Larger groups take a path that splits them.
-GROUP_LIMIT = 100_000
+GROUP_LIMIT = 250_000
 GROUP_LIMIT_SETTING = "spark.parwatch.groupLimit"

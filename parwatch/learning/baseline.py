@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from parwatch.config import OUTLIER_ZSCORE
 from parwatch.functions.bands import ROUNDING_MARGIN, deviation
-from parwatch.operators.skew import attach, crowded
+from parwatch.operators.skew import attach, is_crowded, route_tokens
 from parwatch.sources import scratch
 
 MAX_PASSES = 10
@@ -32,11 +32,12 @@ def sigma_clipped_baseline(prices: DataFrame, max_passes: int = MAX_PASSES) -> D
     """
     distinct = prices.dropna(subset=["token", "price"]).groupBy("token", deviation().alias("value")).count()
     counted = scratch.materialize(distinct, "values")
-    is_crowded = crowded(counted, "token")
-    if is_crowded is None:
-        return _clip_in_tasks(counted, max_passes)
-    in_tasks = _clip_in_tasks(counted.where(~is_crowded), max_passes)
-    return in_tasks.unionByName(_clip_by_aggregates(counted.where(is_crowded), max_passes))
+    return route_tokens(
+        counted,
+        usual=lambda values: _clip_in_tasks(values, max_passes),
+        general=lambda values: _clip_by_aggregates(values, max_passes),
+        unless=is_crowded(counted),
+    )
 
 
 def _clip_in_tasks(counted: DataFrame, max_passes: int) -> DataFrame:

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parwatch.config import DAY, HOUR, MIN_OBSERVATIONS, OUTLIER_ZSCORE, PEG_STATUSES, WEEK
@@ -10,7 +10,7 @@ from parwatch.functions.bands import deviation, exceeds, peg_status, zscore_stat
 from parwatch.functions.clock import period_of, utc_date
 from parwatch.operators import rolling, series
 from parwatch.operators.medians import group_medians
-from parwatch.operators.skew import attach
+from parwatch.operators.skew import attach, is_crowded, route_tokens
 from parwatch.operators.zscores import population_zscores, sample_zscore
 from parwatch.sources import scratch
 
@@ -19,6 +19,8 @@ HORIZONS = {"1h": HOUR, "24h": DAY, "7d": WEEK}
 # Scales a median absolute deviation to the standard deviation of normally distributed values.
 MAD_TO_STDDEV = 1.4826
 
+_TOKEN_DAY = ("token", "day")
+
 
 def zscore_variant_comparison(prices: DataFrame) -> DataFrame:
     """Rows and tokens per combination of peg status, population z-score status and sample z-score status."""
@@ -112,14 +114,12 @@ def multi_horizon_zscores(prices: DataFrame) -> DataFrame:
 
 def robust_zscores(prices: DataFrame) -> DataFrame:
     """Score each reading by its token's exact median and median absolute deviation on its UTC day."""
-    keys = ["token", "day"]
     dated = series.readings(prices).withColumn("day", period_of(F.col("timestamp"), DAY))
-    medians = scratch.materialize(group_medians(dated, keys, "price", "median_price"), "medians")
-    offset = F.col("price") - F.col("median_price")
-    distances = attach(dated, medians, keys).withColumn("distance", F.abs(offset))
-    scales = group_medians(distances, [*keys, "median_price"], "distance", "mad")
-    zscore = F.try_divide(offset, MAD_TO_STDDEV * F.col("mad"))
-    return attach(dated, scales, keys).select(
+    scaled = route_tokens(
+        dated, usual=_scale_by_windows, general=_scale_by_aggregates, unless=is_crowded(dated), within=["day"]
+    )
+    zscore = F.try_divide(F.col("price") - F.col("median_price"), MAD_TO_STDDEV * F.col("mad"))
+    return scaled.select(
         "token",
         "timestamp",
         "price",
@@ -128,3 +128,21 @@ def robust_zscores(prices: DataFrame) -> DataFrame:
         zscore.alias("robust_zscore"),
         zscore_status(zscore).alias("robust_status"),
     )
+
+
+def _scale_by_windows(dated: DataFrame) -> DataFrame:
+    """Add ``median_price`` and ``mad`` in one shuffle, which puts each token-day in one task."""
+    token_day = Window.partitionBy(*_TOKEN_DAY)
+    centred = dated.withColumn("median_price", F.median("price").over(token_day))
+    return centred.withColumn("mad", F.median(_distance_from_median()).over(token_day))
+
+
+def _scale_by_aggregates(dated: DataFrame) -> DataFrame:
+    """Add ``median_price`` and ``mad`` for token-days of any size."""
+    medians = scratch.materialize(group_medians(dated, _TOKEN_DAY, "price", "median_price"), "medians")
+    distances = attach(dated, medians, _TOKEN_DAY).withColumn("distance", _distance_from_median())
+    return attach(dated, group_medians(distances, [*_TOKEN_DAY, "median_price"], "distance", "mad"), _TOKEN_DAY)
+
+
+def _distance_from_median() -> Column:
+    return F.abs(F.col("price") - F.col("median_price"))

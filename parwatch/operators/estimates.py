@@ -1,28 +1,33 @@
 """Quantiles and distinct counts from mergeable sketches, whose size does not grow with their group."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parwatch.config import DAY, HOUR
 from parwatch.functions.bands import deviation
 from parwatch.functions.clock import date_of_day, period_of
+from parwatch.functions.columns import compute_once
 from parwatch.operators import series
+from parwatch.operators.skew import is_crowded, route_tokens
 
-# A rank error of 0.01% at most; a standard error of 0.8%; a rank error of about 0.4%.
-_QUANTILE_ACCURACY = 10_000
+# A rank error of 0.025% at most; a standard error of 0.8%; a rank error of about 0.4%.
+_QUANTILE_ACCURACY = 4000
 _HLL_LOG_BUCKETS = 14
 _KLL_SIZE = 800
 
+_USUAL_RANGE = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
+
 
 def deviation_quantiles(prices: DataFrame) -> DataFrame:
     """The median, 95th and 99th percentile of the distance from the peg, per token and (null token) overall."""
     quantiles = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
     estimates = F.percentile_approx(F.abs(deviation()), list(quantiles.values()), _QUANTILE_ACCURACY)
-    return (
-        prices.dropna(subset=["token", "price"])
-        .rollup("token")
-        .agg(F.count("*").alias("readings"), *(estimates[index].alias(name) for index, name in enumerate(quantiles)))
-    )
+    figures = F.count("*").alias("readings"), *(estimates[index].alias(name) for index, name in enumerate(quantiles))
+    priced = prices.dropna(subset=["token", "price"])
+    # A second scan costs less than a rollup, which would sort every row twice.
+    return priced.groupBy("token").agg(*figures).unionByName(priced.agg(*figures), allowMissingColumns=True)
 
 
 def distinct_counts(prices: DataFrame) -> DataFrame:
@@ -38,7 +43,7 @@ def distinct_counts(prices: DataFrame) -> DataFrame:
     )
     is_own_day = F.col("day") == F.col("week_end")
 
-    def estimate(sketch):
+    def estimate(sketch: Column | str) -> Column:
         # A sketch that never went through a union has an estimator that depends on the order of its rows.
         merged = F.hll_union_agg(sketch)
         return F.hll_sketch_estimate(F.hll_union(merged, merged))
@@ -56,20 +61,39 @@ def distinct_counts(prices: DataFrame) -> DataFrame:
 
 
 def rolling_price_quantiles(prices: DataFrame, hours: int = 24) -> DataFrame:
-    """Per token and hour with a reading, the 5th, 50th and 95th price percentile of the trailing clock hours."""
-    quantiles = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
-    hourly = (
-        series.readings(prices)
-        .groupBy("token", series.hour_start())
-        .agg(F.count("*").alias("readings"), F.kll_sketch_agg_double("price", _KLL_SIZE).alias("sketch"))
-    )
+    """Per token and hour with a reading, the 5th, 50th and 95th price percentile of the trailing clock hours.
+
+    A busy token's hours are sketched and the sketches merged. For the others, a sketch would cost more than the
+    prices that it stands for, so those are sorted and their percentiles are exact.
+    """
     trailing = series.token_hours().rangeBetween(-(hours - 1) * HOUR, Window.currentRow)
-    merged = F.kll_merge_agg_double("sketch", _KLL_SIZE).over(trailing)
-    estimated = hourly.select(
-        "token",
-        "hour_start",
-        F.sum("readings").over(trailing).alias("readings"),
-        F.kll_sketch_get_quantile_double(merged, F.lit(list(quantiles.values()))).alias("estimates"),
+    shares = list(_USUAL_RANGE.values())
+
+    def over_hours(readings: DataFrame, of_hour: Column, merge: Callable[[str], Column]) -> DataFrame:
+        hourly = readings.groupBy("token", series.hour_start()).agg(F.count("*").alias("count"), of_hour.alias("part"))
+        return hourly.withColumns({"readings": F.sum("count").over(trailing), "merged": merge("part").over(trailing)})
+
+    def by_sorting(readings: DataFrame) -> DataFrame:
+        listed = over_hours(readings, F.collect_list("price"), F.collect_list)
+        ordered = compute_once(listed, F.sort_array(F.flatten("merged")).alias("prices"))
+        return _with_range(ordered, [F.get("prices", (share * F.col("readings")).cast("int")) for share in shares])
+
+    def by_sketching(readings: DataFrame) -> DataFrame:
+        sketch = F.kll_sketch_agg_double("price", _KLL_SIZE)
+        sketched = over_hours(readings, sketch, lambda part: F.kll_merge_agg_double(part, _KLL_SIZE))
+        estimated = sketched.withColumn("prices", F.kll_sketch_get_quantile_double("merged", F.lit(shares)))
+        return _with_range(estimated, [F.get("prices", index) for index in range(len(shares))])
+
+    # A price is sorted once in each of its windows, so a token counts as busy that much sooner.
+    return route_tokens(
+        series.readings(prices),
+        usual=by_sorting,
+        general=by_sketching,
+        unless=is_crowded(prices, groups_per_task=hours),
+        within=[period_of(F.col("timestamp"), hours * HOUR)],
     )
-    columns = {name: F.col("estimates")[index] for index, name in enumerate(quantiles)}
-    return estimated.withColumns(columns).drop("estimates")
+
+
+def _with_range(hours: DataFrame, percentiles: list[Column]) -> DataFrame:
+    named = (percentile.alias(name) for percentile, name in zip(percentiles, _USUAL_RANGE, strict=True))
+    return hours.select("token", "hour_start", "readings", *named)

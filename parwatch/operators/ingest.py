@@ -24,14 +24,17 @@ def registry(feeds: DataFrame, wanted: DataFrame) -> DataFrame:
 
 
 def wanted_feeds(feeds: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The wanted symbols that can be polled, each with its canonical address."""
-    listed = feeds.join(wanted, "token_symbol", "left_semi").withColumn("feed_address", response.canonical_address())
-    return listed.where(response.is_valid_address(F.col("feed_address")))
+    """The registered symbols that are wanted, each with its canonical address, or null if that is not valid."""
+    # A filter on the address would be copied to the other side of a join, and run for every response.
+    address = response.canonical_address()
+    listed = feeds.join(wanted, "token_symbol", "left_semi")
+    return listed.withColumn("feed_address", F.when(response.is_valid_address(address), address))
 
 
 def symbols_without_feed(feeds: DataFrame, wanted: DataFrame) -> DataFrame:
     """The wanted symbols that are unregistered or have no valid address."""
-    return wanted.join(wanted_feeds(feeds, wanted), "token_symbol", "left_anti").distinct()
+    usable = feeds.where(response.is_valid_address(response.canonical_address()))
+    return wanted.join(usable, "token_symbol", "left_anti").distinct()
 
 
 def resolve_feeds(responses: DataFrame, feeds: DataFrame, wanted: DataFrame) -> DataFrame:

@@ -8,6 +8,7 @@ from parwatch.functions.bands import peg_status
 from parwatch.functions.clock import period_of
 from parwatch.operators import series
 from parwatch.operators.medians import with_median_input
+from parwatch.sources import scratch
 
 MIN_CORRELATION_PAIRS = 24
 
@@ -20,7 +21,7 @@ def spread_to_benchmark(prices: DataFrame, benchmark: str = BENCHMARK_TOKEN, max
     """
     since, until = F.col("benchmark_timestamp"), F.col("in_force_until")
     in_force = (
-        series.with_next_tick(series.ticks(prices.where(F.col("token") == benchmark)))
+        series.ticks_with_next(prices.where(F.col("token") == benchmark), "next_timestamp", F.col("timestamp"))
         .select(
             F.col("timestamp").alias("benchmark_timestamp"),
             F.col("price").alias("benchmark_price"),
@@ -36,7 +37,8 @@ def spread_to_benchmark(prices: DataFrame, benchmark: str = BENCHMARK_TOKEN, max
 
 def market_stress_hours(prices: DataFrame) -> DataFrame:
     """Per UTC hour, how many tokens closed off peg, the median close and the token that was farthest off."""
-    closes = with_median_input(series.hourly_closes(prices), ["hour_start"], "deviation", "median_input")
+    stored = scratch.materialize(series.hourly_closes(prices), "closes")
+    closes = with_median_input(stored, ["hour_start"], "deviation", "median_input")
     status = peg_status("deviation")
     off_peg = F.count_if(status != "healthy")
     return closes.groupBy("hour_start").agg(

@@ -15,29 +15,11 @@ from pyspark.sql import DataFrame
 from parwatch.functions.columns import extend
 
 
-def running_moments(rows: DataFrame, name: str, window: str, value: str) -> DataFrame:
-    """Add the moments ``name``, and the plain sum ``<name>_total``, of the non-null values in a running window.
+def running_moments(rows: DataFrame, name: str, window: str, mean: str, weight: str, spread: str = "0D") -> DataFrame:
+    """Add the moments ``name``, and the plain sum ``<name>_total``, of the rows in a running window.
 
-    The rows already have ``<name>_anchor``.
-    """
-    offset = f"{value} - {name}_anchor"
-    return extend(
-        rows,
-        {
-            f"{name}_weight": f"count({value}) OVER ({window})",
-            f"{name}_total": f"sum({value}) OVER ({window})",
-            f"{name}_shift": f"avg({offset}) OVER ({window})",
-            f"{name}_spread": f"regr_sxx({offset}, {offset}) OVER ({window})",
-        },
-    )
-
-
-def running_weighted_moments(
-    rows: DataFrame, name: str, window: str, mean: str, weight: str, spread: str = "0D"
-) -> DataFrame:
-    """Like ``running_moments``, for rows that each stand for a set with a mean, a weight and a spread.
-
-    Rows with a null mean add nothing; the others do not tie in the window's order.
+    Each row stands for a set with a mean, a weight and a spread, and already has ``<name>_anchor``. Rows with a
+    null mean add nothing; the others do not tie in the window's order.
     """
     offset = f"({mean} - {name}_anchor)"
     summed = extend(

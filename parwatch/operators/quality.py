@@ -10,6 +10,7 @@ from parwatch.config import MAX_LOAD_DELAY
 from parwatch.functions.bands import deviation
 from parwatch.functions.clock import epoch_seconds
 from parwatch.operators.skew import attach
+from parwatch.sources import scratch
 
 DEVIATION_TOLERANCE = 1e-9
 PRICE_TOLERANCE = 1e-12
@@ -63,14 +64,13 @@ def reconcile_sources(sources: Mapping[str, DataFrame], prices: DataFrame) -> Da
     price = F.col("price")
     nearest = F.least(F.abs(price - F.col("lowest")), F.abs(price - F.col("highest")))
     agrees = F.nvl(nearest <= PRICE_TOLERANCE, F.lit(False))
-    compared = attach(delivered, ranges, second, "left").withColumn("is_stored", agrees)
+    compared = scratch.materialize(attach(delivered, ranges, second, "left").withColumn("is_stored", agrees), "ranged")
     undecided = ~F.col("is_stored") & F.nvl(price.between(F.col("lowest"), F.col("highest")), F.lit(False))
 
     cell = F.rint(price / PRICE_TOLERANCE)
-    cells = prices.groupBy(*second, cell.alias("cell")).agg(*extremes)
-    probes = compared.where(undecided).select(
-        *delivered.columns, "is_known", F.explode(F.array(cell - 1, cell, cell + 1)).alias("cell")
-    )
+    inside = scratch.materialize(compared.where(undecided).select(*delivered.columns, "is_known"), "inside")
+    cells = prices.join(inside, second, "left_semi").groupBy(*second, cell.alias("cell")).agg(*extremes)
+    probes = inside.withColumn("cell", F.explode(F.array(cell - 1, cell, cell + 1)))
     probed = (
         attach(probes, cells, [*second, "cell"], "left")
         .groupBy(*delivered.columns, "is_known")
@@ -79,14 +79,9 @@ def reconcile_sources(sources: Mapping[str, DataFrame], prices: DataFrame) -> Da
 
     missing = F.col("is_known").isNull()
     outcomes = {"stored": F.col("is_stored"), "conflicting": ~missing & ~F.col("is_stored"), "missing": missing}
-    return (
-        compared.where(~undecided)
-        .select(probed.columns)
-        .union(probed)
-        .groupBy("source", "token")
-        .agg(
-            *(F.sum(F.when(test, F.col("count")).otherwise(0)).alias(f"{name}_rows") for name, test in outcomes.items()),
-            F.min(F.when(missing, F.col("timestamp"))).alias("first_missing"),
-            F.max(F.when(missing, F.col("timestamp"))).alias("last_missing"),
-        )
+    counts = (F.sum(F.when(test, F.col("count")).otherwise(0)).alias(f"{name}_rows") for name, test in outcomes.items())
+    missed_at = F.when(missing, F.col("timestamp"))
+    judged = compared.where(~undecided).select(probed.columns).union(probed)
+    return judged.groupBy("source", "token").agg(
+        *counts, F.min(missed_at).alias("first_missing"), F.max(missed_at).alias("last_missing")
     )

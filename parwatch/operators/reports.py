@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from parwatch import config
 from parwatch.functions import display
 from parwatch.functions.clock import time_text, utc_datetime
+from parwatch.operators.skew import attach
+from parwatch.sources import scratch
 
 # Column headings of the two tables of recent rows.
 PRICE_TABLE_HEADINGS = ("Timestamp", "Token", "Price", "Deviation %", "Status")
@@ -49,6 +51,12 @@ def latest_per_token(rows: DataFrame) -> DataFrame:
     return latest.select("token", "latest.*")
 
 
+def newest_seconds(rows: DataFrame) -> DataFrame:
+    """The rows of each token's newest second. Two light scans of a stored table spare ``latest_per_token`` a sort."""
+    newest = scratch.materialize(rows.groupBy("token").agg(F.max("timestamp").alias("timestamp")), "newest")
+    return attach(rows, newest, newest.columns, "left_semi")
+
+
 def current_health(health: DataFrame) -> DataFrame:
     """Each token's newest price and peg status, with the text to display them."""
     return latest_per_token(health).select(

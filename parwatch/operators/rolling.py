@@ -1,82 +1,48 @@
 """Statistics of each token's trailing frame, in linear time and whatever the skew.
 
-The frame of a row at second ``t`` holds its token's rows from ``t - seconds`` through ``t``. A sliding
-window would re-aggregate it for every row and put a whole token in one task. Instead, time is cut into
-blocks as long as the frame, and each row is also carried into the next block. Every frame is then the
-tail of one block and the head of the next, and both are running aggregates in one (token, block)
-window: one shuffle. Nothing is ever subtracted, so a wild price leaves no trace once it is out of the
-frame.
+The frame of a row at second ``t`` holds its token's rows from ``t - seconds`` through ``t``. Null tokens form
+one group, and a token's rows without a timestamp frame only each other.
 
-A token that crowds a block is first reduced to one summary per second, and its rows are joined back to
-the frames of those. However often it is polled, its windows then hold at most two rows per second.
-
-Null tokens form one group, and a token's rows without a timestamp frame only each other.
+Most tokens take the single window of ``prefix_frames``. One that is polled too often for a task, or that has a
+price too wild for exact sums, takes the pre-aggregated way of ``summary_frames``.
 """
 
-from collections.abc import Callable, Mapping
-from functools import partial
+from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parwatch.config import FRAME_SECONDS
-from parwatch.functions.bands import DOLLAR_BANDS
-from parwatch.functions.clock import period_of
-from parwatch.functions.columns import extend
-from parwatch.operators.moments import merge_moments, running_moments, running_weighted_moments
-from parwatch.operators.skew import attach, crowded
-
-SECOND_KEYS = ("token", "timestamp")
-
-_DEVIATION = DOLLAR_BANDS.deviation_sql
+from parwatch.functions.bands import deviation
+from parwatch.operators import prefix_frames, summary_frames
+from parwatch.operators.skew import is_crowded, route_tokens
 
 
 def with_frames(prices: DataFrame, frames: Mapping[str, int] | None = None) -> DataFrame:
     """Add to each row the statistics of its deviations over frames given as ``{name: seconds}``.
 
     For the default name these are ``frame_rows`` (null prices included), ``frame_count``, ``frame_mean``,
-    ``frame_spread`` (the sum of squared distances from the mean) and ``frame_residual`` (the part of the
-    mean that a double cannot hold). One counting pass over tokens and timestamps runs at once.
+    ``frame_offset`` (the row's own distance from that mean) and ``frame_spread`` (the sum of all squared
+    distances from it). One aggregating pass runs at once, to choose each token's way.
     """
     frames = frames or {"frame": FRAME_SECONDS}
-    is_crowded = crowded(prices, "token", period_of(F.col("timestamp"), max(frames.values())))
-    framed = prices if is_crowded is None else prices.where(~is_crowded)
-    for name, seconds in frames.items():
-        framed = _trailing(framed, name, seconds, running_moments, value=_DEVIATION, size="1")
-    if is_crowded is None:
-        return framed
-
-    busy = prices.where(is_crowded)
-    return framed.unionByName(attach(busy, summary_frames(second_summaries(busy), frames), SECOND_KEYS))
-
-
-def second_summaries(prices: DataFrame) -> DataFrame:
-    """Per token and second: its number of rows, and the count, mean and spread of its non-null deviations."""
-    flat = f"min({_DEVIATION}) = max({_DEVIATION})"
-    return prices.groupBy(*SECOND_KEYS).agg(
-        F.expr("count(*) AS second_rows"),
-        F.expr("count(price) AS second_count"),
-        F.expr(f"if({flat}, min({_DEVIATION}), avg({_DEVIATION})) AS second_mean"),
-        F.expr(f"if({flat}, 0D, var_pop({_DEVIATION}) * count(price)) AS second_spread"),
+    return route_tokens(
+        prices,
+        usual=lambda rows: prefix_frames.with_frames(rows, frames),
+        general=lambda rows: summary_frames.with_frames(rows, frames),
+        unless=is_crowded(prices) | (F.max(F.abs(deviation())) >= prefix_frames.DEVIATION_LIMIT),
+        within=[prefix_frames.span_of(F.col("timestamp"), frames)],
     )
 
 
-def summary_frames(summaries: DataFrame, frames: Mapping[str, int] | None = None) -> DataFrame:
-    """The statistics of ``with_frames`` for each token and second of ``second_summaries``."""
-    accumulate = partial(running_weighted_moments, weight="second_count", spread="second_spread")
-    for name, seconds in (frames or {"frame": FRAME_SECONDS}).items():
-        summaries = _trailing(summaries, name, seconds, accumulate, value="second_mean", size="second_rows")
-    return summaries.drop("second_rows", "second_count", "second_mean", "second_spread")
-
-
 def frame_stddev(sample: bool = False, frame: str = "frame") -> Column:
     """The frame's standard deviation: null without a value, and in the sample form without two."""
-    return F.expr(_stddev_sql(sample, frame))
+    return F.sqrt(F.try_divide(f"{frame}_spread", F.col(f"{frame}_count") - int(sample)))
 
 
 def frame_zscore(sample: bool = False, frame: str = "frame") -> Column:
     """How many standard deviations the row lies from its frame's mean; null in a flat frame."""
-    return F.expr(f"try_divide(({_DEVIATION} - {frame}_mean) - {frame}_residual, {_stddev_sql(sample, frame)})")
+    return F.try_divide(f"{frame}_offset", frame_stddev(sample, frame))
 
 
 def rolling_statistics(prices: DataFrame, seconds: int = FRAME_SECONDS) -> DataFrame:
@@ -90,43 +56,3 @@ def rolling_statistics(prices: DataFrame, seconds: int = FRAME_SECONDS) -> DataF
         frame_stddev().alias("rolling_stddev_pop"),
         frame_stddev(sample=True).alias("rolling_stddev_samp"),
     )
-
-
-def _stddev_sql(sample: bool, frame: str) -> str:
-    return f"sqrt(try_divide({frame}_spread, {frame}_count - {int(sample)}))"
-
-
-def _trailing(
-    rows: DataFrame, name: str, seconds: int, accumulate: Callable[..., DataFrame], value: str, size: str
-) -> DataFrame:
-    """Add the statistics ``name`` to rows that each have a ``value`` and stand for ``size`` price rows."""
-    # A carried copy sits at the last second whose frame holds it, and counts for every second up to there.
-    copies = extend(rows, {"_carried": "explode(if(timestamp IS NULL, array(false), array(false, true)))"})
-    at = f"timestamp + if(_carried, {seconds}, 0)"
-    placed = extend(copies, {"_at": at, "_block": f"floor(({at}) / {seconds})"})
-
-    forward = "PARTITION BY token, _block ORDER BY _at"
-    backward = f"{forward} DESC"
-    whole = f"{backward} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    carried_value = f"if(_carried, {value}, NULL)"
-    # The newest carried value is in every tail, and the oldest own value in every head.
-    anchored = extend(
-        placed,
-        {
-            "tail_anchor": f"first({carried_value}, true) OVER ({whole})",
-            "head_anchor": f"last(if(_carried, NULL, {value}), true) OVER ({whole})",
-            "tail_rows": f"sum(if(_carried, {size}, 0)) OVER ({backward})",
-        },
-    )
-    with_tails = accumulate(anchored, "tail", backward, carried_value).where("NOT _carried")
-    with_heads = extend(accumulate(with_tails, "head", forward, value), {"head_rows": f"sum({size}) OVER ({forward})"})
-
-    mean = "if(both_spread = 0, both_anchor, try_divide(nvl(head_total, 0) + nvl(tail_total, 0), both_weight))"
-    return merge_moments(with_heads, "both", "head", "tail").selectExpr(
-        *(f"`{column}`" for column in rows.columns),
-        f"head_rows + tail_rows AS {name}_rows",
-        f"both_weight AS {name}_count",
-        f"{mean} AS {name}_mean",
-        f"(both_anchor - {mean}) + both_shift AS {name}_residual",
-        f"both_spread AS {name}_spread",
-    )

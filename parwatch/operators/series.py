@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from parwatch.config import DAY, HOUR, PEG
 from parwatch.functions.clock import period_start
 from parwatch.functions.predicates import is_reading
-from parwatch.operators.skew import with_previous
+from parwatch.operators.skew import is_crowded, route_tokens, with_previous
 
 
 def readings(prices: DataFrame) -> DataFrame:
@@ -23,10 +23,24 @@ def ticks(prices: DataFrame) -> DataFrame:
     return readings(prices).groupBy("token", "timestamp").agg(F.max("price").alias("price"))
 
 
-def with_next_tick(token_ticks: DataFrame) -> DataFrame:
-    """Add ``next_timestamp``, the second of the token's following tick."""
-    timestamp = F.col("timestamp")
-    return with_previous(token_ticks, "next_timestamp", timestamp, key="token", order=-timestamp, span=DAY)
+def ordered_ticks(prices: DataFrame) -> DataFrame:
+    """The ``ticks`` of tokens whose history fits a task, sorted so that later windows need no shuffle of their own."""
+    previous = F.lag("timestamp").over(Window.partitionBy("token").orderBy("timestamp", F.desc("price")))
+    marked = readings(prices).withColumn("_is_tick", ~previous.eqNullSafe(F.col("timestamp")))
+    return marked.where("_is_tick").drop("_is_tick")
+
+
+def ticks_with_next(prices: DataFrame, name: str, value: Column) -> DataFrame:
+    """The ``ticks``, each with the first non-null ``value`` among its token's later ticks."""
+
+    def in_one_window(rows: DataFrame) -> DataFrame:
+        upcoming = F.expr(f"lead({name}) IGNORE NULLS OVER (PARTITION BY token ORDER BY timestamp)")
+        return ordered_ticks(rows).withColumn(name, value).withColumn(name, upcoming)
+
+    def day_by_day(rows: DataFrame) -> DataFrame:
+        return with_previous(ticks(rows), name, value, key="token", order=-F.col("timestamp"), span=DAY)
+
+    return route_tokens(prices, usual=in_one_window, general=day_by_day, unless=is_crowded(prices))
 
 
 def latest_timestamp(prices: DataFrame) -> Column:
@@ -61,7 +75,7 @@ def hours_later(column: str, hours: int = 1) -> Column:
 
 
 def close_series(prices: DataFrame) -> DataFrame:
-    """One row per token: its closes in time order as the arrays ``hours`` and ``values``, their mean and their spread."""
+    """One row per token: its closes in time order as the arrays ``hours`` and ``values``, their mean and spread."""
     gathered = (
         hourly_closes(prices)
         .groupBy("token")

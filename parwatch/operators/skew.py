@@ -1,6 +1,6 @@
 """Building blocks that keep a hot key from ending up in one task."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from parwatch.config import GROUP_LIMIT, GROUP_LIMIT_SETTING
 from parwatch.functions.predicates import is_among
 
-_MAX_LISTED_KEYS = 1000
+Transform = Callable[[DataFrame], DataFrame]
+
+_MAX_LISTED = 10_000
 _REPEAT_CHUNK = 4096
 
 
@@ -17,17 +19,30 @@ def group_limit(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get(GROUP_LIMIT_SETTING, str(GROUP_LIMIT)))
 
 
-def crowded(rows: DataFrame, key: str, *within: Column) -> Column | None:
-    """A test for the keys that have a group above the ``group_limit``; None if there is no such key.
+def is_crowded(rows: DataFrame, groups_per_task: int = 1) -> Column:
+    """An aggregate that says whether so many groups of this size would be above the rows' ``group_limit``."""
+    return F.count("*") * groups_per_task > group_limit(rows)
+
+
+def route_tokens(
+    rows: DataFrame, *, usual: Transform, general: Transform, unless: Column, within: Sequence[Column | str] = ()
+) -> DataFrame:
+    """Transform each token's rows the ``usual`` way, or the ``general`` way that holds for any token.
 
-    Groups are formed by ``key`` and ``within``, and counted at once. The test lists the keys, so it
-    reaches the scan; if they are too many to list, it holds for every row.
+    A token takes the general way if the aggregate ``unless`` is true for one of its groups by ``within``. Those
+    groups are aggregated at once. Their tokens are listed in a filter that reaches the scan; if they are too
+    many to list, every token takes the general way.
     """
-    oversized = rows.groupBy(key, *within).count().where(F.col("count") > group_limit(rows))
-    keys = [row[key] for row in oversized.select(key).distinct().orderBy(key).limit(_MAX_LISTED_KEYS + 1).collect()]
-    if not keys:
-        return None
-    return F.lit(True) if len(keys) > _MAX_LISTED_KEYS else is_among(key, keys)
+    exceptions = rows.groupBy("token", *within).agg(unless.alias("_excepted")).where("_excepted").select("token")
+    listed = exceptions.orderBy("token").take(_MAX_LISTED + 1)
+    if len(listed) > _MAX_LISTED:
+        listed = exceptions.distinct().orderBy("token").take(_MAX_LISTED + 1)
+    if not listed:
+        return usual(rows)
+    if len(listed) > _MAX_LISTED:
+        return general(rows)
+    is_listed = is_among("token", {row.token for row in listed})
+    return usual(rows.where(~is_listed)).unionByName(general(rows.where(is_listed)))
 
 
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:

@@ -1,48 +1,70 @@
 """Exponentially weighted statistics of each token's deviation."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from parwatch.config import DAY
 from parwatch.functions.bands import DOLLAR_BANDS
 from parwatch.functions.columns import extend
 from parwatch.operators import series
-from parwatch.operators.moments import merge_moments, merged_moments, running_weighted_moments
+from parwatch.operators.moments import merge_moments, merged_moments, running_moments
+from parwatch.operators.skew import is_crowded, route_tokens
+
+_DEVIATION = DOLLAR_BANDS.deviation_sql
 
 # After this many half-lives a weight is at the very end of what a double can hold.
 _MEMORY_HALF_LIVES = 1000
 
+# Over this many half-lives, weights may double each time and still leave room for the sums.
+_BLOCK_HALF_LIVES = 400
+
 
 def ewma_deviation(prices: DataFrame, half_life: int = DAY) -> DataFrame:
     """At each tick, the mean and standard deviation of all its token's ticks so far, fading by ``half_life``.
 
-    The recurrence is never run over a token's whole history. Within a block of one half-life, weights are
-    taken relative to the block's start, which makes the statistics running aggregates. What came before the
-    block is folded from one summary per earlier block.
+    Letting later ticks weigh more is the same as letting earlier ones fade, and it makes the statistics running
+    aggregates. A history that is too dense or too long for one window is cut into blocks of one half-life, and
+    what came before a block is folded from one summary per earlier block.
     """
-    blocked = extend(
-        series.ticks(prices),
-        {
-            "deviation_from_peg": DOLLAR_BANDS.deviation_sql,
-            "block": f"floor(timestamp / {half_life})",
-            "weight": f"pow(2, pmod(timestamp, {half_life}) / {half_life})",
-        },
-    )
-    in_block = "PARTITION BY token, block ORDER BY timestamp"
-    anchored = extend(
-        blocked,
-        {
-            "recent_anchor": f"first(deviation_from_peg) OVER ({in_block})",
-            "ends_block": f"lead(timestamp) OVER ({in_block}) IS NULL",
-        },
+    is_long = F.max("timestamp") - F.min("timestamp") > _BLOCK_HALF_LIVES * half_life
+    return route_tokens(
+        prices,
+        usual=lambda rows: _in_one_block(rows, half_life),
+        general=lambda rows: _block_by_block(rows, half_life),
+        unless=is_crowded(prices) | is_long,
     )
-    recent = running_weighted_moments(anchored, "recent", in_block, "deviation_from_peg", "weight")
+
+
+def _in_one_block(prices: DataFrame, half_life: int) -> DataFrame:
+    history = "PARTITION BY token ORDER BY timestamp"
+    age = f"(timestamp - first(timestamp) OVER ({history})) / {half_life}"
+    return _statistics(_with_recent(series.ordered_ticks(prices), history, age), "recent")
+
+
+def _block_by_block(prices: DataFrame, half_life: int) -> DataFrame:
+    block = "PARTITION BY token, block ORDER BY timestamp"
+    blocked = extend(series.ticks(prices), {"block": f"floor(timestamp / {half_life})"})
+    marked = extend(blocked, {"ends_block": f"lead(timestamp) OVER ({block}) IS NULL"})
+    recent = _with_recent(marked, block, f"pmod(timestamp, {half_life}) / {half_life}")
     with_past = recent.join(_faded_past(recent.where("ends_block")), ["token", "block"])
-    return merge_moments(with_past, "all", "recent", "past").selectExpr(
+    return _statistics(merge_moments(with_past, "all", "recent", "past"), "all")
+
+
+def _with_recent(ticks: DataFrame, block: str, half_lives_into_block: str) -> DataFrame:
+    """Add the moments ``recent`` of a block's ticks so far, weighted relative to the block's start."""
+    weighted = extend(
+        ticks, {"weight": f"pow(2, {half_lives_into_block})", "recent_anchor": f"first({_DEVIATION}) OVER ({block})"}
+    )
+    return running_moments(weighted, "recent", block, _DEVIATION, "weight")
+
+
+def _statistics(ticks: DataFrame, moments: str) -> DataFrame:
+    return ticks.selectExpr(
         "token",
         "timestamp",
-        "deviation_from_peg",
-        "all_anchor + all_shift AS ewma_mean",
-        "sqrt(all_spread / all_weight) AS ewma_stddev",
+        f"{_DEVIATION} AS deviation_from_peg",
+        f"{moments}_anchor + {moments}_shift AS ewma_mean",
+        f"sqrt({moments}_spread / {moments}_weight) AS ewma_stddev",
     )
 
 

@@ -1,30 +1,54 @@
 """Thinning price series for charts, so that no tick is further than a tolerance from the line drawn.
 
 A tick is kept when it departs from the last kept one, its anchor, by more than the tolerance. That rule
-runs through a token's whole history, and restarting it each day can keep far more ticks. Yet the days can
-be worked on side by side: whatever anchor a day inherits, the first tick it keeps sets a new high or low of
-that day, and fixes all that follows. So each day lists those ticks with the anchor it would end on, the
-short lists are chained to find every day's true anchor, and then each day is thinned on its own.
+runs through a token's whole history, and restarting it each day can keep far more ticks.
+
+A history that is too large for one task is still worked on day by day: whatever anchor a day inherits, the
+first tick it keeps sets a new high or low of that day, and fixes all that follows. So each day lists those
+ticks with the anchor it would end on, the short lists are chained to find every day's true anchor, and then
+each day is thinned on its own.
 """
 
 import math
 from bisect import bisect_left
 from collections.abc import Sequence
 
+import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parwatch.config import DAY
 from parwatch.functions.clock import period_of
 from parwatch.operators import series
+from parwatch.operators.skew import is_crowded, route_tokens
 
 TOLERANCE = 0.0005
 
 
 def downsample_prices(prices: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Each token's first and last tick, and every tick more than ``tolerance`` from the last one kept."""
+    return route_tokens(
+        prices,
+        usual=lambda rows: _thin_histories(rows, tolerance),
+        general=lambda rows: _thin_days(rows, tolerance),
+        unless=is_crowded(prices),
+    )
+
+
+def _thin_histories(prices: DataFrame, tolerance: float) -> DataFrame:
+    def thin(history: pa.Table) -> pa.Table:
+        seconds, values = history["timestamp"].to_numpy(), history["price"].to_numpy()
+        order = np.lexsort((values, seconds))
+        ticks = order[np.append(np.diff(seconds[order]) > 0, True)]
+        return history.take(np.union1d(ticks[_kept(values[ticks].tolist(), math.inf, tolerance)], ticks[-1:]))
+
+    readings = series.readings(prices)
+    return readings.groupBy("token").applyInArrow(thin, readings.schema)
+
 
+def _thin_days(prices: DataFrame, tolerance: float) -> DataFrame:
     @F.pandas_udf("array<array<double>>")
     def outcomes_of(days: pd.Series) -> pd.Series:
         return days.map(lambda day: _outcomes(day.tolist(), tolerance))

@@ -7,7 +7,6 @@ from parwatch.config import DAY, HOUR, MAX_PRICE_AGE, MAX_SILENCE, PEG_STATUSES
 from parwatch.functions.bands import deviation, peg_status
 from parwatch.functions.clock import date_of_day, period_of, period_start
 from parwatch.operators import series
-from parwatch.operators.skew import with_previous
 
 
 def polling_gaps(prices: DataFrame, max_silence: int = MAX_SILENCE) -> DataFrame:
@@ -37,9 +36,7 @@ def depeg_episodes(prices: DataFrame) -> DataFrame:
     """
     timestamp = F.col("timestamp")
     healthy = peg_status() == "healthy"
-    marked = with_previous(
-        series.ticks(prices), "recovered_at", F.when(healthy, timestamp), key="token", order=-timestamp, span=DAY
-    )
+    marked = series.ticks_with_next(prices, "recovered_at", F.when(healthy, timestamp))
     worst = F.min(F.struct((-F.abs(deviation())).alias("depth"), "timestamp", "price"))
     episodes = (
         marked.where(~healthy)
@@ -70,7 +67,7 @@ def time_in_status_daily(prices: DataFrame, max_age: int = MAX_PRICE_AGE) -> Dat
     """
     start, end, day = F.col("timestamp"), F.col("held_until"), F.col("day")
     held = (
-        series.with_next_tick(series.ticks(prices))
+        series.ticks_with_next(prices, "next_timestamp", start)
         .where(F.col("next_timestamp").isNotNull())
         .withColumn("held_until", F.least("next_timestamp", start + max_age))
         .withColumn("day", F.explode(F.sequence(period_of(start, DAY), period_of(end - 1, DAY))))

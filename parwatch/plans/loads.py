@@ -5,7 +5,6 @@ from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from parwatch import schemas
 from parwatch.functions.predicates import is_oversized
@@ -37,21 +36,28 @@ class LoadReport:
     """What one load did. The table's totals are filled in by the jobs that also refresh the models."""
 
     load_id: str
-    rows_loaded: int
-    chunks: int
-    rows_set_aside: int
-    days: frozenset[date | None] = field(repr=False)
+    rows_loaded: int = 0
+    chunks: int = 0
+    rows_set_aside: int = 0
+    days: frozenset[date | None] = field(default=frozenset(), repr=False)
     total_rows: int | None = None
     distinct_tokens: int | None = None
 
     @property
     def status(self) -> str:
+        """``success``, or ``empty`` if no row was loaded. A load that fails raises instead."""
         return "success" if self.rows_loaded else "empty"
 
-    def with_totals(self, warehouse: Warehouse) -> "LoadReport":
-        return replace(self, **snapshots.table_stats(warehouse.raw.read()).first().asDict())
+    def setting_aside(self, rows: int) -> "LoadReport":
+        """This report with more rows counted as set aside."""
+        return replace(self, rows_set_aside=self.rows_set_aside + rows)
+
+    def with_totals(self, totals: DataFrame) -> "LoadReport":
+        """This report with the one row of ``total_rows`` and ``distinct_tokens``."""
+        return replace(self, **totals.first().asDict())
 
     def logged(self) -> "LoadReport":
+        """Write this report to the log, and pass it on."""
         log.info("Load ended with status %s: %s", self.status, self)
         return self
 
@@ -68,26 +74,13 @@ def fetch_snapshot(responses: DataFrame, feeds: DataFrame, wanted: DataFrame) ->
 
 
 def append_snapshot(
-    warehouse: Warehouse, snapshot: DataFrame, load_id: str, loaded_at: datetime | None = None, retry: bool = False
+    warehouse: Warehouse, snapshot: DataFrame, load_id: str, loaded_at: datetime | None = None
 ) -> LoadReport:
-    """Append a snapshot, setting aside the rows whose symbol is too long.
-
-    With ``retry``, rows that an earlier attempt stored under the same ``load_id`` are not stored again,
-    even if that attempt stopped halfway through its commit.
-    """
+    """Append a snapshot, setting aside the rows whose symbol is too long."""
     with scratch.cached(snapshot):
         prices = snapshots.conform_prices(snapshot.where(~is_oversized()))
-        too_long = snapshot.where(is_oversized())
-        set_aside = warehouse.record(OVERSIZED_SYMBOLS, too_long, load_id).rows
-        if not retry:
-            written = warehouse.append_prices(prices, load_id, loaded_at)
-            return LoadReport(load_id, written.rows, written.chunks, set_aside, written.partitions)
-
-        days = event_dates(prices)
-        stored = warehouse.ensure_raw_table().read(days).where(F.col("load_id") == load_id).select(prices.columns)
-        stored_rows = stored.count()
-        written = warehouse.append_prices(prices.exceptAll(stored) if stored_rows else prices, load_id, loaded_at)
-        return LoadReport(load_id, stored_rows + written.rows, written.chunks, set_aside, days)
+        report = _append_once(warehouse, prices, load_id, loaded_at)
+        return report.setting_aside(warehouse.record(OVERSIZED_SYMBOLS, snapshot.where(is_oversized()), load_id).rows)
 
 
 def load_responses(
@@ -100,7 +93,7 @@ def load_responses(
 ) -> LoadReport:
     """Validate responses and append their prices. Naming a ``load_id`` makes the load safe to retry."""
     snapshot = fetch_snapshot(responses, feeds, wanted)
-    return append_snapshot(warehouse, snapshot, load_id or new_load_id(), loaded_at, retry=load_id is not None)
+    return append_snapshot(warehouse, snapshot, load_id or new_load_id(), loaded_at)
 
 
 def daily_price_load(
@@ -113,7 +106,7 @@ def daily_price_load(
 ) -> LoadReport:
     """Load responses and file each token's newest loaded price in ``load_records``. No model is refreshed."""
     report = load_responses(warehouse, responses, feeds, wanted, loaded_at, load_id)
-    loaded = warehouse.raw.read(report.days).where(F.col("load_id") == report.load_id)
+    loaded = warehouse.loaded_by(report.load_id, report.days)
     warehouse.record(LOAD_RECORDS, snapshots.token_records(loaded), report.load_id)
     return report.logged()
 
@@ -129,7 +122,7 @@ def load_and_refresh(
     """Load responses, then replace the health view and the sample z-score table, and count the raw table."""
     report = load_responses(warehouse, responses, feeds, wanted, loaded_at, load_id)
     models.build_models(warehouse, "sample")
-    return report.with_totals(warehouse).logged()
+    return report.with_totals(snapshots.table_stats(warehouse.raw.read())).logged()
 
 
 def daily_monitoring_run(
@@ -149,13 +142,13 @@ def daily_monitoring_run(
     return models.token_states(warehouse, report.load_id)
 
 
-def append_batches(warehouse: Warehouse, *batches: DataFrame, loaded_at: datetime | None = None) -> LoadReport:
+def append_batches(
+    warehouse: Warehouse, *batches: DataFrame, loaded_at: datetime | None = None, load_id: str | None = None
+) -> LoadReport:
     """Append snapshot batches of either layout, each whole or not at all. Refused ones are set aside."""
-    load_id = new_load_id()
     accepted, refused = snapshots.split_batches(snapshots.combine_snapshots(*batches))
-    set_aside = warehouse.record(REFUSED_SNAPSHOTS, refused, load_id)
-    written = warehouse.append_prices(snapshots.conform_prices(accepted), load_id, loaded_at)
-    return LoadReport(load_id, written.rows, written.chunks, set_aside.rows, written.partitions).logged()
+    report = _append_once(warehouse, snapshots.conform_prices(accepted), load_id or new_load_id(), loaded_at)
+    return report.setting_aside(warehouse.record(REFUSED_SNAPSHOTS, refused, report.load_id).rows).logged()
 
 
 def quarantine_responses(
@@ -175,11 +168,28 @@ def land_response_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     return parsed
 
 
-def import_export_lines(warehouse: Warehouse, lines: DataFrame, loaded_at: datetime | None = None) -> DataFrame:
+def import_export_lines(
+    warehouse: Warehouse, lines: DataFrame, loaded_at: datetime | None = None, load_id: str | None = None
+) -> DataFrame:
     """Backfill the raw table from lines of CSV exports, filing bad ones in ``bad_export_lines``; returns the good."""
-    load_id = new_load_id()
     parsed = scratch.materialize(csv_exports.parse_export_lines(lines), "export-lines")
     good = parsed.where("is_good").select("line_id", "file_name", *schemas.READING_COLUMNS)
-    warehouse.record(BAD_EXPORT_LINES, parsed.where("NOT is_good").select(lines.columns), load_id)
-    warehouse.append_prices(good.select(*schemas.READING_COLUMNS), load_id, loaded_at)
+    report = _append_once(warehouse, good.select(*schemas.READING_COLUMNS), load_id or new_load_id(), loaded_at)
+    bad = warehouse.record(BAD_EXPORT_LINES, parsed.where("NOT is_good").select(lines.columns), report.load_id)
+    report.setting_aside(bad.rows).logged()
     return good
+
+
+def _append_once(warehouse: Warehouse, prices: DataFrame, load_id: str, loaded_at: datetime | None) -> LoadReport:
+    """Append the prices that no earlier attempt of this load stored, even one that stopped halfway through a commit."""
+    if warehouse.begin_load(load_id):
+        written = warehouse.append_prices(prices, load_id, loaded_at)
+        return LoadReport(load_id, written.rows, written.chunks, days=written.partitions)
+
+    # The files of a commit that was cut short may not have reached the catalog.
+    warehouse.ensure_raw_table().rediscover()
+    days = event_dates(prices)
+    stored = warehouse.loaded_by(load_id, days).select(prices.columns)
+    stored_rows = stored.count()
+    written = warehouse.append_prices(prices.exceptAll(stored), load_id, loaded_at)
+    return LoadReport(load_id, stored_rows + written.rows, written.chunks, days=days)

@@ -10,8 +10,10 @@ from pyspark.sql import functions as F
 from parwatch import schemas
 from parwatch.functions.predicates import is_among
 from parwatch.operators.reports import hide_tokens, latest_per_token
+from parwatch.operators.skew import attach
 from parwatch.operators.snapshots import table_stats
 from parwatch.operators.zscores import VARIANTS
+from parwatch.sources import scratch
 from parwatch.sources.warehouse import Warehouse, with_event_date
 
 Days = Collection[date | None]
@@ -76,17 +78,22 @@ def describe_relations(warehouse: Warehouse) -> DataFrame:
 
 def token_states(warehouse: Warehouse, load_id: str | None = None) -> DataFrame:
     """Each shown token's rows, those from one load, and its newest reading as both models rate it."""
-    raw = warehouse.ensure_raw_table().read()
-    counts = raw.groupBy("token").agg(
-        F.count("*").alias("total_rows"), F.count_if(F.col("load_id") == F.lit(load_id)).alias("new_rows")
+    shown = hide_tokens(warehouse.ensure_raw_table().read()).dropna(subset="token")
+    counted = shown.groupBy("token").agg(
+        F.count("*").alias("total_rows"),
+        F.count_if(F.col("load_id") == F.lit(load_id)).alias("new_rows"),
+        F.max("timestamp").alias("timestamp"),
     )
-    reading = ["token", "timestamp", "price"]
-    health = latest_per_token(warehouse.health().select(*reading, "peg_status"))
-    scores = latest_per_token(warehouse.scores().select(*reading, "zscore", "zscore_status"))
-    # A newest reading that is alone in its frame has no score, and the newest scored row is then an older one.
-    same_row = (health["token"] == scores["token"]) & health["timestamp"].eqNullSafe(scores["timestamp"])
-    rated = health.join(scores, same_row, "left").select(health["*"], "zscore", "zscore_status")
-    return hide_tokens(counts.join(rated, "token"))
+    tokens = scratch.materialize(counted, "tokens")
+
+    def newest_row(model: DataFrame, *columns: str) -> DataFrame:
+        rows = attach(model.select("token", "timestamp", "price", *columns), tokens, ["token", "timestamp"], "left_semi")
+        return latest_per_token(rows).drop("timestamp")
+
+    health = newest_row(warehouse.health(), "peg_status")
+    # A newest reading that is alone in its frame has no score.
+    scores = newest_row(warehouse.scores(), "zscore", "zscore_status").drop("price")
+    return tokens.join(health, "token").join(scores, "token", "left")
 
 
 def _with_neighbours(days: Days, step: int) -> set[date | None]:

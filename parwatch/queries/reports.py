@@ -159,7 +159,7 @@ FROM ({_latest_sql(PEG_HEALTH_SQL, "peg_status")})
 
 def latest_health_per_token(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token's current price and status from the whole history, so that quiet tokens are not lost."""
-    return reports.current_health(_shown_health(spark, data_dir))
+    return reports.current_health(reports.newest_seconds(_shown_health(spark, data_dir)))
 
 
 LATEST_ZSCORE_PER_TOKEN_SQL = f"""

@@ -134,7 +134,7 @@ def stream_silent_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     return _replay_prices(spark, data_dir, monitors.SilentTokens)
 
 
-NEW_ROUNDS_SQL = f"SELECT DISTINCT * EXCLUDE (polled_at) FROM ({ORACLE_UPDATES_SQL})"
+NEW_ROUNDS_SQL = f"SELECT DISTINCT * EXCLUDE (polled_at) FROM ({ORACLE_UPDATES_SQL}) WHERE answer IS NOT NULL"
 
 
 def stream_new_rounds(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Declared schemas of the inputs and of the z-score table."""
+"""Declared schemas of the inputs and of the z-score table, and how their columns are stored."""
 
 FEEDS = "token_symbol STRING, feed_address STRING"
 WANTED = "token_symbol STRING"
@@ -18,6 +18,23 @@ SNAPSHOT_COLUMNS = ("timestamp", "token_symbol", "price", "deviation_from_peg")
 READING_COLUMNS = ("timestamp", "token", "price", "deviation_from_1")
 PRICE_COLUMNS = (*READING_COLUMNS, "loaded_at")
 
+# Times and measurements seldom repeat. Trying a dictionary for them takes a third of a write's time for little gain.
+_MEASURES = (
+    "timestamp",
+    "polled_at",
+    "loaded_at",
+    "price",
+    "deviation",
+    "deviation_from_1",
+    "deviation_from_peg",
+    "abs_deviation_from_peg",
+    "deviation_from_peg_pct",
+    "rolling_mean_24h",
+    "rolling_stddev_24h",
+    "zscore",
+)
+PARQUET_OPTIONS = {f"parquet.enable.dictionary#{name}": "false" for name in _MEASURES}
+
 INPUT_TABLES = {
     "feeds": FEEDS,
     "wanted": WANTED,

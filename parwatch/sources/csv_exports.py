@@ -53,7 +53,7 @@ def parse_export_lines(lines: DataFrame) -> DataFrame:
     headers = trimmed.groupBy("file_name").agg(
         F.min("line_id").alias("_header_id"), _fields(F.lower(F.min_by("_text", "line_id"))).alias("_names")
     )
-    data = attach(trimmed, headers, ["file_name"]).where("line_id <> _header_id AND _text <> ''")
+    data = attach(trimmed, headers, ["file_name"], "left").where("line_id IS DISTINCT FROM _header_id AND _text <> ''")
     timestamp, symbol, price, deviation = map(_field_named, schemas.SNAPSHOT_COLUMNS)
     typed = compute_once(
         compute_once(data, _fields(F.col("_text")).alias("_fields")),

@@ -10,19 +10,27 @@ def locate(spark: SparkSession, path: str):
 
 
 def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
     file_system, target = locate(spark, path)
     return file_system.exists(target)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, target = locate(spark, path)
+    return file_system.getContentSummary(target).getLength()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents, unless they exist."""
     file_system, target = locate(spark, path)
     file_system.mkdirs(target)
 
 
-def touch(spark: SparkSession, path: str) -> None:
-    """Create an empty marker file."""
+def touch(spark: SparkSession, path: str) -> bool:
+    """Create an empty marker file, and say whether it is new."""
     file_system, target = locate(spark, path)
-    file_system.createNewFile(target)
+    return file_system.createNewFile(target)
 
 
 def children(spark: SparkSession, path: str) -> list[str]:

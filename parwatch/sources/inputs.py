@@ -5,16 +5,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from parwatch import schemas
-from parwatch.sources import scratch
+from parwatch.sources import files, scratch
 
 # By default a stream skips a file that is a week older than the newest, as a copied backlog may be.
 _ANY_FILE_AGE = "36500d"
 _LATER_SPLITS = 2**62
+_SMALLEST_SPLIT_BYTES = 4 * 2**20
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One of the input tables, stored as ``<data_dir>/<name>.parquet``."""
-    return read_files(spark, table_path(data_dir, name), schemas.INPUT_TABLES[name])
+    path, schema = table_path(data_dir, name), schemas.INPUT_TABLES[name]
+    rows = read_files(spark, path, schema)
+    # Lines pack so tightly, and take so long to parse, that a table of a few splits is worth spreading.
+    cores = spark.sparkContext.defaultParallelism
+    is_compact = schema == schemas.LINES and files.size(spark, path) < cores * _SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores, "line_id") if is_compact else rows
 
 
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
@@ -23,6 +29,7 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 
 
 def table_path(data_dir: str, name: str) -> str:
+    """Where an input table lies."""
     return f"{data_dir}/{name}.parquet"
 
 

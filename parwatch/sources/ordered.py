@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parwatch.operators.skew import attach
+from parwatch.schemas import PARQUET_OPTIONS
 from parwatch.sources import scratch
 
 
@@ -17,7 +18,7 @@ def sort_globally(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
 
 def write_ordered(rows: DataFrame, order: Sequence[Column | str], path: str, mode: str = "errorifexists") -> None:
     """Write Parquet files that, taken in name order, hold the rows in the given order."""
-    sort_globally(rows, order).write.mode(mode).parquet(path)
+    sort_globally(rows, order).write.options(**PARQUET_OPTIONS).mode(mode).parquet(path)
 
 
 def read_numbered(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -27,13 +28,13 @@ def read_numbered(spark: SparkSession, path: str, schema: StructType) -> DataFra
     file is ever put in sequence.
     """
     stored = spark.read.schema(schema).parquet(path)
-    located = stored.select("*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    located = stored.selectExpr("*", "_metadata.file_name AS _file", "_metadata.row_index AS _row")
     # Shorter names first, since part numbers outgrow their zero padding.
     file_order = Window.orderBy(F.length("_file"), "_file")
     first_position = F.sum("count").over(file_order) - F.col("count") + 1
     starts = located.groupBy("_file").count().select("_file", first_position.alias("_start"))
     position = (F.col("_start") + F.col("_row")).alias("position")
-    return attach(located, starts, ["_file"]).select(position, *stored.columns)
+    return attach(located, scratch.materialize(starts, "starts"), ["_file"], "left").select(position, *stored.columns)
 
 
 def numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:

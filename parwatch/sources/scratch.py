@@ -11,6 +11,7 @@ from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from parwatch.schemas import PARQUET_OPTIONS
 from parwatch.sources import files
 
 
@@ -51,7 +52,7 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
 
 
 def _store(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
-    rows.write.mode("append").parquet(path)
+    rows.write.options(**PARQUET_OPTIONS).mode("append").parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from parwatch.functions.predicates import is_among
+from parwatch.schemas import PARQUET_OPTIONS
 from parwatch.sources import files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+_OPTIONS = {"partitionOverwriteMode": "dynamic"} | PARQUET_OPTIONS
 
 
 def sql_text(text: str) -> str:
@@ -62,9 +64,10 @@ class PartitionedTable:
             return
         had_files = files.exists(self.spark, self.location)
         files.make_folder(self.spark, self.location)
+        options = ", ".join(f"{sql_text(key)} {sql_text(value)}" for key, value in _OPTIONS.items())
         self.spark.sql(
             f"CREATE TABLE IF NOT EXISTS {self.name} ({columns}, {self.partition_by} {self.partition_type}) "
-            f"USING parquet OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({self.partition_by}) "
+            f"USING parquet OPTIONS ({options}) PARTITIONED BY ({self.partition_by}) "
             f"LOCATION {sql_text(self.location)}"
         )
         if had_files:
@@ -83,7 +86,7 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> Written:
         """Add rows and leave the stored ones untouched."""
-        return self._insert(rows.hint("rebalance", self.partition_by), overwrite=False)
+        return self._insert(self._rebalanced(rows), overwrite=False)
 
     def put(self, rows: DataFrame, partition: str | int) -> Written:
         """Store rows as one partition, without a shuffle. Putting them again replaces them."""
@@ -98,8 +101,8 @@ class PartitionedTable:
         if partitions is None and self.exists() and self.read().columns != rows.columns:
             self.spark.sql(f"DROP TABLE {self.name}")
         self.create(_columns_of(rows.drop(self.partition_by)))
-        written = self._insert(self._laid_out(rows), overwrite=True)
         stored = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        written = self._insert(self._rebalanced(rows), overwrite=True, sort_by=self.sort_by)
         in_scope = stored if partitions is None else stored & self._folders(partitions)
         for folder in in_scope - self._folders(written.partitions):
             rows.drop(self.partition_by).limit(0).write.mode("overwrite").parquet(f"{self.location}/{folder}")
@@ -113,7 +116,8 @@ class PartitionedTable:
         rewrite off. From then on ``recover`` can complete the rewrite from the staged copy.
         """
         stage = f"{self._rewrites}/{uuid.uuid4().hex}"
-        self._laid_out(rows).write.partitionBy(self.partition_by).parquet(stage)
+        laid_out = self._rebalanced(rows).sortWithinPartitions(self.partition_by, *self.sort_by)
+        laid_out.write.options(**PARQUET_OPTIONS).partitionBy(self.partition_by).parquet(stage)
         if verify:
             verify(self._read_stage(stage))
         files.touch(self.spark, f"{stage}/_VERIFIED")
@@ -143,17 +147,20 @@ class PartitionedTable:
     def _folders(self, partitions: Collection) -> set[str]:
         return {f"{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in partitions}
 
-    def _laid_out(self, rows: DataFrame) -> DataFrame:
-        return rows.hint("rebalance", self.partition_by).sortWithinPartitions(self.partition_by, *self.sort_by)
+    def _rebalanced(self, rows: DataFrame) -> DataFrame:
+        return rows.hint("rebalance", self.partition_by)
 
-    def _insert(self, rows: DataFrame, overwrite: bool) -> Written:
+    def _insert(self, rows: DataFrame, overwrite: bool, sort_by: tuple[str, ...] = ()) -> Written:
         # Counted in the writing stage, where a retried task is counted once.
         seen = Observation()
         chunk = F.struct("_task", F.col(self.partition_by).alias("partition"))
         counted = rows.withColumn("_task", F.spark_partition_id()).observe(
             seen, F.count(F.lit(1)).alias("rows"), F.collect_set(chunk).alias("chunks")
         )
-        counted.select(self.spark.table(self.name).columns).write.insertInto(self.name, overwrite=overwrite)
+        stored = counted.select(self.spark.table(self.name).columns)
+        if sort_by:
+            stored = stored.sortWithinPartitions(self.partition_by, *sort_by)
+        stored.write.insertInto(self.name, overwrite=overwrite)
         self.spark.catalog.refreshTable(self.name)
         figures = seen.get
         return Written(figures["rows"], len(figures["chunks"]), frozenset(c.partition for c in figures["chunks"]))

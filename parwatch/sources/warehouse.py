@@ -2,6 +2,7 @@
 
 import re
 import uuid
+from collections.abc import Collection
 from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from parwatch import schemas
 from parwatch.config import MAX_TOKEN_LENGTH
 from parwatch.functions.clock import utc_date
 from parwatch.operators.health import health_columns
-from parwatch.sources import scratch
+from parwatch.sources import files, scratch
 from parwatch.sources.tables import PartitionedTable, Written, sql_text
 
 # The five price columns, then bookkeeping: the load that stored a row, and the number of delivered
@@ -26,6 +27,8 @@ _RAW_COLUMNS = f"""
     copies BIGINT DEFAULT 1
 """
 
+_BY_SERIES = ("token", "timestamp")
+
 
 def new_load_id() -> str:
     return f"load-{uuid.uuid4().hex}"
@@ -62,8 +65,8 @@ class Warehouse:
         self.spark = spark
         self.database = database
         self.location = spark.catalog.getDatabase(database).locationUri
-        self.raw = self.table("raw_prices", "event_date", "DATE", sort_by=("token", "timestamp"))
-        self.zscores = self.table("peg_zscores", "event_date", "DATE", sort_by=("token", "timestamp"))
+        self.raw = self.table("raw_prices", "event_date", "DATE", sort_by=_BY_SERIES)
+        self.zscores = self.table("peg_zscores", "event_date", "DATE", sort_by=_BY_SERIES)
         self.health_view = f"{database}.peg_health"
 
     @classmethod
@@ -81,6 +84,12 @@ class Warehouse:
         """Use Parquet prices that are kept elsewhere as the raw table, to build models without a copy."""
         self.spark.sql(f"CREATE TABLE {self.raw.name} ({schemas.PRICES}) USING parquet LOCATION {sql_text(path)}")
 
+    def begin_load(self, load_id: str) -> bool:
+        """Note that a load is about to write, and say whether this is its first attempt."""
+        if not re.fullmatch(r"\w[\w.-]*", load_id, re.ASCII):
+            raise ValueError(f"A load id holds only letters, digits, underscores, dots and dashes, unlike {load_id!r}")
+        return files.touch(self.spark, f"{self.location}/load_attempts/{load_id}")
+
     def append_prices(
         self, prices: DataFrame, load_id: str | None = None, loaded_at: datetime | None = None
     ) -> Written:
@@ -91,6 +100,10 @@ class Warehouse:
         """The five price columns of the raw table."""
         return self.ensure_raw_table().read().select(*schemas.PRICE_COLUMNS)
 
+    def loaded_by(self, load_id: str, days: Collection[date | None]) -> DataFrame:
+        """The raw rows that one load stored. Only the given days are read."""
+        return self.raw.read(days).where(F.col("load_id") == load_id)
+
     def publish_health_view(self) -> None:
         """Create or replace the health view. Later appends to the raw table show through it."""
         columns = ", ".join(health_columns())
@@ -115,9 +128,7 @@ class Warehouse:
         """The rows of a side table, each with the ``load_id`` that filed it."""
         return self.table(table, "load_id", "STRING").read()
 
-    def table(
-        self, name: str, partition_by: str, partition_type: str, sort_by: tuple[str, ...] = ()
-    ) -> PartitionedTable:
-        """A table of this database, in a folder of its name."""
+    def table(self, name: str, partition_by: str, kind: str, sort_by: tuple[str, ...] = ()) -> PartitionedTable:
+        """A table of this database, in a folder of its name, whose partition column has the SQL type ``kind``."""
         qualified, folder = f"{self.database}.{name}", f"{self.location}/{name}"
-        return PartitionedTable(self.spark, qualified, folder, partition_by, partition_type, sort_by)
+        return PartitionedTable(self.spark, qualified, folder, partition_by, kind, sort_by)

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from parwatch.config import POLL_SECONDS
+from parwatch.schemas import PARQUET_OPTIONS
 from parwatch.sources import files
 from parwatch.sources.warehouse import Warehouse
 
@@ -84,4 +85,5 @@ class AppendingJob(StreamJob):
 
 
 def file_sink(rows: DataFrame, path: str) -> DataStreamWriter:
-    return rows.writeStream.format("parquet").option("path", path)
+    """A writer that appends a stream to a folder of Parquet files, each row exactly once."""
+    return rows.writeStream.format("parquet").options(path=path, **PARQUET_OPTIONS)

@@ -1,10 +1,9 @@
 """Streams that load oracle responses into the raw table, each exactly once."""
 
-import uuid
 from collections.abc import Callable
-from dataclasses import replace
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from parwatch import schemas
@@ -12,8 +11,9 @@ from parwatch.operators.ingest import ingest
 from parwatch.plans import loads, models
 from parwatch.plans.loads import LoadReport
 from parwatch.sources import inputs, landing, scratch
-from parwatch.sources.warehouse import Warehouse
+from parwatch.sources.warehouse import Warehouse, new_load_id
 from parwatch.streaming.job import StreamJob
+from parwatch.streaming.upserts import UpsertTable
 
 
 class ResponseLoader(StreamJob):
@@ -37,7 +37,7 @@ class ResponseLoader(StreamJob):
         super().__init__(warehouse)
         self.source, self.file_format = source, file_format
         self.feeds, self.wanted, self.on_report = feeds, wanted, on_report
-        self._newest_batch: int | None = None
+        self._found_input = False
 
     def writers(self) -> dict[str, DataStreamWriter]:
         self.warehouse.ensure_raw_table()
@@ -48,25 +48,26 @@ class ResponseLoader(StreamJob):
 
     def catch_up(self) -> None:
         """Load what has arrived and stop. A run that finds nothing new reports ``empty``."""
-        self._newest_batch = None
+        self._found_input = False
         super().catch_up()
-        if self._newest_batch is None:
-            self.on_report(LoadReport(f"idle-{uuid.uuid4().hex}", 0, 0, 0, frozenset()))
+        if not self._found_input:
+            self.on_report(LoadReport(new_load_id()))
 
     def _arrivals(self) -> DataFrame:
         return inputs.stream_files(self.spark, self.source, schemas.RESPONSES, self.file_format)
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        # Only the first batch after a start can have been attempted before.
-        retry = self._newest_batch is None or batch_id <= self._newest_batch
-        self._newest_batch = batch_id
+        self._found_input = True
         query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        self.on_report(self._load(batch, f"{self.name}-{query_id}-{batch_id}", retry))
+        report = self._load(batch, f"{self.name}-{query_id}-{batch_id}")
+        self.on_report(self._follow_up(report, batch_id))
 
-    def _load(self, batch: DataFrame, load_id: str, retry: bool) -> LoadReport:
-        rejected = loads.quarantine_responses(self.warehouse, batch, self.feeds, self.wanted, load_id)
-        report = loads.append_snapshot(self.warehouse, ingest(batch, self.feeds, self.wanted), load_id, retry=retry)
-        return replace(report, rows_set_aside=report.rows_set_aside + rejected)
+    def _load(self, batch: DataFrame, load_id: str) -> LoadReport:
+        report = loads.append_snapshot(self.warehouse, ingest(batch, self.feeds, self.wanted), load_id)
+        return report.setting_aside(loads.quarantine_responses(self.warehouse, batch, self.feeds, self.wanted, load_id))
+
+    def _follow_up(self, report: LoadReport, batch_id: int) -> LoadReport:
+        return report
 
 
 class LandedFileLoader(ResponseLoader):
@@ -77,17 +78,17 @@ class LandedFileLoader(ResponseLoader):
     def _arrivals(self) -> DataFrame:
         return landing.parse_response_lines(inputs.stream_lines(self.spark, self.source))
 
-    def _load(self, batch: DataFrame, load_id: str, retry: bool) -> LoadReport:
+    def _load(self, batch: DataFrame, load_id: str) -> LoadReport:
         with scratch.cached(batch):
             unreadable = self.warehouse.record(loads.UNREADABLE_LINES, landing.unreadable_lines(batch), load_id)
-            report = super()._load(landing.readable_responses(batch), load_id, retry)
-        return replace(report, rows_set_aside=report.rows_set_aside + unreadable.rows)
+            return super()._load(landing.readable_responses(batch), load_id).setting_aside(unreadable.rows)
 
 
 class RefreshingLoader(ResponseLoader):
     """A ``ResponseLoader`` that leaves the sample z-score table equal to a full rebuild after every batch."""
 
     name = "refreshing_loader"
+    _counted_batch: int | None = None
 
     def writers(self) -> dict[str, DataStreamWriter]:
         writers = super().writers()
@@ -99,7 +100,19 @@ class RefreshingLoader(ResponseLoader):
     def results(self) -> DataFrame:
         return self.warehouse.scores()
 
-    def _load(self, batch: DataFrame, load_id: str, retry: bool) -> LoadReport:
-        report = super()._load(batch, load_id, retry)
+    def _follow_up(self, report: LoadReport, batch_id: int) -> LoadReport:
         models.refresh_zscores(self.warehouse, report.days, "sample")
-        return report.with_totals(self.warehouse)
+        totals = F.zeroifnull(F.sum("count")).alias("total_rows"), F.count("token").alias("distinct_tokens")
+        return report.with_totals(self._rows_per_token(report, batch_id).agg(*totals))
+
+    def _rows_per_token(self, report: LoadReport, batch_id: int) -> DataFrame:
+        """The raw table's rows by token. Only a job's first batch counts the whole table; later ones add their own."""
+        counts = UpsertTable(self.spark, f"{self.checkpoint}/row_counts", "token STRING, count BIGINT", "token")
+        if self._counted_batch == batch_id - 1:
+            added = self.warehouse.loaded_by(report.load_id, report.days).groupBy("token").count()
+            current = counts.read().union(added).groupBy("token").agg(F.sum("count").alias("count"))
+        else:
+            current = self.warehouse.raw.read().groupBy("token").count()
+        counts.replace(current, batch_id)
+        self._counted_batch = batch_id
+        return counts.read()

@@ -18,7 +18,7 @@ from parwatch.config import DAY, FRAME_SECONDS, HOUR, MAX_LOAD_DELAY, MAX_SILENC
 from parwatch.functions.bands import deviation, peg_status
 from parwatch.functions.clock import epoch_seconds
 from parwatch.functions.predicates import is_reading
-from parwatch.operators import rolling, series
+from parwatch.operators import rolling, series, summary_frames
 from parwatch.operators.skew import attach, repeat_rows, with_previous
 from parwatch.operators.zscores import sample_zscores_of_frames
 from parwatch.sources import files, inputs, scratch
@@ -158,7 +158,7 @@ class OrderedMonitor(Monitor):
 
     @abstractmethod
     def _settled(self) -> DataFrame:
-        """The ``events`` aggregated by one-second window, with their ``timestamp``."""
+        """The ``events`` aggregated by second, with their ``timestamp``."""
 
     @abstractmethod
     def _judge(self, settled: DataFrame, first_second: int, last_second: int, batch_id: int) -> DataFrame:
@@ -188,18 +188,22 @@ class LiveZscores(OrderedMonitor):
     def _settled(self) -> DataFrame:
         # Counting per input split keeps a mass of equal rows from being unpacked again by one task.
         by_split = self.events().withColumn("split", F.spark_partition_id())
-        counted = by_split.groupBy(F.window("event_time", "1 second"), "token", "timestamp", "price", "split")
-        return counted.agg(F.count("price").alias("copies")).where("copies > 0").drop("window", "split")
+        counted = by_split.groupBy("event_time", "token", "price", "split").agg(F.count("price").alias("copies"))
+        return counted.where("copies > 0").select("token", _second(), "price", "copies")
 
     def _judge(self, settled: DataFrame, first_second: int, last_second: int, batch_id: int) -> DataFrame:
         arrived = repeat_rows(settled, "copies")
         reach = first_second - FRAME_SECONDS
         earlier = self._table().read().where(F.col("settled_through").between(reach, first_second - 1))
-        # Earlier seconds that lie in every frame of this stretch are summarised as one.
-        second = F.least("timestamp", F.lit(last_second - FRAME_SECONDS)).alias("timestamp")
-        history = earlier.where(F.col("timestamp") >= reach).select("token", second, "price")
-        frames = rolling.summary_frames(rolling.second_summaries(arrived.unionByName(history)))
-        return sample_zscores_of_frames(attach(arrived, frames, rolling.SECOND_KEYS))
+        context = earlier.where(F.col("timestamp") >= reach).select(arrived.columns)
+        if last_second - first_second >= FRAME_SECONDS:
+            # A backlog outweighs its context, so both are framed together like any history.
+            framed = rolling.with_frames(arrived.union(context)).where(F.col("timestamp") >= first_second)
+        else:
+            # Earlier seconds that lie in every frame of this stretch are summarised as one.
+            merged = context.withColumn("timestamp", F.least("timestamp", F.lit(last_second - FRAME_SECONDS)))
+            framed = summary_frames.with_frames(arrived, {"frame": FRAME_SECONDS}, merged)
+        return sample_zscores_of_frames(framed)
 
 
 class StatusAlerts(OrderedMonitor):
@@ -209,8 +213,8 @@ class StatusAlerts(OrderedMonitor):
     schema = "token STRING, timestamp BIGINT, price DOUBLE, old_status STRING, new_status STRING"
 
     def _settled(self) -> DataFrame:
-        seconds = self.events().groupBy(F.window("event_time", "1 second"), "token", "timestamp")
-        return seconds.agg(F.max("price").alias("price")).where("price IS NOT NULL").drop("window")
+        ticks = self.events().groupBy("event_time", "token").agg(F.max("price").alias("price"))
+        return ticks.where("price IS NOT NULL").select("token", _second(), "price")
 
     def _judge(self, settled: DataFrame, first_second: int, last_second: int, batch_id: int) -> DataFrame:
         statuses = UpsertTable(self.spark, f"{self.checkpoint}/statuses", "token STRING, last_status STRING", "token")
@@ -227,6 +231,10 @@ class StatusAlerts(OrderedMonitor):
         )
 
 
+def _second() -> Column:
+    return F.unix_seconds("event_time").alias("timestamp")
+
+
 def _gap_including(seconds: int) -> str:
     """A session gap that joins whole-second events up to exactly ``seconds`` apart, and no further."""
     return f"{seconds * 1000 + 500} milliseconds"

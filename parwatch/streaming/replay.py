@@ -5,11 +5,13 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parwatch.schemas import PARQUET_OPTIONS
 from parwatch.streaming.job import StreamJob
 
 DELIVERIES = 3
 
 _CUT_ACCURACY = 100
+_ROW_GROUP_BYTES = 4 * 2**20
 
 
 def replay(
@@ -43,5 +45,6 @@ def deliveries(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
 
 
 def into_folder(path: str) -> Callable[[DataFrame], None]:
-    """Deliver rows as new Parquet files in a folder."""
-    return lambda rows: rows.write.mode("append").parquet(path)
+    """Deliver rows as new Parquet files in a folder. Small row groups let every core share in reading them."""
+    options = PARQUET_OPTIONS | {"parquet.block.size": _ROW_GROUP_BYTES}
+    return lambda rows: rows.write.options(**options).mode("append").parquet(path)

@@ -32,11 +32,15 @@ class UpsertTable:
         """Add the rows of new keys and replace those of known ones."""
         stored = self.read(before_batch=batch_id)
         row = F.struct(*stored.columns)
-        paired = updates.select(self.key, row.alias("new")).join(stored.select(self.key, row.alias("old")), self.key, "full")
-        merged = paired.select(F.coalesce("new", "old").alias("row")).select("row.*")
+        new, old = updates.select(self.key, row.alias("new")), stored.select(self.key, row.alias("old"))
+        merged = new.join(old, self.key, "full").select(F.coalesce("new", "old").alias("row"))
+        self.replace(merged.select("row.*"), batch_id)
+
+    def replace(self, rows: DataFrame, batch_id: int) -> None:
+        """Make ``rows`` the whole table. They may be derived from the version that the batch starts from."""
         first, second = self._folders
         target = second if self._newest_folder(batch_id) == first else first
-        merged.write.mode("overwrite").parquet(target)
+        rows.write.mode("overwrite").parquet(target)
         files.touch(self.spark, f"{target}{_MARKER}{batch_id}")
 
     @property

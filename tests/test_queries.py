@@ -104,6 +104,10 @@ def test_query_matches_sql(spark, odd_dir, query):
         scores.multi_horizon_zscores,
         scores.robust_zscores,
         history.market_stress_hours,
+        history.depeg_episodes,
+        history.time_in_status_daily,
+        history.spread_to_benchmark,
+        history.ewma_deviation,
         learning.sigma_clipped_baseline,
     ],
     ids=name_of,
