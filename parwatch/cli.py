@@ -79,21 +79,27 @@ class Run(argparse.Namespace):
         return Warehouse(self.spark, self.database, self.location)
 
     def registry(self) -> tuple[DataFrame, DataFrame]:
+        """The feeds and the wanted symbols."""
         return self._read(self.feeds, schemas.FEEDS), self._read(self.wanted, schemas.WANTED)
 
     def poll(self) -> tuple[DataFrame, DataFrame, DataFrame]:
+        """The responses, the feeds and the wanted symbols."""
         return self._read(self.responses, schemas.RESPONSES), *self.registry()
 
     def batches(self) -> DataFrame:
-        return combine_snapshots(*(inputs.read_files(self.spark, path, schemas.SNAPSHOT_BATCHES) for path in self.snapshots))
+        """The snapshot batches from all given paths."""
+        parts = (inputs.read_files(self.spark, path, schemas.SNAPSHOT_BATCHES) for path in self.snapshots)
+        return combine_snapshots(*parts)
 
     def deliver(self, result: DataFrame) -> None:
+        """Save a result, or else show its first rows."""
         if self.save:
             result.write.parquet(self.save)
         else:
             result.show(truncate=60)
 
     def drive(self, job: StreamJob) -> None:
+        """Run a stream for as long as was asked. An interrupt or a termination signal stops it cleanly."""
         if self.until == "caught-up":
             job.catch_up()
         elif self.until == "finished":
@@ -154,16 +160,22 @@ def build_models(run: Run) -> None:
         models.build_models(run.warehouse, run.variant)
 
 
+@command("--save")
+def freshness(run: Run) -> None:
+    """Show on which days the sample z-score table has fallen behind the raw table."""
+    run.deliver(models.zscore_freshness(run.warehouse).orderBy("event_date", ascending=False))
+
+
 @command("--load-id", "--save")
 def report(run: Run) -> None:
     """Report each token's current state from the models as they stand."""
     run.deliver(models.token_states(run.warehouse, run.load_id))
 
 
-@command("--snapshots", "--loaded-at")
+@command("--snapshots", "--loaded-at", "--load-id")
 def append_snapshots(run: Run) -> None:
     """Append fetched snapshots, each batch whole or not at all."""
-    loads.append_batches(run.warehouse, run.batches(), loaded_at=run.loaded_at)
+    loads.append_batches(run.warehouse, run.batches(), loaded_at=run.loaded_at, load_id=run.load_id)
 
 
 @command("--snapshots", "--loaded-at", "--load-id")
@@ -172,10 +184,10 @@ def merge_snapshots(run: Run) -> None:
     maintenance.merge_batches(run.warehouse, run.batches(), run.loaded_at, run.load_id)
 
 
-@command("--exports", "--loaded-at")
+@command("--exports", "--loaded-at", "--load-id")
 def import_exports(run: Run) -> None:
     """Backfill the raw table from earlier CSV exports, and quarantine their bad lines."""
-    loads.import_export_lines(run.warehouse, inputs.read_lines(run.spark, run.exports), run.loaded_at)
+    loads.import_export_lines(run.warehouse, inputs.read_lines(run.spark, run.exports), run.loaded_at, run.load_id)
 
 
 @command("--days")
@@ -191,9 +203,10 @@ def export_csv(run: Run) -> None:
 
 
 @command("--out")
-def export_health(run: Run) -> None:
-    """Write the whole health relation by token, newest first."""
+def export_models(run: Run) -> None:
+    """Write the health relation and the z-score table by token, newest first."""
     exports.export_health(run.warehouse.health(), run.out)
+    exports.export_zscores(run.warehouse.scores(), run.out)
 
 
 @command("--token", "--pick", "--out")
@@ -240,6 +253,7 @@ def query(run: Run) -> None:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the subcommand that the arguments name, by default those of the process."""
     parser = argparse.ArgumentParser(prog="parwatch", description="Price monitoring for dollar-pegged tokens.")
     parser.add_argument("--database", default="parwatch", help="catalog database (default: %(default)s)")
     parser.add_argument("--location", help="folder of the database (default: the catalog's own)")

@@ -52,3 +52,6 @@ TEST_FROM = 1_709_596_800
 # Larger groups take a path that splits them.
 GROUP_LIMIT = 250_000
 GROUP_LIMIT_SETTING = "spark.parwatch.groupLimit"
+
+# The session setting for the most input bytes in one micro-batch. Unset, a batch takes all that has arrived.
+BATCH_BYTES_SETTING = "spark.parwatch.batchBytes"

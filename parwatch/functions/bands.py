@@ -42,11 +42,12 @@ class PegBands:
 
 
 DOLLAR_BANDS = PegBands()
+DEVIATION = DOLLAR_BANDS.deviation_sql
 
 
 def deviation() -> Column:
     """The signed distance of ``price`` from one dollar."""
-    return F.expr(DOLLAR_BANDS.deviation_sql)
+    return F.expr(DEVIATION)
 
 
 def peg_status(deviation_column: str | None = None) -> Column:

@@ -35,7 +35,7 @@ _BINS = 160
 
 
 def learned_anomaly_scores(prices: DataFrame, responses: DataFrame, feeds: DataFrame) -> DataFrame:
-    """Features, ``anomaly_score`` and a ``verdict`` of normal, feed_fault or depeg, for stored and newly polled hours."""
+    """Features, ``anomaly_score`` and a ``verdict`` of normal, feed_fault or depeg, for stored and polled hours."""
     hours = scratch.materialize(_hourly_features(_observations(prices, responses, feeds)), "features")
     surprises = _learn_surprises(hours)
     fault, depeg = F.col("fault_score"), F.col("depeg_score")
@@ -55,7 +55,8 @@ def _observations(prices: DataFrame, responses: DataFrame, feeds: DataFrame) ->
     polled = F.unix_seconds("polled_at")
     age = F.try_subtract(polled, response.decoded(Word.UPDATED_AT)).alias("age")
     answers = ingest.good_responses(responses).select("feed_address", polled.alias("timestamp"), "price", age)
-    fresh = ingest.resolve_feeds(answers, feeds, wanted=feeds).selectExpr("token_symbol AS token", "timestamp", "price", "age")
+    resolved = ingest.resolve_feeds(answers, feeds, wanted=feeds)
+    fresh = resolved.selectExpr("token_symbol AS token", "timestamp", "price", "age")
     return fresh.unionByName(series.readings(prices), allowMissingColumns=True)
 
 
@@ -89,7 +90,8 @@ def _hourly_features(observations: DataFrame) -> DataFrame:
     )
     described = scratch.materialize(described, "hours")
     off_peg = F.col("sustained") > HEALTHY_BAND
-    market = described.groupBy("hour_start").agg(F.try_divide(F.count_if(off_peg) - 1, F.count("*") - 1).alias("others"))
+    others_off_peg = F.try_divide(F.count_if(off_peg) - 1, F.count("*") - 1)
+    market = described.groupBy("hour_start").agg(others_off_peg.alias("others"))
     peer_stress = F.when(off_peg, F.zeroifnull("others")).otherwise(0.0).alias("peer_stress")
     return attach(described, market, ["hour_start"]).select(*described.columns, peer_stress)
 

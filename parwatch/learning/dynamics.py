@@ -64,7 +64,9 @@ def status_transition_model(prices: DataFrame) -> DataFrame:
     matrices = labelled.groupBy("token").agg(*counts).selectExpr("*", *(odds(*move) for move in _MOVES))
     for hours in ((1, 1), (2, 2), (4, 4), (8, 8), (16, 8)):
         matrices = matrices.selectExpr("*", *(chained(*hours, *move) for move in _MOVES))
-    cells = ", ".join(f"'{start}', '{end}', n_{start}_{end}, p1_{start}_{end}, p24_{start}_{end}" for start, end in _MOVES)
+    cells = ", ".join(
+        f"'{start}', '{end}', n_{start}_{end}, p1_{start}_{end}, p24_{start}_{end}" for start, end in _MOVES
+    )
     names = "from_status, to_status, transitions, probability_1h, probability_24h"
     return matrices.selectExpr("token", f"stack({len(_MOVES)}, {cells}) AS ({names})")
 

@@ -31,7 +31,8 @@ def fit_common_factor(prices: DataFrame, max_basis_cells: int = MAX_BASIS_CELLS)
     factor, energy = _first_axis(panel, max_basis_cells) if panel.tokens else (np.zeros(0), 0.0)
 
     def project(block: Block) -> dict:
-        return {"token": block.rows["token"], "close_count": block.observed.sum(axis=1), "loading": block.matrix @ factor}
+        closes = block.observed.sum(axis=1)
+        return {"token": block.rows["token"], "close_count": closes, "loading": block.matrix @ factor}
 
     loadings = panel.map_blocks(project, "token STRING, close_count BIGINT, loading DOUBLE")
     return CommonFactor(

@@ -61,7 +61,7 @@ def deviation_forecast(prices: DataFrame, test_from: int = TEST_FROM) -> Forecas
 
 
 def _fit_shares(training: DataFrame) -> list[float]:
-    """Per situation, the candidate share with the least loss. One pass scores them all; a rare one predicts no change."""
+    """Per situation, the candidate share with the least loss, from one pass. A rare situation predicts no change."""
     losses = F.array(*(_loss(f"{share}D * deviation") for share in _CANDIDATE_SHARES))
     scored = training.groupBy("situation").agg(losses, F.count("*")).collect()
     shares = [1.0] * _SITUATIONS

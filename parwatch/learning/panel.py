@@ -15,7 +15,9 @@ from parwatch.operators.series import close_series
 from parwatch.sources import scratch
 
 MIN_PROFILE_CLOSES = 48
-BLOCK_TOKENS = 1024
+
+# The size of the matrices that tasks work on. The longer the history, the fewer tokens go into one.
+BLOCK_CELLS = 2**19
 
 
 @dataclass(frozen=True)
@@ -28,6 +30,7 @@ class Block:
 
     @classmethod
     def of(cls, rows: pa.Table, hours: np.ndarray) -> "Block":
+        """Lay rows out over the given hours, which include all of theirs."""
         lengths = pc.list_value_length(rows["hours"]).to_numpy()
         cells = np.repeat(np.arange(len(rows)), lengths), hours.searchsorted(pc.list_flatten(rows["hours"]).to_numpy())
         matrix = np.zeros((len(rows), len(hours)))
@@ -37,6 +40,7 @@ class Block:
         return cls(rows, matrix, observed)
 
     def column(self, name: str) -> np.ndarray:
+        """One value per token."""
         return self.rows[name].to_numpy()
 
 
@@ -53,14 +57,21 @@ class Panel:
 
     @classmethod
     def of(cls, token_series: DataFrame) -> "Panel":
+        """Store the series, so that every later pass reads them instead of the prices."""
         table = scratch.materialize(token_series.select("token", "hours", "values"), "panel")
         cells = table.select(F.posexplode("hours").alias("index", "hour"))
         hours, tokens = cells.agg(F.collect_set("hour"), F.count_if(F.col("index") == 0)).first()
         return cls(table, np.array(sorted(hours), dtype=np.int64), tokens)
 
-    def map_blocks(self, compute: Callable[[Block], Mapping], schema: str, size: int = BLOCK_TOKENS) -> DataFrame:
+    @property
+    def block_tokens(self) -> int:
+        """How many tokens make up a block by default."""
+        return max(1, BLOCK_CELLS // max(1, len(self.hours)))
+
+    def map_blocks(self, compute: Callable[[Block], Mapping], schema: str, size: int | None = None) -> DataFrame:
         """Apply a function, which returns columns by name, to each run of ``size`` consecutive tokens."""
-        hours, arrow_schema = self.hours, to_arrow_schema(StructType.fromDDL(schema))
+        hours, size = self.hours, size or self.block_tokens
+        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for rows in _runs(batches, size):
@@ -69,11 +80,11 @@ class Panel:
         return self.table.mapInArrow(run, schema)
 
     def sum_blocks(self, compute: Callable[[Block], np.ndarray]) -> np.ndarray:
-        """The sum over all blocks of an array of fixed size, flattened. Tasks add up first, then Spark cell by cell."""
-        hours = self.hours
+        """The sum over all blocks of an array of fixed size, flattened. Tasks add up first, then Spark by cell."""
+        hours, size = self.hours, self.block_tokens
 
         def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            total = np.ravel(sum((compute(Block.of(rows, hours)) for rows in _runs(batches, BLOCK_TOKENS)), 0.0))
+            total = np.ravel(sum((compute(Block.of(rows, hours)) for rows in _runs(batches, size)), 0.0))
             yield pa.record_batch({"cell": np.arange(len(total)), "part": total})
 
         parts = self.table.mapInArrow(run, "cell BIGINT, part DOUBLE")
@@ -89,9 +100,9 @@ def profiles(prices: DataFrame) -> Panel:
 
     The dot product of two profiles is their similarity. A token with few closes, or flat ones, has none.
     """
-    moving = close_series(prices).where(f"size(values) >= {MIN_PROFILE_CLOSES} AND array_min(values) < array_max(values)")
+    has_profile = (F.size("values") >= MIN_PROFILE_CLOSES) & (F.array_min("values") < F.array_max("values"))
     scaled = F.expr("transform(values, value -> (value - mean) / sqrt(spread))")
-    return Panel.of(moving.withColumn("values", scaled))
+    return Panel.of(close_series(prices).where(has_profile).withColumn("values", scaled))
 
 
 def _runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:

@@ -18,7 +18,7 @@ import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parwatch.learning.panel import BLOCK_TOKENS, Block, Panel, profiles
+from parwatch.learning.panel import Block, Panel, profiles
 from parwatch.operators.components import connected_components
 from parwatch.operators.skew import attach
 from parwatch.sources import scratch
@@ -34,13 +34,15 @@ LINK_SIMILARITY = 0.9
 STRONG_SIMILARITY = 0.95
 GROUP_TARGET = 0.998
 
+LEAF_TOKENS = 1024
+
 _AUDIT_TOKENS = 512
 _SIGNATURE_BITS = 48
 _LEAVES_PER_TASK = 32
 _PAIRS = "token STRING, peer_token STRING, similarity DOUBLE"
 
 
-def token_peers(prices: DataFrame, count: int = 3, leaf_size: int = BLOCK_TOKENS) -> DataFrame:
+def token_peers(prices: DataFrame, count: int = 3, leaf_size: int = LEAF_TOKENS) -> DataFrame:
     """For each token with a profile, the ``count`` most similar others found, with their true similarity."""
     panel = profiles(prices)
 
@@ -57,7 +59,7 @@ def token_peers(prices: DataFrame, count: int = 3, leaf_size: int = BLOCK_TOKENS
             return peers
 
 
-def token_peer_groups(prices: DataFrame, leaf_size: int = BLOCK_TOKENS) -> DataFrame:
+def token_peer_groups(prices: DataFrame, leaf_size: int = LEAF_TOKENS) -> DataFrame:
     """For each token with a profile, the least token and the size of the group that chains of links put it in."""
     panel = profiles(prices)
     links = None
@@ -68,7 +70,8 @@ def token_peer_groups(prices: DataFrame, leaf_size: int = BLOCK_TOKENS) -> DataF
         grouped = labelled.withColumn("group_token", F.coalesce("other", "token"))
         if panel.tokens <= leaf_size or _groups_pass_audit(replace(panel, table=grouped)):
             members = grouped.select("token", "group_token")
-            return attach(members, members.groupBy("group_token").agg(F.count("*").alias("group_size")), ["group_token"])
+            sizes = members.groupBy("group_token").agg(F.count("*").alias("group_size"))
+            return attach(members, sizes, ["group_token"])
 
 
 def _growing_forest(panel: Panel, leaf_size: int) -> Iterator[range]:
@@ -125,7 +128,8 @@ def _best_pairs(
 def _ranked(pairs: DataFrame, count: int) -> DataFrame:
     distinct = pairs.groupBy("token", "peer_token").agg(F.max("similarity").alias("similarity"))
     position = F.row_number().over(Window.partitionBy("token").orderBy(F.desc("similarity"), "peer_token"))
-    return distinct.select("token", position.alias("position"), "peer_token", "similarity").where(f"position <= {count}")
+    ranked = distinct.select("token", position.alias("position"), "peer_token", "similarity")
+    return ranked.where(F.col("position") <= count)
 
 
 def _links_in_leaf(leaf: Block) -> Mapping:

@@ -16,7 +16,7 @@ _SHARES = ("warning_share", "critical_share")
 
 def token_risk_clusters(prices: DataFrame, tiers: int = TIERS) -> DataFrame:
     """Each token's two shares, and the tier and centre nearest to them. Tier 1 is the least often critical."""
-    shares = (F.avg((peg_status() == status).cast("int")).alias(f"{status}_share") for status in ("warning", "critical"))
+    shares = (F.avg((peg_status() == name.removesuffix("_share")).cast("int")).alias(name) for name in _SHARES)
     points = scratch.materialize(prices.dropna(subset=["token", "price"]).groupBy("token").agg(*shares), "shares")
     centres = sorted(_centres(points, tiers), key=lambda centre: centre[::-1])
     options = (

@@ -15,24 +15,26 @@ from pyspark.sql import DataFrame
 from parwatch.functions.columns import extend
 
 
-def running_moments(rows: DataFrame, name: str, window: str, mean: str, weight: str, spread: str = "0D") -> DataFrame:
+def running_moments(
+    rows: DataFrame, name: str, window: str, value: str, weight: str, shift: str = "0D", spread: str = "0D"
+) -> DataFrame:
     """Add the moments ``name``, and the plain sum ``<name>_total``, of the rows in a running window.
 
-    Each row stands for a set with a mean, a weight and a spread, and already has ``<name>_anchor``. Rows with a
-    null mean add nothing; the others do not tie in the window's order.
+    A row is a weighted ``value``, or a whole set with that anchor, and already has ``<name>_anchor``. Rows with
+    a null value add nothing; the others do not tie in the window's order.
     """
-    offset = f"({mean} - {name}_anchor)"
+    offset = f"(({value} - {name}_anchor) + {shift})"
     summed = extend(
         rows,
         {
-            f"{name}_weight": f"sum(nvl2({mean}, {weight}, 0)) OVER ({window})",
-            f"{name}_total": f"sum({weight} * {mean}) OVER ({window})",
+            f"{name}_weight": f"sum(nvl2({value}, {weight}, 0)) OVER ({window})",
+            f"{name}_total": f"sum({weight} * ({value} + {shift})) OVER ({window})",
             f"{name}_offsets": f"sum({weight} * {offset}) OVER ({window})",
         },
     )
-    shift = f"try_divide({name}_offsets, {name}_weight)"
-    growth = f"pow({offset} - {shift}, 2) * {weight} * nvl(try_divide({name}_weight, {name}_weight - {weight}), 0D)"
-    return extend(summed, {f"{name}_shift": shift, f"{name}_spread": f"sum({spread} + {growth}) OVER ({window})"})
+    mean = f"try_divide({name}_offsets, {name}_weight)"
+    growth = f"pow({offset} - {mean}, 2) * {weight} * nvl(try_divide({name}_weight, {name}_weight - {weight}), 0D)"
+    return extend(summed, {f"{name}_shift": mean, f"{name}_spread": f"sum({spread} + {growth}) OVER ({window})"})
 
 
 def merged_moments(one: str, other: str) -> dict[str, str]:

@@ -1,9 +1,8 @@
-"""Trailing frames as differences of exact running sums: one shuffle, one sort and one window.
+"""Trailing frames as differences of running sums: one shuffle, one sort and one window.
 
 Spark re-aggregates a sliding frame for every row, but keeps a running sum at constant cost. A frame's sums are
 the running sums at its end less those before its start. In doubles that subtraction would leave noise where a
-flat frame needs exactly 0. But ``price - 1`` is always a whole multiple of 2^-53, so the sums are kept as wide
-integers in that unit, and nothing is rounded before the final division.
+flat frame needs exactly 0, so they are ``exact_sums``.
 
 A token's history is cut into spans of several frames. Rows near the end of a span are copied into the next as
 context, so the spans are independent and a long history spreads over many tasks.
@@ -14,19 +13,12 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parwatch.functions import wide
-from parwatch.functions.bands import DOLLAR_BANDS
+from parwatch.functions.bands import DEVIATION
 from parwatch.functions.clock import period_of
-from parwatch.functions.columns import compute_once, extend
+from parwatch.functions.columns import extend
+from parwatch.operators import exact_sums
 
-_UNIT_BITS = 53
 _FRAMES_PER_SPAN = 7
-
-# Deviations must be smaller than this to fit two digits.
-DEVIATION_LIMIT = 2 ** (2 * wide.DIGIT_BITS - _UNIT_BITS)
-
-_VALUE = wide.names("_value", 2)
-_SQUARE = wide.names("_square", 4)
 _RUNNING = "PARTITION BY token, _span ORDER BY timestamp"
 
 
@@ -36,48 +28,25 @@ def span_of(seconds: Column, frames: Mapping[str, int]) -> Column:
 
 
 def with_frames(prices: DataFrame, frames: Mapping[str, int]) -> DataFrame:
-    """``rolling.with_frames`` for tokens whose deviations are all smaller than ``DEVIATION_LIMIT``."""
+    """``rolling.with_frames`` for tokens whose deviations are all smaller than ``exact_sums.VALUE_LIMIT``."""
     home = span_of(F.col("timestamp"), frames)
     last_reached = span_of(F.col("timestamp") + max(frames.values()), frames)
     placed = prices.withColumn("_span", F.explode_outer(F.sequence(home, last_reached)))
     # Ordered before the digits are added, so that only the narrow rows are shuffled and sorted.
     ordered = placed.repartition("token", "_span").sortWithinPartitions("token", "_span", "timestamp")
-    sums = {name: sql for frame, seconds in frames.items() for name, sql in _frame_sums(frame, seconds).items()}
-    framed = extend(_with_digits(ordered), sums).where(F.col("_span").eqNullSafe(home))
+    sums = {
+        column: _over_frame(aggregate, seconds)
+        for frame, seconds in frames.items()
+        for column, aggregate in exact_sums.sums(frame).items()
+    }
+    framed = extend(exact_sums.with_digits(ordered, DEVIATION), sums).where(F.col("_span").eqNullSafe(home))
     for frame in frames:
-        framed = _with_statistics(framed, frame)
+        framed = exact_sums.with_statistics(framed, frame, DEVIATION)
     fields = ("rows", "count", "mean", "offset", "spread")
     return framed.select(*prices.columns, *(f"{frame}_{field}" for frame in frames for field in fields))
 
 
-def _with_digits(prices: DataFrame) -> DataFrame:
-    """Add the digits of each deviation and of its square. A null price adds nothing to either sum."""
-    units = f"bigint(nvl({DOLLAR_BANDS.deviation_sql}, 0D) * {2**_UNIT_BITS}D)"
-    values = extend(prices, wide.as_columns("_value", wide.carried([units])))
-    return extend(values, wide.as_columns("_square", wide.carried(wide.squared(_VALUE))))
-
-
-def _frame_sums(frame: str, seconds: int) -> dict[str, str]:
-    before = f"{_RUNNING} RANGE BETWEEN UNBOUNDED PRECEDING AND {seconds + 1} PRECEDING"
-    aggregates = {"_rows": "count(*)", "_count": "count(price)"} | {name: f"sum({name})" for name in _VALUE + _SQUARE}
+def _over_frame(aggregate: str, seconds: int) -> str:
+    before = f"{aggregate} OVER ({_RUNNING} RANGE BETWEEN UNBOUNDED PRECEDING AND {seconds + 1} PRECEDING)"
     # Rows without a timestamp are all peers, and so would all count as being before each other.
-    return {
-        f"{frame}{name}": f"{total} OVER ({_RUNNING}) - if(timestamp IS NULL, 0L, nvl({total} OVER ({before}), 0L))"
-        for name, total in aggregates.items()
-    }
-
-
-def _with_statistics(summed: DataFrame, frame: str) -> DataFrame:
-    """Add a frame's mean, offset and spread. With its count n, n times each of them is a whole number of units."""
-    count, unit = f"{frame}_count", f"{2.0**-_UNIT_BITS}D"
-    values, squares = ([f"{frame}{name}" for name in digits] for digits in (_VALUE, _SQUARE))
-    total = wide.as_columns(f"{frame}_total", wide.carried(values))
-    pairs = zip(wide.carried(squares), wide.squared(list(total)), strict=True)
-    spread = wide.as_columns(f"{frame}_spread", [f"{count} * {square} - {product}" for square, product in pairs])
-    offset = [f"{count} * {own} - {value}" for own, value in zip(_VALUE, values, strict=True)]
-    return compute_once(
-        extend(extend(summed, total), spread),
-        F.expr(f"try_divide({wide.as_double(values)}, {count}) * {unit} AS {frame}_mean"),
-        F.expr(f"nvl2(price, try_divide({wide.as_double(offset)}, {count}) * {unit}, NULL) AS {frame}_offset"),
-        F.expr(f"try_divide({wide.as_double(list(spread))}, {count}) * {unit} * {unit} AS {frame}_spread"),
-    )
+    return f"{aggregate} OVER ({_RUNNING}) - if(timestamp IS NULL, 0L, coalesce({before}, 0L))"

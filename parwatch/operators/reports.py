@@ -172,7 +172,9 @@ def cross_token_mean(health: DataFrame) -> DataFrame:
         .agg(F.avg("price").alias("price"), F.avg("deviation_from_peg").alias("deviation"))
     )
     return per_token.groupBy(_datetime()).agg(
-        F.avg("price").alias("mean_price"), F.avg("deviation").alias("mean_deviation"), F.count("*").alias("token_count")
+        F.avg("price").alias("mean_price"),
+        F.avg("deviation").alias("mean_deviation"),
+        F.count("*").alias("token_count"),
     )
 
 

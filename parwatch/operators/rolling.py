@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from parwatch.config import FRAME_SECONDS
 from parwatch.functions.bands import deviation
-from parwatch.operators import prefix_frames, summary_frames
+from parwatch.operators import exact_sums, prefix_frames, summary_frames
 from parwatch.operators.skew import is_crowded, route_tokens
 
 
@@ -30,7 +30,7 @@ def with_frames(prices: DataFrame, frames: Mapping[str, int] | None = None) -> D
         prices,
         usual=lambda rows: prefix_frames.with_frames(rows, frames),
         general=lambda rows: summary_frames.with_frames(rows, frames),
-        unless=is_crowded(prices) | (F.max(F.abs(deviation())) >= prefix_frames.DEVIATION_LIMIT),
+        unless=is_crowded(prices) | (F.max(F.abs(deviation())) >= exact_sums.VALUE_LIMIT),
         within=[prefix_frames.span_of(F.col("timestamp"), frames)],
     )
 

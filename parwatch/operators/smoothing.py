@@ -4,14 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parwatch.config import DAY
-from parwatch.functions.bands import DOLLAR_BANDS
+from parwatch.functions.bands import DEVIATION
 from parwatch.functions.columns import extend
 from parwatch.operators import series
 from parwatch.operators.moments import merge_moments, merged_moments, running_moments
 from parwatch.operators.skew import is_crowded, route_tokens
 
-_DEVIATION = DOLLAR_BANDS.deviation_sql
-
 # After this many half-lives a weight is at the very end of what a double can hold.
 _MEMORY_HALF_LIVES = 1000
 
@@ -53,16 +51,16 @@ def _block_by_block(prices: DataFrame, half_life: int) -> DataFrame:
 def _with_recent(ticks: DataFrame, block: str, half_lives_into_block: str) -> DataFrame:
     """Add the moments ``recent`` of a block's ticks so far, weighted relative to the block's start."""
     weighted = extend(
-        ticks, {"weight": f"pow(2, {half_lives_into_block})", "recent_anchor": f"first({_DEVIATION}) OVER ({block})"}
+        ticks, {"weight": f"pow(2, {half_lives_into_block})", "recent_anchor": f"first({DEVIATION}) OVER ({block})"}
     )
-    return running_moments(weighted, "recent", block, _DEVIATION, "weight")
+    return running_moments(weighted, "recent", block, DEVIATION, "weight")
 
 
 def _statistics(ticks: DataFrame, moments: str) -> DataFrame:
     return ticks.selectExpr(
         "token",
         "timestamp",
-        f"{_DEVIATION} AS deviation_from_peg",
+        f"{DEVIATION} AS deviation_from_peg",
         f"{moments}_anchor + {moments}_shift AS ewma_mean",
         f"sqrt({moments}_spread / {moments}_weight) AS ewma_stddev",
     )

@@ -12,13 +12,16 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parwatch.functions.bands import DOLLAR_BANDS
+from parwatch.functions.bands import DEVIATION
 from parwatch.functions.columns import extend
+from parwatch.operators import exact_sums
 from parwatch.operators.moments import merge_moments, running_moments
 from parwatch.operators.skew import attach
 
 _SECOND = ("token", "timestamp")
-_DEVIATION = DOLLAR_BANDS.deviation_sql
+
+# The power of 256 that brings a deviation within reach of exact sums without costing it a bit: 1 for all but the wild.
+_SCALE = f"if(abs({DEVIATION}) < {exact_sums.VALUE_LIMIT}, 1D, pow(256, floor(log(256, 2 * abs({DEVIATION})))))"
 
 
 def with_frames(prices: DataFrame, frames: Mapping[str, int], context: DataFrame | None = None) -> DataFrame:
@@ -28,19 +31,30 @@ def with_frames(prices: DataFrame, frames: Mapping[str, int], context: DataFrame
     statistics = []
     for frame, length in frames.items():
         seconds = _with_frame(seconds, frame, length)
-        offset = f"({_DEVIATION} - {frame}_anchor) - {frame}_shift AS {frame}_offset"
+        offset = f"({DEVIATION} - {frame}_anchor) - {frame}_shift AS {frame}_offset"
         statistics += [f"{frame}_rows", f"{frame}_weight AS {frame}_count", f"{frame}_mean", offset, f"{frame}_spread"]
     return attach(prices, seconds, _SECOND).select(*prices.columns, *map(F.expr, statistics))
 
 
 def _summaries(prices: DataFrame) -> DataFrame:
-    """Per token and second: its number of rows, and the count, mean and spread of its non-null deviations."""
-    flat = f"min({_DEVIATION}) = max({_DEVIATION})"
-    return prices.groupBy(*_SECOND).agg(
-        F.expr("count(*) AS second_rows"),
-        F.expr("count(price) AS second_count"),
-        F.expr(f"if({flat}, min({_DEVIATION}), avg({_DEVIATION})) AS second_mean"),
-        F.expr(f"if({flat}, 0D, var_pop({_DEVIATION}) * count(price)) AS second_spread"),
+    """Per token and second: its number of rows, and the moments ``second`` of its deviations."""
+    scaled = f"{DEVIATION} / {_SCALE}"
+    aggregates = exact_sums.sums("exact") | {
+        "price": "min(price)",
+        "is_exact": f"min({_SCALE}) = max({_SCALE})",
+        "rough_mean": f"avg({DEVIATION})",
+        "rough_variance": f"var_pop({DEVIATION})",
+    }
+    seconds = exact_sums.with_digits(prices, scaled).groupBy(*_SECOND)
+    summed = seconds.agg(*(F.expr(aggregate).alias(name) for name, aggregate in aggregates.items()))
+    # Deviations of different scales cannot share digits, but they are far enough apart for plain doubles.
+    return exact_sums.with_statistics(summed, "exact", scaled).selectExpr(
+        *_SECOND,
+        "exact_rows AS second_rows",
+        "exact_count AS second_weight",
+        f"{DEVIATION} AS second_anchor",
+        f"if(is_exact, -exact_offset * {_SCALE}, rough_mean - {DEVIATION}) AS second_shift",
+        f"if(is_exact, exact_spread * pow({_SCALE}, 2), rough_variance * exact_count) AS second_spread",
     )
 
 
@@ -54,18 +68,19 @@ def _with_frame(seconds: DataFrame, frame: str, length: int) -> DataFrame:
     forward = "PARTITION BY token, _block ORDER BY _at"
     backward = f"{forward} DESC"
     whole = f"{backward} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    carried_mean = "if(_carried, second_mean, NULL)"
+    carried_value = "if(_carried, second_anchor, NULL)"
     # The newest carried value is in every tail, and the oldest own value in every head.
     anchored = extend(
         placed,
         {
-            "tail_anchor": f"first({carried_mean}, true) OVER ({whole})",
-            "head_anchor": f"last(if(_carried, NULL, second_mean), true) OVER ({whole})",
+            "tail_anchor": f"first({carried_value}, true) OVER ({whole})",
+            "head_anchor": f"last(if(_carried, NULL, second_anchor), true) OVER ({whole})",
             "tail_rows": f"sum(if(_carried, second_rows, 0)) OVER ({backward})",
         },
     )
-    tails = running_moments(anchored, "tail", backward, carried_mean, "second_count", "second_spread")
-    heads = running_moments(tails.where("NOT _carried"), "head", forward, "second_mean", "second_count", "second_spread")
+    second = {"weight": "second_weight", "shift": "second_shift", "spread": "second_spread"}
+    tails = running_moments(anchored, "tail", backward, carried_value, **second)
+    heads = running_moments(tails.where("NOT _carried"), "head", forward, "second_anchor", **second)
 
     plain_mean = f"try_divide(nvl(head_total, 0) + nvl(tail_total, 0), {frame}_weight)"
     return merge_moments(heads, frame, "head", "tail").selectExpr(

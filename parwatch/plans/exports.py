@@ -13,6 +13,7 @@ from parwatch.sources import csv_exports, ordered
 log = logging.getLogger(__name__)
 
 HEALTH_EXPORT_NAME = "peg_health.parquet"
+ZSCORE_EXPORT_NAME = "peg_zscores.parquet"
 
 
 @dataclass(frozen=True)
@@ -29,7 +30,7 @@ class ExportReport:
 
 
 def fetch_and_export(responses: DataFrame, feeds: DataFrame, wanted: DataFrame, out_dir: str) -> ExportReport:
-    """Replace the CSV export in a folder with the prices in the responses. Without any, it fails and the export stays."""
+    """Replace the CSV export in a folder with the responses' prices. Without any, it fails and the export stays."""
     path = csv_exports.export_csv(fetch_snapshot(responses, feeds, wanted), out_dir)
     exported = csv_exports.read_export(responses.sparkSession, path)
     report = ExportReport(path, **snapshot_summary(exported).first().asDict())
@@ -40,7 +41,15 @@ def fetch_and_export(responses: DataFrame, feeds: DataFrame, wanted: DataFrame,
 def export_health(health: DataFrame, out_dir: str) -> DataFrame:
     """Write the health relation by token, newest first, and return it as read back with each row's ``position``."""
     rows = health.select("token", "timestamp", "price", "deviation_from_peg", "peg_status", "loaded_at")
-    order = [F.asc_nulls_last("token"), *map(F.desc_nulls_last, ("timestamp", "price", "loaded_at"))]
-    path = f"{out_dir.rstrip('/')}/{HEALTH_EXPORT_NAME}"
+    return _export_newest_first(rows, f"{out_dir.rstrip('/')}/{HEALTH_EXPORT_NAME}", ties=("price", "loaded_at"))
+
+
+def export_zscores(scores: DataFrame, out_dir: str) -> DataFrame:
+    """Like ``export_health``, for the stored z-score table in either variant."""
+    return _export_newest_first(scores, f"{out_dir.rstrip('/')}/{ZSCORE_EXPORT_NAME}", ties=("price",))
+
+
+def _export_newest_first(rows: DataFrame, path: str, ties: tuple[str, ...]) -> DataFrame:
+    order = [F.asc_nulls_last("token"), *map(F.desc_nulls_last, ("timestamp", *ties))]
     ordered.write_ordered(rows, order, path, mode="overwrite")
-    return ordered.read_numbered(health.sparkSession, path, rows.schema)
+    return ordered.read_numbered(rows.sparkSession, path, rows.schema)

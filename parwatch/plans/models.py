@@ -64,6 +64,29 @@ def refresh_zscores(warehouse: Warehouse, changed_days: Days, variant: str = "sa
     return affected
 
 
+def zscore_freshness(warehouse: Warehouse) -> DataFrame:
+    """Per UTC day, the raw rows beside the scored ones. A day ``is_stale`` if rows came or went since it was scored.
+
+    This holds for the sample variant, which scores every row. Only row counts are read, so no column is scanned.
+    """
+    if stored_variant(warehouse) != "sample":
+        raise ValueError("Only a sample z-score table has a row for every raw row")
+    raw = warehouse.raw.read().select("event_date", F.lit(True).alias("is_raw"))
+    scored = warehouse.zscores.read().select("event_date", F.lit(False).alias("is_raw"))
+    raw_rows, scored_rows = F.count_if("is_raw"), F.count_if(~F.col("is_raw"))
+    figures = raw_rows.alias("raw_rows"), scored_rows.alias("scored_rows"), (raw_rows != scored_rows).alias("is_stale")
+    return raw.union(scored).groupBy("event_date").agg(*figures)
+
+
+def catch_up_zscores(warehouse: Warehouse) -> None:
+    """Make the z-score table hold current sample scores, rescoring only its stale days if it holds that variant."""
+    if stored_variant(warehouse) != "sample":
+        rebuild_zscores(warehouse, "sample")
+        return
+    stale = zscore_freshness(warehouse).where("is_stale").select("event_date").collect()
+    refresh_zscores(warehouse, [row.event_date for row in stale], "sample")
+
+
 def describe_relations(warehouse: Warehouse) -> DataFrame:
     """The kind, the rows and the distinct tokens of the relations ``raw``, ``health`` and ``zscore``."""
     names = {"raw": warehouse.raw.name, "health": warehouse.health_view, "zscore": warehouse.zscores.name}
@@ -87,8 +110,8 @@ def token_states(warehouse: Warehouse, load_id: str | None = None) -> DataFrame:
     tokens = scratch.materialize(counted, "tokens")
 
     def newest_row(model: DataFrame, *columns: str) -> DataFrame:
-        rows = attach(model.select("token", "timestamp", "price", *columns), tokens, ["token", "timestamp"], "left_semi")
-        return latest_per_token(rows).drop("timestamp")
+        newest_second = attach(model, tokens, ["token", "timestamp"], "left_semi")
+        return latest_per_token(newest_second.select("token", "timestamp", "price", *columns)).drop("timestamp")
 
     health = newest_row(warehouse.health(), "peg_status")
     # A newest reading that is alone in its frame has no score.

@@ -129,7 +129,8 @@ BENCHMARK_LEAD_LAG_SQL = f"""
 WITH closes AS ({HOURLY_CLOSES_SQL}), pairs AS (
     SELECT own.token, lag_hours, benchmark.deviation AS x, if(x IS NULL, NULL, own.deviation) AS y
     FROM (SELECT *, unnest([-3, -2, -1, 0, 1, 2, 3]) AS lag_hours FROM closes WHERE token <> 'USDC') AS own
-    LEFT JOIN (FROM closes WHERE token = 'USDC') AS benchmark ON benchmark.hour_start = own.hour_start - 3600 * lag_hours
+    LEFT JOIN (FROM closes WHERE token = 'USDC') AS benchmark
+           ON benchmark.hour_start = own.hour_start - 3600 * lag_hours
 )
 SELECT token, lag_hours, count(x) AS pair_count,
        if(pair_count >= 24 AND min(x) < max(x) AND min(y) < max(y), corr(x, y), NULL) AS correlation

@@ -46,8 +46,8 @@ WITH RECURSIVE counts AS (
     FROM (SELECT DISTINCT token, unnest(['healthy', 'warning', 'critical']) AS from_status FROM counts)
 ), hourly AS (
     SELECT token, from_status, to_status, coalesce(seen, 0) AS transitions,
-           coalesce(transitions / sum(seen) OVER (PARTITION BY token, from_status), CAST(from_status = to_status AS DOUBLE))
-               AS probability_1h
+           coalesce(transitions / sum(seen) OVER (PARTITION BY token, from_status),
+                    CAST(from_status = to_status AS DOUBLE)) AS probability_1h
     FROM cells LEFT JOIN counts USING (token, from_status, to_status)
 ), powers AS (
     SELECT 1 AS hours, token, from_status, to_status, probability_1h AS probability FROM hourly
@@ -75,10 +75,12 @@ WITH RECURSIVE remaining AS (
     QUALIFY min(value) OVER own = max(value) OVER own
          OR round(abs(value - avg(value) OVER own) / stddev_pop(value) OVER own, 9) <= 2
 ), fits AS (
-    SELECT token, pass, count(*) AS kept, avg(value) AS mean, if(min(value) = max(value), 0, stddev_pop(value)) AS stddev
+    SELECT token, pass, count(*) AS kept, avg(value) AS mean,
+           if(min(value) = max(value), 0, stddev_pop(value)) AS stddev
     FROM remaining GROUP BY ALL
 )
-SELECT token, CAST(count(DISTINCT kept) - 1 AS INT) AS passes, min(kept) AS kept_rows, max(kept) - min(kept) AS removed_rows,
+SELECT token, CAST(count(DISTINCT kept) - 1 AS INT) AS passes, min(kept) AS kept_rows,
+       max(kept) - min(kept) AS removed_rows,
        arg_max(mean, pass) AS baseline_mean, arg_max(stddev, pass) AS baseline_stddev
 FROM fits GROUP BY token
 """

@@ -10,7 +10,7 @@ from parwatch.operators import reports
 from parwatch.operators.health import peg_health
 from parwatch.operators.zscores import population_zscores
 from parwatch.plans import exports, pages
-from parwatch.queries.scores import PEG_HEALTH_SQL, PEG_ZSCORE_SQL, READINGS_SQL, frames_sql
+from parwatch.queries.scores import PEG_HEALTH_SQL, PEG_ZSCORE_SQL, READINGS_SQL, frames_sql, peg_zscore
 from parwatch.sources import ordered, scratch
 from parwatch.sources.inputs import read_table
 
@@ -100,7 +100,8 @@ def zscore_page_token(spark: SparkSession, data_dir: str, token: str = BENCHMARK
 TOKEN_CARDS_SQL = f"""
 SELECT CAST(row_number() OVER (ORDER BY token) AS INT) AS position, token, price, token || ' Price' AS label,
        '$' || printf('%.6f', price) AS price_text, 'Deviation: ' || printf('%.4f', (price - 1) * 100) || '%' AS caption
-FROM (SELECT token, arg_max_null(price, position) AS price FROM ({_health_slice_sql()}) WHERE token IS NOT NULL GROUP BY ALL)
+FROM (SELECT token, arg_max_null(price, position) AS price FROM ({_health_slice_sql()})
+      WHERE token IS NOT NULL GROUP BY ALL)
 ORDER BY token LIMIT 4
 """
 
@@ -185,6 +186,16 @@ def ordered_health_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return exports.export_health(_health(spark, data_dir), scratch.new_folder(spark, "export"))
 
 
+ORDERED_ZSCORE_EXPORT_SQL = f"""
+SELECT row_number() OVER (ORDER BY token, timestamp DESC, price DESC) AS position, * FROM ({PEG_ZSCORE_SQL})
+"""
+
+
+def ordered_zscore_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build the population z-score table and export it by token, newest first, with each row's position."""
+    return exports.export_zscores(peg_zscore(spark, data_dir), scratch.new_folder(spark, "export"))
+
+
 TOKEN_FIRST_SEEN_SQL = """
 SELECT token, row_number() OVER (ORDER BY min(timestamp), token) AS position, min(timestamp) AS first_timestamp,
        max(timestamp) AS last_timestamp, count(*) AS row_count
@@ -215,7 +226,8 @@ def token_series(spark: SparkSession, data_dir: str) -> DataFrame:
 PRICE_MATRIX_SQL = f"""
 SELECT {_DATETIME_SQL} AS datetime,
        avg(price) FILTER (token = 'USDC') AS usdc_price, avg(price) FILTER (token = 'USDT') AS usdt_price,
-       avg(price - 1) FILTER (token = 'USDC') AS usdc_deviation, avg(price - 1) FILTER (token = 'USDT') AS usdt_deviation,
+       avg(price - 1) FILTER (token = 'USDC') AS usdc_deviation,
+       avg(price - 1) FILTER (token = 'USDT') AS usdt_deviation,
        avg(population_zscore) FILTER (token = 'USDC') AS usdc_zscore,
        avg(population_zscore) FILTER (token = 'USDT') AS usdt_zscore
 FROM ({frames_sql()}) WHERE token IN ('USDC', 'USDT') AND timestamp IS NOT NULL GROUP BY timestamp

@@ -127,7 +127,8 @@ SELECT feed_address, token_symbol, {_VALID_ADDRESS_SQL} AS is_valid,
        coalesce(calls, 0) AS calls, last_polled_at
 FROM (SELECT lower(feed_address) AS feed_address, token_symbol FROM feeds)
 FULL JOIN (
-    SELECT lower(feed_address) AS feed_address, count(*) AS calls, max(polled_at) AS last_polled_at FROM rounds GROUP BY 1
+    SELECT lower(feed_address) AS feed_address, count(*) AS calls, max(polled_at) AS last_polled_at
+    FROM rounds GROUP BY 1
 ) USING (feed_address)
 """
 
@@ -143,7 +144,8 @@ SELECT lower(feed_address) AS feed_address, {_POLL_DATE_SQL} AS poll_date, count
        count(*) FILTER (good) AS good_calls, good_calls / calls AS success_rate, avg(age) AS mean_age_seconds,
        max(age) AS max_age_seconds, count(*) FILTER (age > 86400) AS stale_calls
 FROM (
-    SELECT *, {GOOD_RESPONSE_SQL} AS good, if(good, {_POLL_SECOND_SQL} - {_word_sql(3, "BIGINT")}, NULL) AS age FROM rounds
+    SELECT *, {GOOD_RESPONSE_SQL} AS good, if(good, {_POLL_SECOND_SQL} - {_word_sql(3, "BIGINT")}, NULL) AS age
+    FROM rounds
 )
 GROUP BY 1, 2
 """
@@ -156,13 +158,16 @@ def feed_reliability_daily(spark: SparkSession, data_dir: str) -> DataFrame:
 
 ORACLE_UPDATES_SQL = f"""
 SELECT lower(feed_address) AS feed_address, polled_at, {_word_sql(0, "DECIMAL(25,0)")} AS round_id,
-       {_word_sql(1, "DECIMAL(38,0)")} AS answer, {_word_sql(3, "BIGINT")} AS updated_at, decimals, {_PRICE_SQL} AS price
+       {_word_sql(1, "DECIMAL(38,0)")} AS answer, {_word_sql(3, "BIGINT")} AS updated_at, decimals,
+       {_PRICE_SQL} AS price
 FROM rounds WHERE {GOOD_RESPONSE_SQL} AND round_id IS NOT NULL AND updated_at IS NOT NULL
 """
 
 ORACLE_ROUND_HISTORY_SQL = f"""
-SELECT *, price - lag(price) OVER feed AS price_change, updated_at - lag(updated_at) OVER feed AS seconds_since_previous,
-       if(round_id - lag(round_id) OVER feed < {2**32}, TRY_CAST(round_id - lag(round_id) OVER feed - 1 AS BIGINT), NULL)
+SELECT *, price - lag(price) OVER feed AS price_change,
+       updated_at - lag(updated_at) OVER feed AS seconds_since_previous,
+       if(round_id - lag(round_id) OVER feed < {2**32},
+          TRY_CAST(round_id - lag(round_id) OVER feed - 1 AS BIGINT), NULL)
            AS rounds_missed
 FROM (
     SELECT feed_address, round_id, polled_at AS first_polled_at, count(*) OVER same_round AS polls, price, updated_at

@@ -24,11 +24,13 @@ EVENT_DATE_SQL = "CAST(make_timestamp(timestamp * 1000000) AS DATE)"
 
 
 def peg_status_sql(deviation: str = "price - 1") -> str:
+    """The peg band of a deviation."""
     return f"""CASE WHEN abs({deviation}) <= 1e-3 THEN 'healthy'
                     WHEN abs({deviation}) <= 5e-3 THEN 'warning' ELSE 'critical' END"""
 
 
 def zscore_status_sql(zscore: str = "zscore") -> str:
+    """The band of a z-score."""
     return f"""CASE WHEN round(abs({zscore}), 9) > 2 THEN 'outlier'
                     WHEN round(abs({zscore}), 9) > 1 THEN 'unusual' ELSE 'normal' END"""
 
@@ -49,6 +51,7 @@ def frames_sql(rows: str = "FROM prices", seconds: int = 86400) -> str:
 
 
 def population_zscores_sql(rows: str = "FROM prices") -> str:
+    """The population z-score table of some price rows."""
     return f"""
     SELECT token, timestamp, price, deviation_from_peg, rolling_mean_24h, population_stddev AS rolling_stddev_24h,
            observations_24h, population_zscore AS zscore, {zscore_status_sql()} AS zscore_status
@@ -57,6 +60,7 @@ def population_zscores_sql(rows: str = "FROM prices") -> str:
 
 
 def sample_zscores_sql(rows: str = "FROM prices") -> str:
+    """The sample z-score table of some price rows."""
     return f"""
     SELECT timestamp, token, price, deviation_from_peg, rolling_mean_24h, sample_stddev AS rolling_stddev_24h,
            sample_zscore AS zscore, {zscore_status_sql()} AS zscore_status
@@ -167,7 +171,8 @@ def peg_scorecard(spark: SparkSession, data_dir: str) -> DataFrame:
 
 TOP_OUTLIERS_PER_TOKEN_SQL = f"""
 SELECT token,
-       CAST(row_number() OVER (PARTITION BY token ORDER BY round(abs(zscore), 6) DESC, timestamp, price) AS INT) AS position,
+       CAST(row_number() OVER (PARTITION BY token ORDER BY round(abs(zscore), 6) DESC, timestamp, price) AS INT)
+           AS position,
        timestamp, price, zscore, observations_24h, {peg_status_sql()} AS peg_status
 FROM (
     SELECT token, timestamp, price, max(zscore) AS zscore, observations_24h FROM ({PEG_ZSCORE_SQL})

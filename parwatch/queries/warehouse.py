@@ -40,6 +40,11 @@ def new_prices_sql(relation: str = "rounds") -> str:
 NEW_PRICES_SQL = new_prices_sql()
 LANDED_PRICES_SQL = new_prices_sql(f"(FROM ({responses.READ_LANDED_RESPONSES_SQL}) WHERE status = 'ok')")
 
+_MARKED_ROWS_SQL = f"""
+SELECT timestamp, token, price, false AS is_new FROM prices
+UNION ALL SELECT timestamp, token, price, true FROM ({NEW_PRICES_SQL})
+"""
+
 
 def warehouse_with_history(spark: SparkSession, data_dir: str) -> Warehouse:
     """A scratch warehouse whose raw table holds the stored prices."""
@@ -85,6 +90,35 @@ def daily_price_load(spark: SparkSession, data_dir: str, loaded_at: datetime = L
     return warehouse.prices()
 
 
+DAILY_LOAD_RECORDS_SQL = f"""
+SELECT token, count(*) OVER own AS rows_loaded, timestamp, price, deviation_from_1 FROM ({NEW_PRICES_SQL})
+WINDOW own AS (PARTITION BY token)
+QUALIFY row_number() OVER (own ORDER BY timestamp DESC, price DESC) = 1
+"""
+
+
+def daily_load_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Run the daily load on an empty warehouse, and return the record that it files for each token."""
+    warehouse = Warehouse.temporary(spark)
+    loads.daily_price_load(warehouse, *read_poll(spark, data_dir))
+    return warehouse.recorded(loads.LOAD_RECORDS).drop("load_id")
+
+
+ZSCORE_FRESHNESS_SQL = f"""
+SELECT {EVENT_DATE_SQL} AS event_date, count(*) AS raw_rows, count(*) FILTER (NOT is_new) AS scored_rows,
+       bool_or(is_new) AS is_stale
+FROM ({_MARKED_ROWS_SQL}) GROUP BY 1
+"""
+
+
+def zscore_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the history, load the responses without a refresh, and show on which days the scores have fallen behind."""
+    warehouse = warehouse_with_history(spark, data_dir)
+    models.build_models(warehouse, "sample")
+    loads.load_responses(warehouse, *read_poll(spark, data_dir))
+    return models.zscore_freshness(warehouse)
+
+
 LOAD_AND_REFRESH_SQL = sample_zscores_sql(DAILY_PRICE_LOAD_SQL)
 
 
@@ -95,11 +129,6 @@ def load_and_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.scores()
 
 
-_MARKED_ROWS_SQL = f"""
-SELECT timestamp, token, price, false AS is_new FROM prices
-UNION ALL SELECT timestamp, token, price, true FROM ({NEW_PRICES_SQL})
-"""
-
 DAILY_MONITORING_RUN_SQL = f"""
 SELECT token, count(*) OVER own AS total_rows, count(*) FILTER (is_new) OVER own AS new_rows, timestamp, price,
        {peg_status_sql()} AS peg_status, population_zscore AS zscore,
@@ -130,7 +159,8 @@ def append_snapshots(spark: SparkSession, data_dir: str, loaded_at: datetime = L
 MERGE_SNAPSHOTS_SQL = f"""
 WITH winners AS (
     SELECT * EXCLUDE (batch_id), {_LOAD_TIME_SQL} AS loaded_at FROM ({ACCEPTED_SNAPSHOTS_SQL})
-    QUALIFY row_number() OVER (PARTITION BY token, timestamp ORDER BY batch_id DESC, price DESC, deviation_from_1 DESC) = 1
+    QUALIFY row_number()
+        OVER (PARTITION BY token, timestamp ORDER BY batch_id DESC, price DESC, deviation_from_1 DESC) = 1
 )
 SELECT *, 'kept' AS action FROM prices ANTI JOIN winners USING (token, timestamp)
 UNION ALL SELECT *, 'updated' FROM winners SEMI JOIN prices USING (token, timestamp)
@@ -161,8 +191,8 @@ def compact_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 REFRESH_ZSCORES_INCREMENTAL_SQL = f"""
 SELECT *, {EVENT_DATE_SQL} AS event_date,
-       coalesce(timestamp // 86400 IN (SELECT timestamp // 86400 + unnest([0, 1]) FROM ({ACCEPTED_SNAPSHOTS_SQL})), false)
-           AS refreshed
+       coalesce(timestamp // 86400 IN (SELECT timestamp // 86400 + unnest([0, 1]) FROM ({ACCEPTED_SNAPSHOTS_SQL})),
+                false) AS refreshed
 FROM ({sample_zscores_sql(ENLARGED_PRICES_SQL)})
 """
 
@@ -186,7 +216,8 @@ def table_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 PRICE_QUALITY_AUDIT_SQL = """
 SELECT CAST(loaded_at AS DATE) AS load_date, count(*) AS row_count,
-       count(*) FILTER (token IS NULL OR timestamp IS NULL) AS null_keys, count(*) FILTER (price IS NULL) AS null_prices,
+       count(*) FILTER (token IS NULL OR timestamp IS NULL) AS null_keys,
+       count(*) FILTER (price IS NULL) AS null_prices,
        count(*) FILTER (price <= 0) AS non_positive_prices,
        count(price) FILTER (deviation_from_1 IS NULL OR abs(deviation_from_1 - (price - 1)) > 1e-9) AS bad_deviations,
        count(*) FILTER (epoch_us(loaded_at) // 1000000 - timestamp > 600) AS late_rows,
@@ -209,7 +240,8 @@ WITH delivered AS (
     UNION ALL SELECT 'snapshots', token_symbol, timestamp, price FROM snapshots
 ), judged AS (
     SELECT *, stored IS NULL AS missing, len([p FOR p IN stored IF abs(p - price) <= 1e-12]) > 0 AS agrees
-    FROM delivered LEFT JOIN (SELECT token, timestamp, list(price) AS stored FROM prices GROUP BY ALL) USING (token, timestamp)
+    FROM delivered
+    LEFT JOIN (SELECT token, timestamp, list(price) AS stored FROM prices GROUP BY ALL) USING (token, timestamp)
 )
 SELECT source, token, count(*) FILTER (agrees) AS stored_rows, count(*) FILTER (NOT agrees) AS conflicting_rows,
        count(*) FILTER (missing) AS missing_rows, min(timestamp) FILTER (missing) AS first_missing,

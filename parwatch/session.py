@@ -38,7 +38,8 @@ LOCAL_SETTINGS = {
 
 def cluster_session(settings: dict[str, str] | None = None) -> SparkSession:
     """Start or reuse a session on the master that was given to ``spark-submit``."""
-    return SparkSession.builder.appName("parwatch").config(map=SETTINGS | CLUSTER_SETTINGS | (settings or {})).getOrCreate()
+    chosen = SETTINGS | CLUSTER_SETTINGS | (settings or {})
+    return SparkSession.builder.appName("parwatch").config(map=chosen).getOrCreate()
 
 
 def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSession:

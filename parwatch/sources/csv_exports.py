@@ -40,7 +40,9 @@ def export_csv(snapshot: DataFrame, out_dir: str) -> str:
 
 def read_export(spark: SparkSession, path: str) -> DataFrame:
     """The snapshot in an export written by ``export_csv``."""
-    return spark.read.schema(schemas.SNAPSHOT).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
+    rows = spark.read.schema(schemas.SNAPSHOT).options(**_DIALECT, multiLine=True, mode="FAILFAST").csv(path)
+    # Every row has a symbol, but the reader takes an empty one for null.
+    return rows.fillna("", "token_symbol")
 
 
 def parse_export_lines(lines: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from parwatch import schemas
+from parwatch.config import BATCH_BYTES_SETTING
 from parwatch.sources import files, scratch
 
 # By default a stream skips a file that is a week older than the newest, as a copied backlog may be.
@@ -43,7 +44,7 @@ def read_files(spark: SparkSession, path: str, schema: str, file_format: str = "
 
 def stream_files(spark: SparkSession, path: str, schema: str, file_format: str = "parquet") -> DataFrame:
     """The rows of ``read_files`` as their files arrive anywhere under a folder."""
-    return _strict(spark.readStream, schema, file_format).option("maxFileAge", _ANY_FILE_AGE).load(path)
+    return _strict(_arriving_files(spark), schema, file_format).load(path)
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -55,8 +56,13 @@ def read_lines(spark: SparkSession, path: str) -> DataFrame:
 
 def stream_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of text files, with the name of their file, as they arrive anywhere under a folder."""
+    return _arriving_files(spark).text(path, lineSep="\n", recursiveFileLookup=True).select(*_named_line())
+
+
+def _arriving_files(spark: SparkSession) -> DataStreamReader:
     reader = spark.readStream.option("maxFileAge", _ANY_FILE_AGE)
-    return reader.text(path, lineSep="\n", recursiveFileLookup=True).select(*_named_line())
+    batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, None)
+    return reader.option("maxBytesPerTrigger", batch_bytes) if batch_bytes else reader
 
 
 def _strict(reader: DataFrameReader | DataStreamReader, schema: str, file_format: str):

@@ -57,10 +57,11 @@ def _store(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
 
 
 def _unused_path(spark: SparkSession, label: str) -> str:
-    return f"{_shared_root(spark).rstrip('/')}/parwatch-{label}-{uuid.uuid4().hex}"
+    return f"{shared_root(spark).rstrip('/')}/parwatch-{label}-{uuid.uuid4().hex}"
 
 
-def _shared_root(spark: SparkSession) -> str:
+def shared_root(spark: SparkSession) -> str:
+    """The folder that the session names for checkpoints. Only on a single machine may it go unnamed."""
     root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if root:
         return root

@@ -31,6 +31,7 @@ _BY_SERIES = ("token", "timestamp")
 
 
 def new_load_id() -> str:
+    """A name for a load that was given none."""
     return f"load-{uuid.uuid4().hex}"
 
 

@@ -1,10 +1,12 @@
-"""What all streaming jobs share: starting, catching up, and stopping cleanly."""
+"""What all streaming jobs share: starting, catching up, retrying, and stopping cleanly."""
 
+import logging
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -13,6 +15,12 @@ from parwatch.schemas import PARQUET_OPTIONS
 from parwatch.sources import files
 from parwatch.sources.warehouse import Warehouse
 
+log = logging.getLogger(__name__)
+
+RETRIES = 10
+
+_WATCH_SECONDS = 0.5
+
 
 class StreamJob(ABC):
     """One or more streaming queries that write into a warehouse.
@@ -37,12 +45,27 @@ class StreamJob(ABC):
     def results(self) -> DataFrame:
         """What the job has written so far."""
 
-    def run(self, interval: float = POLL_SECONDS, stop: threading.Event | None = None) -> None:
-        """Process new input every ``interval`` seconds, until ``stop`` is set, an interrupt comes or a query fails."""
-        stop = stop or threading.Event()
-        with self._started(processingTime=f"{round(interval * 1000)} milliseconds") as queries:
-            while all(query.isActive for query in queries) and not stop.wait(1):
-                continue
+    def run(self, interval: float = POLL_SECONDS, stop: threading.Event | None = None, retries: int = RETRIES) -> None:
+        """Process new input every ``interval`` seconds, until ``stop`` is set; a batch under way is finished first.
+
+        After a failed batch the job waits one interval and resumes from its checkpoint. It gives up once that
+        has not helped ``retries`` times in a row.
+        """
+        stop, failures = stop or threading.Event(), 0
+        while not stop.is_set():
+            try:
+                with self._started(processingTime=f"{round(interval * 1000)} milliseconds") as queries:
+                    while all(query.isActive for query in queries) and not stop.wait(_WATCH_SECONDS):
+                        if all(query.lastProgress for query in queries):
+                            failures = 0
+                    for query in queries:
+                        _await_batch(query)
+            except StreamingQueryException:
+                failures += 1
+                if failures > retries:
+                    raise
+                log.exception("A batch of %s failed; trying again in %s seconds", self.name, interval)
+                stop.wait(interval)
 
     def catch_up(self) -> None:
         """Process all input that has arrived, and stop."""
@@ -87,3 +110,15 @@ class AppendingJob(StreamJob):
 def file_sink(rows: DataFrame, path: str) -> DataStreamWriter:
     """A writer that appends a stream to a folder of Parquet files, each row exactly once."""
     return rows.writeStream.format("parquet").options(path=path, **PARQUET_OPTIONS)
+
+
+def _await_batch(query: StreamingQuery) -> None:
+    """Wait for the end of the batch that a query is working on, if any."""
+
+    def last_report() -> str | None:
+        progress = query.lastProgress
+        return progress["timestamp"] if progress else None
+
+    before = last_report()
+    while query.isActive and query.status["isTriggerActive"] and last_report() == before:
+        query.awaitTermination(_WATCH_SECONDS)

@@ -93,8 +93,9 @@ class RefreshingLoader(ResponseLoader):
     def writers(self) -> dict[str, DataStreamWriter]:
         writers = super().writers()
         self.warehouse.publish_health_view()
-        if models.stored_variant(self.warehouse) != "sample":
-            models.rebuild_zscores(self.warehouse, "sample")
+        # Other jobs may have loaded prices, or built the other variant, while this one was stopped.
+        models.catch_up_zscores(self.warehouse)
+        self._counted_batch = None
         return writers
 
     def results(self) -> DataFrame:
@@ -106,7 +107,7 @@ class RefreshingLoader(ResponseLoader):
         return report.with_totals(self._rows_per_token(report, batch_id).agg(*totals))
 
     def _rows_per_token(self, report: LoadReport, batch_id: int) -> DataFrame:
-        """The raw table's rows by token. Only a job's first batch counts the whole table; later ones add their own."""
+        """The raw table's rows by token. Only a run's first batch counts the whole table; later ones add their own."""
         counts = UpsertTable(self.spark, f"{self.checkpoint}/row_counts", "token STRING, count BIGINT", "token")
         if self._counted_batch == batch_id - 1:
             added = self.warehouse.loaded_by(report.load_id, report.days).groupBy("token").count()

@@ -221,12 +221,13 @@ class StatusAlerts(OrderedMonitor):
         ticks = settled.withColumn("new_status", peg_status())
         statuses.upsert(ticks.groupBy("token").agg(F.max_by("new_status", "timestamp").alias("last_status")), batch_id)
 
-        paired = with_previous(ticks, "old_status", F.col("new_status"), key="token", order=F.col("timestamp"), span=DAY)
-        changes = paired.where(~F.col("new_status").eqNullSafe(F.col("old_status")))
+        status = F.col("new_status")
+        paired = with_previous(ticks, "old_status", status, key="token", order=F.col("timestamp"), span=DAY)
+        changes = paired.where(~status.eqNullSafe(F.col("old_status")))
         return (
             attach(changes, statuses.read(before_batch=batch_id), ["token"], "left")
             .withColumn("old_status", F.coalesce("old_status", "last_status"))
-            .where(F.col("new_status") != F.nvl("old_status", F.lit("healthy")))
+            .where(status != F.nvl("old_status", F.lit("healthy")))
             .drop("last_status")
         )
 

@@ -8,20 +8,22 @@ from pyspark.sql import functions as F
 from parwatch.schemas import PARQUET_OPTIONS
 from parwatch.streaming.job import StreamJob
 
-DELIVERIES = 3
+MIN_DELIVERIES = 3
 
-_CUT_ACCURACY = 100
+# A large table comes in more deliveries, so that the state of one batch stays in proportion to the cluster.
+_ROWS_PER_CORE = 2_000_000
+_SLICES = 1200
 _ROW_GROUP_BYTES = 4 * 2**20
 
 
 def replay(
-    job: StreamJob, rows: DataFrame, order: str, deliver: Callable[[DataFrame], object], count: int = DELIVERIES
+    job: StreamJob, rows: DataFrame, order: str, deliver: Callable[[DataFrame], object], least: int = MIN_DELIVERIES
 ) -> DataFrame:
-    """Hand all rows to a job in ``count`` deliveries, by the column ``order``, and return the job's results.
+    """Hand all rows to a job in ``deliveries``, by the column ``order``, and return the job's results.
 
     The job catches up and stops after each delivery, and resumes from its checkpoint for the next.
     """
-    *earlier, last = deliveries(rows, order, count)
+    *earlier, last = deliveries(rows, order, least)
     for delivery in earlier:
         deliver(delivery)
         job.catch_up()
@@ -30,18 +32,25 @@ def replay(
     return job.results()
 
 
-def deliveries(rows: DataFrame, order: str, count: int) -> list[DataFrame]:
-    """All rows, unchanged, in up to ``count`` consecutive stretches of ``order`` of about equal size; nulls last."""
+def deliveries(rows: DataFrame, order: str, least: int) -> list[DataFrame]:
+    """All rows, unchanged, in consecutive stretches of ``order`` of about equal size; nulls last.
+
+    There are at least ``least`` of them, unless equal values of ``order`` fill more than one.
+    """
     key, kind = F.col(order), rows.schema[order].dataType
-    cuts = F.percentile_approx(key, [part / count for part in range(1, count + 1)], _CUT_ACCURACY)
+    shares = ", ".join(f"{part / _SLICES}D" for part in range(_SLICES))
     # As text, a cut comes back to Spark without passing through Python's time zone.
-    texts = rows.agg(cuts.cast("array<string>")).first()[0] or []
-    stretches = []
-    for text in dict.fromkeys(texts[:-1]):
+    quantiles = F.percentile_approx(key, F.expr(f"array({shares})"), _SLICES).cast("array<string>")
+    total, texts = rows.agg(F.count("*"), quantiles).first()
+    count = max(least, total // (_ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism))
+    cuts = dict.fromkeys(texts[_SLICES * part // count] for part in range(1, count) if texts)
+
+    stretches, is_later = [], F.lit(True)
+    for text in cuts:
         cut = F.lit(text).cast(kind)
-        stretches.append(rows.where(key <= cut))
-        rows = rows.where((key > cut) | key.isNull())
-    return [*stretches, rows]
+        stretches.append(rows.where(is_later & (key <= cut)))
+        is_later = key > cut
+    return [*stretches, rows.where(is_later | key.isNull())]
 
 
 def into_folder(path: str) -> Callable[[DataFrame], None]:

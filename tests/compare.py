@@ -1,6 +1,8 @@
 """Comparing results as multisets of rows, with doubles equal within a tolerance."""
 
 from collections.abc import Mapping
+from contextlib import redirect_stdout
+from io import StringIO
 
 import duckdb
 import numpy as np
@@ -24,6 +26,13 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return pa.table(connection.sql(sql))
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan as text."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain()
+    return printed.getvalue()
+
+
 def assert_same_rows(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerances: Mapping[str, float] | None = None
 ) -> None:

@@ -2,6 +2,7 @@
 
 import os
 
+import hypothesis
 import pytest
 
 from parwatch.config import GROUP_LIMIT_SETTING
@@ -10,6 +11,12 @@ from parwatch.sources.warehouse import Warehouse
 from tests import odd_tables
 from tests.rows import settings
 
+# Every example is a Spark job, so there are few of them, each with many rows, and failures are not shrunk.
+hypothesis.settings.register_profile(
+    "spark", max_examples=8, deadline=None, database=None, phases=[hypothesis.Phase.generate]
+)
+hypothesis.settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -55,3 +62,10 @@ def small_groups(spark):
     """Lower the group limit, so that small inputs take the paths meant for hot keys."""
     with settings(spark, {GROUP_LIMIT_SETTING: "12"}):
         yield
+
+
+@pytest.fixture(params=["usual", "general"])
+def either_way(request):
+    """Run a test once as it is, and once with ``small_groups``."""
+    if request.param == "general":
+        request.getfixturevalue("small_groups")

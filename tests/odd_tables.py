@@ -81,7 +81,8 @@ RESPONSE_LINES = [
     response_line(error='quota "é"\n'),
     f" {response_line()}\r",
     *(response_line(decimals=value) for value in ("8", 8.5, True, 2**31, None, -1)),
-    *(response_line(polled_at=text) for text in ("2024-03-01T00:00:00", "2024-02-30T00:00:00Z", "2024-03-01", T0, None)),
+    *(response_line(polled_at=text) for text in ("2024-03-01T00:00:00", "2024-02-30T00:00:00Z", "2024-03-01")),
+    *(response_line(polled_at=value) for value in (T0, None)),
     *(response_line(**{field: value}) for field in ("feed_address", "result", "error") for value in (5, ["x"], {})),
     response_line().replace("polled_at", "POLLED_AT"),
     *(response_line() + ending for ending in (" x", "}", response_line(), ',"seal":1}')),

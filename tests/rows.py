@@ -3,6 +3,8 @@
 import json
 from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
+from pathlib import Path
+from urllib.parse import urlparse
 
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -10,10 +12,14 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from parwatch import schemas
+from parwatch.config import HOUR
 
 # 2024-03-01 00:00:00 UTC.
 T0 = 1_709_251_200
 
+# Rows for ``prices`` that lack a token, a timestamp or a price.
+INCOMPLETE = [(None, T0, 1.5), ("UNTIMED", None, 0.5), ("UNPRICED", T0, None)]
+
 
 def table(spark: SparkSession, schema: str, rows) -> DataFrame:
     arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
@@ -42,6 +48,12 @@ def prices(spark: SparkSession, rows) -> DataFrame:
     return table(spark, schemas.PRICES, [price_row(*row) for row in rows])
 
 
+def hourly(token: str, deviations, start: int = T0) -> list[tuple]:
+    """One reading per hour for ``prices``; an hour whose deviation is None has none."""
+    hours = enumerate(deviations)
+    return [(token, start + hour * HOUR + 7, 1 + float(value)) for hour, value in hours if value is not None]
+
+
 def address(number: int) -> str:
     return f"0xAbCd{number:036x}"
 
@@ -60,8 +72,8 @@ def responses(spark: SparkSession, rows) -> DataFrame:
 
 
 def response_line(second: float = T0, **fields) -> str:
-    polled_at = f"{utc(second).isoformat()}Z"
-    return json.dumps({"polled_at": polled_at, "feed_address": address(1), "decimals": 8, "result": result(10**8)} | fields)
+    usual = {"polled_at": f"{utc(second).isoformat()}Z", "feed_address": address(1), "decimals": 8}
+    return json.dumps(usual | {"result": result(10**8)} | fields)
 
 
 def registry(spark: SparkSession) -> tuple[DataFrame, DataFrame]:
@@ -76,6 +88,28 @@ def batches(spark: SparkSession, rows) -> DataFrame:
     return table(spark, schemas.SNAPSHOT_BATCHES, [(*row, row[-1] - 1, None) for row in rows])
 
 
+def data_files(location: str) -> set[Path]:
+    """The data files under a local folder."""
+    return set(Path(urlparse(location).path).rglob("part-*"))
+
+
+class Crash(Exception):
+    """A failure that a test brings about."""
+
+
+def crash_after(monkeypatch, owner, name: str, times: int = 1) -> None:
+    """Make the next calls of a function do their work and then fail, as a job that dies before its next step."""
+    original, left = getattr(owner, name), iter(range(times))
+
+    def crashing(*args, **kwargs):
+        outcome = original(*args, **kwargs)
+        if next(left, None) is not None:
+            raise Crash(name)
+        return outcome
+
+    monkeypatch.setattr(owner, name, crashing)
+
+
 @contextmanager
 def settings(spark: SparkSession, values: dict[str, str]):
     """Change session settings for the length of a block."""

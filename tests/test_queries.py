@@ -1,11 +1,12 @@
 """Each query returns what its plain SQL states, on sample tables with odd rows added."""
 
 import json
+import re
 
 import pytest
 
 from parwatch.queries import history, learning, reports, responses, scores, streams, warehouse
-from tests.compare import assert_same_rows, run_sql
+from tests.compare import assert_same_rows, plan_of, run_sql
 
 STATEMENTS = {
     scores.peg_health: scores.PEG_HEALTH_SQL,
@@ -30,6 +31,8 @@ STATEMENTS = {
     responses.snapshot_summary: responses.SNAPSHOT_SUMMARY_SQL,
     warehouse.setup_warehouse: warehouse.SETUP_WAREHOUSE_SQL,
     warehouse.daily_price_load: warehouse.DAILY_PRICE_LOAD_SQL,
+    warehouse.daily_load_records: warehouse.DAILY_LOAD_RECORDS_SQL,
+    warehouse.zscore_freshness: warehouse.ZSCORE_FRESHNESS_SQL,
     warehouse.load_and_refresh: warehouse.LOAD_AND_REFRESH_SQL,
     warehouse.daily_monitoring_run: warehouse.DAILY_MONITORING_RUN_SQL,
     warehouse.append_snapshots: warehouse.APPEND_SNAPSHOTS_SQL,
@@ -49,6 +52,7 @@ STATEMENTS = {
     reports.latest_health_per_token: reports.LATEST_HEALTH_PER_TOKEN_SQL,
     reports.latest_zscore_per_token: reports.LATEST_ZSCORE_PER_TOKEN_SQL,
     reports.ordered_health_export: reports.ORDERED_HEALTH_EXPORT_SQL,
+    reports.ordered_zscore_export: reports.ORDERED_ZSCORE_EXPORT_SQL,
     reports.token_first_seen: reports.TOKEN_FIRST_SEEN_SQL,
     reports.token_series: reports.TOKEN_SERIES_SQL,
     reports.price_matrix: reports.PRICE_MATRIX_SQL,
@@ -92,7 +96,9 @@ def name_of(query) -> str:
 def test_query_matches_sql(spark, odd_dir, query):
     expected = run_sql(odd_dir, STATEMENTS[query])
     assert len(expected)
-    assert_same_rows(query(spark, odd_dir), expected, TOLERANCES)
+    rows = query(spark, odd_dir)
+    assert_same_rows(rows, expected, TOLERANCES)
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan_of(rows))
 
 
 @pytest.mark.usefixtures("small_groups")
