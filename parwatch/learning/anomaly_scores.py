@@ -15,14 +15,15 @@ import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parwatch.config import HEALTHY_BAND, HOUR, PEG
+from parwatch.config import HEALTHY_BAND, HOUR, PEG, WARNING_BAND
 from parwatch.functions import responses as response
 from parwatch.functions.responses import Word
 from parwatch.operators import ingest, series
 from parwatch.operators.skew import attach
 from parwatch.sources import scratch
 
-# An hour is anomalous if a feature is as extreme in no more than this share of all hours.
+# An hour is anomalous if a feature is as extreme in no more than this share of all hours, or if it is critical
+# throughout, however common that has become.
 ANOMALY_SHARE = 0.02
 
 # Each feature, with the size up to which it is no evidence of anything.
@@ -46,7 +47,8 @@ def learned_anomaly_scores(prices: DataFrame, responses: DataFrame, feeds: DataF
         }
     )
     score = F.greatest(fault, depeg)
-    verdict = F.when(score < -math.log(ANOMALY_SHARE), "normal").when(fault > depeg, "feed_fault").otherwise("depeg")
+    is_normal = (score < -math.log(ANOMALY_SHARE)) & (F.col("sustained") <= WARNING_BAND)
+    verdict = F.when(is_normal, "normal").when(fault > depeg, "feed_fault").otherwise("depeg")
     return scored.withColumns({"anomaly_score": score, "verdict": verdict})
 
 

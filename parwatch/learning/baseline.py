@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from parwatch.config import OUTLIER_ZSCORE
 from parwatch.functions.bands import ROUNDING_MARGIN, deviation
-from parwatch.operators.skew import attach, is_crowded, route_tokens
+from parwatch.operators.skew import attach, is_crowded, route
 from parwatch.sources import scratch
 
 MAX_PASSES = 10
@@ -32,8 +32,9 @@ def sigma_clipped_baseline(prices: DataFrame, max_passes: int = MAX_PASSES) -> D
     """
     distinct = prices.dropna(subset=["token", "price"]).groupBy("token", deviation().alias("value")).count()
     counted = scratch.materialize(distinct, "values")
-    return route_tokens(
+    return route(
         counted,
+        "token",
         usual=lambda values: _clip_in_tasks(values, max_passes),
         general=lambda values: _clip_by_aggregates(values, max_passes),
         unless=is_crowded(counted),

@@ -10,7 +10,7 @@ from parwatch.functions.bands import deviation, exceeds, peg_status, zscore_stat
 from parwatch.functions.clock import period_of, utc_date
 from parwatch.operators import rolling, series
 from parwatch.operators.medians import group_medians
-from parwatch.operators.skew import attach, is_crowded, route_tokens
+from parwatch.operators.skew import attach, is_crowded, route
 from parwatch.operators.zscores import population_zscores, sample_zscore
 from parwatch.sources import scratch
 
@@ -115,8 +115,8 @@ def multi_horizon_zscores(prices: DataFrame) -> DataFrame:
 def robust_zscores(prices: DataFrame) -> DataFrame:
     """Score each reading by its token's exact median and median absolute deviation on its UTC day."""
     dated = series.readings(prices).withColumn("day", period_of(F.col("timestamp"), DAY))
-    scaled = route_tokens(
-        dated, usual=_scale_by_windows, general=_scale_by_aggregates, unless=is_crowded(dated), within=["day"]
+    scaled = route(
+        dated, "token", usual=_scale_by_windows, general=_scale_by_aggregates, unless=is_crowded(dated), within=["day"]
     )
     zscore = F.try_divide(F.col("price") - F.col("median_price"), MAD_TO_STDDEV * F.col("mad"))
     return scaled.select(
@@ -138,10 +138,12 @@ def _scale_by_windows(dated: DataFrame) -> DataFrame:
 
 
 def _scale_by_aggregates(dated: DataFrame) -> DataFrame:
-    """Add ``median_price`` and ``mad`` for token-days of any size."""
-    medians = scratch.materialize(group_medians(dated, _TOKEN_DAY, "price", "median_price"), "medians")
-    distances = attach(dated, medians, _TOKEN_DAY).withColumn("distance", _distance_from_median())
-    return attach(dated, group_medians(distances, [*_TOKEN_DAY, "median_price"], "distance", "mad"), _TOKEN_DAY)
+    """Add ``median_price`` and ``mad`` for token-days of any size, from their distinct prices."""
+    quotes = scratch.materialize(dated.groupBy(*_TOKEN_DAY, "price").count(), "quotes")
+    medians = scratch.materialize(group_medians(quotes, _TOKEN_DAY, "price", "median_price", "count"), "medians")
+    distances = attach(quotes, medians, _TOKEN_DAY).withColumn("distance", _distance_from_median())
+    scales = group_medians(distances, [*_TOKEN_DAY, "median_price"], "distance", "mad", "count")
+    return attach(dated, scratch.materialize(scales, "scales"), _TOKEN_DAY)
 
 
 def _distance_from_median() -> Column:

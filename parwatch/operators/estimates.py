@@ -10,24 +10,32 @@ from parwatch.functions.bands import deviation
 from parwatch.functions.clock import date_of_day, period_of
 from parwatch.functions.columns import compute_once
 from parwatch.operators import series
-from parwatch.operators.skew import is_crowded, route_tokens
+from parwatch.operators.skew import is_crowded, route
 
-# A rank error of 0.025% at most; a standard error of 0.8%; a rank error of about 0.4%.
-_QUANTILE_ACCURACY = 4000
-_HLL_LOG_BUCKETS = 14
+# Sketch sizes for rank errors of about 0.03% and 0.4%, and for counts with a standard error of 0.8%.
+_FINE_KLL_SIZE = 10_000
 _KLL_SIZE = 800
+_HLL_LOG_BUCKETS = 14
 
+# Every input split has a sketch of a busy token, so those are first merged in bundles of this many splits.
+_SPLITS_PER_BUNDLE = 1000
+
+_TAILS = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
 _USUAL_RANGE = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
 
 
 def deviation_quantiles(prices: DataFrame) -> DataFrame:
     """The median, 95th and 99th percentile of the distance from the peg, per token and (null token) overall."""
-    quantiles = {"p50": 0.5, "p95": 0.95, "p99": 0.99}
-    estimates = F.percentile_approx(F.abs(deviation()), list(quantiles.values()), _QUANTILE_ACCURACY)
-    figures = F.count("*").alias("readings"), *(estimates[index].alias(name) for index, name in enumerate(quantiles))
     priced = prices.dropna(subset=["token", "price"])
-    # A second scan costs less than a rollup, which would sort every row twice.
-    return priced.groupBy("token").agg(*figures).unionByName(priced.agg(*figures), allowMissingColumns=True)
+    bundled = priced.select("token", "price", F.floor(F.spark_partition_id() / _SPLITS_PER_BUNDLE).alias("bundle"))
+    sketch = F.kll_sketch_agg_double(F.abs(deviation()), _FINE_KLL_SIZE).alias("sketch")
+    per_token = bundled.groupBy("token", "bundle").agg(sketch)
+    overall = bundled.groupBy("bundle").agg(sketch)
+
+    merged = F.kll_merge_agg_double("sketch", _FINE_KLL_SIZE)
+    estimates = (F.kll_sketch_get_quantile_double(merged, F.lit(share)).alias(name) for name, share in _TAILS.items())
+    sketches = per_token.unionByName(overall, allowMissingColumns=True)
+    return sketches.groupBy("token").agg(F.kll_sketch_get_n_double(merged).alias("readings"), *estimates)
 
 
 def distinct_counts(prices: DataFrame) -> DataFrame:
@@ -85,8 +93,9 @@ def rolling_price_quantiles(prices: DataFrame, hours: int = 24) -> DataFrame:
         return _with_range(estimated, [F.get("prices", index) for index in range(len(shares))])
 
     # A price is sorted once in each of its windows, so a token counts as busy that much sooner.
-    return route_tokens(
+    return route(
         series.readings(prices),
+        "token",
         usual=by_sorting,
         general=by_sketching,
         unless=is_crowded(prices, groups_per_task=hours),

@@ -1,13 +1,18 @@
-"""Tokens against the benchmark token and against the whole market."""
+"""Tokens against the benchmark token and against the whole market.
 
-from pyspark.sql import DataFrame
+The benchmark's side of each join is stored first. Spark then knows its size, and if that is small enough to
+broadcast, the other tokens are not shuffled for the join.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parwatch.config import BENCHMARK_TOKEN, HOUR, MAX_PRICE_AGE, MINUTE
 from parwatch.functions.bands import peg_status
 from parwatch.functions.clock import period_of
 from parwatch.operators import series
-from parwatch.operators.medians import with_median_input
+from parwatch.operators.medians import group_medians
+from parwatch.operators.skew import is_crowded, route
 from parwatch.sources import scratch
 
 MIN_CORRELATION_PAIRS = 24
@@ -30,25 +35,39 @@ def spread_to_benchmark(prices: DataFrame, benchmark: str = BENCHMARK_TOKEN, max
         .withColumn("minute", F.explode(F.sequence(period_of(since, MINUTE), period_of(until, MINUTE))))
     )
     covers = (period_of(F.col("timestamp"), MINUTE) == F.col("minute")) & F.col("timestamp").between(since, until)
-    matched = series.ticks(prices.where(F.col("token") != benchmark)).join(in_force, covers, "left")
+    others = series.ticks(prices.where(F.col("token") != benchmark))
+    matched = others.join(scratch.materialize(in_force, "benchmark"), covers, "left")
     spread = F.col("price") - F.col("benchmark_price")
     return matched.select("token", "timestamp", "price", since, "benchmark_price", spread.alias("spread"))
 
 
 def market_stress_hours(prices: DataFrame) -> DataFrame:
     """Per UTC hour, how many tokens closed off peg, the median close and the token that was farthest off."""
-    stored = scratch.materialize(series.hourly_closes(prices), "closes")
-    closes = with_median_input(stored, ["hour_start"], "deviation", "median_input")
     status = peg_status("deviation")
     off_peg = F.count_if(status != "healthy")
-    return closes.groupBy("hour_start").agg(
-        F.count("*").alias("token_count"),
-        off_peg.alias("off_peg_tokens"),
-        F.count_if(status == "critical").alias("critical_tokens"),
-        (off_peg / F.count("*")).alias("off_peg_share"),
-        F.median("median_input").alias("median_deviation"),
-        F.min(F.struct(-F.abs("deviation"), "token"))["token"].alias("worst_token"),
+    counts = {
+        "token_count": F.count("*"),
+        "off_peg_tokens": off_peg,
+        "critical_tokens": F.count_if(status == "critical"),
+        "off_peg_share": off_peg / F.count("*"),
+    }
+    worst = F.min(F.struct(-F.abs("deviation"), "token"))["token"].alias("worst_token")
+
+    def per_hour(closes: DataFrame, *more: Column) -> DataFrame:
+        return closes.groupBy("hour_start").agg(*(count.alias(name) for name, count in counts.items()), worst, *more)
+
+    def with_split_median(closes: DataFrame) -> DataFrame:
+        medians = group_medians(closes, ["hour_start"], "deviation", "median_deviation")
+        return per_hour(closes).join(medians, "hour_start")
+
+    hours = route(
+        scratch.materialize(series.hourly_closes(prices), "closes"),
+        "hour_start",
+        usual=lambda closes: per_hour(closes, F.median("deviation").alias("median_deviation")),
+        general=with_split_median,
+        unless=is_crowded(prices),
     )
+    return hours.select("hour_start", *counts, "median_deviation", "worst_token")
 
 
 def benchmark_lead_lag(prices: DataFrame, benchmark: str = BENCHMARK_TOKEN, max_lag: int = 3) -> DataFrame:
@@ -65,7 +84,7 @@ def benchmark_lead_lag(prices: DataFrame, benchmark: str = BENCHMARK_TOKEN, max_
     )
     pairs = (
         series.hourly_closes(prices.where(F.col("token") != benchmark))
-        .join(by_lag, "hour_start", "left")
+        .join(scratch.materialize(by_lag, "benchmark"), "hour_start", "left")
         .withColumn("lag_hours", F.explode(lags))
         .withColumn("x", F.try_element_at("benchmark_closes", "lag_hours"))
         .withColumn("y", F.when(F.col("x").isNotNull(), F.col("deviation")))

@@ -1,71 +1,40 @@
 """Exact medians of groups of any size.
 
-Spark's ``median`` holds a group's distinct values in one task. For a group above the ``group_limit``, a
-quantile sketch first finds a bracket that is certain to hold the middle values. Clamping the others to
-that bracket leaves the median unchanged and the distinct values few.
+Spark's ``median`` holds a group's distinct values in one task. Here those values are counted and cut into
+slices by range, so a large group spreads over many tasks. The sizes of its slices tell which of them hold the
+middle, and only these are put in order.
 """
 
-import math
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parwatch.operators.skew import attach, group_limit
+from parwatch.operators.skew import attach
 from parwatch.sources import scratch
 
-# A pass cuts the values inside a bracket into slices, and the sketch misplaces each cut by a tenth of a
-# slice at most. With a spare slice on each side, the new bracket holds less than five of them.
-_SLICES = 1000
-_SKETCH_ACCURACY = 10 * _SLICES
-_NARROWING = _SLICES / 5
 
+def group_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str, copies: str | None = None) -> DataFrame:
+    """Per group, the exact median of the non-null ``value``; for an even count, the mean of the middle two.
 
-def group_medians(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Per group, the exact median of ``value``; for an even count, the mean of the middle two."""
-    return with_median_input(rows, keys, value, "_clamped").groupBy(*keys).agg(F.median("_clamped").alias(name))
+    If a ``copies`` column is named, each row counts that many times.
+    """
+    counted = rows.dropna(subset=value).groupBy(*keys, value).agg(F.sum(copies or F.lit(1)).alias("_count"))
+    # Stored, because the ranges come from a random sample and both later passes must see the same ones.
+    by_range = counted.repartitionByRange(*keys, value).withColumn("_slice", F.spark_partition_id())
+    sliced = scratch.materialize(by_range, "slices")
 
+    group, slice_keys = Window.partitionBy(*keys), [*keys, "_slice"]
+    slices = sliced.groupBy(*slice_keys).agg(F.sum("_count").alias("_count"))
+    earlier_slices = F.sum("_count").over(group.orderBy("_slice")) - F.col("_count")
+    placed = slices.withColumns({"_before": earlier_slices, "_total": F.sum("_count").over(group)})
+    candidates = attach(sliced, placed.where(_holds_middle()).drop("_count"), slice_keys)
 
-def with_median_input(rows: DataFrame, keys: Sequence[str], value: str, name: str) -> DataFrame:
-    """Add a column with the same median as ``value`` in every group, and few enough distinct values."""
-    limit = group_limit(rows)
-    large = rows.groupBy(*keys).agg(F.count(value).alias("_size")).where(F.col("_size") > limit)
-    largest = large.agg(F.max("_size")).first()[0]
-    if largest is None:
-        return rows.withColumn(name, F.col(value))
+    earlier_values = F.sum("_count").over(Window.partitionBy(*slice_keys).orderBy(value)) - F.col("_count")
+    middle = candidates.withColumn("_before", F.col("_before") + earlier_values).where(_holds_middle())
+    return middle.groupBy(*keys).agg(F.avg(value).alias(name))
 
-    brackets = large.select(*keys, F.lit(-math.inf).alias("_low"), F.lit(math.inf).alias("_high"))
-    for _ in range(math.ceil(math.log(largest / limit, _NARROWING))):
-        brackets = _narrowed(rows, scratch.materialize(brackets, "brackets"), keys, value)
-    clamped = F.when(F.col(value).isNotNull(), F.greatest("_low", F.least("_high", value)))
-    bracketed = attach(rows, scratch.materialize(brackets, "brackets"), keys, "left")
-    return bracketed.withColumn(name, clamped).drop("_low", "_high")
 
-
-def _narrowed(rows: DataFrame, brackets: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    inside = F.when((F.col(value) > F.col("_low")) & (F.col(value) < F.col("_high")), F.col(value))
-    shares = F.expr(f"array({', '.join(f'{cut / _SLICES}D' for cut in range(_SLICES + 1))})")
-    sketched = (
-        attach(rows, brackets, keys)
-        .groupBy(*keys, "_low", "_high")
-        .agg(
-            F.count(value).alias("_size"),
-            F.count_if(F.col(value) <= F.col("_low")).alias("_below"),
-            F.count(inside).alias("_inside"),
-            F.percentile_approx(inside, shares, _SKETCH_ACCURACY).alias("_cuts"),
-        )
-    )
-
-    def slice_of(rank_offset: int):
-        return F.try_divide(F.col("_size") / 2 + rank_offset - F.col("_below"), "_inside") * _SLICES
-
-    low = F.get("_cuts", (F.floor(slice_of(-1)) - 1).try_cast("int"))
-    high = F.get("_cuts", (F.ceil(slice_of(2)) + 1).try_cast("int"))
-    # Where the middle falls among the values equal to one end, the bracket closes on that end.
-    at_low = F.col("_below") > F.col("_size") / 2
-    at_high = F.col("_below") + F.col("_inside") < F.col("_size") / 2
-    return sketched.select(
-        *keys,
-        F.when(at_high, F.col("_high")).otherwise(F.coalesce(low, "_low")).alias("_low"),
-        F.when(at_low, F.col("_low")).otherwise(F.coalesce(high, "_high")).alias("_high"),
-    )
+def _holds_middle() -> Column:
+    """Whether ``_count`` values, with ``_before`` smaller ones, include one of the middle two of ``_total``."""
+    return F.col("_total").between(2 * F.col("_before"), 2 * (F.col("_before") + F.col("_count")))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from parwatch.config import FRAME_SECONDS
 from parwatch.functions.bands import deviation
 from parwatch.operators import exact_sums, prefix_frames, summary_frames
-from parwatch.operators.skew import is_crowded, route_tokens
+from parwatch.operators.skew import is_crowded, route
 
 
 def with_frames(prices: DataFrame, frames: Mapping[str, int] | None = None) -> DataFrame:
@@ -26,8 +26,9 @@ def with_frames(prices: DataFrame, frames: Mapping[str, int] | None = None) -> D
     distances from it). One aggregating pass runs at once, to choose each token's way.
     """
     frames = frames or {"frame": FRAME_SECONDS}
-    return route_tokens(
+    return route(
         prices,
+        "token",
         usual=lambda rows: prefix_frames.with_frames(rows, frames),
         general=lambda rows: summary_frames.with_frames(rows, frames),
         unless=is_crowded(prices) | (F.max(F.abs(deviation())) >= exact_sums.VALUE_LIMIT),

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from parwatch.config import DAY, HOUR, PEG
 from parwatch.functions.clock import period_start
 from parwatch.functions.predicates import is_reading
-from parwatch.operators.skew import is_crowded, route_tokens, with_previous
+from parwatch.operators.skew import is_crowded, route, with_previous
 
 
 def readings(prices: DataFrame) -> DataFrame:
@@ -40,7 +40,7 @@ def ticks_with_next(prices: DataFrame, name: str, value: Column) -> DataFrame:
     def day_by_day(rows: DataFrame) -> DataFrame:
         return with_previous(ticks(rows), name, value, key="token", order=-F.col("timestamp"), span=DAY)
 
-    return route_tokens(prices, usual=in_one_window, general=day_by_day, unless=is_crowded(prices))
+    return route(prices, "token", usual=in_one_window, general=day_by_day, unless=is_crowded(prices))
 
 
 def latest_timestamp(prices: DataFrame) -> Column:

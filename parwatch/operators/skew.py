@@ -24,24 +24,30 @@ def is_crowded(rows: DataFrame, groups_per_task: int = 1) -> Column:
     return F.count("*") * groups_per_task > group_limit(rows)
 
 
-def route_tokens(
-    rows: DataFrame, *, usual: Transform, general: Transform, unless: Column, within: Sequence[Column | str] = ()
+def route(
+    rows: DataFrame,
+    key: str,
+    *,
+    usual: Transform,
+    general: Transform,
+    unless: Column,
+    within: Sequence[Column | str] = (),
 ) -> DataFrame:
-    """Transform each token's rows the ``usual`` way, or the ``general`` way that holds for any token.
+    """Transform each key's rows the ``usual`` way, or the ``general`` way that holds for any key.
 
-    A token takes the general way if the aggregate ``unless`` is true for one of its groups by ``within``. Those
-    groups are aggregated at once. Their tokens are listed in a filter that reaches the scan; if they are too
-    many to list, every token takes the general way.
+    A key takes the general way if the aggregate ``unless`` is true for one of its groups by ``within``. Those
+    groups are aggregated at once. Their keys are listed in a filter that reaches the scan; if they are too many
+    to list, every key takes the general way.
     """
-    exceptions = rows.groupBy("token", *within).agg(unless.alias("_excepted")).where("_excepted").select("token")
-    listed = exceptions.orderBy("token").take(_MAX_LISTED + 1)
+    exceptions = rows.groupBy(key, *within).agg(unless.alias("_excepted")).where("_excepted").select(key)
+    listed = exceptions.orderBy(key).take(_MAX_LISTED + 1)
     if len(listed) > _MAX_LISTED:
-        listed = exceptions.distinct().orderBy("token").take(_MAX_LISTED + 1)
+        listed = exceptions.distinct().orderBy(key).take(_MAX_LISTED + 1)
     if not listed:
         return usual(rows)
     if len(listed) > _MAX_LISTED:
         return general(rows)
-    is_listed = is_among("token", {row.token for row in listed})
+    is_listed = is_among(key, {row[key] for row in listed})
     return usual(rows.where(~is_listed)).unionByName(general(rows.where(is_listed)))
 
 

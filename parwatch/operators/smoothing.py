@@ -8,7 +8,7 @@ from parwatch.functions.bands import DEVIATION
 from parwatch.functions.columns import extend
 from parwatch.operators import series
 from parwatch.operators.moments import merge_moments, merged_moments, running_moments
-from parwatch.operators.skew import is_crowded, route_tokens
+from parwatch.operators.skew import is_crowded, route
 
 # After this many half-lives a weight is at the very end of what a double can hold.
 _MEMORY_HALF_LIVES = 1000
@@ -25,8 +25,9 @@ def ewma_deviation(prices: DataFrame, half_life: int = DAY) -> DataFrame:
     what came before a block is folded from one summary per earlier block.
     """
     is_long = F.max("timestamp") - F.min("timestamp") > _BLOCK_HALF_LIVES * half_life
-    return route_tokens(
+    return route(
         prices,
+        "token",
         usual=lambda rows: _in_one_block(rows, half_life),
         general=lambda rows: _block_by_block(rows, half_life),
         unless=is_crowded(prices) | is_long,

@@ -22,15 +22,16 @@ from pyspark.sql import functions as F
 from parwatch.config import DAY
 from parwatch.functions.clock import period_of
 from parwatch.operators import series
-from parwatch.operators.skew import is_crowded, route_tokens
+from parwatch.operators.skew import is_crowded, route
 
 TOLERANCE = 0.0005
 
 
 def downsample_prices(prices: DataFrame, tolerance: float = TOLERANCE) -> DataFrame:
     """Each token's first and last tick, and every tick more than ``tolerance`` from the last one kept."""
-    return route_tokens(
+    return route(
         prices,
+        "token",
         usual=lambda rows: _thin_histories(rows, tolerance),
         general=lambda rows: _thin_days(rows, tolerance),
         unless=is_crowded(prices),

@@ -7,7 +7,7 @@ even while loads go on, and its size bounds every window and join here.
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parwatch.config import ALL_TOKENS, HEALTH_SLICE_ROWS, ZSCORE_SLICE_ROWS
@@ -85,9 +85,14 @@ def zscore_page(
     return page | {"rows": rows.withColumns(marks), "heatmap": reports.zscore_heatmap(rows)}
 
 
+def session_of(page: Page) -> SparkSession:
+    """The session that a page's datasets belong to."""
+    return next(iter(page.values())).sparkSession
+
+
 def publish_page(page: Page, out_dir: str) -> Page:
     """Replace ``<out_dir>/<name>.parquet`` with each dataset of a page, and return them as read back."""
-    spark = page["rows"].sparkSession
+    spark = session_of(page)
 
     @inheritable_thread_target(spark)
     def publish(name: str) -> DataFrame:

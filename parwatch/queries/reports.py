@@ -44,8 +44,8 @@ def _shown_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hide_tokens(_health(spark, data_dir))
 
 
-def _published_rows(spark: SparkSession, page: pages.Page) -> DataFrame:
-    return pages.publish_page(page, scratch.new_folder(spark, "datasets"))["rows"]
+def _publish(page: pages.Page) -> pages.Page:
+    return pages.publish_page(page, scratch.new_folder(pages.session_of(page), "datasets"))
 
 
 DEVIATION_PAGE_ALL_SQL = f"""
@@ -60,7 +60,7 @@ FROM slice LEFT JOIN market USING (timestamp)
 
 def deviation_page_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the deviation page for all tokens, and return its slice of the newest 1,000 health rows."""
-    return _published_rows(spark, pages.deviation_page(_health(spark, data_dir)))
+    return _publish(pages.deviation_page(_health(spark, data_dir)))["rows"]
 
 
 DEVIATION_PAGE_TOKEN_SQL = f"""
@@ -70,7 +70,7 @@ SELECT *, position = max(position) OVER () AS is_current FROM ({_health_slice_sq
 
 def deviation_page_token(spark: SparkSession, data_dir: str, token: str = BENCHMARK_TOKEN) -> DataFrame:
     """Publish the deviation page for one token, and return its slice with the current row marked."""
-    return _published_rows(spark, pages.deviation_page(_health(spark, data_dir), token))
+    return _publish(pages.deviation_page(_health(spark, data_dir), token))["rows"]
 
 
 ZSCORE_PAGE_ALL_SQL = f"""
@@ -82,7 +82,7 @@ FROM ({_zscore_slice_sql()})
 
 def zscore_page_all(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the z-score page for all tokens, and return its slice of the newest 5,000 scored rows."""
-    return _published_rows(spark, pages.zscore_page(population_zscores(_health(spark, data_dir))))
+    return _publish(pages.zscore_page(population_zscores(_health(spark, data_dir))))["rows"]
 
 
 ZSCORE_PAGE_TOKEN_SQL = f"""
@@ -94,7 +94,7 @@ FROM ({_zscore_slice_sql("token = 'USDC'")})
 def zscore_page_token(spark: SparkSession, data_dir: str, token: str = BENCHMARK_TOKEN) -> DataFrame:
     """Publish the z-score page for one token, and return its slice with both possible headline rows marked."""
     scores = population_zscores(reports.select_token(_health(spark, data_dir), token))
-    return _published_rows(spark, pages.zscore_page(scores, token))
+    return _publish(pages.zscore_page(scores, token))["rows"]
 
 
 TOKEN_CARDS_SQL = f"""
@@ -126,10 +126,11 @@ PRICE_UPDATES_TABLE_SQL = f"""
 
 
 def price_updates_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The deviation page's 50-row table of updates, from the newest and from the oldest end of its slice."""
+    """Publish the 50-row table of price updates from both ends of the page's slice, and return its rows."""
     rows = scratch.materialize(reports.recent_slice(_health(spark, data_dir), HEALTH_SLICE_ROWS), "page")
-    ends = (reports.price_updates(rows, pick).select(F.lit(pick).alias("pick"), "*") for pick in ("newest", "oldest"))
-    return DataFrame.union(*ends)
+    tables = {pick: reports.price_updates(rows, pick) for pick in ("newest", "oldest")}
+    _publish({pick: reports.with_headings(table, reports.PRICE_TABLE_HEADINGS) for pick, table in tables.items()})
+    return DataFrame.union(*(table.select(F.lit(pick).alias("pick"), "*") for pick, table in tables.items()))
 
 
 ZSCORE_UPDATES_TABLE_SQL = f"""
@@ -140,8 +141,11 @@ FROM ({_zscore_slice_sql()}) WHERE position <= 100
 
 
 def zscore_updates_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The z-score page's table of the 100 most recent scores."""
-    return reports.zscore_updates(reports.recent_slice(population_zscores(_health(spark, data_dir)), ZSCORE_SLICE_ROWS))
+    """Publish the table of the 100 most recent z-scores, and return its rows."""
+    rows = reports.recent_slice(population_zscores(_health(spark, data_dir)), ZSCORE_SLICE_ROWS)
+    table = scratch.materialize(reports.zscore_updates(rows), "updates")
+    _publish({"updates": reports.with_headings(table, reports.ZSCORE_TABLE_HEADINGS)})
+    return table
 
 
 def _latest_sql(rows: str, status: str) -> str:

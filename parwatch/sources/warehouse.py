@@ -1,5 +1,6 @@
 """The warehouse: the raw price table, the health view, the z-score table and the side tables of loads."""
 
+import atexit
 import re
 import uuid
 from collections.abc import Collection
@@ -72,8 +73,11 @@ class Warehouse:
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the shared scratch space, whose files last until the application ends."""
-        return cls(spark, f"parwatch_{uuid.uuid4().hex}", scratch.new_folder(spark, "warehouse"))
+        """An empty warehouse in the shared scratch space, which lasts until the application ends."""
+        warehouse = cls(spark, f"parwatch_{uuid.uuid4().hex}", scratch.new_folder(spark, "warehouse"))
+        if spark.conf.get("spark.sql.catalogImplementation") != "in-memory":
+            atexit.register(_drop_scratch_database, spark, warehouse.database)
+        return warehouse
 
     def ensure_raw_table(self) -> PartitionedTable:
         """Create the raw table if it is absent, and complete any rewrite of it that was cut short."""
@@ -133,3 +137,9 @@ class Warehouse:
         """A table of this database, in a folder of its name, whose partition column has the SQL type ``kind``."""
         qualified, folder = f"{self.database}.{name}", f"{self.location}/{name}"
         return PartitionedTable(self.spark, qualified, folder, partition_by, kind, sort_by)
+
+
+def _drop_scratch_database(spark: SparkSession, database: str) -> None:
+    """Keep a metastore from listing a scratch database after its files have gone."""
+    if SparkSession.getActiveSession():
+        spark.sql(f"DROP DATABASE IF EXISTS {database} CASCADE")

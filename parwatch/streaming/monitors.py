@@ -1,7 +1,7 @@
 """Low-delay monitors that judge prices in event time and never revise what they have said.
 
 A monitor reads prices in the order of their loading and waits ``max_delay`` seconds for stragglers. A row
-is on time if it is complete and was loaded within that delay; all others are set aside. An on-time row is
+is on time if it is complete and was loaded within that delay; no other row counts. An on-time row is
 never behind the watermark, so results depend on neither batching nor restarts.
 
 Every monitor starts with a streaming aggregate, which combines a busy token's rows before the shuffle.
@@ -9,14 +9,14 @@ Every monitor starts with a streaming aggregate, which combines a busy token's r
 
 from abc import abstractmethod
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from parwatch import schemas
 from parwatch.config import DAY, FRAME_SECONDS, HOUR, MAX_LOAD_DELAY, MAX_SILENCE, MINUTE
 from parwatch.functions.bands import deviation, peg_status
-from parwatch.functions.clock import epoch_seconds
+from parwatch.functions.clock import epoch_seconds, period_of
 from parwatch.functions.predicates import is_reading
 from parwatch.operators import rolling, series, summary_frames
 from parwatch.operators.skew import attach, repeat_rows, with_previous
@@ -38,7 +38,6 @@ class Monitor(PriceFollower):
         super().__init__(warehouse, source)
         self.max_delay = max_delay
         self._end_marks = f"{self.checkpoint}/end_of_input"
-        self._set_aside = f"{self.output}_set_aside"
 
     def events(self) -> DataFrame:
         """The on-time readings with a watermarked ``event_time``. An end-of-input mark has no token or price."""
@@ -58,13 +57,6 @@ class Monitor(PriceFollower):
         mark.dropna().write.mode("append").parquet(self._end_marks)
         self.catch_up()
 
-    def set_aside(self) -> DataFrame:
-        """The rows that were not on time."""
-        return self.spark.read.schema(schemas.PRICES).parquet(self._set_aside)
-
-    def _set_aside_writer(self) -> dict[str, DataStreamWriter]:
-        return {"set_aside": file_sink(self.prices().where(~self._is_on_time()), self._set_aside)}
-
     def _is_on_time(self) -> Column:
         delay = epoch_seconds(F.col("loaded_at")) - F.col("timestamp")
         return is_reading() & F.col("loaded_at").isNotNull() & delay.between(0, self.max_delay)
@@ -78,9 +70,6 @@ class Monitor(PriceFollower):
 class WindowMonitor(Monitor, AppendingJob):
     """A monitor that is one windowed aggregate. Spark emits each window when it closes, and forgets it."""
 
-    def writers(self) -> dict[str, DataStreamWriter]:
-        return super().writers() | self._set_aside_writer()
-
 
 class SlidingHealth(WindowMonitor):
     """Each token's deviation statistics over the last hour, every 15 minutes."""
@@ -151,7 +140,14 @@ class OrderedMonitor(Monitor):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         self._table().create(self.schema)
-        return {"results": self._settled().writeStream.foreachBatch(self._on_batch)} | self._set_aside_writer()
+        return {
+            "results": self._settled().writeStream.foreachBatch(self._on_batch),
+            "set_aside": file_sink(self.prices().where(~self._is_on_time()), self._set_aside_folder),
+        }
+
+    def set_aside(self) -> DataFrame:
+        """The rows that were not on time, and so were never judged."""
+        return self.spark.read.schema(schemas.PRICES).parquet(self._set_aside_folder)
 
     def results(self) -> DataFrame:
         return self._table().read().drop("settled_through")
@@ -171,6 +167,10 @@ class OrderedMonitor(Monitor):
             if last_second is not None:
                 self._table().put(self._judge(settled, first_second, last_second, batch_id), last_second)
 
+    @property
+    def _set_aside_folder(self) -> str:
+        return f"{self.output}_set_aside"
+
     def _table(self) -> PartitionedTable:
         return self.warehouse.table(self.name, "settled_through", "BIGINT")
 
@@ -216,6 +216,12 @@ class StatusAlerts(OrderedMonitor):
         ticks = self.events().groupBy("event_time", "token").agg(F.max("price").alias("price"))
         return ticks.where("price IS NOT NULL").select("token", _second(), "price")
 
+    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
+        # Nearly every tick has the status of the one before it, and can go before anything is staged.
+        same_day = Window.partitionBy("token", period_of(F.col("timestamp"), DAY)).orderBy("timestamp")
+        marked = batch.withColumn("repeats", peg_status().eqNullSafe(F.lag(peg_status()).over(same_day)))
+        super()._on_batch(marked.where("NOT repeats").drop("repeats"), batch_id)
+
     def _judge(self, settled: DataFrame, first_second: int, last_second: int, batch_id: int) -> DataFrame:
         statuses = UpsertTable(self.spark, f"{self.checkpoint}/statuses", "token STRING, last_status STRING", "token")
         ticks = settled.withColumn("new_status", peg_status())

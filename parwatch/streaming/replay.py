@@ -1,8 +1,9 @@
 """Replaying stored rows through a streaming job, to backfill its table or to try its alerts on the past."""
 
 from collections.abc import Callable
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, DataFrameWriter
 from pyspark.sql import functions as F
 
 from parwatch.schemas import PARQUET_OPTIONS
@@ -11,13 +12,35 @@ from parwatch.streaming.job import StreamJob
 MIN_DELIVERIES = 3
 
 # A large table comes in more deliveries, so that the state of one batch stays in proportion to the cluster.
-_ROWS_PER_CORE = 2_000_000
-_SLICES = 1200
-_ROW_GROUP_BYTES = 4 * 2**20
+_MAX_ROWS_PER_CORE = 2_000_000
+_MIN_ROWS_PER_FILE = 10_000
+
+# Where one delivery ends is estimated from about so many rows.
+_ESTIMATE_ROWS = 100_000
+_ESTIMATE_ACCURACY = 1000
+
+
+@dataclass(frozen=True)
+class Delivery:
+    """A stretch of the replayed rows, and the file size at which every core gets a share of reading them."""
+
+    rows: DataFrame
+    rows_per_file: int
+
+    def to_parquet(self, folder: str) -> None:
+        """Add the rows to a folder of Parquet files."""
+        self._writer(self.rows).options(**PARQUET_OPTIONS).parquet(folder)
+
+    def to_text(self, column: str, folder: str) -> None:
+        """Add one column to a folder of text files, as lines."""
+        self._writer(self.rows.select(column)).text(folder)
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.write.option("maxRecordsPerFile", self.rows_per_file).mode("append")
 
 
 def replay(
-    job: StreamJob, rows: DataFrame, order: str, deliver: Callable[[DataFrame], object], least: int = MIN_DELIVERIES
+    job: StreamJob, rows: DataFrame, order: str, deliver: Callable[[Delivery], object], least: int = MIN_DELIVERIES
 ) -> DataFrame:
     """Hand all rows to a job in ``deliveries``, by the column ``order``, and return the job's results.
 
@@ -32,28 +55,26 @@ def replay(
     return job.results()
 
 
-def deliveries(rows: DataFrame, order: str, least: int) -> list[DataFrame]:
+def deliveries(rows: DataFrame, order: str, least: int) -> list[Delivery]:
     """All rows, unchanged, in consecutive stretches of ``order`` of about equal size; nulls last.
 
     There are at least ``least`` of them, unless equal values of ``order`` fill more than one.
     """
-    key, kind = F.col(order), rows.schema[order].dataType
-    shares = ", ".join(f"{part / _SLICES}D" for part in range(_SLICES))
-    # As text, a cut comes back to Spark without passing through Python's time zone.
-    quantiles = F.percentile_approx(key, F.expr(f"array({shares})"), _SLICES).cast("array<string>")
-    total, texts = rows.agg(F.count("*"), quantiles).first()
-    count = max(least, total // (_ROWS_PER_CORE * rows.sparkSession.sparkContext.defaultParallelism))
-    cuts = dict.fromkeys(texts[_SLICES * part // count] for part in range(1, count) if texts)
-
+    total, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+    count = max(least, total // (_MAX_ROWS_PER_CORE * cores) + 1)
+    key = F.col(order)
     stretches, is_later = [], F.lit(True)
-    for text in cuts:
-        cut = F.lit(text).cast(kind)
-        stretches.append(rows.where(is_later & (key <= cut)))
+    for text in _cuts(rows.select(key), total, count):
+        cut = F.lit(text).cast(rows.schema[order].dataType)
+        stretches.append(is_later & (key <= cut))
         is_later = key > cut
-    return [*stretches, rows.where(is_later | key.isNull())]
+    stretches.append(is_later | key.isNull())
+    return [Delivery(rows.where(stretch), max(_MIN_ROWS_PER_FILE, total // (count * cores))) for stretch in stretches]
 
 
-def into_folder(path: str) -> Callable[[DataFrame], None]:
-    """Deliver rows as new Parquet files in a folder. Small row groups let every core share in reading them."""
-    options = PARQUET_OPTIONS | {"parquet.block.size": _ROW_GROUP_BYTES}
-    return lambda rows: rows.write.options(**options).mode("append").parquet(path)
+def _cuts(keys: DataFrame, total: int, count: int) -> list[str]:
+    """The distinct values that end all but the last stretch; as text, which Python's time zone cannot shift."""
+    shares = [part / count for part in range(1, count + 1)]
+    quantiles = F.percentile_approx(keys[0], shares, _ESTIMATE_ACCURACY).cast("array<string>")
+    texts = keys.sample(_ESTIMATE_ROWS / max(total, _ESTIMATE_ROWS), seed=0).agg(quantiles).first()[0] or []
+    return list(dict.fromkeys(texts[:-1]))

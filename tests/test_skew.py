@@ -8,14 +8,15 @@ from pyspark.sql import functions as F
 
 from parwatch.operators import skew
 from parwatch.operators.components import connected_components
-from parwatch.operators.medians import with_median_input
+from parwatch.operators.medians import group_medians
 from parwatch.sources import ordered
 from tests.rows import T0, prices, settings, table, tuples
 
 
 def ways_taken(rows):
-    routed = skew.route_tokens(
+    routed = skew.route(
         rows,
+        "token",
         usual=lambda part: part.withColumn("way", F.lit("usual")),
         general=lambda part: part.withColumn("way", F.lit("general")),
         unless=skew.is_crowded(rows),
@@ -76,11 +77,11 @@ def test_repeat_rows_restores_any_number_of_copies(spark):
     assert tuples(repeated.groupBy("name").count()) == counts
 
 
-@pytest.mark.usefixtures("small_groups")
-def test_large_groups_keep_their_exact_median_with_few_distinct_values(spark):
+def test_medians_are_exact_for_groups_that_span_many_slices(spark):
     rng = random.Random(5)
     groups = {
         "small": [1.0, 4.0],
+        None: [7.0],
         "even": [rng.random() for _ in range(20_000)],
         "odd": [rng.gauss(0, 1) for _ in range(5_001)],
         "halves": [0.0] * 3_000 + [1.0] * 3_000,
@@ -88,11 +89,10 @@ def test_large_groups_keep_their_exact_median_with_few_distinct_values(spark):
         "ledge": [0.0] * 2_000 + [1 + rng.random() for _ in range(2_000)],
     }
     rows = [(name, x) for name, values in groups.items() for x in [*values, None]]
-    clamped = with_median_input(table(spark, "name STRING, x DOUBLE", rows), ["name"], "x", "clamped")
-    found = clamped.groupBy("name").agg(F.median("clamped"), F.count_distinct("clamped"))
-    for name, median, distinct in found.collect():
-        assert median == pytest.approx(statistics.median(groups[name]), rel=1e-15)
-        assert distinct <= 12
+    many_slices = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with settings(spark, many_slices):
+        found = dict(tuples(group_medians(table(spark, "name STRING, x DOUBLE", rows), ["name"], "x", "median")))
+    assert found == {name: statistics.median(values) for name, values in groups.items()}
 
 
 def test_components_follow_long_chains_and_ignore_loops(spark):

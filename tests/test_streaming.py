@@ -12,7 +12,7 @@ from parwatch.plans import loads, models
 from parwatch.sources.tables import PartitionedTable
 from parwatch.sources.warehouse import Warehouse
 from parwatch.streaming import followers, loaders, monitors
-from parwatch.streaming.replay import deliveries, into_folder
+from parwatch.streaming.replay import deliveries
 from parwatch.streaming.upserts import UpsertTable
 from tests.compare import assert_same_rows
 from tests.rows import (
@@ -32,11 +32,11 @@ from tests.rows import (
 
 
 def send_prices(job, rows):
-    into_folder(job.source)(prices(job.spark, rows).coalesce(1))
+    prices(job.spark, rows).coalesce(1).write.mode("append").parquet(job.source)
 
 
 def send_responses(job, rows):
-    into_folder(job.source)(responses(job.spark, rows).coalesce(1))
+    responses(job.spark, rows).coalesce(1).write.mode("append").parquet(job.source)
 
 
 def fail_and_resume(job):
@@ -47,7 +47,7 @@ def fail_and_resume(job):
 
 def test_deliveries_hold_every_row_once_and_in_order(spark):
     values = [*range(90), *[40] * 10, None]
-    parts = [tuples(part) for part in deliveries(table(spark, "x INT", [(value,) for value in values]), "x", 3)]
+    parts = [tuples(part.rows) for part in deliveries(table(spark, "x INT", [(value,) for value in values]), "x", 3)]
     assert len(parts) == 3
     assert parts[-1].pop(0) == (None,)
     assert [value for part in parts for (value,) in part] == sorted(values[:-1])
