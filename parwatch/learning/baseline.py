@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from parwatch.config import OUTLIER_ZSCORE
 from parwatch.functions.bands import ROUNDING_MARGIN, deviation
+from parwatch.operators.medians import group_medians
 from parwatch.operators.skew import attach, is_crowded, route
 from parwatch.sources import scratch
 
@@ -66,39 +67,40 @@ def _clip(values: np.ndarray, counts: np.ndarray, max_passes: int) -> tuple[int,
 
 def _clip_by_aggregates(counted: DataFrame, max_passes: int) -> DataFrame:
     """The values that survive always form an interval, so a pass only narrows one row per token."""
-    totals = counted.groupBy("token").agg(F.sum("count").alias("total"))
+    # Values are measured from their token's median, which is near every pass's mean. Their squares then lose
+    # next to nothing to cancellation, and a pass needs only one aggregate.
+    medians = scratch.materialize(group_medians(counted, ["token"], "value", "median", "count"), "medians")
+    centred = attach(counted, medians, ["token"]).withColumn("offset", F.col("value") - F.col("median"))
+    offsets = scratch.materialize(centred.select("token", "offset", "count"), "offsets")
+    totals = medians.join(offsets.groupBy("token").agg(F.sum("count").alias("total")), "token")
     unclipped = totals.withColumns({"low": F.lit(-math.inf), "high": F.lit(math.inf), "passes": F.lit(0)})
-    fits = _fit_intervals(counted, unclipped)
+
     reach = _CUTOFF * F.col("baseline_stddev")
-    low, high = F.col("baseline_mean") - reach, F.col("baseline_mean") + reach
+    low, high = F.col("shift") - reach, F.col("shift") + reach
     clips = (reach > 0) & ((F.col("least") <= low) | (F.col("greatest") >= high))
+    narrowed = {
+        "low": F.greatest("low", F.when(clips, low)),
+        "high": F.least("high", F.when(clips, high)),
+        "passes": F.col("passes") + clips.cast("int"),
+    }
+    fits = _fit_intervals(offsets, unclipped)
     for _ in range(max_passes):
         if fits.where(clips).isEmpty():
             break
-        narrowed = fits.select(
-            "token",
-            "total",
-            F.greatest("low", F.when(clips, low)).alias("low"),
-            F.least("high", F.when(clips, high)).alias("high"),
-            (F.col("passes") + clips.cast("int")).alias("passes"),
-        )
-        fits = _fit_intervals(counted, narrowed)
-    return fits.withColumn("removed_rows", F.col("total") - F.col("kept_rows")).select("token", *_BASELINE)
-
-
-def _fit_intervals(counted: DataFrame, intervals: DataFrame) -> DataFrame:
-    """Add to each token's interval the count, range, mean and standard deviation of the values inside it."""
-
-    def aggregate(per_token: DataFrame, *aggregates: str) -> DataFrame:
-        inside = attach(counted, per_token, ["token"]).where("value > low AND value < high")
-        return inside.groupBy(*per_token.columns).agg(*map(F.expr, aggregates))
-
-    centred = aggregate(
-        intervals,
+        fits = _fit_intervals(offsets, fits.withColumns(narrowed).select(unclipped.columns))
+    outcome = {"removed_rows": F.col("total") - F.col("kept_rows"), "baseline_mean": F.col("median") + F.col("shift")}
+    return fits.withColumns(outcome).select("token", *_BASELINE)
+
+
+def _fit_intervals(offsets: DataFrame, intervals: DataFrame) -> DataFrame:
+    """Add to each token's interval the count, range, mean and standard deviation of the offsets inside it."""
+    mean, mean_square = "sum(count * offset) / sum(count)", "sum(count * offset * offset) / sum(count)"
+    aggregates = (
         "sum(count) AS kept_rows",
-        "min(value) AS least",
-        "max(value) AS greatest",
-        "if(min(value) = max(value), min(value), sum(count * value) / sum(count)) AS baseline_mean",
+        "min(offset) AS least",
+        "max(offset) AS greatest",
+        f"{mean} AS shift",
+        f"if(min(offset) = max(offset), 0D, sqrt({mean_square} - pow({mean}, 2))) AS baseline_stddev",
     )
-    spread = "sqrt(sum(count * pow(value - baseline_mean, 2)) / sum(count)) AS baseline_stddev"
-    return scratch.materialize(aggregate(centred, spread), "baselines")
+    inside = attach(offsets, intervals, ["token"]).where("offset > low AND offset < high")
+    return scratch.materialize(inside.groupBy(*intervals.columns).agg(*map(F.expr, aggregates)), "baselines")

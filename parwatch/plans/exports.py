@@ -39,7 +39,10 @@ def fetch_and_export(responses: DataFrame, feeds: DataFrame, wanted: DataFrame,
 
 
 def export_health(health: DataFrame, out_dir: str) -> DataFrame:
-    """Write the health relation by token, newest first, and return it as read back with each row's ``position``."""
+    """Write the health relation by token, newest first, and return it as read back with each row's ``position``.
+
+    It fails if the folder already holds such an export.
+    """
     rows = health.select("token", "timestamp", "price", "deviation_from_peg", "peg_status", "loaded_at")
     return _export_newest_first(rows, f"{out_dir.rstrip('/')}/{HEALTH_EXPORT_NAME}", ties=("price", "loaded_at"))
 
@@ -51,5 +54,5 @@ def export_zscores(scores: DataFrame, out_dir: str) -> DataFrame:
 
 def _export_newest_first(rows: DataFrame, path: str, ties: tuple[str, ...]) -> DataFrame:
     order = [F.asc_nulls_last("token"), *map(F.desc_nulls_last, ("timestamp", *ties))]
-    ordered.write_ordered(rows, order, path, mode="overwrite")
+    ordered.write_ordered(rows, order, path)
     return ordered.read_numbered(rows.sparkSession, path, rows.schema)

@@ -91,13 +91,16 @@ def session_of(page: Page) -> SparkSession:
 
 
 def publish_page(page: Page, out_dir: str) -> Page:
-    """Replace ``<out_dir>/<name>.parquet`` with each dataset of a page, and return them as read back."""
+    """Write each dataset of a page to ``<out_dir>/<name>.parquet``, and return them as read back.
+
+    Every edition needs a folder of its own, so a dashboard never reads a mix of two.
+    """
     spark = session_of(page)
 
     @inheritable_thread_target(spark)
     def publish(name: str) -> DataFrame:
         path = f"{out_dir.rstrip('/')}/{name}.parquet"
-        page[name].write.mode("overwrite").parquet(path)
+        page[name].write.parquet(path)
         return spark.read.schema(page[name].schema).parquet(path)
 
     # Each dataset is tiny, so the jobs run side by side.

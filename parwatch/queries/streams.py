@@ -9,7 +9,7 @@ from parwatch.sources import scratch
 from parwatch.sources.inputs import read_table, read_tables
 from parwatch.sources.warehouse import Warehouse
 from parwatch.streaming import followers, loaders, monitors
-from parwatch.streaming.replay import replay
+from parwatch.streaming.replay import replay_as_files, replay_as_loads
 
 _ON_TIME_SQL = """
 SELECT token, timestamp, price FROM prices
@@ -21,13 +21,13 @@ _ON_TIME_TICKS_SQL = f"SELECT token, timestamp, max(price) AS price FROM ({_ON_T
 
 def _replay_prices(spark: SparkSession, data_dir: str, follower: type[followers.PriceFollower]) -> DataFrame:
     job = follower(Warehouse.temporary(spark), scratch.new_folder(spark, "prices"))
-    return replay(job, read_table(spark, data_dir, "prices"), "loaded_at", lambda part: part.to_parquet(job.source))
+    return replay_as_files(job, read_table(spark, data_dir, "prices"), "loaded_at")
 
 
 def _replay_responses(warehouse: Warehouse, data_dir: str, loader: type[loaders.ResponseLoader]) -> DataFrame:
     responses, feeds, wanted = read_poll(warehouse.spark, data_dir)
     job = loader(warehouse, scratch.new_folder(warehouse.spark, "responses"), feeds, wanted)
-    return replay(job, responses, "polled_at", lambda part: part.to_parquet(job.source))
+    return replay_as_files(job, responses, "polled_at")
 
 
 def stream_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,7 +44,7 @@ def catch_up_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the scheduled load after each of two deliveries of JSON files and once more, and return the raw table."""
     lines, feeds, wanted = read_tables(spark, data_dir, "response_lines", "feeds", "wanted")
     job = loaders.LandedFileLoader(Warehouse.temporary(spark), scratch.new_folder(spark, "landing"), feeds, wanted)
-    replay(job, lines, "line_id", lambda part: part.to_text("raw_line", job.source), least=2)
+    replay_as_files(job, lines, "line_id", least=2, lines="raw_line")
     job.catch_up()
     return job.results()
 
@@ -56,9 +56,7 @@ def stream_peg_health(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_refresh_zscores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The population z-score table that a stream keeps current, correcting earlier scores when rows come late."""
-    warehouse = Warehouse.temporary(spark)
-    job, prices = followers.ZscoreRefresher(warehouse), read_table(spark, data_dir, "prices")
-    return replay(job, prices, "loaded_at", lambda part: warehouse.append_prices(part.rows))
+    return replay_as_loads(followers.ZscoreRefresher(Warehouse.temporary(spark)), read_table(spark, data_dir, "prices"))
 
 
 LIVE_ZSCORES_SQL = sample_zscores_sql(_ON_TIME_SQL)
@@ -140,4 +138,4 @@ NEW_ROUNDS_SQL = f"SELECT DISTINCT * EXCLUDE (polled_at) FROM ({ORACLE_UPDATES_S
 def stream_new_rounds(spark: SparkSession, data_dir: str) -> DataFrame:
     """The change feed, with each oracle update once, that a stream makes of the repeated polls."""
     job = followers.NewRounds(Warehouse.temporary(spark), scratch.new_folder(spark, "responses"))
-    return replay(job, read_table(spark, data_dir, "rounds"), "polled_at", lambda part: part.to_parquet(job.source))
+    return replay_as_files(job, read_table(spark, data_dir, "rounds"), "polled_at")

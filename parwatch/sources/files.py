@@ -33,6 +33,13 @@ def touch(spark: SparkSession, path: str) -> bool:
     return file_system.createNewFile(target)
 
 
+def move(spark: SparkSession, path: str, new_path: str) -> None:
+    """Give a file or folder a new path on the same file system. Nothing may be there yet."""
+    file_system, target = locate(spark, new_path)
+    if file_system.exists(target) or not file_system.rename(locate(spark, path)[1], target):
+        raise OSError(f"Cannot move {path} to {new_path}")
+
+
 def children(spark: SparkSession, path: str) -> list[str]:
     """The paths directly inside a folder, in name order; none if the folder is absent."""
     file_system, target = locate(spark, path)

@@ -16,9 +16,9 @@ def sort_globally(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     return rows.withColumn("_source", F.spark_partition_id()).orderBy(*order, "_source").drop("_source")
 
 
-def write_ordered(rows: DataFrame, order: Sequence[Column | str], path: str, mode: str = "errorifexists") -> None:
-    """Write Parquet files that, taken in name order, hold the rows in the given order."""
-    sort_globally(rows, order).write.options(**PARQUET_OPTIONS).mode(mode).parquet(path)
+def write_ordered(rows: DataFrame, order: Sequence[Column | str], path: str) -> None:
+    """Write a new folder of Parquet files that, taken in name order, hold the rows in the given order."""
+    sort_globally(rows, order).write.options(**PARQUET_OPTIONS).parquet(path)
 
 
 def read_numbered(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
@@ -39,6 +39,6 @@ def read_numbered(spark: SparkSession, path: str, schema: StructType) -> DataFra
 
 def numbered(rows: DataFrame, order: Sequence[Column | str]) -> DataFrame:
     """Number any amount of rows from 1 in the given order, by way of sorted scratch files."""
-    folder = scratch.new_folder(rows.sparkSession, "numbered")
-    write_ordered(rows, order, folder, mode="append")
+    folder = f"{scratch.new_folder(rows.sparkSession, 'numbered')}/rows"
+    write_ordered(rows, order, folder)
     return read_numbered(rows.sparkSession, folder, rows.schema)

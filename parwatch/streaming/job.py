@@ -23,13 +23,14 @@ _WATCH_SECONDS = 0.5
 
 
 class StreamJob(ABC):
-    """One or more streaming queries that write into a warehouse.
+    """One or more streaming queries that read the folder ``source`` and write into a warehouse.
 
     Their checkpoints lie in the warehouse under the job's ``name``, so a job that is made again, in any
     application, resumes where it stopped. ``run`` and ``catch_up`` may take turns but never overlap.
     """
 
     name: str
+    source: str
 
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse

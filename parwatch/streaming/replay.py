@@ -1,80 +1,80 @@
-"""Replaying stored rows through a streaming job, to backfill its table or to try its alerts on the past."""
+"""Replaying stored rows through a streaming job, to backfill its table or to try its alerts on the past.
 
-from collections.abc import Callable
-from dataclasses import dataclass
+All rows arrive unchanged, in a few consecutive deliveries. The job catches up and stops after each one, and
+resumes from its checkpoint for the next.
+"""
 
-from pyspark.sql import DataFrame, DataFrameWriter
+from collections.abc import Callable, Sequence
+from functools import partial
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parwatch.schemas import PARQUET_OPTIONS
+from parwatch.sources import files, scratch
 from parwatch.streaming.job import StreamJob
 
 MIN_DELIVERIES = 3
 
 # A large table comes in more deliveries, so that the state of one batch stays in proportion to the cluster.
-_MAX_ROWS_PER_CORE = 2_000_000
+_MAX_ROWS_PER_CORE = 1_000_000
 _MIN_ROWS_PER_FILE = 10_000
 
 # Where one delivery ends is estimated from about so many rows.
 _ESTIMATE_ROWS = 100_000
-_ESTIMATE_ACCURACY = 1000
-
-
-@dataclass(frozen=True)
-class Delivery:
-    """A stretch of the replayed rows, and the file size at which every core gets a share of reading them."""
-
-    rows: DataFrame
-    rows_per_file: int
-
-    def to_parquet(self, folder: str) -> None:
-        """Add the rows to a folder of Parquet files."""
-        self._writer(self.rows).options(**PARQUET_OPTIONS).parquet(folder)
-
-    def to_text(self, column: str, folder: str) -> None:
-        """Add one column to a folder of text files, as lines."""
-        self._writer(self.rows.select(column)).text(folder)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.option("maxRecordsPerFile", self.rows_per_file).mode("append")
 
 
-def replay(
-    job: StreamJob, rows: DataFrame, order: str, deliver: Callable[[Delivery], object], least: int = MIN_DELIVERIES
+def replay_as_files(
+    job: StreamJob, rows: DataFrame, order: str, least: int = MIN_DELIVERIES, lines: str | None = None
 ) -> DataFrame:
-    """Hand all rows to a job in ``deliveries``, by the column ``order``, and return the job's results.
+    """Land rows in the job's source folder, by the column ``order``, and return the job's results.
 
-    The job catches up and stops after each delivery, and resumes from its checkpoint for the next.
+    They land as Parquet, or as text if a column of ``lines`` is named. All deliveries are written in one pass,
+    and each then appears whole, so the source folder must be on the file system of the scratch space.
     """
-    *earlier, last = deliveries(rows, order, least)
-    for delivery in earlier:
-        deliver(delivery)
-        job.catch_up()
-    deliver(last)
-    job.finish()
-    return job.results()
+    stretches, rows_per_core = split(rows, order, least)
+    delivery = F.coalesce(*(F.when(stretch, f"{number:06}") for number, stretch in enumerate(stretches)))
+    waiting = scratch.new_folder(job.spark, "deliveries")
+    (
+        rows.select(lines or "*", delivery.alias("delivery"))
+        .write.options(maxRecordsPerFile=max(_MIN_ROWS_PER_FILE, rows_per_core), **PARQUET_OPTIONS)
+        .save(waiting, "text" if lines else "parquet", mode="append", partitionBy="delivery")
+    )
+    folders = [path for path in files.children(job.spark, waiting) if "/delivery=" in path]
+    landings = (partial(files.move, job.spark, path, f"{job.source}/{index}") for index, path in enumerate(folders))
+    return _run(job, list(landings))
+
+
+def replay_as_loads(job: StreamJob, prices: DataFrame, least: int = MIN_DELIVERIES) -> DataFrame:
+    """Append prices to the raw table of the job's warehouse, in load order, and return the job's results."""
+    stretches, _ = split(prices, "loaded_at", least)
+    return _run(job, [partial(job.warehouse.append_prices, prices.where(stretch)) for stretch in stretches])
 
 
-def deliveries(rows: DataFrame, order: str, least: int) -> list[Delivery]:
-    """All rows, unchanged, in consecutive stretches of ``order`` of about equal size; nulls last.
+def split(rows: DataFrame, order: str, least: int) -> tuple[list[Column], int]:
+    """Tests for consecutive stretches of ``order`` of about equal size, nulls last; and a stretch's rows per core.
 
     There are at least ``least`` of them, unless equal values of ``order`` fill more than one.
     """
     total, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
     count = max(least, total // (_MAX_ROWS_PER_CORE * cores) + 1)
     key = F.col(order)
+    ends = F.percentile_approx(key, [part / count for part in range(1, count + 1)])
+    # As text, an end comes back to Spark without passing through Python's time zone.
+    texts = rows.sample(_ESTIMATE_ROWS / max(total, _ESTIMATE_ROWS), seed=0).agg(ends.cast("array<string>")).first()[0]
+
     stretches, is_later = [], F.lit(True)
-    for text in _cuts(rows.select(key), total, count):
-        cut = F.lit(text).cast(rows.schema[order].dataType)
-        stretches.append(is_later & (key <= cut))
-        is_later = key > cut
-    stretches.append(is_later | key.isNull())
-    return [Delivery(rows.where(stretch), max(_MIN_ROWS_PER_FILE, total // (count * cores))) for stretch in stretches]
-
-
-def _cuts(keys: DataFrame, total: int, count: int) -> list[str]:
-    """The distinct values that end all but the last stretch; as text, which Python's time zone cannot shift."""
-    shares = [part / count for part in range(1, count + 1)]
-    quantiles = F.percentile_approx(keys[0], shares, _ESTIMATE_ACCURACY).cast("array<string>")
-    texts = keys.sample(_ESTIMATE_ROWS / max(total, _ESTIMATE_ROWS), seed=0).agg(quantiles).first()[0] or []
-    return list(dict.fromkeys(texts[:-1]))
+    for text in dict.fromkeys((texts or [])[:-1]):
+        end = F.lit(text).cast(rows.schema[order].dataType)
+        stretches.append(is_later & (key <= end))
+        is_later = key > end
+    return [*stretches, is_later | key.isNull()], total // (count * cores)
+
+
+def _run(job: StreamJob, deliveries: Sequence[Callable[[], object]]) -> DataFrame:
+    for index, deliver in enumerate(deliveries):
+        if index:
+            job.catch_up()
+        deliver()
+    job.finish()
+    return job.results()

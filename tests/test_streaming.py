@@ -12,7 +12,7 @@ from parwatch.plans import loads, models
 from parwatch.sources.tables import PartitionedTable
 from parwatch.sources.warehouse import Warehouse
 from parwatch.streaming import followers, loaders, monitors
-from parwatch.streaming.replay import deliveries
+from parwatch.streaming.replay import split
 from parwatch.streaming.upserts import UpsertTable
 from tests.compare import assert_same_rows
 from tests.rows import (
@@ -47,7 +47,8 @@ def fail_and_resume(job):
 
 def test_deliveries_hold_every_row_once_and_in_order(spark):
     values = [*range(90), *[40] * 10, None]
-    parts = [tuples(part.rows) for part in deliveries(table(spark, "x INT", [(value,) for value in values]), "x", 3)]
+    rows = table(spark, "x INT", [(value,) for value in values])
+    parts = [tuples(rows.where(stretch)) for stretch in split(rows, "x", 3)[0]]
     assert len(parts) == 3
     assert parts[-1].pop(0) == (None,)
     assert [value for part in parts for (value,) in part] == sorted(values[:-1])
