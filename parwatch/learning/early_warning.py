@@ -22,20 +22,24 @@ _BY_HOUR = "PARTITION BY token ORDER BY hour_start"
 _LAST_DAY = f"{_BY_HOUR} RANGE {23 * HOUR} PRECEDING"
 _NEXT_HOURS = f"{_BY_HOUR} RANGE BETWEEN {HOUR} FOLLOWING AND {WARNING_HOURS * HOUR} FOLLOWING"
 
+# Strain is an hour's distance from the peg as a share of the critical one. Below this, it is as good as none.
+_LEAST_STRAIN = 0.002
+_RISK_PLACES = 5
+
 # The state of the hour itself, then of the token's last day, then of its whole past. A token that is polled
 # more often has more chances of a critical reading.
-_FEATURES = (
-    "strain",
-    "ln(strain + 0.002)",
-    f"swing / {WARNING_BAND}D",
-    "ln(readings)",
-    f"avg(strain) OVER ({_LAST_DAY})",
-    f"avg(int(farthest > {HEALTHY_BAND}D)) OVER ({_LAST_DAY})",
-    f"sqrt(avg(int(critical)) OVER ({_LAST_DAY}))",
-    f"ln(avg(strain) OVER ({_BY_HOUR}) + 0.002)",
-    f"sqrt(avg(int(critical)) OVER ({_BY_HOUR}))",
-    f"ln(avg(readings) OVER ({_BY_HOUR}))",
-)
+_FEATURES = {
+    "strain": "strain",
+    "log_strain": f"ln(strain + {_LEAST_STRAIN}D)",
+    "swing": f"swing / {WARNING_BAND}D",
+    "log_readings": "ln(readings)",
+    "day_strain": f"avg(strain) OVER ({_LAST_DAY})",
+    "day_off_peg": f"avg(int(farthest > {HEALTHY_BAND}D)) OVER ({_LAST_DAY})",
+    "day_critical": f"sqrt(avg(int(critical)) OVER ({_LAST_DAY}))",
+    "past_strain": f"ln(avg(strain) OVER ({_BY_HOUR}) + {_LEAST_STRAIN}D)",
+    "past_critical": f"sqrt(avg(int(critical)) OVER ({_BY_HOUR}))",
+    "past_readings": f"ln(avg(readings) OVER ({_BY_HOUR}))",
+}
 
 
 @dataclass(frozen=True)
@@ -57,17 +61,23 @@ def depeg_early_warning(prices: DataFrame, test_from: int = TEST_FROM) -> EarlyW
 
     risk = _fit_risk(examples.where(is_training)) if _has_both_labels(base_rate) else F.lit(base_rate or 0.0)
     rated = examples.where(is_held_out).withColumn("risk", risk)
-    area = BinaryClassificationEvaluator(rawPredictionCol="risk").evaluate(rated) if _has_both_labels(share) else None
+    area = _area_under_roc(rated) if _has_both_labels(share) else None
     log.info("Held-out area under the ROC curve: %s; share of examples that went critical: %s", area, share)
     return EarlyWarning(rated.select("token", "hour_start", "went_critical", "risk"), area, share)
 
 
 def _fit_risk(training: DataFrame) -> Column:
-    """The fitted probability as a plain expression over ``features``."""
-    vectors = training.select(array_to_vector(F.col("features")).alias("features"), "label")
+    """The fitted probability as a plain expression over the features."""
+    vectors = training.select(array_to_vector(F.array(*_FEATURES)).alias("features"), "label")
     model = LogisticRegression(regParam=1e-4, tol=1e-4, maxIter=50).fit(vectors)
-    terms = " + ".join(f"{weight}D * features[{index}]" for index, weight in enumerate(model.coefficients.tolist()))
-    return F.expr(f"1 / (1 + exp(-({model.intercept}D + {terms})))")
+    terms = (f"{weight}D * {name}" for name, weight in zip(_FEATURES, model.coefficients.tolist(), strict=True))
+    return F.expr(f"1 / (1 + exp(-({model.intercept}D + {' + '.join(terms)})))")
+
+
+def _area_under_roc(rated: DataFrame) -> float:
+    """Examples of nearly equal risk are counted first, so that only the counts need sorting."""
+    counted = rated.groupBy(F.rint(F.col("risk") * 10**_RISK_PLACES).alias("level"), "label").count()
+    return BinaryClassificationEvaluator(rawPredictionCol="level", weightCol="count").evaluate(counted)
 
 
 def _examples(prices: DataFrame) -> DataFrame:
@@ -89,7 +99,7 @@ def _examples(prices: DataFrame) -> DataFrame:
         "hour_start",
         "critical",
         f"bool_or(critical) OVER ({_NEXT_HOURS}) AS went_critical",
-        f"array({', '.join(_FEATURES)}) AS features",
+        *(f"{feature} AS {name}" for name, feature in _FEATURES.items()),
     )
     return described.where("NOT critical AND went_critical IS NOT NULL").drop("critical")
 

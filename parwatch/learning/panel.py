@@ -65,19 +65,13 @@ class Panel:
 
     @property
     def block_tokens(self) -> int:
-        """How many tokens make up a block by default."""
+        """How many tokens make up a block."""
         return max(1, BLOCK_CELLS // max(1, len(self.hours)))
 
-    def map_blocks(self, compute: Callable[[Block], Mapping], schema: str, size: int | None = None) -> DataFrame:
-        """Apply a function, which returns columns by name, to each run of ``size`` consecutive tokens."""
-        hours, size = self.hours, size or self.block_tokens
-        arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
-
-        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for rows in _runs(batches, size):
-                yield from pa.table(dict(compute(Block.of(rows, hours))), schema=arrow_schema).to_batches()
-
-        return self.table.mapInArrow(run, schema)
+    def map_blocks(self, compute: Callable[[Block], Mapping], schema: str) -> DataFrame:
+        """Apply a function, which returns columns by name, to each block."""
+        hours = self.hours
+        return map_runs(self.table, lambda rows: compute(Block.of(rows, hours)), schema, self.block_tokens)
 
     def sum_blocks(self, compute: Callable[[Block], np.ndarray]) -> np.ndarray:
         """The sum over all blocks of an array of fixed size, flattened. Tasks add up first, then Spark by cell."""
@@ -105,6 +99,17 @@ def profiles(prices: DataFrame) -> Panel:
     return Panel.of(close_series(prices).where(has_profile).withColumn("values", scaled))
 
 
+def map_runs(table: DataFrame, compute: Callable[[pa.Table], Mapping], schema: str, size: int) -> DataFrame:
+    """Apply a function, which returns columns by name, to each run of ``size`` consecutive rows of a partition."""
+    arrow_schema = to_arrow_schema(StructType.fromDDL(schema))
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for rows in _runs(batches, size):
+            yield from pa.table(dict(compute(rows)), schema=arrow_schema).to_batches()
+
+    return table.mapInArrow(run, schema)
+
+
 def _runs(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[pa.Table]:
     held = None
     for batch in batches:

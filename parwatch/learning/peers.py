@@ -15,10 +15,11 @@ from collections.abc import Callable, Iterator, Mapping
 from dataclasses import replace
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from parwatch.learning.panel import Block, Panel, profiles
+from parwatch.learning.panel import Block, Panel, map_runs, profiles
 from parwatch.operators.components import connected_components
 from parwatch.operators.skew import attach
 from parwatch.sources import scratch
@@ -46,8 +47,7 @@ def token_peers(prices: DataFrame, count: int = 3, leaf_size: int = LEAF_TOKENS)
     """For each token with a profile, the ``count`` most similar others found, with their true similarity."""
     panel = profiles(prices)
 
-    def best_in_leaf(leaf: Block) -> Mapping:
-        tokens, matrix = _distinct(leaf)
+    def best_in_leaf(tokens: np.ndarray, matrix: np.ndarray) -> Mapping:
         return _best_pairs(tokens, matrix, tokens, matrix, count)
 
     peers = None
@@ -87,30 +87,33 @@ def _growing_forest(panel: Panel, leaf_size: int) -> Iterator[range]:
         size *= 2
 
 
-def _search(panel: Panel, trees: range, leaf_size: int, compare: Callable[[Block], Mapping], schema: str) -> DataFrame:
-    """Apply ``compare`` to every leaf of some trees."""
+def _search(
+    panel: Panel, trees: range, leaf_size: int, compare: Callable[[np.ndarray, np.ndarray], Mapping], schema: str
+) -> DataFrame:
+    """Apply ``compare`` to every leaf of some trees: to its tokens in ascending order, and their profiles."""
 
     def sign(block: Block) -> Mapping:
         shape = block.matrix.shape[1], _SIGNATURE_BITS
         sides = (block.matrix @ np.random.default_rng(tree).standard_normal(shape) > 0 for tree in trees)
         signatures = np.stack([side @ (1 << np.arange(_SIGNATURE_BITS)) for side in sides], axis=1)
-        return {name: block.rows[name] for name in ("token", "hours", "values")} | {"signatures": signatures.tolist()}
-
-    signed = panel.map_blocks(sign, "token STRING, hours ARRAY<BIGINT>, values ARRAY<DOUBLE>, signatures ARRAY<BIGINT>")
-    placed = signed.select("token", "hours", "values", F.posexplode("signatures").alias("tree", "signature"))
+        # As bytes, a profile is copied into each tree whole, and not number by number.
+        packed = [profile.tobytes() for profile in block.matrix]
+        return {"token": block.rows["token"], "profile": packed, "signatures": signatures.tolist()}
+
+    def open_leaf(leaf: pa.Table) -> Mapping:
+        # A leaf that runs from one tree into the next may hold a token twice.
+        tokens, first_rows = np.unique(leaf["token"].to_numpy(), return_index=True)
+        matrix = np.frombuffer(b"".join(leaf["profile"].to_pylist())).reshape(len(leaf), -1)
+        return compare(tokens, matrix[first_rows])
+
+    signed = panel.map_blocks(sign, "token STRING, profile BINARY, signatures ARRAY<BIGINT>")
+    placed = signed.select("token", "profile", F.posexplode("signatures").alias("tree", "signature"))
     # Equal signatures are shuffled anew in each tree, so the leaves of a mass of copies overlap.
     order = "tree", "signature", F.xxhash64("token", F.col("tree") + trees.start)
     leaves = math.ceil(len(trees) * panel.tokens / leaf_size)
     cores = panel.table.sparkSession.sparkContext.defaultParallelism
     tasks = max(1, min(leaves // 4, cores), leaves // _LEAVES_PER_TASK)
-    forest = placed.repartitionByRange(tasks, *order).sortWithinPartitions(*order)
-    return replace(panel, table=forest).map_blocks(compare, schema, leaf_size)
-
-
-def _distinct(leaf: Block) -> tuple[np.ndarray, np.ndarray]:
-    """A leaf's tokens in ascending order, and their profiles. One across two trees may hold a token twice."""
-    tokens, first_rows = np.unique(leaf.column("token"), return_index=True)
-    return tokens, leaf.matrix[first_rows]
+    return map_runs(placed.repartitionByRange(tasks, *order).sortWithinPartitions(*order), open_leaf, schema, leaf_size)
 
 
 def _best_pairs(
@@ -132,9 +135,8 @@ def _ranked(pairs: DataFrame, count: int) -> DataFrame:
     return ranked.where(F.col("position") <= count)
 
 
-def _links_in_leaf(leaf: Block) -> Mapping:
+def _links_in_leaf(tokens: np.ndarray, matrix: np.ndarray) -> Mapping:
     """One link from each token to the least token that it is connected with inside the leaf."""
-    tokens, matrix = _distinct(leaf)
     linked = matrix @ matrix.T >= LINK_SIMILARITY
     roots = np.full(len(tokens), -1)
     for start in range(len(tokens)):
@@ -146,8 +148,9 @@ def _links_in_leaf(leaf: Block) -> Mapping:
 
 
 def _peers_pass_audit(panel: Panel, peers: DataFrame, count: int) -> bool:
-    tokens, matrix = _distinct(panel.sample(_AUDIT_TOKENS))
-    pairs = panel.map_blocks(lambda block: _best_pairs(tokens, matrix, *_distinct(block), count), _PAIRS)
+    sample = panel.sample(_AUDIT_TOKENS)
+    audited = sample.column("token"), sample.matrix
+    pairs = panel.map_blocks(lambda block: _best_pairs(*audited, block.column("token"), block.matrix, count), _PAIRS)
     truth = _ranked(pairs, count).select("token", "position", F.col("similarity").alias("best"))
     good = F.count_if(F.col("similarity") >= F.col("best") - PEER_SLACK) / F.count("*")
     share = truth.join(peers, ["token", "position"], "left").agg(good).first()[0]

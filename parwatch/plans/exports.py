@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parwatch.operators.snapshots import snapshot_summary
-from parwatch.plans.loads import fetch_snapshot
+from parwatch.plans.loads import cached_snapshot
 from parwatch.sources import csv_exports, ordered
 
 log = logging.getLogger(__name__)
@@ -31,7 +31,8 @@ class ExportReport:
 
 def fetch_and_export(responses: DataFrame, feeds: DataFrame, wanted: DataFrame, out_dir: str) -> ExportReport:
     """Replace the CSV export in a folder with the responses' prices. Without any, it fails and the export stays."""
-    path = csv_exports.export_csv(fetch_snapshot(responses, feeds, wanted), out_dir)
+    with cached_snapshot(responses, feeds, wanted) as snapshot:
+        path = csv_exports.export_csv(snapshot, out_dir)
     exported = csv_exports.read_export(responses.sparkSession, path)
     report = ExportReport(path, **snapshot_summary(exported).first().asDict())
     log.info("Exported prices: %s", report)

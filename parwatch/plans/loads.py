@@ -1,6 +1,8 @@
 """The jobs that bring prices into the raw table, and file what they cannot load."""
 
 import logging
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 
@@ -64,23 +66,22 @@ class LoadReport:
 
 def fetch_snapshot(responses: DataFrame, feeds: DataFrame, wanted: DataFrame) -> DataFrame:
     """The snapshot of a batch run. It warns of wanted symbols without a feed, and fails if there is no price."""
-    skipped = ingest.symbols_without_feed(feeds, wanted).orderBy("token_symbol").take(_SYMBOLS_LOGGED)
-    if skipped:
-        log.warning("Skipping wanted symbols without a feed, among them %s", [row.token_symbol for row in skipped])
-    snapshot = ingest.ingest(responses, feeds, wanted)
-    if snapshot.isEmpty():
-        raise NoPricesError("No response of a wanted feed holds a price")
-    return snapshot
+    return _checked(ingest.ingest(responses, feeds, wanted), feeds, wanted)
+
+
+@contextmanager
+def cached_snapshot(responses: DataFrame, feeds: DataFrame, wanted: DataFrame) -> Iterator[DataFrame]:
+    """``fetch_snapshot`` for a block that reads it more than once, so that the responses are decoded only once."""
+    with scratch.cached(ingest.ingest(responses, feeds, wanted)) as snapshot:
+        yield _checked(snapshot, feeds, wanted)
 
 
 def append_snapshot(
     warehouse: Warehouse, snapshot: DataFrame, load_id: str, loaded_at: datetime | None = None
 ) -> LoadReport:
-    """Append a snapshot, setting aside the rows whose symbol is too long."""
-    with scratch.cached(snapshot):
-        prices = snapshots.conform_prices(snapshot.where(~is_oversized()))
-        report = _append_once(warehouse, prices, load_id, loaded_at)
-        return report.setting_aside(warehouse.record(OVERSIZED_SYMBOLS, snapshot.where(is_oversized()), load_id).rows)
+    """Append a snapshot, and in a second pass set aside the rows whose symbol is too long."""
+    report = _append_once(warehouse, snapshots.conform_prices(snapshot.where(~is_oversized())), load_id, loaded_at)
+    return report.setting_aside(warehouse.record(OVERSIZED_SYMBOLS, snapshot.where(is_oversized()), load_id).rows)
 
 
 def load_responses(
@@ -92,8 +93,8 @@ def load_responses(
     load_id: str | None = None,
 ) -> LoadReport:
     """Validate responses and append their prices. Naming a ``load_id`` makes the load safe to retry."""
-    snapshot = fetch_snapshot(responses, feeds, wanted)
-    return append_snapshot(warehouse, snapshot, load_id or new_load_id(), loaded_at)
+    with cached_snapshot(responses, feeds, wanted) as snapshot:
+        return append_snapshot(warehouse, snapshot, load_id or new_load_id(), loaded_at)
 
 
 def daily_price_load(
@@ -180,6 +181,15 @@ def import_export_lines(
     return good
 
 
+def _checked(snapshot: DataFrame, feeds: DataFrame, wanted: DataFrame) -> DataFrame:
+    skipped = ingest.symbols_without_feed(feeds, wanted).orderBy("token_symbol").take(_SYMBOLS_LOGGED)
+    if skipped:
+        log.warning("Skipping wanted symbols without a feed, among them %s", [row.token_symbol for row in skipped])
+    if snapshot.isEmpty():
+        raise NoPricesError("No response of a wanted feed holds a price")
+    return snapshot
+
+
 def _append_once(warehouse: Warehouse, prices: DataFrame, load_id: str, loaded_at: datetime | None) -> LoadReport:
     """Append the prices that no earlier attempt of this load stored, even one that stopped halfway through a commit."""
     if warehouse.begin_load(load_id):

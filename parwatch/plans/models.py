@@ -37,9 +37,12 @@ def rebuild_zscores(warehouse: Warehouse, variant: str) -> None:
 
 
 def ensure_zscore_table(warehouse: Warehouse, variant: str) -> None:
-    """Create an empty z-score table of a variant, unless there is one of either."""
-    if not warehouse.zscores.exists():
+    """Make the z-score table hold a variant: an absent one is created empty, and one of the other variant rebuilt."""
+    stored = stored_variant(warehouse)
+    if stored is None:
         warehouse.zscores.create({"population": schemas.POPULATION_ZSCORES, "sample": schemas.SAMPLE_ZSCORES}[variant])
+    elif stored != variant:
+        rebuild_zscores(warehouse, variant)
 
 
 def stored_variant(warehouse: Warehouse) -> str | None:

@@ -1,5 +1,8 @@
 """Spark sessions with the settings that suit these jobs. No result depends on them."""
 
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
+
 from pyspark.sql import SparkSession
 
 # Adaptive execution is what splits the hot keys of a join and sizes the files of a write.
@@ -8,7 +11,6 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true",
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -46,3 +48,19 @@ def local_session(cores: int, settings: dict[str, str] | None = None) -> SparkSe
     """Start or reuse a session on this machine."""
     chosen = SETTINGS | LOCAL_SETTINGS | {"spark.sql.shuffle.partitions": str(cores)} | (settings or {})
     return SparkSession.builder.appName("parwatch").master(f"local[{cores}]").config(map=chosen).getOrCreate()
+
+
+@contextmanager
+def overridden(spark: SparkSession, values: Mapping[str, str]) -> Iterator[None]:
+    """Change session settings for the length of a block."""
+    before = {key: spark.conf.get(key, None) for key in values}
+    for key, value in values.items():
+        spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from parwatch.config import POLL_SECONDS
 from parwatch.schemas import PARQUET_OPTIONS
+from parwatch.session import overridden
 from parwatch.sources import files
 from parwatch.sources.warehouse import Warehouse
 
@@ -46,6 +47,10 @@ class StreamJob(ABC):
     def results(self) -> DataFrame:
         """What the job has written so far."""
 
+    def settings(self) -> dict[str, str]:
+        """Session settings for this job's queries alone, which copy them as they start."""
+        return {}
+
     def run(self, interval: float = POLL_SECONDS, stop: threading.Event | None = None, retries: int = RETRIES) -> None:
         """Process new input every ``interval`` seconds, until ``stop`` is set; a batch under way is finished first.
 
@@ -83,7 +88,8 @@ class StreamJob(ABC):
         queries = []
         try:
             for name, writer in self.writers().items():
-                queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint}/{name}"))
+                with overridden(self.spark, self.settings()):
+                    queries.append(writer.trigger(**trigger).start(checkpointLocation=f"{self.checkpoint}/{name}"))
             yield queries
         finally:
             for query in queries:

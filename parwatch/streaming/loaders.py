@@ -63,7 +63,8 @@ class ResponseLoader(StreamJob):
         self.on_report(self._follow_up(report, batch_id))
 
     def _load(self, batch: DataFrame, load_id: str) -> LoadReport:
-        report = loads.append_snapshot(self.warehouse, ingest(batch, self.feeds, self.wanted), load_id)
+        with scratch.cached(ingest(batch, self.feeds, self.wanted)) as snapshot:
+            report = loads.append_snapshot(self.warehouse, snapshot, load_id)
         return report.setting_aside(loads.quarantine_responses(self.warehouse, batch, self.feeds, self.wanted, load_id))
 
     def _follow_up(self, report: LoadReport, batch_id: int) -> LoadReport:

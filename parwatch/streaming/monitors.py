@@ -70,6 +70,10 @@ class Monitor(PriceFollower):
 class WindowMonitor(Monitor, AppendingJob):
     """A monitor that is one windowed aggregate. Spark emits each window when it closes, and forgets it."""
 
+    def settings(self) -> dict[str, str]:
+        # Sessions are shuffled by token alone, so a busy token's must be merged before that.
+        return {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+
 
 class SlidingHealth(WindowMonitor):
     """Each token's deviation statistics over the last hour, every 15 minutes."""

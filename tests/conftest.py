@@ -6,10 +6,9 @@ import hypothesis
 import pytest
 
 from parwatch.config import GROUP_LIMIT_SETTING
-from parwatch.session import local_session
+from parwatch.session import local_session, overridden
 from parwatch.sources.warehouse import Warehouse
 from tests import odd_tables
-from tests.rows import settings
 
 # Every example is a Spark job, so there are few of them, each with many rows, and failures are not shrunk.
 hypothesis.settings.register_profile(
@@ -60,7 +59,7 @@ def warehouse(spark) -> Warehouse:
 @pytest.fixture
 def small_groups(spark):
     """Lower the group limit, so that small inputs take the paths meant for hot keys."""
-    with settings(spark, {GROUP_LIMIT_SETTING: "12"}):
+    with overridden(spark, {GROUP_LIMIT_SETTING: "12"}):
         yield
 
 

@@ -1,7 +1,6 @@
 """Builders of small inputs. Every address and response here is made up for the tests."""
 
 import json
-from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 from urllib.parse import urlparse
@@ -108,19 +107,3 @@ def crash_after(monkeypatch, owner, name: str, times: int = 1) -> None:
         return outcome
 
     monkeypatch.setattr(owner, name, crashing)
-
-
-@contextmanager
-def settings(spark: SparkSession, values: dict[str, str]):
-    """Change session settings for the length of a block."""
-    before = {key: spark.conf.get(key, None) for key in values}
-    for key, value in values.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            if value is None:
-                spark.conf.unset(key)
-            else:
-                spark.conf.set(key, value)

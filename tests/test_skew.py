@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 from parwatch.operators import skew
 from parwatch.operators.components import connected_components
 from parwatch.operators.medians import group_medians
+from parwatch.session import overridden
 from parwatch.sources import ordered
-from tests.rows import T0, prices, settings, table, tuples
+from tests.rows import T0, prices, table, tuples
 
 
 def ways_taken(rows):
@@ -49,7 +50,7 @@ def test_attach_splits_a_hot_key_over_tasks(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
     }
-    with settings(spark, tiny_partitions):
+    with overridden(spark, tiny_partitions):
         attached = skew.attach(rows, rows.groupBy("key").count(), ["key"])
         tasks = attached.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()["task"]
     assert len(tasks) == 60_000
@@ -90,7 +91,7 @@ def test_medians_are_exact_for_groups_that_span_many_slices(spark):
     }
     rows = [(name, x) for name, values in groups.items() for x in [*values, None]]
     many_slices = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    with settings(spark, many_slices):
+    with overridden(spark, many_slices):
         found = dict(tuples(group_medians(table(spark, "name STRING, x DOUBLE", rows), ["name"], "x", "median")))
     assert found == {name: statistics.median(values) for name, values in groups.items()}
 
@@ -104,7 +105,7 @@ def test_components_follow_long_chains_and_ignore_loops(spark):
 
 def test_numbering_is_gapless_across_files_and_spreads_equal_rows(spark):
     rows = spark.range(9_000, numPartitions=9).selectExpr("if(id % 10 = 0, id, 4500) AS x")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+    with overridden(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
         numbered = ordered.numbered(rows, ["x"])
         tasks = ordered.sort_globally(rows, ["x"]).select(F.spark_partition_id().alias("task")).toPandas()["task"]
     assert tuples(numbered) == [(position, x) for position, (x,) in enumerate(tuples(rows), start=1)]

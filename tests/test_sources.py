@@ -10,8 +10,9 @@ import pytest
 from parwatch import schemas
 from parwatch.operators.health import peg_health
 from parwatch.plans import exports, loads
+from parwatch.session import overridden
 from parwatch.sources import csv_exports, inputs, scratch
-from tests.rows import INCOMPLETE, T0, address, data_files, prices, registry, responses, result, settings, table, tuples
+from tests.rows import INCOMPLETE, T0, address, data_files, prices, registry, responses, result, table, tuples
 
 SEVERAL_FILES = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
@@ -22,7 +23,7 @@ AWKWARD_SYMBOLS = ["", " ", "a,b", '"', '""', 'a"b', "a\nb", "a\rb", "a\r\n", "\
 def test_a_csv_export_returns_every_symbol_and_digit_in_order(spark, tmp_path):
     symbols = [*AWKWARD_SYMBOLS, "a\0b", "\ufeff", "x" * 100_000]
     rows = [(T0 + step, symbol, 1 / (step + 3), 1e-17 * step) for symbol in symbols for step in range(3)]
-    with settings(spark, SEVERAL_FILES):
+    with overridden(spark, SEVERAL_FILES):
         path = csv_exports.export_csv(table(spark, schemas.SNAPSHOT, rows), str(tmp_path / "new"))
     assert tuples(csv_exports.read_export(spark, path)) == sorted(rows)
 
@@ -54,7 +55,7 @@ def test_an_export_replaces_only_the_last_one_and_only_if_it_has_prices(spark, t
 
 def test_health_files_in_name_order_hold_the_rows_in_position_order(spark, tmp_path):
     rows = [(f"T{number % 7}", T0 + number % 11, 1 + number / 1e4) for number in range(200)] + INCOMPLETE
-    with settings(spark, SEVERAL_FILES):
+    with overridden(spark, SEVERAL_FILES):
         numbered = exports.export_health(peg_health(prices(spark, rows)), str(tmp_path))
     parts = sorted(data_files(str(tmp_path)))
     stored = [tuple(row.values()) for part in parts for row in pq.read_table(part).to_pylist()]
@@ -72,7 +73,7 @@ def test_responses_read_alike_from_every_format(spark, tmp_path, file_format):
 def test_a_file_keeps_its_header_first_when_it_is_split(spark, tmp_path):
     for name, header in (("a", "timestamp,token_symbol,price"), ("b", "price,token_symbol,timestamp")):
         (tmp_path / f"{name}.csv").write_text("\n".join([header, *[f"7,{name},1"] * 500]))
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+    with overridden(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
         parsed = csv_exports.parse_export_lines(inputs.read_lines(spark, str(tmp_path)))
     assert tuples(parsed.groupBy("token", "timestamp", "price").count()) == [("a", 7, 1.0, 500), ("b", 1, 7.0, 500)]
 

@@ -9,6 +9,7 @@ from pyspark.errors import StreamingQueryException
 from parwatch.config import BATCH_BYTES_SETTING, DAY, HOUR, MAX_LOAD_DELAY, MAX_SILENCE
 from parwatch.operators.zscores import population_zscores, sample_zscores
 from parwatch.plans import loads, models
+from parwatch.session import overridden
 from parwatch.sources.tables import PartitionedTable
 from parwatch.sources.warehouse import Warehouse
 from parwatch.streaming import followers, loaders, monitors
@@ -25,7 +26,6 @@ from tests.rows import (
     response_line,
     responses,
     result,
-    settings,
     table,
     tuples,
 )
@@ -90,7 +90,7 @@ def test_landed_files_load_once_in_bounded_batches(spark, warehouse, tmp_path):
     # The cut line is made up for the test.
     (tmp_path / "a.jsonl").write_text(f"{response_line()}\n{response_line()[:40]}\n\n")
     (tmp_path / "b.jsonl").write_text(response_line())
-    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
+    with overridden(spark, {BATCH_BYTES_SETTING: "1"}):
         for _ in range(2):
             loaders.LandedFileLoader(warehouse, str(tmp_path), *registry(spark), on_report=reports.append).catch_up()
     assert [report.rows_loaded for report in reports] == [1, 1, 0]
@@ -111,12 +111,13 @@ def test_the_refreshing_loader_keeps_scores_and_totals_current(spark, warehouse,
     job = loaders.RefreshingLoader(warehouse, str(tmp_path), *registry(spark), on_report=check)
     for second in (T0 + DAY + 60, T0 + HOUR):
         send_responses(job, [(second, address(feed), result(99_000_000 + second % 977)) for feed in (1, 2)])
-    with settings(spark, {BATCH_BYTES_SETTING: "1"}):
+    with overridden(spark, {BATCH_BYTES_SETTING: "1"}):
         job.catch_up()
     assert totals == [(5, 3), (7, 3)]
 
 
 def test_a_late_row_brings_in_a_score_that_was_alone(spark, warehouse, monkeypatch):
+    models.setup_warehouse(warehouse)
     job = followers.ZscoreRefresher(warehouse)
     warehouse.append_prices(prices(spark, [("A", T0 + 10, 1.0)]))
     job.catch_up()
