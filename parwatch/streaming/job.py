@@ -49,7 +49,11 @@ class StreamJob(ABC):
 
     def settings(self) -> dict[str, str]:
         """Session settings for this job's queries alone, which copy them as they start."""
-        return {}
+        context, partitions = self.spark.sparkContext, "spark.sql.shuffle.partitions"
+        if not context.master.startswith("local"):
+            return {}
+        # Every state partition commits files in every batch, so one machine gets no more of them than it has cores.
+        return {partitions: str(min(int(self.spark.conf.get(partitions)), context.defaultParallelism))}
 
     def run(self, interval: float = POLL_SECONDS, stop: threading.Event | None = None, retries: int = RETRIES) -> None:
         """Process new input every ``interval`` seconds, until ``stop`` is set; a batch under way is finished first.

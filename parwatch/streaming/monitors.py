@@ -72,7 +72,7 @@ class WindowMonitor(Monitor, AppendingJob):
 
     def settings(self) -> dict[str, str]:
         # Sessions are shuffled by token alone, so a busy token's must be merged before that.
-        return {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
+        return super().settings() | {"spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition": "true"}
 
 
 class SlidingHealth(WindowMonitor):
