@@ -69,7 +69,7 @@ def reconcile_sources(sources: Mapping[str, DataFrame], prices: DataFrame) -> Da
 
     cell = F.rint(price / PRICE_TOLERANCE)
     inside = scratch.materialize(compared.where(undecided).select(*delivered.columns, "is_known"), "inside")
-    cells = prices.join(inside, second, "left_semi").groupBy(*second, cell.alias("cell")).agg(*extremes)
+    cells = attach(prices, inside, second, "left_semi").groupBy(*second, cell.alias("cell")).agg(*extremes)
     probes = inside.withColumn("cell", F.explode(F.array(cell - 1, cell, cell + 1)))
     probed = (
         attach(probes, cells, [*second, "cell"], "left")

@@ -24,6 +24,7 @@ from parwatch.sources import csv_exports, landing, scratch
 from parwatch.sources.inputs import read_table
 from parwatch.sources.warehouse import Warehouse
 
+# A fixed load time, so that running a query again gives the same rows.
 LOAD_TIME = datetime(2024, 3, 15)
 
 _LOAD_TIME_SQL = f"TIMESTAMP '{LOAD_TIME}'"

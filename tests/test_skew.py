@@ -7,12 +7,16 @@ import pytest
 from pyspark.sql import functions as F
 
 from parwatch.operators import skew
+from parwatch.operators.anomalies import robust_zscores
 from parwatch.operators.components import connected_components
 from parwatch.operators.medians import group_medians
+from parwatch.operators.zscores import sample_zscores
 from parwatch.session import overridden
 from parwatch.sources import ordered
 from tests.rows import T0, prices, table, tuples
 
+ROWS = 60_000
+
 
 def ways_taken(rows):
     routed = skew.route(
@@ -41,20 +45,45 @@ def test_all_tokens_take_the_general_way_if_too_many_are_crowded(uneven, monkeyp
     assert ways_taken(uneven) == [(None, "general", 20), ("HOT", "general", 13), ("hot", "general", 12)]
 
 
-def test_attach_splits_a_hot_key_over_tasks(spark):
-    rows = spark.range(60_000, numPartitions=12).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "id")
-    tiny_partitions = {
+@pytest.fixture
+def scaled_down(spark):
+    """Size limits under which a few thousand rows count as a large partition."""
+    limits = {
         "spark.sql.autoBroadcastJoinThreshold": "-1",
         "spark.sql.shuffle.partitions": "40",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "8k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "8k",
+        "spark.sql.adaptive.forceOptimizeSkewedJoin": "false",
+        "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1k",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1k",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
     }
-    with overridden(spark, tiny_partitions):
-        attached = skew.attach(rows, rows.groupBy("key").count(), ["key"])
-        tasks = attached.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()["task"]
-    assert len(tasks) == 60_000
-    assert tasks.value_counts().max() < 5_000
+    with overridden(spark, limits):
+        yield
+
+
+@pytest.fixture
+def mass_of_copies(spark):
+    """Prices of which a third are one and the same row."""
+    usual = f"struct({T0} + id * 30, concat('T', id % 10000), 1 + id % 7 / 1e4D)"
+    row = F.expr(f"if(id % 3 = 0, struct({T0}L, 'HOT', 1.01D), {usual})").alias("row")
+    return spark.range(ROWS, numPartitions=12).select(row).select("row.*").toDF("timestamp", "token", "price")
+
+
+def largest_task(rows) -> int:
+    tasks = rows.withColumn("task", F.spark_partition_id()).toArrow().to_pandas()["task"]
+    assert len(tasks) == ROWS
+    return tasks.value_counts().max()
+
+
+@pytest.mark.usefixtures("scaled_down")
+def test_attach_splits_a_hot_key_over_tasks(spark):
+    rows = spark.range(ROWS, numPartitions=12).selectExpr("if(id % 3 = 0, 0, id % 1000) AS key", "id")
+    assert largest_task(skew.attach(rows, rows.groupBy("key").count(), ["key"])) < 5_000
+
+
+@pytest.mark.usefixtures("scaled_down", "small_groups")
+@pytest.mark.parametrize("score", [sample_zscores, robust_zscores])
+def test_scoring_splits_a_mass_of_copies_over_tasks(mass_of_copies, score):
+    assert largest_task(score(mass_of_copies)) < ROWS / 10
 
 
 @pytest.mark.parametrize("span", [1, 7, 1000])
