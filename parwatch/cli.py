@@ -180,8 +180,9 @@ def append_snapshots(run: Run) -> None:
 
 @command("--snapshots", "--loaded-at", "--load-id")
 def merge_snapshots(run: Run) -> None:
-    """Upsert fetched snapshots by token and second."""
-    maintenance.merge_batches(run.warehouse, run.batches(), run.loaded_at, run.load_id)
+    """Upsert fetched snapshots by token and second, and rescore the days that this reaches."""
+    report = maintenance.merge_batches(run.warehouse, run.batches(), run.loaded_at, run.load_id)
+    models.rescore_days(run.warehouse, report.days)
 
 
 @command("--exports", "--loaded-at", "--load-id")
@@ -192,8 +193,14 @@ def import_exports(run: Run) -> None:
 
 @command("--days")
 def compact(run: Run) -> None:
-    """Store each reading of the raw table only once."""
-    maintenance.compact_history(run.warehouse, run.days)
+    """Store each reading of the raw table only once, and rescore the days that this reaches."""
+    models.rescore_days(run.warehouse, maintenance.compact_history(run.warehouse, run.days).partitions)
+
+
+@command("--days")
+def repack(run: Run) -> None:
+    """Merge the raw table's small files, keeping every row."""
+    maintenance.repack_history(run.warehouse, run.days)
 
 
 @command(*_POLL, "--out")

@@ -1,8 +1,8 @@
-"""The two jobs that rewrite stored prices: merging corrections in, and compacting repeats away.
+"""The jobs that rewrite stored prices: merging corrections in, compacting repeats away, and repacking files.
 
-Both replace whole days of the raw table from a staged copy. Refresh the z-scores of those days
-afterwards, and do not run them under a stream that reads the table, which would take the new files for
-new rows.
+Each replaces whole days of the raw table from a staged copy. Do not run them under a stream that reads the
+table, which would take the new files for new rows. After a merge or a compaction, call
+``models.rescore_days`` for the days that it rewrote.
 """
 
 from collections.abc import Collection
@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from parwatch import schemas
 from parwatch.operators import quality, snapshots
-from parwatch.operators.skew import attach
+from parwatch.operators.skew import Transform, attach
 from parwatch.plans.loads import REFUSED_SNAPSHOTS, LoadReport
 from parwatch.sources import scratch
 from parwatch.sources.tables import Written
@@ -60,12 +60,21 @@ def compact_history(warehouse: Warehouse, days: Collection[date | None] | None =
 
     Nothing is replaced unless the copies add up to those stored before.
     """
+    return _rewrite_days(warehouse, days, lambda stored: with_event_date(quality.merge_copies(stored)))
+
+
+def repack_history(warehouse: Warehouse, days: Collection[date | None] | None = None) -> Written:
+    """Turn the many small files that frequent loads leave into a few, sorted by token. No row changes."""
+    return _rewrite_days(warehouse, days, lambda stored: stored)
+
+
+def _rewrite_days(warehouse: Warehouse, days: Collection[date | None] | None, rework: Transform) -> Written:
     raw = warehouse.ensure_raw_table()
     stored = raw.read(days)
 
-    def verify(compacted: DataFrame) -> None:
-        before, after = (rows.agg(F.sum("copies")).first()[0] for rows in (stored, compacted))
+    def verify(staged: DataFrame) -> None:
+        before, after = (rows.agg(F.sum("copies")).first()[0] for rows in (stored, staged))
         if before != after:
-            raise LostRowsError(f"The compacted table stands for {after} rows, but {before} are stored")
+            raise LostRowsError(f"The rewritten days stand for {after} rows, but {before} are stored")
 
-    return raw.rewrite(with_event_date(quality.merge_copies(stored)), verify)
+    return raw.rewrite(rework(stored), verify)

@@ -67,6 +67,12 @@ def refresh_zscores(warehouse: Warehouse, changed_days: Days, variant: str = "sa
     return affected
 
 
+def rescore_days(warehouse: Warehouse, changed_days: Days) -> None:
+    """``refresh_zscores`` in the variant that the z-score table holds, if it has been built."""
+    if variant := stored_variant(warehouse):
+        refresh_zscores(warehouse, changed_days, variant)
+
+
 def zscore_freshness(warehouse: Warehouse) -> DataFrame:
     """Per UTC day, the raw rows beside the scored ones. A day ``is_stale`` if rows came or went since it was scored.
 

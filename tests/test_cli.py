@@ -45,9 +45,9 @@ def test_backfill_and_repair(spark, run, tmp_path):
     run("import-exports --exports @/old.csv")
     run("build-models --variant sample")
     run("append-snapshots --snapshots @/batches")
-    run("merge-snapshots --snapshots @/batches")
-    run("compact --days 2024-03-01")
-    warehouse = run("build-models --variant sample --days 2024-03-01")
+    assert run("build-models --variant sample --days 2024-03-01").scores().count() == 4
+    assert run("merge-snapshots --snapshots @/batches").scores().count() == 3
+    warehouse = run("compact --days 2024-03-01")
     assert tuples(warehouse.scores(), "token", "price") == [("A", 1.0), ("B", 0.5)]
 
 

@@ -157,6 +157,14 @@ def test_a_refresh_rewrites_only_the_days_that_a_late_row_reaches(spark, loaded)
         assert_same_rows(loaded.scores(), sample_zscores(loaded.prices()))
 
 
+def test_a_day_whose_scores_all_vanish_is_emptied(spark, warehouse):
+    warehouse.append_prices(prices(spark, [("USDC", T0, 1.0), ("USDC", None, 1.0)] * 2))
+    models.build_models(warehouse, "population")
+    assert warehouse.scores().count() == 4
+    models.rescore_days(warehouse, maintenance.compact_history(warehouse).partitions)
+    assert warehouse.scores().isEmpty()
+
+
 def test_a_fresh_catalog_finds_the_stored_tables(spark, loaded):
     models.build_models(loaded)
     reopened = Warehouse(spark, f"{loaded.database}_again", loaded.location)
@@ -182,6 +190,14 @@ def test_compacting_again_keeps_every_row_and_its_copies(loaded):
         assert all((HISTORY + INCOMPLETE).count(row[:3]) == row[3] for row in stored)
 
 
+def test_repacking_a_day_leaves_one_file_and_every_row(spark, loaded):
+    loaded.append_prices(prices(spark, HISTORY))
+    before = tuples(loaded.raw.read())
+    maintenance.repack_history(loaded, [date(2024, 3, 1)])
+    assert [len(data_files(f"{loaded.raw.location}/event_date=2024-03-0{day}")) for day in (1, 2)] == [1, 2]
+    assert tuples(loaded.raw.read()) == before
+
+
 def test_a_compaction_that_would_lose_rows_is_called_off(loaded, monkeypatch):
     before, merge_copies = data_files(loaded.raw.location), quality.merge_copies
     monkeypatch.setattr(quality, "merge_copies", lambda raw: merge_copies(raw.dropna()))
