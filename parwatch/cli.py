@@ -219,8 +219,8 @@ def export_models(run: Run) -> None:
 @command("--token", "--pick", "--out")
 def publish_pages(run: Run) -> None:
     """Write every dataset of the deviation page and of the z-score page."""
-    pages.publish_page(pages.deviation_page(run.warehouse.health(), run.token, run.pick), f"{run.out}/deviation")
-    pages.publish_page(pages.zscore_page(run.warehouse.scores(), run.token, run.pick), f"{run.out}/zscore")
+    for name, page in pages.warehouse_pages(run.warehouse, run.token, run.pick).items():
+        pages.publish_page(page, f"{run.out}/{name}")
 
 
 @command("--landing", *_REGISTRY)

@@ -5,6 +5,7 @@ even while loads go on, and its size bounds every window and join here.
 """
 
 from concurrent.futures import ThreadPoolExecutor
+from datetime import date
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -12,10 +13,14 @@ from pyspark.sql import functions as F
 
 from parwatch.config import ALL_TOKENS, HEALTH_SLICE_ROWS, ZSCORE_SLICE_ROWS
 from parwatch.operators import reports
+from parwatch.operators.health import peg_health
 from parwatch.sources import scratch
+from parwatch.sources.tables import PartitionedTable
+from parwatch.sources.warehouse import Warehouse
 
 Page = dict[str, DataFrame]
 
+_WIDENING = 4
 _HEALTH_COLUMNS = ("timestamp", "token", "price", "deviation_from_peg", "deviation_from_peg_pct", "peg_status")
 _ZSCORE_COLUMNS = (
     "timestamp",
@@ -85,6 +90,25 @@ def zscore_page(
     return page | {"rows": rows.withColumns(marks), "heatmap": reports.zscore_heatmap(rows)}
 
 
+def warehouse_pages(warehouse: Warehouse, token: str = ALL_TOKENS, pick: str = "newest") -> dict[str, Page]:
+    """Both pages by name, from as few of the warehouse's newest days as fill their slices."""
+    health = peg_health(newest_days(warehouse.ensure_raw_table(), token, HEALTH_SLICE_ROWS))
+    scores = newest_days(warehouse.zscores, token, ZSCORE_SLICE_ROWS)
+    return {"deviation": deviation_page(health, token, pick), "zscore": zscore_page(scores, token, pick)}
+
+
+def newest_days(table: PartitionedTable, token: str, count: int) -> DataFrame:
+    """Enough days of a table to hold the ``count`` newest rows of a selection, and its undated rows."""
+    whole = table.read()
+    days = sorted(map(date.fromisoformat, table.partitions() - {None}), reverse=True)
+    reach = 1
+    while reach < len(days):
+        if reports.select_token(table.read(days[:reach]), token).limit(count).count() == count:
+            return table.read([*days[:reach], None])
+        reach *= _WIDENING
+    return whole
+
+
 def session_of(page: Page) -> SparkSession:
     """The session that a page's datasets belong to."""
     return next(iter(page.values())).sparkSession

@@ -24,6 +24,10 @@ def _columns_of(rows: DataFrame) -> str:
     return ", ".join(f"`{name}` {kind}" for name, kind in rows.dtypes)
 
 
+def _as_text(partitions: Collection) -> set[str | None]:
+    return {None if value is None else str(value) for value in partitions}
+
+
 @dataclass(frozen=True)
 class Written:
     """What one write stored: its rows, its files, and the partitions that they lie in."""
@@ -77,6 +81,12 @@ class PartitionedTable:
         """Make the catalog aware of partitions and files that were written behind its back."""
         self.spark.catalog.recoverPartitions(self.name)
 
+    def partitions(self) -> set[str | None]:
+        """The stored values of the partition column, as text."""
+        folders = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
+        values = (row.partition.removeprefix(f"{self.partition_by}=") for row in folders)
+        return {None if value == _NULL_PARTITION else value for value in values}
+
     def read(self, partitions: Collection | None = None) -> DataFrame:
         """The whole table, or only the given partitions."""
         if not self.exists():
@@ -101,11 +111,12 @@ class PartitionedTable:
         if partitions is None and self.exists() and self.read().columns != rows.columns:
             self.spark.sql(f"DROP TABLE {self.name}")
         self.create(_columns_of(rows.drop(self.partition_by)))
-        stored = {row.partition for row in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()}
+        in_scope = self.partitions() if partitions is None else self.partitions() & _as_text(partitions)
         written = self._insert(self._rebalanced(rows), overwrite=True, sort_by=self.sort_by)
-        in_scope = stored if partitions is None else stored & self._folders(partitions)
-        for folder in in_scope - self._folders(written.partitions):
-            rows.drop(self.partition_by).limit(0).write.mode("overwrite").parquet(f"{self.location}/{folder}")
+        # An overwrite leaves alone the partitions for which it has no rows.
+        for emptied in in_scope - _as_text(written.partitions):
+            folder = f"{self.location}/{self.partition_by}={emptied or _NULL_PARTITION}"
+            rows.drop(self.partition_by).limit(0).write.mode("overwrite").parquet(folder)
             self.spark.catalog.refreshTable(self.name)
         return written
 
@@ -144,9 +155,6 @@ class PartitionedTable:
         files.touch(self.spark, f"{stage}.applied")
         return written
 
-    def _folders(self, partitions: Collection) -> set[str]:
-        return {f"{self.partition_by}={_NULL_PARTITION if value is None else value}" for value in partitions}
-
     def _rebalanced(self, rows: DataFrame) -> DataFrame:
         return rows.hint("rebalance", self.partition_by)
 

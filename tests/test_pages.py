@@ -2,11 +2,13 @@
 
 import pytest
 
+from parwatch.config import DAY
 from parwatch.operators import reports
 from parwatch.operators.health import peg_health
 from parwatch.operators.zscores import VARIANTS, population_zscores
 from parwatch.plans import pages
-from tests.rows import prices, table, tuples, utc
+from tests.compare import assert_same_rows
+from tests.rows import T0, prices, table, tuples, utc
 
 READINGS = [("USDT", 99, 0.9996), ("USDC", 100, 1.0002), ("USDC", 160, 1.002), ("USDT", 160, 0.99), ("DAI", 220, 1.0)]
 STEPS = [("USDC", 60 * step, 1.0004 if step == 5 else 1.0001) for step in range(6)]
@@ -70,6 +72,15 @@ def test_an_empty_selection_gives_empty_datasets_with_their_schemas(spark, healt
         assert all(dataset.isEmpty() for dataset in empty.values())
 
 
+@pytest.mark.parametrize(("token", "count", "days_read"), [("All", 2, 1), ("A", 3, 4), ("OLD", 1, 6), ("A", 99, 6)])
+def test_a_slice_needs_only_the_newest_days(spark, warehouse, token, count, days_read):
+    daily = [(name, T0 + day * DAY, 1.0) for name in "AB" for day in range(6)]
+    warehouse.append_prices(prices(spark, [*daily, ("OLD", T0, 1.0), ("A", None, 1.0)]))
+    newest = pages.newest_days(warehouse.raw, token, count)
+    assert newest.select("event_date").dropna().distinct().count() == days_read
+    assert_same_rows(*(reports.recent_slice(rows, count, token) for rows in (newest, warehouse.raw.read())))
+
+
 def test_histogram_puts_the_greatest_score_in_the_last_bin(spark):
     bins = reports.zscore_histogram(table(spark, "zscore DOUBLE", [(-3.0,), (0.0,), (3.0,), (None,)]))
     assert tuples(bins, "bin", "frequency") == [(number, int(number in (1, 16, 30))) for number in range(1, 31)]
