@@ -2,7 +2,7 @@
 
 ``price - 1`` is always a whole multiple of 2^-53. Counted in that unit, deviations and their squares are wide
 integers, whose digits Spark can sum, merge and subtract in any order without error. So equal values have a
-spread of exactly 0, and a step of 1e-8 is still seen beside a price of 100. A set may hold up to 2^30 values.
+spread of exactly 0, and a step of 1e-8 is still seen beside a price of 100.
 """
 
 from pyspark.sql import DataFrame
@@ -15,8 +15,9 @@ _UNIT_BITS = 53
 _VALUE = wide.names("_value", 2)
 _SQUARE = wide.names("_square", 4)
 
-# Values must be smaller than this to fit two digits.
+# Values must be smaller than this to fit two digits, and their count must fit one.
 VALUE_LIMIT = 2 ** (len(_VALUE) * wide.DIGIT_BITS - _UNIT_BITS)
+COUNT_LIMIT = 2**wide.DIGIT_BITS
 
 
 def with_digits(rows: DataFrame, value: str) -> DataFrame:
@@ -31,6 +32,13 @@ def sums(name: str) -> dict[str, str]:
     return counts | {f"{name}{digit}": f"sum({digit})" for digit in _VALUE + _SQUARE}
 
 
+def checked_sums(name: str) -> dict[str, str]:
+    """``sums`` for a set of any size. From the ``COUNT_LIMIT`` on, all but its number of rows are null."""
+    limited = {"_count": "count(price)"} | {digit: f"try_sum({digit})" for digit in _VALUE + _SQUARE}
+    fits = f"count(price) < {COUNT_LIMIT}"
+    return sums(name) | {f"{name}{suffix}": f"if({fits}, {total}, NULL)" for suffix, total in limited.items()}
+
+
 def with_statistics(summed: DataFrame, name: str, value: str) -> DataFrame:
     """From the ``sums`` of a set, add its ``mean``, its ``spread`` and the ``offset`` of a value from that mean.
 

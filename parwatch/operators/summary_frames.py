@@ -38,23 +38,24 @@ def with_frames(prices: DataFrame, frames: Mapping[str, int], context: DataFrame
 
 def _summaries(prices: DataFrame) -> DataFrame:
     """Per token and second: its number of rows, and the moments ``second`` of its deviations."""
-    scaled = f"{DEVIATION} / {_SCALE}"
-    aggregates = exact_sums.sums("exact") | {
+    scaled, flat = f"{DEVIATION} / {_SCALE}", "min(price) = max(price)"
+    aggregates = exact_sums.checked_sums("exact") | {
         "price": "min(price)",
-        "is_exact": f"min({_SCALE}) = max({_SCALE})",
-        "rough_mean": f"avg({DEVIATION})",
-        "rough_variance": f"var_pop({DEVIATION})",
+        "second_weight": "count(price)",
+        "scale": f"if(min({_SCALE}) = max({_SCALE}), min({_SCALE}), NULL)",
+        "rough_shift": f"if({flat}, 0D, avg(price) - min(price))",
+        "rough_spread": f"if({flat}, 0D, var_pop({DEVIATION}) * count(price))",
     }
     seconds = exact_sums.with_digits(prices, scaled).groupBy(*_SECOND)
     summed = seconds.agg(*(F.expr(aggregate).alias(name) for name, aggregate in aggregates.items()))
-    # Deviations of different scales cannot share digits, but they are far enough apart for plain doubles.
+    # Plain doubles stand in where a second has too many rows for exact sums, or deviations of different scales.
     return exact_sums.with_statistics(summed, "exact", scaled).selectExpr(
         *_SECOND,
         "exact_rows AS second_rows",
-        "exact_count AS second_weight",
+        "second_weight",
         f"{DEVIATION} AS second_anchor",
-        f"if(is_exact, -exact_offset * {_SCALE}, rough_mean - {DEVIATION}) AS second_shift",
-        f"if(is_exact, exact_spread * pow({_SCALE}, 2), rough_variance * exact_count) AS second_spread",
+        "coalesce(-exact_offset * scale, rough_shift) AS second_shift",
+        "coalesce(exact_spread * scale * scale, rough_spread) AS second_spread",
     )
 
 

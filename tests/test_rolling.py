@@ -9,7 +9,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from parwatch.config import DAY, HOUR, WEEK
-from parwatch.operators import prefix_frames, rolling, summary_frames
+from parwatch.operators import exact_sums, prefix_frames, rolling, summary_frames
 from parwatch.operators.zscores import population_zscores, sample_zscores
 from tests.rows import T0, prices, tuples
 
@@ -84,6 +84,12 @@ def test_a_wild_price_leaves_no_trace_outside_its_frames(spark):
     assert_exact_frames(rolling.with_frames(prices(spark, rows)), rows)
 
 
+def test_seconds_too_crowded_for_exact_sums_are_still_framed(spark, monkeypatch):
+    monkeypatch.setattr(exact_sums, "COUNT_LIMIT", 2)
+    rows = random_rows({"FLAT": (0.99987,), "MOVING": (0.99, 1.0, 1.02)}, seed=5)
+    assert_exact_frames(summary_frames.with_frames(prices(spark, rows), {"frame": DAY}), rows)
+
+
 @given(
     rows=st.lists(
         st.tuples(
