@@ -47,3 +47,14 @@ class Sieve:
     def _bits(self) -> Column:
         places = (f"int(shiftright(xxhash64({self._key}), {6 * n}) & 63)" for n in range(_BITS_PER_KEY))
         return F.expr(" | ".join(f"shiftleft(1L, {place})" for place in places))
+
+
+def matching(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """A semi-join on ``key`` that shuffles only the rows that a sieve passes."""
+    return Sieve(keys, key).passed(rows).join(keys, key, "left_semi")
+
+
+def not_matching(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
+    """An anti-join on ``key`` that shuffles only the rows that a sieve passes. ``rows`` is read twice."""
+    sieve = Sieve(keys, key)
+    return sieve.stopped(rows).unionByName(sieve.passed(rows).join(keys, key, "left_anti"))
