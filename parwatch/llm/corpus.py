@@ -1,8 +1,13 @@
 """The tables of a corpus folder, and the choices that the queries and the pipeline share."""
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parwatch.llm.toxicity import ToxicityModel, fit_toxicity
+from parwatch.llm.vocabulary import Vocabulary, read_vocabulary
 from parwatch.sources.inputs import table_path
 from parwatch.sources.ordered import numbered
 
@@ -13,6 +18,10 @@ TABLE_COLUMNS = {
     "embeddings": ("vec_id", "embedding"),
 }
 
+# The vocabulary files with which texts are encoded and counted.
+ENCODING_VOCABULARY = "word_bpe_49k.json"
+COUNTING_VOCABULARY = "byte_bpe_50k.json"
+
 # The mean weights that sources take in turn, and the weight with which all of them start.
 TIER_WEIGHTS = (1.0, 2.0, 3.0)
 STARTING_WEIGHT = 2.0
@@ -23,6 +32,25 @@ def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFram
     return spark.read.parquet(table_path(data_dir, name)).select(*TABLE_COLUMNS[name])
 
 
+def named_vocabulary(file_name: str, folder: str | None = None) -> Vocabulary:
+    """A vocabulary from ``folder``, by default the one that the environment variable ``TOKENIZER_DIR`` names."""
+    folder = folder or os.environ.get("TOKENIZER_DIR")
+    if not folder:
+        raise ValueError(f"Set TOKENIZER_DIR to the folder that holds {file_name}")
+    return read_vocabulary(str(Path(folder, file_name)))
+
+
+def is_held_out() -> Column:
+    """Whether a ``doc_id`` is in the third of all ids whose labels are never learned. A null id is not."""
+    return (F.crc32(F.col("doc_id").cast("string")) % 3).eqNullSafe(1)
+
+
+def toxicity_model(spark: SparkSession, data_dir: str) -> ToxicityModel:
+    """The model of the folder's labelled documents that are not held out."""
+    labels = read_corpus_table(spark, data_dir, "labels").where(~is_held_out())
+    return fit_toxicity(read_corpus_table(spark, data_dir, "documents"), labels)
+
+
 def tiered_schedule(docs: DataFrame) -> DataFrame:
     """A curriculum that starts with all sources alike and leans ever more towards the heavier ones.
 

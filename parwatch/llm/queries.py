@@ -4,13 +4,19 @@ The queries return digests in place of long texts, so that two runs are cheap to
 result, a ``*_SQL`` constant (DuckDB dialect) stands beside the query, and the tests hold the two equal.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parwatch.llm import curriculum, line_dedup
+from parwatch.llm import corpus, curriculum, line_dedup, secret_scan
 from parwatch.llm.columns import single_spaced, word_count
-from parwatch.llm.corpus import read_corpus_table, tiered_schedule
+from parwatch.llm.corpus import read_corpus_table
 from parwatch.llm.exact_dedup import mark_exact_copies
+from parwatch.llm.grid_join import link_similar_vectors
+from parwatch.llm.jaccard_join import jaccard_components
+from parwatch.llm.style_tree import extract_main_text
+from parwatch.llm.token_counts import count_tokens
+from parwatch.llm.toxicity import score_toxicity
+from parwatch.llm.trie_bpe import encode_documents
 from parwatch.sources import scratch
 
 
@@ -18,7 +24,7 @@ def curriculum_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document the tiered curriculum takes, in the order in which training first meets them."""
     docs = read_corpus_table(spark, data_dir, "documents")
     sized = scratch.materialize(docs.select("doc_id", "source", word_count("text").alias("size")), "sizes")
-    plan = curriculum.plan_mix(sized, tiered_schedule(sized), "size", key=["doc_id", "size"])
+    plan = curriculum.plan_mix(sized, corpus.tiered_schedule(sized), "size", key=["doc_id", "size"])
     first_uses = curriculum.training_order(plan, keep_unused=True).where("epoch = 0 OR epoch IS NULL")
     first_position = F.col("position").alias("first_position")
     return first_uses.select("doc_id", "size", "source_size", "target", "taken", "source", first_position)
@@ -69,3 +75,95 @@ def site_line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document without the boilerplate lines of its site, which is its ``source``."""
     cleaned = line_dedup.drop_boilerplate_lines(read_corpus_table(spark, data_dir, "documents"), "source")
     return cleaned.select("doc_id", "source", F.col("clean_text").alias("text"), "n_lines", "n_dropped")
+
+
+NEAR_COPY_COMPONENTS_SQL = r"""
+WITH RECURSIVE worded AS MATERIALIZED (
+    SELECT row_number() OVER () AS doc, doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
+    ) AS words
+    FROM documents
+), shingles AS MATERIALIZED (
+    SELECT DISTINCT doc, string_agg(word, ' ') OVER (
+        PARTITION BY doc ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+    ) AS shingle
+    FROM (SELECT doc, len(words) AS n_words, unnest(words) AS word, generate_subscripts(words, 1) AS place FROM worded)
+    QUALIFY place <= greatest(n_words - 4, 1)
+), sizes AS (
+    SELECT doc, count(*) AS size FROM shingles GROUP BY doc
+), sharing AS (
+    SELECT a.doc AS one, b.doc AS other, count(*) AS shared FROM shingles a JOIN shingles b USING (shingle) GROUP BY ALL
+), links AS MATERIALIZED (
+    SELECT one, other FROM sharing JOIN sizes a ON a.doc = one JOIN sizes b ON b.doc = other
+    WHERE 100 * shared >= 80 * (a.size + b.size - shared)
+), reach (doc, reached) AS (
+    SELECT doc, doc FROM worded UNION SELECT doc, other FROM reach JOIN links ON one = reached
+)
+SELECT any_value(own.doc_id) AS doc_id, coalesce(any_value(size), 0) AS n_shingles,
+       min(others.doc_id) AS component_id, count(*) AS component_size
+FROM worded own JOIN reach USING (doc) LEFT JOIN sizes USING (doc) JOIN worded others ON others.doc = reached
+GROUP BY own.doc
+"""
+
+
+def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's component, where two link if they share at least 80% of their five-word shingles."""
+    return jaccard_components(read_corpus_table(spark, data_dir, "documents"))
+
+
+def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, its secrets of each kind, a digest of those that patterns find, and where all of them are."""
+    docs = read_corpus_table(spark, data_dir, "documents")
+    found = secret_scan.find_secrets(docs, secret_scan.fit_log_ratios(secret_scan.labelled_samples(docs)))
+
+    def of_kinds(*kinds: str) -> Column:
+        return F.filter("secrets", lambda secret: secret["kind"].isin(*kinds))
+
+    def count(kind: str) -> Column:
+        return F.array_size(of_kinds(kind)).cast("long").alias(f"n_{kind}")
+
+    def listed(secrets: Column) -> Column:
+        return F.array_join(F.transform(secrets, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])), ",")
+
+    return found.select(
+        "doc_id",
+        *map(count, secret_scan.PATTERNS),
+        F.sha2(listed(of_kinds(*secret_scan.PATTERNS)), 256).alias("base_sha256"),
+        listed(F.col("secrets")).alias("spans"),
+        count(secret_scan.RANDOM_KIND),
+    )
+
+
+def page_main_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The article of each web page, as one line."""
+    extracted = extract_main_text(read_corpus_table(spark, data_dir, "pages"), separator=" ")
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is toxic, by a model that has not seen the labels of the held-out third."""
+    scored = score_toxicity(read_corpus_table(spark, data_dir, "documents"), corpus.toxicity_model(spark, data_dir))
+    return scored.select("doc_id", corpus.is_held_out().alias("held_out"), "score", "predicted")
+
+
+def bpe_round_trips(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Per document, its number of tokens, and digests of their ids and of the text that these decode to."""
+    vocabulary = corpus.named_vocabulary(corpus.ENCODING_VOCABULARY, tokenizer_dir)
+    return encode_documents(read_corpus_table(spark, data_dir, "documents"), vocabulary, decode=True).select(
+        "doc_id",
+        F.array_size("token_ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def document_token_counts(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, and whether it overflows the context window."""
+    vocabulary = corpus.named_vocabulary(corpus.COUNTING_VOCABULARY, tokenizer_dir)
+    counted = count_tokens(read_corpus_table(spark, data_dir, "documents"), vocabulary)
+    return counted.select("doc_id", "n_bytes", "n_tokens", "over_limit")
+
+
+def embedding_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each embedding's links at a cosine of 0.9 or more, its component, and whether it is the one that stays."""
+    return link_similar_vectors(read_corpus_table(spark, data_dir, "embeddings"))
