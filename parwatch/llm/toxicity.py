@@ -3,8 +3,7 @@
 One zstandard dictionary is trained on what sets toxic texts apart and one on ordinary texts. Every window of a text is
 compressed with both, and is a hit if the first makes it shorter by more than a calibrated threshold. A window is one
 word with the gaps on both sides: in longer ones, the few bytes that an insult saves drown in the noise of the words
-around it. The score is a calibrated function of the strongest windows and of the passage with the most hits, so no
-amount of clean text dilutes it.
+around it. The score is a calibrated function of the passages with the most hits, so no amount of clean text dilutes it.
 """
 
 from dataclasses import dataclass
@@ -33,6 +32,10 @@ _TOXIC_DICTIONARY_BYTES = 32 * 2**10
 _ORDINARY_DICTIONARY_BYTES = 110 * 2**10
 # A tail that always compresses, since zstandard would store a lone word as it is.
 _TAIL = bytes(24)
+# Matches are not looked for in a dictionary's last bytes.
+_DICTIONARY_END = b"\n" * 8
+# Deep enough to find a whole word among many with the same stem.
+_SEARCH_LOG = 7
 
 # A word sets toxic texts apart if it, or its beginning, is so many times as common in them, with so many nats of
 # evidence.
@@ -41,7 +44,9 @@ _MIN_LIFT = 12
 _MIN_EVIDENCE = 7
 
 _PASSAGE_WINDOWS = (50, 400)
-_THRESHOLDS = np.arange(0.1, 1.0, 0.1)
+_THRESHOLDS = np.arange(0.1, 0.8, 0.1)
+# A hit counts in proportion to its gain above the threshold, and fully from this much on.
+_FULL_HIT = 0.4
 _FOLDS = 4
 _RIDGE = 0.1
 _NEWTON_STEPS = 50
@@ -212,7 +217,7 @@ def _window(word: bytes) -> bytes:
 
 def _train(samples: list[bytes], size: int) -> bytes:
     """A dictionary of the samples' most useful segments. Samples that fit as they are make up the dictionary."""
-    whole = b"".join(sample.rstrip(b"\0") for sample in dict.fromkeys(samples)) + _TAIL
+    whole = b"".join(sample.removesuffix(_TAIL) for sample in dict.fromkeys(samples))
     if len(whole) <= size:
         return whole
     pieces = [sample[start : start + 256] for sample in samples for start in range(0, len(sample), 256)]
@@ -220,12 +225,13 @@ def _train(samples: list[bytes], size: int) -> bytes:
 
 
 def _compressors(dictionaries: tuple[bytes, bytes]) -> list[zstandard.ZstdCompressor]:
+    """Both use only their dictionary's content and not its entropy tables, so that a match costs the same in each."""
     compressors = []
     for content in dictionaries:
         settings = zstandard.ZstdCompressionParameters.from_level(
-            6, source_size=128, dict_size=len(content), min_match=4, write_dict_id=0
+            6, source_size=128, dict_size=len(content), min_match=4, search_log=_SEARCH_LOG
         )
-        dictionary = zstandard.ZstdCompressionDict(content)
+        dictionary = zstandard.ZstdCompressionDict(content + _DICTIONARY_END, zstandard.DICT_TYPE_RAWCONTENT)
         dictionary.precompute_compress(compression_params=settings)
         compressors.append(zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings))
     return compressors
@@ -238,15 +244,15 @@ def _gains(compressors: list[zstandard.ZstdCompressor], words: list[bytes] | np.
         np.fromiter(map(len, map(compressor.compress, windows)), int) - len(compressor.compress(_TAIL))
         for compressor in compressors
     )
-    return np.log(np.maximum(ordinary, 1) / np.maximum(toxic, 1))
+    return np.log1p(ordinary) - np.log1p(toxic)
 
 
 def _evidence(gains: np.ndarray, threshold: float) -> np.ndarray:
-    """A constant, the gains of the two strongest hits, and the log of the most hits in a passage of each length."""
+    """A constant, and the log of the most hits in a passage of each length."""
     hits = np.flatnonzero(gains > threshold)
-    strongest = np.sort(np.append(gains[hits], [0, 0]))[-2:]
-    crowds = [(np.searchsorted(hits, hits + span) - np.arange(len(hits))).max(initial=0) for span in _PASSAGE_WINDOWS]
-    return np.concatenate([[1], strongest, np.log1p(crowds)])
+    so_far = np.append(0, np.cumsum(np.minimum((gains[hits] - threshold) / _FULL_HIT, 1)))
+    crowds = [(so_far[np.searchsorted(hits, hits + span)] - so_far[:-1]).max(initial=0) for span in _PASSAGE_WINDOWS]
+    return np.append(1, np.log1p(crowds))
 
 
 def _logistic(log_odds: np.ndarray | float) -> np.ndarray:
