@@ -133,9 +133,16 @@ class _Scanner:
         return sorted(spans, key=_start)
 
     def _best_log_ratio(self, run: str) -> float:
-        """The ratio of the stretch that looks most random, so that a long path cannot hide the key in it."""
+        """The ratio of the stretch that looks most random, so that a long path cannot hide the key in it.
+
+        A step speaks for randomness only the first time, or else a rule of dashes would pass for a key.
+        """
         codes = np.frombuffer(run.encode(), np.uint8)
-        totals = np.append(0, np.cumsum(self._log_ratios[codes[:-1], codes[1:]]))
+        steps = np.ravel_multi_index((codes[:-1], codes[1:]), self._log_ratios.shape)
+        distinct, first = np.unique(steps, return_index=True)
+        evidence = np.minimum(self._log_ratios.flat[steps], 0)
+        evidence[first] = self._log_ratios.flat[distinct]
+        totals = np.append(0, np.cumsum(evidence))
         return (totals - np.minimum.accumulate(totals)).max()
 
 
