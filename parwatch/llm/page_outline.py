@@ -37,7 +37,7 @@ _MARKUP = re.compile(
     re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
-_TELLING_ATTRIBUTE = re.compile("class|id|role|itemprop|style", re.IGNORECASE)
+_TELLING_ATTRIBUTE = re.compile("class|hidden|id|itemprop|role|style", re.IGNORECASE)
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DIGITS = re.compile("[0-9]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
@@ -107,7 +107,9 @@ class Outline:
                 self._end(self._stack[-1][2])
         if tag in _VOID or tag in ("html", "head", "body") or tag == "svg" and attribute_text.endswith("/"):
             return
-        name, says_furniture, says_article = _describe(tag, attribute_text)
+        # In a listing, classes such as "comment" only colour the code.
+        in_listing = self._open["pre"] or self._open["code"]
+        name, says_furniture, says_article = _describe(tag, "" if in_listing else attribute_text)
         _, index, enclosing_block = self._stack[-1]
         parent, label = self.containers[index], f"{tag}.{name}"
         if is_block:
