@@ -23,7 +23,8 @@ def shared_keys(holdings: DataFrame, n_keys: int) -> DataFrame:
     """``key`` and ``owner`` for each entry of ``keys`` that occurs again, from rows with about ``n_keys`` in all.
 
     Keys are well-mixed hashes and owners are numbers from 0 up. A shard gets a key at most once from each batch of
-    rows, however many of them hold it.
+    rows, however many of them hold it. Since an entry's shard depends on its batch, a retried task must get its rows
+    in the same order.
     """
     n_partitions = int(holdings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_shards = max(n_keys // SHARD_KEYS, n_partitions)

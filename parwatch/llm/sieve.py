@@ -55,6 +55,9 @@ def matching(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
 
 
 def not_matching(rows: DataFrame, keys: DataFrame, key: str) -> DataFrame:
-    """An anti-join on ``key`` that shuffles only the rows that a sieve passes. ``rows`` is read twice."""
+    """An anti-join on ``key`` that shuffles only the rows that a sieve passes. ``rows`` is read twice.
+
+    The shuffled rows are sorted, so a retried task gives those of a stored table with unique keys in the same order.
+    """
     sieve = Sieve(keys, key)
-    return sieve.stopped(rows).unionByName(sieve.passed(rows).join(keys, key, "left_anti"))
+    return sieve.stopped(rows).unionByName(sieve.passed(rows).join(keys, key, "left_anti").sortWithinPartitions(key))
