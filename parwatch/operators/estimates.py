@@ -1,16 +1,12 @@
 """Quantiles and distinct counts from mergeable sketches, whose size does not grow with their group."""
 
-from collections.abc import Callable
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parwatch.config import DAY, HOUR
 from parwatch.functions.bands import deviation
 from parwatch.functions.clock import date_of_day, period_of
-from parwatch.functions.columns import compute_once
 from parwatch.operators import series
-from parwatch.operators.skew import is_crowded, route
 
 # Sketch sizes for rank errors of about 0.03% and 0.4%, and for counts with a standard error of 0.8%.
 _FINE_KLL_SIZE = 10_000
@@ -30,11 +26,10 @@ def deviation_quantiles(prices: DataFrame) -> DataFrame:
     bundled = priced.select("token", "price", F.floor(F.spark_partition_id() / _SPLITS_PER_BUNDLE).alias("bundle"))
     sketch = F.kll_sketch_agg_double(F.abs(deviation()), _FINE_KLL_SIZE).alias("sketch")
     per_token = bundled.groupBy("token", "bundle").agg(sketch)
-    overall = bundled.groupBy("bundle").agg(sketch)
+    sketches = per_token.withColumn("token", F.explode(F.array("token", F.lit(None))))
 
     merged = F.kll_merge_agg_double("sketch", _FINE_KLL_SIZE)
     estimates = (F.kll_sketch_get_quantile_double(merged, F.lit(share)).alias(name) for name, share in _TAILS.items())
-    sketches = per_token.unionByName(overall, allowMissingColumns=True)
     return sketches.groupBy("token").agg(F.kll_sketch_get_n_double(merged).alias("readings"), *estimates)
 
 
@@ -71,38 +66,13 @@ def distinct_counts(prices: DataFrame) -> DataFrame:
 def rolling_price_quantiles(prices: DataFrame, hours: int = 24) -> DataFrame:
     """Per token and hour with a reading, the 5th, 50th and 95th price percentile of the trailing clock hours.
 
-    A busy token's hours are sketched and the sketches merged. For the others, a sketch would cost more than the
-    prices that it stands for, so those are sorted and their percentiles are exact.
+    Each hour is sketched before the shuffle, and a window merges the sketches.
     """
     trailing = series.token_hours().rangeBetween(-(hours - 1) * HOUR, Window.currentRow)
-    shares = list(_USUAL_RANGE.values())
-
-    def over_hours(readings: DataFrame, of_hour: Column, merge: Callable[[str], Column]) -> DataFrame:
-        hourly = readings.groupBy("token", series.hour_start()).agg(F.count("*").alias("count"), of_hour.alias("part"))
-        return hourly.withColumns({"readings": F.sum("count").over(trailing), "merged": merge("part").over(trailing)})
-
-    def by_sorting(readings: DataFrame) -> DataFrame:
-        listed = over_hours(readings, F.collect_list("price"), F.collect_list)
-        ordered = compute_once(listed, F.sort_array(F.flatten("merged")).alias("prices"))
-        return _with_range(ordered, [F.get("prices", (share * F.col("readings")).cast("int")) for share in shares])
-
-    def by_sketching(readings: DataFrame) -> DataFrame:
-        sketch = F.kll_sketch_agg_double("price", _KLL_SIZE)
-        sketched = over_hours(readings, sketch, lambda part: F.kll_merge_agg_double(part, _KLL_SIZE))
-        estimated = sketched.withColumn("prices", F.kll_sketch_get_quantile_double("merged", F.lit(shares)))
-        return _with_range(estimated, [F.get("prices", index) for index in range(len(shares))])
-
-    # A price is sorted once in each of its windows, so a token counts as busy that much sooner.
-    return route(
-        series.readings(prices),
-        "token",
-        usual=by_sorting,
-        general=by_sketching,
-        unless=is_crowded(prices, groups_per_task=hours),
-        within=[period_of(F.col("timestamp"), hours * HOUR)],
-    )
-
-
-def _with_range(hours: DataFrame, percentiles: list[Column]) -> DataFrame:
-    named = (percentile.alias(name) for percentile, name in zip(percentiles, _USUAL_RANGE, strict=True))
-    return hours.select("token", "hour_start", "readings", *named)
+    sketch = F.kll_sketch_agg_double("price", _KLL_SIZE).alias("sketch")
+    hourly = series.readings(prices).groupBy("token", series.hour_start()).agg(sketch)
+    merged = hourly.withColumn("merged", F.kll_merge_agg_double("sketch", _KLL_SIZE).over(trailing))
+    estimates = F.kll_sketch_get_quantile_double("merged", F.lit(list(_USUAL_RANGE.values())))
+    named = (F.col("prices")[index].alias(name) for index, name in enumerate(_USUAL_RANGE))
+    readings = F.kll_sketch_get_n_double("merged").alias("readings")
+    return merged.withColumn("prices", estimates).select("token", "hour_start", readings, *named)
