@@ -5,8 +5,11 @@ Algorithms", 2002). A tree sorts all profiles by the sides they take of random h
 ones tend to lie close, and compares each only with the others in its leaf, a run of fixed length. The work
 is linear in the tokens, even if a third of them are copies of one another.
 
-The forest has no fixed size. Its result is audited against an exact search for a sample of tokens, and it
-doubles until the audit passes.
+Trees carry profiles in half precision, a quarter of their size. Full profiles are fetched only for the peers that are
+finally named.
+
+The forest has no fixed size. Whatever the number of tokens, its result is audited against an exact search for a sample
+of them, and it grows by half until the audit passes.
 """
 
 import logging
@@ -37,6 +40,8 @@ GROUP_TARGET = 0.998
 
 LEAF_TOKENS = 1024
 
+# The most by which half precision can move the similarity of two profiles, with room to spare.
+_ROUNDING = 0.002
 _AUDIT_TOKENS = 512
 _SIGNATURE_BITS = 48
 _LEAVES_PER_TASK = 32
@@ -55,8 +60,8 @@ def token_peers(prices: DataFrame, count: int = 3, leaf_size: int = LEAF_TOKENS)
         found = _search(panel, trees, leaf_size, best_in_leaf, _PAIRS)
         candidates = found if peers is None else found.unionByName(peers.drop("position"))
         peers = scratch.materialize(_ranked(candidates, count), "peers")
-        if panel.tokens <= leaf_size or _peers_pass_audit(panel, peers, count):
-            return peers
+        if _peers_pass_audit(panel, peers, count):
+            return _ranked(_measured(panel, peers), count)
 
 
 def token_peer_groups(prices: DataFrame, leaf_size: int = LEAF_TOKENS) -> DataFrame:
@@ -68,7 +73,7 @@ def token_peer_groups(prices: DataFrame, leaf_size: int = LEAF_TOKENS) -> DataFr
         links = connected_components(found if links is None else found.unionByName(links))
         labelled = panel.table.join(links.withColumnRenamed("node", "token"), "token", "left")
         grouped = labelled.withColumn("group_token", F.coalesce("other", "token"))
-        if panel.tokens <= leaf_size or _groups_pass_audit(replace(panel, table=grouped)):
+        if _groups_pass_audit(replace(panel, table=grouped)):
             members = grouped.select("token", "group_token")
             sizes = members.groupBy("group_token").agg(F.count("*").alias("group_size"))
             return attach(members, sizes, ["group_token"])
@@ -76,15 +81,13 @@ def token_peer_groups(prices: DataFrame, leaf_size: int = LEAF_TOKENS) -> DataFr
 
 def _growing_forest(panel: Panel, leaf_size: int) -> Iterator[range]:
     """The trees to add at each step. At first, enough for a strongly similar pair to share some leaf."""
-    size = 1
-    if panel.tokens > leaf_size:
-        same_side = 1 - math.acos(STRONG_SIMILARITY) / math.pi
-        same_leaf = same_side ** (math.log2(panel.tokens / leaf_size) + 2)
-        size = math.ceil(math.log((1 - GROUP_TARGET) / 10, 1 - same_leaf))
-    yield range(size)
+    same_side = 1 - math.acos(STRONG_SIMILARITY) / math.pi
+    same_leaf = same_side ** math.log2(1 + 4 * (panel.tokens + 1) / leaf_size)
+    trees = range(math.ceil(math.log((1 - GROUP_TARGET) / 10, 1 - same_leaf)))
     while True:
-        yield range(size, 2 * size)
-        size *= 2
+        log.info("Searching %d tokens with %d trees", panel.tokens, trees.stop)
+        yield trees
+        trees = range(trees.stop, math.ceil(1.5 * trees.stop))
 
 
 def _search(
@@ -97,14 +100,13 @@ def _search(
         sides = (block.matrix @ np.random.default_rng(tree).standard_normal(shape) > 0 for tree in trees)
         signatures = np.stack([side @ (1 << np.arange(_SIGNATURE_BITS)) for side in sides], axis=1)
         # As bytes, a profile is copied into each tree whole, and not number by number.
-        packed = [profile.tobytes() for profile in block.matrix]
+        packed = [profile.tobytes() for profile in block.matrix.astype(np.float16)]
         return {"token": block.rows["token"], "profile": packed, "signatures": signatures.tolist()}
 
     def open_leaf(leaf: pa.Table) -> Mapping:
         # A leaf that runs from one tree into the next may hold a token twice.
         tokens, first_rows = np.unique(leaf["token"].to_numpy(), return_index=True)
-        matrix = np.frombuffer(b"".join(leaf["profile"].to_pylist())).reshape(len(leaf), -1)
-        return compare(tokens, matrix[first_rows])
+        return compare(tokens, _unpacked(leaf["profile"], np.float16)[first_rows])
 
     signed = panel.map_blocks(sign, "token STRING, profile BINARY, signatures ARRAY<BIGINT>")
     placed = signed.select("token", "profile", F.posexplode("signatures").alias("tree", "signature"))
@@ -116,6 +118,26 @@ def _search(
     return map_runs(placed.repartitionByRange(tasks, *order).sortWithinPartitions(*order), open_leaf, schema, leaf_size)
 
 
+def _measured(panel: Panel, pairs: DataFrame) -> DataFrame:
+    """The same pairs with the similarity of their full profiles."""
+
+    def pack(block: Block) -> Mapping:
+        return {"token": block.rows["token"], "profile": [profile.tobytes() for profile in block.matrix]}
+
+    def measure(rows: pa.Table) -> Mapping:
+        similarity = np.vecdot(_unpacked(rows["profile"], float), _unpacked(rows["peer_profile"], float))
+        return {"token": rows["token"], "peer_token": rows["peer_token"], "similarity": similarity}
+
+    full = panel.map_blocks(pack, "token STRING, profile BINARY")
+    both = attach(pairs, full.toDF("peer_token", "peer_profile"), ["peer_token"]).join(full, "token")
+    return map_runs(both, measure, _PAIRS, panel.block_tokens)
+
+
+def _unpacked(profiles_as_bytes: pa.ChunkedArray, precision: type) -> np.ndarray:
+    numbers = np.frombuffer(b"".join(profiles_as_bytes.to_pylist()), precision)
+    return numbers.reshape(len(profiles_as_bytes), -1).astype(float)
+
+
 def _best_pairs(
     tokens: np.ndarray, matrix: np.ndarray, others: np.ndarray, other_matrix: np.ndarray, count: int
 ) -> Mapping:
@@ -137,7 +159,7 @@ def _ranked(pairs: DataFrame, count: int) -> DataFrame:
 
 def _links_in_leaf(tokens: np.ndarray, matrix: np.ndarray) -> Mapping:
     """One link from each token to the least token that it is connected with inside the leaf."""
-    linked = matrix @ matrix.T >= LINK_SIMILARITY
+    linked = matrix @ matrix.T >= LINK_SIMILARITY + _ROUNDING
     roots = np.full(len(tokens), -1)
     for start in range(len(tokens)):
         frontier = [start] if roots[start] < 0 else []
@@ -148,17 +170,21 @@ def _links_in_leaf(tokens: np.ndarray, matrix: np.ndarray) -> Mapping:
 
 
 def _peers_pass_audit(panel: Panel, peers: DataFrame, count: int) -> bool:
+    if panel.tokens < 2:
+        return True
     sample = panel.sample(_AUDIT_TOKENS)
     audited = sample.column("token"), sample.matrix
     pairs = panel.map_blocks(lambda block: _best_pairs(*audited, block.column("token"), block.matrix, count), _PAIRS)
     truth = _ranked(pairs, count).select("token", "position", F.col("similarity").alias("best"))
-    good = F.count_if(F.col("similarity") >= F.col("best") - PEER_SLACK) / F.count("*")
+    good = F.count_if(F.col("similarity") - _ROUNDING >= F.col("best") - PEER_SLACK) / F.count("*")
     share = truth.join(peers, ["token", "position"], "left").agg(good).first()[0]
     log.info("%.1f%% of the audited peers are close to the true ones", 100 * share)
     return share >= PEER_TARGET and peers.count() == panel.tokens * min(count, panel.tokens - 1)
 
 
 def _groups_pass_audit(grouped: Panel) -> bool:
+    if grouped.tokens < 2:
+        return True
     sample = grouped.sample(_AUDIT_TOKENS)
     matrix, groups = sample.matrix, sample.column("group_token")
 

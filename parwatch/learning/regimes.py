@@ -22,7 +22,7 @@ REGIMES = ("calm", "stressed", "broken")
 # Sizes are held between one basis point and ten cents, so neither flat nor wild prices claim a regime.
 SIZE_RANGE = (1e-4, 0.1)
 
-_MAX_PASSES = 20
+_MAX_PASSES = 500
 _MIN_GAIN_PER_CLOSE = 1e-3
 
 
@@ -68,15 +68,17 @@ class RegimeModel:
 
 
 def fit_regimes(panel: Panel) -> RegimeModel:
-    """Fit the model to a panel of closes, until a pass no longer makes them noticeably more likely."""
+    """Fit the model to a panel of closes, until a pass no longer makes them noticeably more likely, or raise."""
     model, previous = RegimeModel.from_bands(), -np.inf
-    for _ in range(_MAX_PASSES if panel.tokens else 0):
+    if not panel.tokens:
+        return model
+    for _ in range(_MAX_PASSES):
         model, fit = _improve(model, panel)
         if fit - previous < _MIN_GAIN_PER_CLOSE:
-            break
+            log.info("Regimes have mean sizes %s and odds of lasting %s", model.scales, model.transitions.diagonal())
+            return model
         previous = fit
-    log.info("Regimes have mean sizes %s and hourly odds of lasting %s", model.scales, model.transitions.diagonal())
-    return model
+    raise ArithmeticError(f"The regime model has not converged in {_MAX_PASSES} passes")
 
 
 def volatility_regimes(prices: DataFrame) -> DataFrame:

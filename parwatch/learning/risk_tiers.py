@@ -10,7 +10,8 @@ from parwatch.sources import scratch
 
 TIERS = 4
 
-_MAX_STARTS = 20
+_MAX_STARTS = 50
+_MAX_STEPS = 300
 _SHARES = ("warning_share", "critical_share")
 
 
@@ -29,18 +30,16 @@ def token_risk_clusters(prices: DataFrame, tiers: int = TIERS) -> DataFrame:
 
 
 def _centres(points: DataFrame, tiers: int) -> list[tuple[float, float]]:
-    """Converged centres of non-empty clusters. A poor start, which leaves over half the scatter, is tried again."""
+    """Converged centres of non-empty clusters that leave at most half the scatter. Raises if no start finds any."""
     distinct = points.select(*_SHARES).distinct().take(tiers + 1)
     if len(distinct) <= tiers:
         return [tuple(point) for point in distinct]
 
     scatter = points.agg(F.expr("count(*) * (var_pop(warning_share) + var_pop(critical_share))")).first()[0]
     features = points.select(array_to_vector(F.array(*_SHARES)).alias("features"))
-    fits = []
     for seed in range(_MAX_STARTS):
-        model = KMeans(k=tiers, seed=seed, initSteps=3, tol=1e-6, maxIter=300).fit(features)
-        if sum(size > 0 for size in model.summary.clusterSizes) == tiers:
-            fits.append((model.summary.trainingCost, [tuple(centre.tolist()) for centre in model.clusterCenters()]))
-            if model.summary.trainingCost <= scatter / 2:
-                break
-    return min(fits)[1]
+        model = KMeans(k=tiers, seed=seed, initSteps=3, tol=1e-6, maxIter=_MAX_STEPS).fit(features)
+        is_tight = model.summary.numIter < _MAX_STEPS and model.summary.trainingCost <= scatter / 2
+        if is_tight and sum(size > 0 for size in model.summary.clusterSizes) == tiers:
+            return [tuple(centre.tolist()) for centre in model.clusterCenters()]
+    raise ArithmeticError(f"None of {_MAX_STARTS} starts gave {tiers} clusters that halve the scatter")

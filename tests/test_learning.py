@@ -4,6 +4,7 @@ from itertools import combinations, product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 import pytest
 
 from parwatch import schemas
@@ -66,6 +67,45 @@ def test_peer_groups_are_connected_and_hold_the_strong_pairs(spark, market, prof
     assert group["CHAIN11"] == "CHAIN0"
 
 
+def test_both_searches_keep_their_bounds_among_thousands_of_noisy_tokens(spark):
+    rng, count = np.random.default_rng(21), 5000
+    closes = rng.normal(0, 1e-3, (count, HOURS))
+    closes[:400] = closes[:100].repeat(4, axis=0) + rng.normal(0, 2e-4, (400, HOURS))
+    tokens, hours = np.indices(closes.shape).reshape(2, -1)
+    columns = {"token": tokens.astype(str), "timestamp": T0 + hours * HOUR, "price": 1 + closes.ravel()}
+    history = spark.createDataFrame(pa.table(columns))
+    centred = closes - closes.mean(axis=1, keepdims=True)
+    units = centred / np.linalg.norm(centred, axis=1, keepdims=True)
+    similarity = units @ units.T
+    np.fill_diagonal(similarity, -1)
+
+    found = peers.token_peers(history).toPandas().astype({"token": int, "peer_token": int})
+    assert len(found) == 3 * count
+    assert found.similarity.to_numpy() == pytest.approx(similarity[found.token, found.peer_token], abs=1e-9)
+    assert np.mean(found.similarity >= np.sort(similarity)[found.token, -found.position] - 0.05) >= 0.9
+
+    groups = peers.token_peer_groups(history).toPandas().astype({"token": int}).sort_values("token").group_token
+    ones, others = np.nonzero(similarity >= 0.95)
+    assert np.mean(groups.to_numpy()[ones] == groups.to_numpy()[others]) >= 0.99
+    assert groups.nunique() >= count - 300
+
+
+@pytest.mark.parametrize("count", [0, 1])
+def test_searches_without_a_pair(spark, count):
+    history = prices(spark, hourly("ONLY", [0, 1e-3] * 24) * count + INCOMPLETE)
+    assert peers.token_peers(history).isEmpty()
+    assert tuples(peers.token_peer_groups(history), "token", "group_size") == [("ONLY", 1)] * count
+
+
+def test_fits_that_do_not_converge_raise(spark, market, monkeypatch):
+    monkeypatch.setattr(regimes, "_MAX_PASSES", 1)
+    monkeypatch.setattr(risk_tiers, "_MAX_STEPS", 1)
+    monkeypatch.setattr(risk_tiers, "_MAX_STARTS", 1)
+    for fit in (regimes.volatility_regimes, risk_tiers.token_risk_clusters):
+        with pytest.raises(ArithmeticError):
+            fit(prices(spark, market))
+
+
 @pytest.mark.parametrize("basis_cells", [factor.MAX_BASIS_CELLS, 40 * HOURS])
 def test_common_factor_is_the_first_singular_vector(spark, market, profiles, basis_cells):
     axis = np.linalg.svd(profiles.to_numpy()).Vh[0]
