@@ -19,9 +19,14 @@ _RECENCY = ("timestamp", "token", "price")
 _FLAT_RANGE = 1e-9
 
 
+def selects_all(token: str | None) -> bool:
+    """Whether a choice of token stands for all of them."""
+    return token in (None, config.ALL_TOKENS)
+
+
 def select_token(rows: DataFrame, token: str | None) -> DataFrame:
     """The rows of one token, matched exactly; ``All`` or None selects every row."""
-    return rows if token in (None, config.ALL_TOKENS) else rows.where(F.col("token") == token)
+    return rows if selects_all(token) else rows.where(F.col("token") == token)
 
 
 def hide_tokens(rows: DataFrame, tokens: Sequence[str] = config.HIDDEN_TOKENS) -> DataFrame:
@@ -39,9 +44,9 @@ def take(rows: DataFrame, count: int, pick: str = "newest") -> DataFrame:
 
 
 def recent_slice(rows: DataFrame, count: int, token: str | None = None) -> DataFrame:
-    """The rows that a page shows: the newest of a selection, less hidden tokens, so it may come up short."""
+    """The newest rows of a selection. That of all tokens then loses the hidden ones, so it may come up short."""
     newest = take(select_token(rows, token), count).drop("position")
-    return hide_tokens(newest).withColumn("datetime", _datetime())
+    return (hide_tokens(newest) if selects_all(token) else newest).withColumn("datetime", _datetime())
 
 
 def latest_per_token(rows: DataFrame) -> DataFrame:

@@ -48,7 +48,7 @@ def deviation_page(
         "updates": reports.with_headings(reports.price_updates(rows, pick), reports.PRICE_TABLE_HEADINGS),
     }
     is_latest = F.col("token").isNotNull() & (F.col("position") == F.max("position").over(Window.partitionBy("token")))
-    if token != ALL_TOKENS:
+    if not reports.selects_all(token):
         return page | {"rows": rows.withColumn("is_current", is_latest), "current": reports.current_health(rows)}
 
     market = reports.cross_token_mean(rows)
@@ -77,7 +77,7 @@ def zscore_page(
         "status_counts": reports.status_counts(rows),
         "updates": reports.with_headings(reports.zscore_updates(rows), reports.ZSCORE_TABLE_HEADINGS),
     }
-    if token != ALL_TOKENS:
+    if not reports.selects_all(token):
         position, last_position = F.col("position"), F.max("position").over(Window.partitionBy("token"))
         ends = F.when(position == 1, "newest").when(position == last_position, "oldest")
         return page | {"rows": rows.withColumn("headline", ends), "headline": reports.zscore_headline(rows, pick)}

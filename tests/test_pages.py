@@ -93,3 +93,8 @@ def test_histogram_of_equal_scores_has_one_bin(spark):
 def test_tokens_that_differ_only_in_case_cannot_both_be_columns(health):
     with pytest.raises(ValueError, match="share a column"):
         reports.pivot_metrics(health, {"price": "price"}, ["USDC", "usdc"])
+
+
+def test_a_hidden_token_has_a_page_of_its_own_and_no_token_means_all(health):
+    assert tuples(pages.deviation_page(health, "DAI")["rows"], "token") == [("DAI",)]
+    assert_same_rows(pages.deviation_page(health, None)["rows"], pages.deviation_page(health)["rows"])
