@@ -24,16 +24,21 @@ def running_moments(
     a null value add nothing; the others do not tie in the window's order.
     """
     offset = f"(({value} - {name}_anchor) + {shift})"
+    # Summed on their own, since a heavy row cannot be subtracted again without cancelling the light ones before it.
+    earlier = f"{window} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     summed = extend(
         rows,
         {
             f"{name}_weight": f"sum(nvl2({value}, {weight}, 0)) OVER ({window})",
             f"{name}_total": f"sum({weight} * ({value} + {shift})) OVER ({window})",
             f"{name}_offsets": f"sum({weight} * {offset}) OVER ({window})",
+            f"{name}_earlier_weight": f"sum(nvl2({value}, {weight}, 0)) OVER ({earlier})",
+            f"{name}_earlier_offsets": f"sum({weight} * {offset}) OVER ({earlier})",
         },
     )
     mean = f"try_divide({name}_offsets, {name}_weight)"
-    growth = f"pow({offset} - {mean}, 2) * {weight} * nvl(try_divide({name}_weight, {name}_weight - {weight}), 0D)"
+    surprise = f"{offset} - nvl(try_divide({name}_earlier_offsets, {name}_earlier_weight), {offset})"
+    growth = f"pow({surprise}, 2) * nvl({name}_earlier_weight, 0) * try_divide({weight}, {name}_weight)"
     return extend(summed, {f"{name}_shift": mean, f"{name}_spread": f"sum({spread} + {growth}) OVER ({window})"})
 
 

@@ -10,9 +10,6 @@ from parwatch.operators import series
 from parwatch.operators.moments import merge_moments, merged_moments, running_moments
 from parwatch.operators.skew import is_crowded, route
 
-# After this many half-lives a weight is at the very end of what a double can hold.
-_MEMORY_HALF_LIVES = 1000
-
 # Over this many half-lives, weights may double each time and still leave room for the sums.
 _BLOCK_HALF_LIVES = 400
 
@@ -68,9 +65,12 @@ def _statistics(ticks: DataFrame, moments: str) -> DataFrame:
 
 
 def _faded_past(blocks: DataFrame) -> DataFrame:
-    """Per token and block, the moments ``past`` of all earlier blocks, as weighted at the block's start."""
+    """Per token and block, the moments ``past`` of all earlier blocks, as weighted at the block's start.
+
+    The weight of a very old block may round to 0, and it then merges like an empty set.
+    """
     summary = "struct(block, recent_weight, recent_anchor, recent_shift, recent_spread)"
-    earlier = f"PARTITION BY token ORDER BY block RANGE BETWEEN {_MEMORY_HALF_LIVES} PRECEDING AND 1 PRECEDING"
+    earlier = "PARTITION BY token ORDER BY block ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     fade = "pow(0.5, block - part.block)"
     faded = _struct(
         weight=f"part.recent_weight * {fade}",
