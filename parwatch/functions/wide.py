@@ -32,8 +32,17 @@ def carried(digits: Sequence[str]) -> list[str]:
     return [*kept, carry]
 
 
+def product(one: Sequence[str], other: Sequence[str]) -> list[str]:
+    """The product of two numbers of ``carried`` digits, the shorter of which has up to four."""
+    places = [[] for _ in range(len(one) + len(other) - 1)]
+    for low, digit in enumerate(one):
+        for high, factor in enumerate(other):
+            places[low + high].append(f"{digit} * {factor}")
+    return [f"({' + '.join(products)})" for products in places]
+
+
 def squared(digits: Sequence[str]) -> list[str]:
-    """The square of a number of up to three ``carried`` digits."""
+    """The square of a number of up to four ``carried`` digits."""
     places = [[] for _ in range(2 * len(digits) - 1)]
     for low, digit in enumerate(digits):
         places[2 * low].append(f"{digit} * {digit}")

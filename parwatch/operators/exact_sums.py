@@ -5,6 +5,8 @@ integers, whose digits Spark can sum, merge and subtract in any order without er
 spread of exactly 0, and a step of 1e-8 is still seen beside a price of 100.
 """
 
+import itertools
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,8 +16,10 @@ from parwatch.functions.columns import compute_once, extend
 _UNIT_BITS = 53
 _VALUE = wide.names("_value", 2)
 _SQUARE = wide.names("_square", 4)
+_HALF_BITS = wide.DIGIT_BITS // 2
+_HALF_MASK = 2**_HALF_BITS - 1
 
-# Values must be smaller than this to fit two digits, and their count must fit one.
+# Values must be smaller than this to fit two digits, and a count than this to fit one.
 VALUE_LIMIT = 2 ** (len(_VALUE) * wide.DIGIT_BITS - _UNIT_BITS)
 COUNT_LIMIT = 2**wide.DIGIT_BITS
 
@@ -26,30 +30,32 @@ def with_digits(rows: DataFrame, value: str) -> DataFrame:
     return extend(values, wide.as_columns("_square", wide.carried(wide.squared(_VALUE))))
 
 
-def sums(name: str) -> dict[str, str]:
-    """The aggregates over price rows ``with_digits`` that describe a set called ``name``."""
-    counts = {f"{name}_rows": "count(*)", f"{name}_count": "count(price)"}
-    return counts | {f"{name}{digit}": f"sum({digit})" for digit in _VALUE + _SQUARE}
-
+def sums(name: str, large: bool = False) -> dict[str, str]:
+    """The aggregates over price rows ``with_digits`` that describe a set called ``name``.
 
-def checked_sums(name: str) -> dict[str, str]:
-    """``sums`` for a set of any size. From the ``COUNT_LIMIT`` on, all but its number of rows are null."""
-    limited = {"_count": "count(price)"} | {digit: f"try_sum({digit})" for digit in _VALUE + _SQUARE}
-    fits = f"count(price) < {COUNT_LIMIT}"
-    return sums(name) | {f"{name}{suffix}": f"if({fits}, {total}, NULL)" for suffix, total in limited.items()}
+    The set must have fewer than ``COUNT_LIMIT`` values. A ``large`` one sums each digit in two halves, and may have
+    over a hundred trillion.
+    """
+    counts = {f"{name}_rows": "count(*)", f"{name}_count": "count(price)"}
+    parts = {"_low": f"{{}} & {_HALF_MASK}", "_high": f"shiftright({{}}, {_HALF_BITS})"} if large else {"": "{}"}
+    digits = itertools.product(_VALUE + _SQUARE, parts)
+    return counts | {f"{name}{digit}{part}": f"sum({parts[part].format(digit)})" for digit, part in digits}
 
 
-def with_statistics(summed: DataFrame, name: str, value: str) -> DataFrame:
+def with_statistics(summed: DataFrame, name: str, value: str, large: bool = False) -> DataFrame:
     """From the ``sums`` of a set, add its ``mean``, its ``spread`` and the ``offset`` of a value from that mean.
 
-    With n values in the set, n times each of the three is a whole number, so only the last division rounds.
+    With n values in the set, n times each of the three is a whole number, so only the last division rounds, and
+    ``large`` changes no bit of the result.
     """
     count, unit = f"{name}_count", f"{2.0**-_UNIT_BITS}D"
-    values, squares = ([f"{name}{digit}" for digit in digits] for digits in (_VALUE, _SQUARE))
+    n, values, squares = [count], *([f"{name}{digit}" for digit in digits] for digits in (_VALUE, _SQUARE))
+    if large:
+        whole = [wide.as_columns(f"{halves[0]}_whole", _rejoined(halves)) for halves in (values, squares)]
+        summed, n, values, squares = extend(summed, whole[0] | whole[1]), wide.carried(n), *map(list, whole)
     total = wide.as_columns(f"{name}_total", wide.carried(values))
-    pairs = zip(wide.carried(squares), wide.squared(list(total)), strict=True)
-    spread = wide.as_columns(f"{name}_spread", [f"{count} * {square} - {product}" for square, product in pairs])
-    offset = [f"{count} * {own} - {digit}" for own, digit in zip(_digits_of(value), values, strict=True)]
+    spread = wide.as_columns(f"{name}_spread", _less(wide.product(n, wide.carried(squares)), wide.squared(list(total))))
+    offset = _less(wide.product(n, _digits_of(value)), values)
     return compute_once(
         extend(extend(summed, total), spread),
         F.expr(f"try_divide({wide.as_double(values)}, {count}) * {unit} AS {name}_mean"),
@@ -58,5 +64,16 @@ def with_statistics(summed: DataFrame, name: str, value: str) -> DataFrame:
     )
 
 
+def _rejoined(digits: list[str]) -> list[str]:
+    """A sum of whole digits from the sums of their halves. It has one digit more."""
+    own = [f"{digit}_low + shiftleft({digit}_high & {_HALF_MASK}, {_HALF_BITS})" for digit in digits]
+    carries = [f"shiftright({digit}_high, {_HALF_BITS})" for digit in digits]
+    return [f"{part} + {carry}" for part, carry in zip([*own, "0"], ["0", *carries], strict=True)]
+
+
+def _less(one: list[str], other: list[str]) -> list[str]:
+    return [f"{digit} - {taken}" for digit, taken in zip(one, other, strict=True)]
+
+
 def _digits_of(value: str) -> list[str]:
     return wide.carried([f"bigint(coalesce({value}, 0D) * {2**_UNIT_BITS}D)"])

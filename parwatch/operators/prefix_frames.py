@@ -17,9 +17,12 @@ from parwatch.functions.bands import DEVIATION
 from parwatch.functions.clock import period_of
 from parwatch.functions.columns import extend
 from parwatch.operators import exact_sums
+from parwatch.operators.skew import attach
 
 _FRAMES_PER_SPAN = 7
-_RUNNING = "PARTITION BY token, _span ORDER BY timestamp"
+_LAST_SECOND = 2**63 - 1
+_SECOND = ("token", "timestamp")
+_RUNNING = "PARTITION BY token, _span ORDER BY _at"
 
 
 def span_of(seconds: Column, frames: Mapping[str, int]) -> Column:
@@ -29,21 +32,47 @@ def span_of(seconds: Column, frames: Mapping[str, int]) -> Column:
 
 def with_frames(prices: DataFrame, frames: Mapping[str, int]) -> DataFrame:
     """``rolling.with_frames`` for tokens whose deviations are all smaller than ``exact_sums.VALUE_LIMIT``."""
-    home = span_of(F.col("timestamp"), frames)
-    last_reached = span_of(F.col("timestamp") + max(frames.values()), frames)
-    placed = prices.withColumn("_span", F.explode_outer(F.sequence(home, last_reached)))
     # Ordered before the digits are added, so that only the narrow rows are shuffled and sorted.
-    ordered = placed.repartition("token", "_span").sortWithinPartitions("token", "_span", "timestamp")
+    ordered = exact_sums.with_digits(_by_span(prices, frames), DEVIATION)
+    return _with_statistics(_with_sums(ordered, frames, exact_sums.sums("")), frames, prices.columns, large=False)
+
+
+def with_frames_by_second(prices: DataFrame, frames: Mapping[str, int]) -> DataFrame:
+    """``with_frames``, to the last bit, for such tokens however often they are polled.
+
+    Their rows are summed per second before the shuffle, the one window runs over those sums, and the rows are joined
+    back to the frames of their seconds.
+    """
+    parts = exact_sums.sums("", large=True)
+    by_second = exact_sums.with_digits(prices, DEVIATION).groupBy(*_SECOND)
+    seconds = by_second.agg(*(F.expr(aggregate).alias(f"second{part}") for part, aggregate in parts.items()))
+    summed = _with_sums(_by_span(seconds, frames), frames, {part: f"sum(second{part})" for part in parts})
+    return _with_statistics(attach(prices, summed, _SECOND), frames, prices.columns, large=True)
+
+
+def _by_span(rows: DataFrame, frames: Mapping[str, int]) -> DataFrame:
+    """Each row in its own span and any that its frames reach, sorted by a clock ``_at`` that no frame can overflow."""
+    longest, timestamp = max(frames.values()), F.col("timestamp")
+    last_reached = span_of(F.least(timestamp, F.lit(_LAST_SECOND - longest)) + longest, frames)
+    placed = rows.withColumn("_span", F.explode_outer(F.sequence(span_of(timestamp, frames), last_reached)))
+    clocked = extend(placed.repartition("token", "_span"), {"_at": f"timestamp + if(_span < 0, {longest + 1}, 0)"})
+    return clocked.sortWithinPartitions("token", "_span", "_at")
+
+
+def _with_sums(ordered: DataFrame, frames: Mapping[str, int], aggregates: Mapping[str, str]) -> DataFrame:
     sums = {
-        column: _over_frame(aggregate, seconds)
+        f"{frame}{part}": _over_frame(aggregate, seconds)
         for frame, seconds in frames.items()
-        for column, aggregate in exact_sums.sums(frame).items()
+        for part, aggregate in aggregates.items()
     }
-    framed = extend(exact_sums.with_digits(ordered, DEVIATION), sums).where(F.col("_span").eqNullSafe(home))
+    return extend(ordered, sums).where(F.col("_span").eqNullSafe(span_of(F.col("timestamp"), frames)))
+
+
+def _with_statistics(summed: DataFrame, frames: Mapping[str, int], columns: list[str], large: bool) -> DataFrame:
     for frame in frames:
-        framed = exact_sums.with_statistics(framed, frame, DEVIATION)
+        summed = exact_sums.with_statistics(summed, frame, DEVIATION, large)
     fields = ("rows", "count", "mean", "offset", "spread")
-    return framed.select(*prices.columns, *(f"{frame}_{field}" for frame in frames for field in fields))
+    return summed.select(*columns, *(f"{frame}_{field}" for frame in frames for field in fields))
 
 
 def _over_frame(aggregate: str, seconds: int) -> str:

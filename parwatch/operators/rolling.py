@@ -3,8 +3,8 @@
 The frame of a row at second ``t`` holds its token's rows from ``t - seconds`` through ``t``. Null tokens form
 one group, and a token's rows without a timestamp frame only each other.
 
-Most tokens take the single window of ``prefix_frames``. One that is polled too often for a task, or that has a
-price too wild for exact sums, takes the pre-aggregated way of ``summary_frames``.
+Tokens take the single window of ``prefix_frames``: over their rows, or over their seconds if they are polled too often
+for a task. Only one with a price too wild for exact sums takes the way of ``summary_frames``.
 """
 
 from collections.abc import Mapping
@@ -23,15 +23,26 @@ def with_frames(prices: DataFrame, frames: Mapping[str, int] | None = None) -> D
 
     For the default name these are ``frame_rows`` (null prices included), ``frame_count``, ``frame_mean``,
     ``frame_offset`` (the row's own distance from that mean) and ``frame_spread`` (the sum of all squared
-    distances from it). One aggregating pass runs at once, to choose each token's way.
+    distances from it). An aggregating pass runs at once, to choose each token's way.
     """
     frames = frames or {"frame": FRAME_SECONDS}
+    is_wild = F.max(F.abs(deviation())) >= exact_sums.VALUE_LIMIT
+
+    def pre_aggregated(rows: DataFrame) -> DataFrame:
+        return route(
+            rows,
+            "token",
+            usual=lambda tame: prefix_frames.with_frames_by_second(tame, frames),
+            general=lambda wild: summary_frames.with_frames(wild, frames),
+            unless=is_wild,
+        )
+
     return route(
         prices,
         "token",
         usual=lambda rows: prefix_frames.with_frames(rows, frames),
-        general=lambda rows: summary_frames.with_frames(rows, frames),
-        unless=is_crowded(prices) | (F.max(F.abs(deviation())) >= exact_sums.VALUE_LIMIT),
+        general=pre_aggregated,
+        unless=is_crowded(prices) | is_wild,
         within=[prefix_frames.span_of(F.col("timestamp"), frames)],
     )
 

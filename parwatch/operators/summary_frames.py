@@ -18,16 +18,20 @@ from parwatch.operators import exact_sums
 from parwatch.operators.moments import merge_moments, running_moments
 from parwatch.operators.skew import attach
 
+SUMMARIES = """
+    token STRING, timestamp BIGINT, second_rows BIGINT,
+    second_weight BIGINT, second_anchor DOUBLE, second_shift DOUBLE, second_spread DOUBLE
+"""
+
 _SECOND = ("token", "timestamp")
 
 # The power of 256 that brings a deviation within reach of exact sums without costing it a bit: 1 for all but the wild.
 _SCALE = f"if(abs({DEVIATION}) < {exact_sums.VALUE_LIMIT}, 1D, pow(256, floor(log(256, 2 * abs({DEVIATION})))))"
 
 
-def with_frames(prices: DataFrame, frames: Mapping[str, int], context: DataFrame | None = None) -> DataFrame:
-    """``rolling.with_frames`` for any tokens. Rows of ``context`` count in the frames but are not returned."""
-    readings = prices.select(*_SECOND, "price")
-    seconds = _summaries(readings if context is None else readings.union(context.select(readings.columns)))
+def with_frames(prices: DataFrame, frames: Mapping[str, int], seconds: DataFrame | None = None) -> DataFrame:
+    """``rolling.with_frames`` for any tokens. ``seconds`` may give the rows' ``summaries`` with earlier ones added."""
+    seconds = summaries(prices) if seconds is None else seconds
     statistics = []
     for frame, length in frames.items():
         seconds = _with_frame(seconds, frame, length)
@@ -36,20 +40,20 @@ def with_frames(prices: DataFrame, frames: Mapping[str, int], context: DataFrame
     return attach(prices, seconds, _SECOND).select(*prices.columns, *map(F.expr, statistics))
 
 
-def _summaries(prices: DataFrame) -> DataFrame:
+def summaries(prices: DataFrame) -> DataFrame:
     """Per token and second: its number of rows, and the moments ``second`` of its deviations."""
     scaled, flat = f"{DEVIATION} / {_SCALE}", "min(price) = max(price)"
-    aggregates = exact_sums.checked_sums("exact") | {
+    aggregates = exact_sums.sums("exact", large=True) | {
         "price": "min(price)",
         "second_weight": "count(price)",
         "scale": f"if(min({_SCALE}) = max({_SCALE}), min({_SCALE}), NULL)",
         "rough_shift": f"if({flat}, 0D, avg(price) - min(price))",
         "rough_spread": f"if({flat}, 0D, var_pop({DEVIATION}) * count(price))",
     }
-    seconds = exact_sums.with_digits(prices, scaled).groupBy(*_SECOND)
+    seconds = exact_sums.with_digits(prices.select(*_SECOND, "price"), scaled).groupBy(*_SECOND)
     summed = seconds.agg(*(F.expr(aggregate).alias(name) for name, aggregate in aggregates.items()))
-    # Plain doubles stand in where a second has too many rows for exact sums, or deviations of different scales.
-    return exact_sums.with_statistics(summed, "exact", scaled).selectExpr(
+    # Deviations of different scales are so far apart that plain doubles lose nothing to cancellation.
+    return exact_sums.with_statistics(summed, "exact", scaled, large=True).selectExpr(
         *_SECOND,
         "exact_rows AS second_rows",
         "second_weight",
@@ -63,8 +67,8 @@ def _with_frame(seconds: DataFrame, frame: str, length: int) -> DataFrame:
     """Add the moments ``frame``, its mean and its number of rows to each summary."""
     # A carried copy sits at the last second whose frame holds it, and counts for every second up to there.
     copies = extend(seconds, {"_carried": "explode(if(timestamp IS NULL, array(false), array(false, true)))"})
-    at = f"timestamp + if(_carried, {length}, 0)"
-    placed = extend(copies, {"_at": at, "_block": f"floor(({at}) / {length})"})
+    block = f"timestamp div {length} - int(timestamp % {length} < 0) + int(_carried)"
+    placed = extend(copies, {"_at": f"pmod(timestamp, {length})", "_block": block})
 
     forward = "PARTITION BY token, _block ORDER BY _at"
     backward = f"{forward} DESC"

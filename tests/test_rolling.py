@@ -9,9 +9,10 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from parwatch.config import DAY, HOUR, WEEK
+from parwatch.functions.bands import DEVIATION
 from parwatch.operators import exact_sums, prefix_frames, rolling, summary_frames
 from parwatch.operators.zscores import population_zscores, sample_zscores
-from tests.rows import T0, prices, tuples
+from tests.rows import T0, prices, table, tuples
 
 # The first second of a span of the default frame.
 SPAN_START = T0 // WEEK * WEEK
@@ -72,11 +73,32 @@ TAME = {
 WILD = {"HUGE": (1.0, 1.00000001) * 15 + (1e60,), "SCALED": (1e10, 1e10 + 1)}
 
 
-@pytest.mark.parametrize("way", [prefix_frames, summary_frames], ids=["prefix", "summary"])
+EVERY_WAY = pytest.mark.parametrize(
+    "way",
+    [prefix_frames.with_frames, prefix_frames.with_frames_by_second, summary_frames.with_frames],
+    ids=["prefix", "prefix by second", "summary"],
+)
+
+
+@EVERY_WAY
 @pytest.mark.parametrize("seconds", [HOUR, DAY])
-def test_both_ways_match_exact_arithmetic(spark, way, seconds):
+def test_every_way_matches_exact_arithmetic(spark, way, seconds):
     rows = random_rows(TAME, seed=seconds)
-    assert_exact_frames(way.with_frames(prices(spark, rows), {"frame": seconds}), rows, seconds)
+    assert_exact_frames(way(prices(spark, rows), {"frame": seconds}), rows, seconds)
+
+
+@EVERY_WAY
+def test_frames_at_the_ends_and_the_middle_of_the_64_bit_range(spark, way):
+    steps = [0, 1, DAY, DAY + 1]
+    seconds = [end + sign * step for end, sign in ((2**63 - 1, -1), (-(2**63), 1), (0, 1), (-1, -1)) for step in steps]
+    rows = [("A", second, 1 + index / 1000) for index, second in enumerate(seconds)]
+    assert_exact_frames(way(table(spark, "token STRING, timestamp BIGINT, price DOUBLE", rows), {"frame": DAY}), rows)
+
+
+def test_a_busy_token_gets_the_same_bits(spark):
+    history, frames = prices(spark, random_rows(TAME, seed=9)), {"short": HOUR, "long": DAY}
+    by_row, by_second = prefix_frames.with_frames(history, frames), prefix_frames.with_frames_by_second(history, frames)
+    assert tuples(by_second) == tuples(by_row)
 
 
 def test_a_wild_price_leaves_no_trace_outside_its_frames(spark):
@@ -84,10 +106,15 @@ def test_a_wild_price_leaves_no_trace_outside_its_frames(spark):
     assert_exact_frames(rolling.with_frames(prices(spark, rows)), rows)
 
 
-def test_seconds_too_crowded_for_exact_sums_are_still_framed(spark, monkeypatch):
-    monkeypatch.setattr(exact_sums, "COUNT_LIMIT", 2)
-    rows = random_rows({"FLAT": (0.99987,), "MOVING": (0.99, 1.0, 1.02)}, seed=5)
-    assert_exact_frames(summary_frames.with_frames(prices(spark, rows), {"frame": DAY}), rows)
+def test_sums_of_trillions_of_rows_stay_exact(spark):
+    copies, levels = 2**44 + 1, (128.5, 128.50000001, -126.0)
+    digits = exact_sums.with_digits(prices(spark, [("A", T0, level) for level in levels]), DEVIATION)
+    sums = (f"{total} * {copies} AS {name}" for name, total in exact_sums.sums("all", large=True).items())
+    found = exact_sums.with_statistics(digits.selectExpr("min(price) AS price", *sums), "all", DEVIATION, True).first()
+    values = [Fraction(level - 1) for level in levels]
+    mean = sum(values) / len(values)
+    assert (found.all_mean, found.all_offset) == (near(mean, rel=1e-15), near(min(values) - mean, rel=1e-15))
+    assert found.all_spread == near(copies * sum((value - mean) ** 2 for value in values), rel=1e-15)
 
 
 @given(
