@@ -15,6 +15,7 @@ from parwatch.config import ALL_TOKENS, POLL_SECONDS
 from parwatch.operators.snapshots import combine_snapshots
 from parwatch.operators.zscores import VARIANTS
 from parwatch.plans import exports, loads, maintenance, models, pages
+from parwatch.plans.freshness import zscore_freshness
 from parwatch.queries.catalog import all_queries
 from parwatch.sources import inputs
 from parwatch.sources.warehouse import Warehouse
@@ -50,6 +51,8 @@ _OPTIONS = {
     "--token": {"default": ALL_TOKENS, "help": "token to show (default: %(default)s)"},
     "--pick": {"choices": ("newest", "oldest"), "default": "newest", "help": "end of the slice to feature"},
     "--interval": {"type": float, "default": POLL_SECONDS, "help": "seconds between batches (default: %(default)s)"},
+    "--retries": {"type": int, "help": "give up after so many failed retries in a row (default: never)"},
+    "--cutoff": {"required": True, "type": datetime.fromisoformat, "help": "UTC time from which frames stay whole"},
     "--until": {
         "choices": ("stopped", "caught-up", "finished"),
         "default": "stopped",
@@ -61,7 +64,7 @@ _OPTIONS = {
 _REGISTRY = ("--feeds", "--wanted", "--format")
 _POLL = ("--responses", *_REGISTRY)
 _LOAD = (*_POLL, "--loaded-at", "--load-id")
-_STREAM = ("--interval", "--until")
+_STREAM = ("--interval", "--retries", "--until")
 
 _commands: dict[str, tuple[Callable[["Run"], object], tuple[str, ...]]] = {}
 
@@ -108,7 +111,7 @@ class Run(argparse.Namespace):
             stop = threading.Event()
             for request in (signal.SIGINT, signal.SIGTERM):
                 signal.signal(request, lambda *_: stop.set())
-            job.run(self.interval, stop)
+            job.run(self.interval, stop, self.retries)
 
     def _read(self, path: str, schema: str) -> DataFrame:
         return inputs.read_files(self.spark, path, schema, self.format)
@@ -134,8 +137,7 @@ def setup(run: Run) -> None:
 @command(*_LOAD)
 def load(run: Run) -> None:
     """Append the prices in oracle responses, and quarantine the responses that hold none."""
-    report = loads.daily_price_load(run.warehouse, *run.poll(), run.loaded_at, run.load_id)
-    loads.quarantine_responses(run.warehouse, *run.poll(), report.load_id)
+    loads.daily_price_load(run.warehouse, *run.poll(), run.loaded_at, run.load_id)
 
 
 @command(*_LOAD)
@@ -162,8 +164,15 @@ def build_models(run: Run) -> None:
 
 @command("--save")
 def freshness(run: Run) -> None:
-    """Show on which days the sample z-score table has fallen behind the raw table."""
-    run.deliver(models.zscore_freshness(run.warehouse).orderBy("event_date", ascending=False))
+    """Show on which days the z-score table has fallen behind the raw table."""
+    run.deliver(zscore_freshness(run.warehouse).orderBy("event_date", ascending=False))
+
+
+@command()
+def refresh(run: Run) -> None:
+    """Rescore the days on which the z-score table has fallen behind, in the variant that it holds."""
+    run.warehouse.ensure_raw_table()
+    models.catch_up_zscores(run.warehouse, run.warehouse.stored_variant() or "sample")
 
 
 @command("--load-id", "--save")
@@ -203,6 +212,12 @@ def repack(run: Run) -> None:
     maintenance.repack_history(run.warehouse, run.days)
 
 
+@command("--cutoff")
+def archive(run: Run) -> None:
+    """Move the readings from more than a day before a cut-off out of the raw table and into the archive."""
+    maintenance.archive_history(run.warehouse, run.cutoff)
+
+
 @command(*_POLL, "--out")
 def export_csv(run: Run) -> None:
     """Replace the CSV export in a folder with the prices in oracle responses."""
@@ -229,6 +244,12 @@ def catch_up(run: Run) -> None:
     loaders.LandedFileLoader(run.warehouse, run.landing, *run.registry()).catch_up()
 
 
+@command("--landing", *_REGISTRY, *_STREAM)
+def watch(run: Run) -> None:
+    """Keep loading the JSON-lines files that land in a folder, and keep health and sample z-scores current."""
+    run.drive(loaders.LandingWatcher(run.warehouse, run.landing, *run.registry()))
+
+
 @command(*_POLL, *_STREAM)
 def stream_load(run: Run) -> None:
     """Keep loading the responses that arrive in a folder."""
@@ -247,6 +268,12 @@ def stream_rounds(run: Run) -> None:
     run.drive(followers.NewRounds(run.warehouse, run.responses, run.format))
 
 
+@command(*_POLL, *_STREAM)
+def stream_warnings(run: Run) -> None:
+    """Keep a table of the wanted symbols that have no feed or whose feed is failing."""
+    run.drive(followers.FeedWarnings(run.warehouse, run.responses, *run.registry(), run.format))
+
+
 @command("stream", *_STREAM)
 def follow(run: Run) -> None:
     """Run one of the streams over the raw table."""

@@ -1,5 +1,8 @@
 """UTC time arithmetic. Nothing here depends on the session's time zone."""
 
+import math
+from datetime import UTC, datetime
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -12,6 +15,11 @@ _YEAR_ONE = "TIMESTAMP_NTZ'0001-01-01 00:00:00'"
 _DATED_SECONDS = (-2_208_988_800, 253_370_764_799)
 
 
+def first_second_from(moment: datetime) -> int:
+    """The first whole epoch second that is not before a time. One without a zone is in UTC."""
+    return math.ceil(moment.replace(tzinfo=moment.tzinfo or UTC).timestamp())
+
+
 def period_of(seconds: Column, length: int) -> Column:
     """The number of the period of ``length`` seconds, counted from the epoch, that holds a second."""
     return F.floor(seconds / length)

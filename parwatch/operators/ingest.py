@@ -1,6 +1,6 @@
 """From oracle responses to validated prices, and the account of what gave no price."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parwatch import schemas
@@ -31,6 +31,15 @@ def wanted_feeds(feeds: DataFrame, wanted: DataFrame) -> DataFrame:
     return listed.withColumn("feed_address", F.when(response.is_valid_address(address), address))
 
 
+def wanted_symbols(feeds: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Each distinct wanted symbol, its canonical address if it has a valid one, and why ``if_uncalled``."""
+    address = response.canonical_address()
+    is_valid = response.is_valid_address(address)
+    excuse = F.when(address.isNull(), "no_feed").when(~is_valid, "bad_address").otherwise("not_polled")
+    listed = wanted.select("token_symbol").distinct().join(feeds, "token_symbol", "left")
+    return listed.select("token_symbol", F.when(is_valid, address).alias("feed_address"), excuse.alias("if_uncalled"))
+
+
 def symbols_without_feed(feeds: DataFrame, wanted: DataFrame) -> DataFrame:
     """The wanted symbols that are unregistered or have no valid address."""
     usable = feeds.where(response.is_valid_address(response.canonical_address()))
@@ -63,9 +72,7 @@ def ingest(responses: DataFrame, feeds: DataFrame, wanted: DataFrame) -> DataFra
     """The snapshot of responses: a price per good response and wanted symbol, timed by the poller's clock."""
     # Priced before the join, so the long result text is never shuffled.
     priced = good_responses(responses).select(F.unix_seconds("polled_at").alias("timestamp"), "feed_address", "price")
-    return resolve_feeds(priced, feeds, wanted).select(
-        "timestamp", "token_symbol", "price", (F.col("price") - PEG).alias("deviation_from_peg")
-    )
+    return _as_snapshot(resolve_feeds(priced, feeds, wanted))
 
 
 def decode_rounds(responses: DataFrame) -> DataFrame:
@@ -78,21 +85,44 @@ def decode_rounds(responses: DataFrame) -> DataFrame:
     )
 
 
+def classify_responses(responses: DataFrame, feeds: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Decode each response once, for its prices, its rejection and the accounts of its symbols alike.
+
+    It gives a row per wanted ``token_symbol`` at its address, or one with a null symbol, holding its ``price`` or else
+    the first ``reason`` why there is none. One row of a rejected response keeps the rest of it in ``rejected``.
+    """
+    judged = compute_once(responses, response.defect().alias("defect"), response.canonical_address().alias("address"))
+    is_wanted, reason = F.col("is_wanted"), F.col("reason")
+    verdict = F.when(is_wanted.isNull(), "unknown_feed").when(~is_wanted, "not_wanted").otherwise(F.col("defect"))
+    keeps_rest = reason.isNotNull() & F.nvl("is_first", F.lit(True))
+    return (
+        attach(judged, _directory(feeds, wanted), ["address"], "left")
+        .withColumn("reason", verdict)
+        .select(
+            "polled_at",
+            "error",
+            "reason",
+            F.when(is_wanted, F.col("token_symbol")).alias("token_symbol"),
+            F.when(reason.isNull(), response.answer_price()).alias("price"),
+            F.when(keeps_rest, F.struct("feed_address", "decimals", "result")).alias("rejected"),
+        )
+    )
+
+
+def snapshot_of(classified: DataFrame) -> DataFrame:
+    """What ``ingest`` gives for the responses that were classified."""
+    return _as_snapshot(classified.where("reason IS NULL").withColumn("timestamp", F.unix_seconds("polled_at")))
+
+
+def rejections_of(classified: DataFrame) -> DataFrame:
+    """Every classified response that gives no price, unchanged, with its ``reason``."""
+    unpacked = classified.where("rejected IS NOT NULL").select("polled_at", "rejected.*", "error", "reason")
+    return unpacked.select(*schemas.RESPONSE_COLUMNS, "reason")
+
+
 def rejected_responses(responses: DataFrame, feeds: DataFrame, wanted: DataFrame) -> DataFrame:
     """Every response that ``ingest`` gives no price for, unchanged, with the first ``reason`` that applies."""
-    addresses = (
-        registry(feeds, wanted)
-        .where("is_valid")
-        .groupBy(F.col("feed_address").alias("address"))
-        .agg(F.bool_or("is_wanted").alias("is_wanted"))
-    )
-    reason = (
-        F.when(F.col("is_wanted").isNull(), "unknown_feed")
-        .when(~F.col("is_wanted"), "not_wanted")
-        .otherwise(response.defect())
-    )
-    looked_up = attach(responses.withColumn("address", response.canonical_address()), addresses, ["address"], "left")
-    return looked_up.select(*schemas.RESPONSE_COLUMNS, reason.alias("reason")).where(F.col("reason").isNotNull())
+    return rejections_of(classify_responses(responses, feeds, wanted))
 
 
 def missing_tokens(responses: DataFrame, feeds: DataFrame, wanted: DataFrame) -> DataFrame:
@@ -122,3 +152,18 @@ def missing_tokens(responses: DataFrame, feeds: DataFrame, wanted: DataFrame) ->
         .where(~F.nvl("priced", F.lit(False)))
         .select("poll_date", "token_symbol", reason.alias("reason"), F.zeroifnull("calls").alias("calls"))
     )
+
+
+def _as_snapshot(priced: DataFrame) -> DataFrame:
+    return priced.select("timestamp", "token_symbol", "price", (F.col("price") - PEG).alias("deviation_from_peg"))
+
+
+def _directory(feeds: DataFrame, wanted: DataFrame) -> DataFrame:
+    """For each valid ``address``, its wanted symbols or else one that is not. One of them ``is_first``."""
+    addressed = feeds.select("token_symbol", response.canonical_address().alias("address"))
+    valid = addressed.where(response.is_valid_address(F.col("address")))
+    # Unlike an outer join, these let Spark see before it shuffles any response that the result is small.
+    listed, unlisted = (valid.join(wanted, "token_symbol", how) for how in ("left_semi", "left_anti"))
+    marked = listed.withColumn("is_wanted", F.lit(True)).union(unlisted.withColumn("is_wanted", F.lit(False)))
+    is_first = F.row_number().over(Window.partitionBy("address").orderBy(F.desc("is_wanted"), "token_symbol")) == 1
+    return marked.withColumn("is_first", is_first).where("is_wanted OR is_first")

@@ -2,7 +2,7 @@
 
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parwatch import schemas
@@ -59,18 +59,20 @@ def token_records(prices: DataFrame) -> DataFrame:
     return counted.select("token", "rows_loaded", "newest.*")
 
 
+def loaded_records(snapshots: DataFrame) -> DataFrame:
+    """The records of ``load_report`` as one row each, which suits batches of any size."""
+    return split_batches(snapshots)[0].select("batch_id", F.to_json(_record()).alias("record_json"))
+
+
 def load_report(snapshots: DataFrame) -> DataFrame:
     """Per batch: whether the raw table takes it, its counts, and its loaded prices as a JSON array.
 
     The array is one cell, so a batch's records do meet in one task. Only its distinct records travel
     there, each with a count, and a refused batch sends none.
     """
-    record = F.struct(
-        F.col("token_symbol").alias("token"), "price", F.col("deviation_from_peg").alias("deviation_from_1")
-    )
     distinct = snapshots.groupBy("batch_id", "token_symbol", "price", "deviation_from_peg").count()
     accepted, refused = split_batches(distinct)
-    records = F.sort_array(F.collect_list(F.struct(record.alias("record"), "count")))
+    records = F.sort_array(F.collect_list(F.struct(_record().alias("record"), "count")))
     gathered = accepted.groupBy("batch_id").agg(F.sum("count").alias("rows_fetched"), records.alias("records"))
     objects = F.transform("records", lambda item: F.array_repeat(F.to_json(item["record"]), item["count"].cast("int")))
     loaded = gathered.select(
@@ -83,3 +85,7 @@ def load_report(snapshots: DataFrame) -> DataFrame:
     )
     failed = refused.groupBy("batch_id").agg(F.lit("failed"), F.sum("count"), F.lit(0), F.lit(0), F.lit("[]"))
     return loaded.union(failed)
+
+
+def _record() -> Column:
+    return F.expr("struct(token_symbol AS token, price, deviation_from_peg AS deviation_from_1)")

@@ -7,18 +7,20 @@ from dataclasses import dataclass, field, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from parwatch import schemas
 from parwatch.functions.predicates import is_oversized
-from parwatch.operators import ingest, snapshots
+from parwatch.operators import accounts, ingest, snapshots
 from parwatch.plans import models
 from parwatch.sources import csv_exports, landing, scratch
-from parwatch.sources.warehouse import Warehouse, event_dates, new_load_id
+from parwatch.sources.warehouse import Load, Warehouse, event_dates
 
 log = logging.getLogger(__name__)
 
 # The side tables in which loads file their records and what they set aside.
 LOAD_RECORDS = "load_records"
+FEED_ACCOUNTS = "feed_accounts"
 LANDED_RESPONSES = "landed_responses"
 REJECTED_RESPONSES = "rejected_responses"
 OVERSIZED_SYMBOLS = "oversized_symbols"
@@ -26,7 +28,7 @@ REFUSED_SNAPSHOTS = "refused_snapshots"
 UNREADABLE_LINES = "unreadable_lines"
 BAD_EXPORT_LINES = "bad_export_lines"
 
-_SYMBOLS_LOGGED = 20
+_SKIPPING = "Skipping %d wanted symbols without a feed; all are listed in %s"
 
 
 class NoPricesError(RuntimeError):
@@ -37,7 +39,7 @@ class NoPricesError(RuntimeError):
 class LoadReport:
     """What one load did. The table's totals are filled in by the jobs that also refresh the models."""
 
-    load_id: str
+    load: Load
     rows_loaded: int = 0
     chunks: int = 0
     rows_set_aside: int = 0
@@ -45,6 +47,11 @@ class LoadReport:
     total_rows: int | None = None
     distinct_tokens: int | None = None
 
+    @property
+    def load_id(self) -> str:
+        """The id under which the load's rows are stored."""
+        return self.load.id
+
     @property
     def status(self) -> str:
         """``success``, or ``empty`` if no row was loaded. A load that fails raises instead."""
@@ -65,23 +72,47 @@ class LoadReport:
 
 
 def fetch_snapshot(responses: DataFrame, feeds: DataFrame, wanted: DataFrame) -> DataFrame:
-    """The snapshot of a batch run. It warns of wanted symbols without a feed, and fails if there is no price."""
-    return _checked(ingest.ingest(responses, feeds, wanted), feeds, wanted)
+    """The snapshot of a batch run. It reports the wanted symbols without a feed, and fails if there is no price."""
+    report_symbols_without_feed(feeds, wanted)
+    return _with_prices(ingest.ingest(responses, feeds, wanted))
 
 
 @contextmanager
 def cached_snapshot(responses: DataFrame, feeds: DataFrame, wanted: DataFrame) -> Iterator[DataFrame]:
     """``fetch_snapshot`` for a block that reads it more than once, so that the responses are decoded only once."""
+    report_symbols_without_feed(feeds, wanted)
     with scratch.cached(ingest.ingest(responses, feeds, wanted)) as snapshot:
-        yield _checked(snapshot, feeds, wanted)
+        yield _with_prices(snapshot)
+
+
+def report_symbols_without_feed(feeds: DataFrame, wanted: DataFrame) -> None:
+    """For runs that have no warehouse: write all such symbols to a new shared folder, and warn of it."""
+    skipped = ingest.symbols_without_feed(feeds, wanted)
+    if count := skipped.count():
+        path = scratch.unused_path(feeds.sparkSession, "symbols-without-feed")
+        skipped.write.parquet(path)
+        log.warning(_SKIPPING, count, path)
 
 
-def append_snapshot(
-    warehouse: Warehouse, snapshot: DataFrame, load_id: str, loaded_at: datetime | None = None
+def store_responses(
+    warehouse: Warehouse,
+    classified: DataFrame,
+    feeds: DataFrame,
+    wanted: DataFrame,
+    load: Load,
+    loaded_at: datetime | None = None,
 ) -> LoadReport:
-    """Append a snapshot, and in a second pass set aside the rows whose symbol is too long."""
-    report = _append_once(warehouse, snapshots.conform_prices(snapshot.where(~is_oversized())), load_id, loaded_at)
-    return report.setting_aside(warehouse.record(OVERSIZED_SYMBOLS, snapshot.where(is_oversized()), load_id).rows)
+    """Append the prices of cached, classified responses; then file all that gave none, and each symbol's account."""
+    snapshot = ingest.snapshot_of(classified)
+    report = _append_once(warehouse, snapshots.conform_prices(snapshot.where(~is_oversized())), load, loaded_at)
+    set_aside = {
+        OVERSIZED_SYMBOLS: snapshot.where(is_oversized()).withColumn("reason", F.lit(accounts.TOO_LONG)),
+        REJECTED_RESPONSES: ingest.rejections_of(classified),
+    }
+    filed = warehouse.record_all(set_aside | {FEED_ACCOUNTS: accounts.feed_accounts(classified, feeds, wanted)}, load)
+    if count := ingest.symbols_without_feed(feeds, wanted).count():
+        log.warning(_SKIPPING, count, f"{warehouse.database}.{FEED_ACCOUNTS} under {load.id}")
+    return report.setting_aside(sum(filed[table] for table in set_aside))
 
 
 def load_responses(
@@ -92,9 +123,10 @@ def load_responses(
     loaded_at: datetime | None = None,
     load_id: str | None = None,
 ) -> LoadReport:
-    """Validate responses and append their prices. Naming a ``load_id`` makes the load safe to retry."""
-    with cached_snapshot(responses, feeds, wanted) as snapshot:
-        return append_snapshot(warehouse, snapshot, load_id or new_load_id(), loaded_at)
+    """``store_responses``, unless none holds a price. Naming a ``load_id`` makes the load safe to retry."""
+    with scratch.cached(ingest.classify_responses(responses, feeds, wanted)) as classified:
+        _with_prices(ingest.snapshot_of(classified))
+        return store_responses(warehouse, classified, feeds, wanted, warehouse.begin_load(load_id), loaded_at)
 
 
 def daily_price_load(
@@ -108,7 +140,7 @@ def daily_price_load(
     """Load responses and file each token's newest loaded price in ``load_records``. No model is refreshed."""
     report = load_responses(warehouse, responses, feeds, wanted, loaded_at, load_id)
     loaded = warehouse.loaded_by(report.load_id, report.days)
-    warehouse.record(LOAD_RECORDS, snapshots.token_records(loaded), report.load_id)
+    warehouse.record(LOAD_RECORDS, snapshots.token_records(loaded), report.load)
     return report.logged()
 
 
@@ -148,8 +180,8 @@ def append_batches(
 ) -> LoadReport:
     """Append snapshot batches of either layout, each whole or not at all. Refused ones are set aside."""
     accepted, refused = snapshots.split_batches(snapshots.combine_snapshots(*batches))
-    report = _append_once(warehouse, snapshots.conform_prices(accepted), load_id or new_load_id(), loaded_at)
-    return report.setting_aside(warehouse.record(REFUSED_SNAPSHOTS, refused, report.load_id).rows).logged()
+    report = _append_once(warehouse, snapshots.conform_prices(accepted), warehouse.begin_load(load_id), loaded_at)
+    return report.setting_aside(warehouse.record(REFUSED_SNAPSHOTS, refused, report.load)).logged()
 
 
 def quarantine_responses(
@@ -157,15 +189,14 @@ def quarantine_responses(
 ) -> int:
     """File the responses that yield no price in ``rejected_responses``; returns how many there were."""
     rejected = ingest.rejected_responses(responses, feeds, wanted)
-    return warehouse.record(REJECTED_RESPONSES, rejected, load_id or new_load_id()).rows
+    return warehouse.record(REJECTED_RESPONSES, rejected, warehouse.begin_load(load_id))
 
 
 def land_response_lines(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """File JSON lines as typed ``landed_responses`` or as ``unreadable_lines``; returns every line as parsed."""
-    load_id = new_load_id()
     parsed = scratch.materialize(landing.parse_response_lines(lines), "response-lines")
-    warehouse.record(LANDED_RESPONSES, landing.readable_responses(parsed), load_id)
-    warehouse.record(UNREADABLE_LINES, landing.unreadable_lines(parsed), load_id)
+    filed = {LANDED_RESPONSES: landing.readable_responses(parsed), UNREADABLE_LINES: landing.unreadable_lines(parsed)}
+    warehouse.record_all(filed, warehouse.begin_load())
     return parsed
 
 
@@ -175,31 +206,28 @@ def import_export_lines(
     """Backfill the raw table from lines of CSV exports, filing bad ones in ``bad_export_lines``; returns the good."""
     parsed = scratch.materialize(csv_exports.parse_export_lines(lines), "export-lines")
     good = parsed.where("is_good").select("line_id", "file_name", *schemas.READING_COLUMNS)
-    report = _append_once(warehouse, good.select(*schemas.READING_COLUMNS), load_id or new_load_id(), loaded_at)
-    bad = warehouse.record(BAD_EXPORT_LINES, parsed.where("NOT is_good").select(lines.columns), report.load_id)
-    report.setting_aside(bad.rows).logged()
+    report = _append_once(warehouse, good.select(*schemas.READING_COLUMNS), warehouse.begin_load(load_id), loaded_at)
+    bad = warehouse.record(BAD_EXPORT_LINES, parsed.where("NOT is_good").select(lines.columns), report.load)
+    report.setting_aside(bad).logged()
     return good
 
 
-def _checked(snapshot: DataFrame, feeds: DataFrame, wanted: DataFrame) -> DataFrame:
-    skipped = ingest.symbols_without_feed(feeds, wanted).orderBy("token_symbol").take(_SYMBOLS_LOGGED)
-    if skipped:
-        log.warning("Skipping wanted symbols without a feed, among them %s", [row.token_symbol for row in skipped])
+def _with_prices(snapshot: DataFrame) -> DataFrame:
     if snapshot.isEmpty():
         raise NoPricesError("No response of a wanted feed holds a price")
     return snapshot
 
 
-def _append_once(warehouse: Warehouse, prices: DataFrame, load_id: str, loaded_at: datetime | None) -> LoadReport:
+def _append_once(warehouse: Warehouse, prices: DataFrame, load: Load, loaded_at: datetime | None) -> LoadReport:
     """Append the prices that no earlier attempt of this load stored, even one that stopped halfway through a commit."""
-    if warehouse.begin_load(load_id):
-        written = warehouse.append_prices(prices, load_id, loaded_at)
-        return LoadReport(load_id, written.rows, written.chunks, days=written.partitions)
+    if not load.is_retry:
+        written = warehouse.append_prices(prices, load.id, loaded_at)
+        return LoadReport(load, written.rows, written.chunks, days=written.partitions)
 
     # The files of a commit that was cut short may not have reached the catalog.
     warehouse.ensure_raw_table().rediscover()
     days = event_dates(prices)
-    stored = warehouse.loaded_by(load_id, days).select(prices.columns)
+    stored = warehouse.loaded_by(load.id, days).select(prices.columns)
     stored_rows = stored.count()
-    written = warehouse.append_prices(prices.exceptAll(stored), load_id, loaded_at)
-    return LoadReport(load_id, stored_rows + written.rows, written.chunks, days=days)
+    written = warehouse.append_prices(prices.exceptAll(stored), load.id, loaded_at)
+    return LoadReport(load, stored_rows + written.rows, written.chunks, days=days)

@@ -1,8 +1,8 @@
-"""The jobs that rewrite stored prices: merging corrections in, compacting repeats away, and repacking files.
+"""The jobs that rewrite stored prices: merging corrections in, compacting repeats away, repacking and archiving.
 
 Each replaces whole days of the raw table from a staged copy. Do not run them under a stream that reads the
-table, which would take the new files for new rows. After a merge or a compaction, call
-``models.rescore_days`` for the days that it rewrote.
+table, which would take the new files for new rows. The z-scores of those days are then stale, until
+``models.rescore_days`` or ``models.catch_up_zscores`` runs.
 """
 
 from collections.abc import Collection
@@ -12,12 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parwatch import schemas
+from parwatch.config import FRAME_SECONDS
+from parwatch.functions.clock import first_second_from
 from parwatch.operators import quality, snapshots
 from parwatch.operators.skew import Transform, attach
 from parwatch.plans.loads import REFUSED_SNAPSHOTS, LoadReport
 from parwatch.sources import scratch
 from parwatch.sources.tables import Written
-from parwatch.sources.warehouse import Warehouse, as_raw_rows, event_dates, new_load_id, with_event_date
+from parwatch.sources.warehouse import Warehouse, as_raw_rows, event_dates, with_event_date
 
 _KEYS = ("token", "timestamp")
 
@@ -33,19 +35,19 @@ def merge_batches(
 
     Only the days that the batches touch are rewritten, and merging the same batches again changes no price.
     """
-    load_id = load_id or new_load_id()
+    load = warehouse.begin_load(load_id)
     accepted, refused = snapshots.split_batches(batches)
-    set_aside = warehouse.record(REFUSED_SNAPSHOTS, refused, load_id)
+    set_aside = warehouse.record(REFUSED_SNAPSHOTS, refused, load)
     raw = warehouse.ensure_raw_table()
     with scratch.staged(snapshots.conform_prices(snapshots.latest_deliveries(accepted)), "merge") as winners:
         stored = raw.read(event_dates(winners))
         # A row that this same load stored on an earlier attempt is no further copy.
-        copies = F.col("copies") - F.col("load_id").eqNullSafe(load_id).cast("bigint")
+        copies = F.col("copies") - F.col("load_id").eqNullSafe(load.id).cast("bigint")
         replaced = attach(stored, winners, _KEYS, "left_semi").groupBy(*_KEYS).agg(F.sum(copies).alias("replaced"))
-        upserts = attach(as_raw_rows(winners, load_id, loaded_at), replaced, _KEYS, "left")
+        upserts = attach(as_raw_rows(winners, load.id, loaded_at), replaced, _KEYS, "left")
         counted = upserts.withColumn("copies", F.zeroifnull("replaced") + 1).drop("replaced")
         written = raw.rewrite(attach(stored, winners, _KEYS, "left_anti").unionByName(counted))
-        return LoadReport(load_id, winners.count(), written.chunks, set_aside.rows, written.partitions).logged()
+        return LoadReport(load, winners.count(), written.chunks, set_aside, written.partitions).logged()
 
 
 def merge_outcome(warehouse: Warehouse, load_id: str) -> DataFrame:
@@ -68,6 +70,28 @@ def repack_history(warehouse: Warehouse, days: Collection[date | None] | None =
     return _rewrite_days(warehouse, days, lambda stored: stored)
 
 
+def archive_history(warehouse: Warehouse, cutoff: datetime) -> Written:
+    """Move to the archive the rows that no frame from ``cutoff`` on holds. A cut-off without a zone is in UTC.
+
+    They leave the raw table only once the archive is seen to hold them all. Rows keep the id of their load, by which
+    a rerun knows those that it has moved already.
+    """
+    raw, archive = warehouse.ensure_raw_table(), warehouse.ensure_archive()
+    archive.rediscover()
+    is_old = F.col("timestamp") < first_second_from(cutoff) - FRAME_SECONDS
+    days = {row.event_date for row in raw.read().where(is_old).select("event_date").distinct().collect()}
+
+    def unarchived() -> DataFrame:
+        return raw.read(days).where(is_old).exceptAll(archive.read(days))
+
+    moved = archive.append(unarchived())
+    if not unarchived().isEmpty():
+        raise LostRowsError("The archive lacks some of the rows that were to be moved")
+    kept = raw.rewrite(raw.read(days).where(~is_old | F.isnull("timestamp")))
+    raw.clear(days - kept.partitions)
+    return moved
+
+
 def _rewrite_days(warehouse: Warehouse, days: Collection[date | None] | None, rework: Transform) -> Written:
     raw = warehouse.ensure_raw_table()
     stored = raw.read(days)

@@ -1,23 +1,22 @@
 """Setting up the warehouse, and keeping its health view and z-score table current."""
 
-from collections.abc import Collection
-from datetime import date, timedelta
+from datetime import date
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parwatch import schemas
+from parwatch.config import FRAME_SECONDS
 from parwatch.functions.predicates import is_among
 from parwatch.operators.reports import hide_tokens, latest_per_token
 from parwatch.operators.skew import attach
 from parwatch.operators.snapshots import table_stats
 from parwatch.operators.zscores import VARIANTS
+from parwatch.plans import freshness
+from parwatch.plans.freshness import Days, Versions, with_neighbours
 from parwatch.sources import scratch
 from parwatch.sources.warehouse import Warehouse, with_event_date
 
-Days = Collection[date | None]
-
 
 def setup_warehouse(warehouse: Warehouse) -> None:
     """Create all three relations, so that reports work before any load. Repeating it keeps stored prices."""
@@ -33,67 +32,70 @@ def build_models(warehouse: Warehouse, variant: str = "population") -> None:
 
 def rebuild_zscores(warehouse: Warehouse, variant: str) -> None:
     """Replace the z-score table from all history, whichever variant it held."""
-    warehouse.zscores.replace(with_event_date(VARIANTS[variant](warehouse.health())))
+    health = warehouse.health()
+    # Mounted prices are not stored by day.
+    versions = freshness.raw_versions(warehouse) if "event_date" in warehouse.raw.read().columns else {}
+    scores = with_event_date(VARIANTS[variant](health))
+    warehouse.replace_scores(variant, scores, freshness.stamps_of(versions, versions))
 
 
 def ensure_zscore_table(warehouse: Warehouse, variant: str) -> None:
     """Make the z-score table hold a variant: an absent one is created empty, and one of the other variant rebuilt."""
-    stored = stored_variant(warehouse)
+    stored = warehouse.stored_variant()
     if stored is None:
-        warehouse.zscores.create({"population": schemas.POPULATION_ZSCORES, "sample": schemas.SAMPLE_ZSCORES}[variant])
+        nothing = VARIANTS[variant](warehouse.prices().limit(0))
+        warehouse.replace_scores(variant, with_event_date(nothing), {})
     elif stored != variant:
         rebuild_zscores(warehouse, variant)
 
 
-def stored_variant(warehouse: Warehouse) -> str | None:
-    """The variant that the z-score table holds, if it has been built."""
-    if not warehouse.zscores.exists():
-        return None
-    return "population" if "observations_24h" in warehouse.scores().columns else "sample"
-
-
 def refresh_zscores(warehouse: Warehouse, changed_days: Days, variant: str = "sample") -> set[date | None]:
     """Bring the z-score table up to date after raw rows of some UTC days changed; returns the days rewritten.
 
     A row is in the frames of its own day and the next, so those are rescored, and the day before each is
     read for its frames. Other days are neither read nor written. Repeating a refresh changes nothing.
     """
-    if stored_variant(warehouse) not in (None, variant):
-        raise ValueError(f"The z-score table does not hold the {variant} variant; rebuild it instead")
-    affected = _with_neighbours(changed_days, +1)
-    if affected:
-        scores = with_event_date(VARIANTS[variant](warehouse.raw.read(_with_neighbours(affected, -1))))
-        warehouse.zscores.replace(scores.where(is_among("event_date", affected)), affected)
+    affected = with_neighbours(changed_days, +1)
+    _score_days(warehouse, affected, variant, freshness.raw_versions(warehouse, with_neighbours(affected, -1)))
     return affected
 
 
 def rescore_days(warehouse: Warehouse, changed_days: Days) -> None:
     """``refresh_zscores`` in the variant that the z-score table holds, if it has been built."""
-    if variant := stored_variant(warehouse):
+    if variant := warehouse.stored_variant():
         refresh_zscores(warehouse, changed_days, variant)
 
 
-def zscore_freshness(warehouse: Warehouse) -> DataFrame:
-    """Per UTC day, the raw rows beside the scored ones. A day ``is_stale`` if rows came or went since it was scored.
+def catch_up_zscores(warehouse: Warehouse, variant: str = "sample") -> None:
+    """Make the z-score table equal to a full rebuild, rescoring only its stale days if it holds that variant."""
+    if warehouse.stored_variant() != variant:
+        rebuild_zscores(warehouse, variant)
+        return
+    versions = freshness.raw_versions(warehouse)
+    _score_days(warehouse, freshness.stale_days(warehouse, versions), variant, versions)
+
+
+def follow_arrivals(warehouse: Warehouse, arrivals: DataFrame, variant: str) -> None:
+    """Bring the z-score table up to date with new raw files, given their ``token``, ``timestamp`` and ``source_file``.
 
-    This holds for the sample variant, which scores every row. Only row counts are read, so no column is scanned.
+    If these files are all that the affected days lack, only their tokens are rescored, from their first new second.
+    Otherwise those days are rescored whole. Days that are current, as after a replay, are left alone.
     """
-    if stored_variant(warehouse) != "sample":
-        raise ValueError("Only a sample z-score table has a row for every raw row")
-    raw = warehouse.raw.read().select("event_date", F.lit(True).alias("is_raw"))
-    scored = warehouse.zscores.read().select("event_date", F.lit(False).alias("is_raw"))
-    raw_rows, scored_rows = F.count_if("is_raw"), F.count_if(~F.col("is_raw"))
-    figures = raw_rows.alias("raw_rows"), scored_rows.alias("scored_rows"), (raw_rows != scored_rows).alias("is_stale")
-    return raw.union(scored).groupBy("event_date").agg(*figures)
-
-
-def catch_up_zscores(warehouse: Warehouse) -> None:
-    """Make the z-score table hold current sample scores, rescoring only its stale days if it holds that variant."""
-    if stored_variant(warehouse) != "sample":
-        rebuild_zscores(warehouse, "sample")
-        return
-    stale = zscore_freshness(warehouse).where("is_stale").select("event_date").collect()
-    refresh_zscores(warehouse, [row.event_date for row in stale], "sample")
+    second = F.when(F.col("event_date").isNotNull(), F.col("timestamp"))
+    by_file = with_event_date(arrivals).groupBy("source_file", "event_date", "token")
+    spans = by_file.agg(F.min(second).alias("first"), F.max(second).alias("last"))
+    with scratch.staged(spans, "arrivals", warehouse.spark) as spans:
+        added = freshness.versions_of(spans)
+        # Another application may have appended them.
+        warehouse.raw.rediscover(added)
+        affected = with_neighbours(added, +1)
+        versions = freshness.raw_versions(warehouse, with_neighbours(affected, -1))
+        stale = freshness.stale_days(warehouse, versions, affected)
+        before = {day: version ^ added.get(day, 0) for day, version in versions.items()}
+        if stale and not freshness.stale_days(warehouse, before, stale):
+            _score_spans(warehouse, stale, variant, versions, spans)
+        else:
+            _score_days(warehouse, stale, variant, versions)
 
 
 def describe_relations(warehouse: Warehouse) -> DataFrame:
@@ -128,5 +130,24 @@ def token_states(warehouse: Warehouse, load_id: str | None = None) -> DataFrame:
     return tokens.join(health, "token").join(scores, "token", "left")
 
 
-def _with_neighbours(days: Days, step: int) -> set[date | None]:
-    return {*days, *(day + timedelta(days=step) for day in days if day is not None)}
+def _score_days(warehouse: Warehouse, days: Days, variant: str, versions: Versions) -> None:
+    if days:
+        scores = with_event_date(VARIANTS[variant](warehouse.raw.read(with_neighbours(days, -1))))
+        own = scores.where(is_among("event_date", days))
+        warehouse.replace_scores(variant, own, freshness.stamps_of(versions, days), days)
+
+
+def _score_spans(warehouse: Warehouse, days: Days, variant: str, versions: Versions, spans: DataFrame) -> None:
+    """Rescore the rows whose frame reaches into their token's new span, and keep the days' other scores."""
+    changed = spans.groupBy(F.col("token").alias("changed"), F.isnull("event_date").alias("is_undated"))
+    changed = changed.agg(F.min("first").alias("first"), F.max("last").alias("last"))
+
+    def near_changes(rows: DataFrame, how: str, lead: int = 0) -> DataFrame:
+        is_near = F.col("timestamp").between(F.col("first") - lead, F.col("last") + FRAME_SECONDS)
+        same_series = F.col("token").eqNullSafe(F.col("changed")) & (F.isnull("event_date") == F.col("is_undated"))
+        return rows.join(changed, same_series & (F.col("is_undated") | is_near), how)
+
+    context = near_changes(warehouse.raw.read(with_neighbours(days, -1)), "left_semi", lead=FRAME_SECONDS)
+    scores = near_changes(with_event_date(VARIANTS[variant](context)).where(is_among("event_date", days)), "left_semi")
+    kept = near_changes(warehouse.zscores.read(days), "left_anti")
+    warehouse.replace_scores(variant, scores, freshness.stamps_of(versions, days), days, kept)

@@ -12,6 +12,7 @@ _FRAME = "price DOUBLE, deviation_from_peg DOUBLE, rolling_mean_24h DOUBLE, roll
 _SCORE = "zscore DOUBLE, zscore_status STRING"
 POPULATION_ZSCORES = f"token STRING, timestamp BIGINT, {_FRAME}, observations_24h BIGINT, {_SCORE}"
 SAMPLE_ZSCORES = f"timestamp BIGINT, token STRING, {_FRAME}, {_SCORE}"
+ZSCORES = {"population": POPULATION_ZSCORES, "sample": SAMPLE_ZSCORES}
 
 RESPONSE_COLUMNS = ("polled_at", "feed_address", "decimals", "result", "error")
 SNAPSHOT_COLUMNS = ("timestamp", "token_symbol", "price", "deviation_from_peg")

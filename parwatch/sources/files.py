@@ -9,6 +9,12 @@ def locate(spark: SparkSession, path: str):
     return target.getFileSystem(spark._jsc.hadoopConfiguration()), target
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """A path in full. The catalog would resolve a relative one against its own folder and not the working one."""
+    file_system, target = locate(spark, path)
+    return file_system.makeQualified(target).toString()
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at a path."""
     file_system, target = locate(spark, path)

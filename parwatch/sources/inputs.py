@@ -6,7 +6,7 @@ from pyspark.sql.streaming import DataStreamReader
 
 from parwatch import schemas
 from parwatch.config import BATCH_BYTES_SETTING
-from parwatch.sources import files, scratch
+from parwatch.sources import files, landing, scratch
 
 # By default a stream skips a file that is a week older than the newest, as a copied backlog may be.
 _ANY_FILE_AGE = "36500d"
@@ -47,6 +47,13 @@ def stream_files(spark: SparkSession, path: str, schema: str, file_format: str =
     return _strict(_arriving_files(spark), schema, file_format).load(path)
 
 
+def stream_responses(spark: SparkSession, path: str, file_format: str = "parquet") -> DataFrame:
+    """Arriving oracle responses. Unreadable JSON lines are left out, since a failure would recur at every restart."""
+    if file_format == "json":
+        return landing.readable_responses(landing.parse_response_lines(stream_lines(spark, path)))
+    return stream_files(spark, path, schemas.RESPONSES, file_format)
+
+
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of the text files under a folder, each with a unique ``line_id`` that is lowest for a file's first."""
     text = spark.read.text(path, lineSep="\n", recursiveFileLookup=True)

@@ -17,7 +17,7 @@ from parwatch.sources import files
 
 def new_folder(spark: SparkSession, label: str) -> str:
     """Make an empty folder that lasts until the application ends."""
-    path = _unused_path(spark, label)
+    path = unused_path(spark, label)
     file_system, target = files.locate(spark, path)
     file_system.mkdirs(target)
     file_system.deleteOnExit(target)
@@ -33,7 +33,7 @@ def materialize(rows: DataFrame, label: str) -> DataFrame:
 def staged(rows: DataFrame, label: str, spark: SparkSession | None = None) -> Iterator[DataFrame]:
     """Compute rows once for the length of a block, and read them back in the session ``spark``."""
     spark = spark or rows.sparkSession
-    path = _unused_path(spark, label)
+    path = unused_path(spark, label)
     try:
         yield _store(rows, path, spark)
     finally:
@@ -56,7 +56,8 @@ def _store(rows: DataFrame, path: str, spark: SparkSession) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def _unused_path(spark: SparkSession, label: str) -> str:
+def unused_path(spark: SparkSession, label: str) -> str:
+    """A new path in the shared folder. What is written there stays."""
     return f"{shared_root(spark).rstrip('/')}/parwatch-{label}-{uuid.uuid4().hex}"
 
 

@@ -3,8 +3,9 @@
 import uuid
 from collections.abc import Callable, Collection
 from dataclasses import dataclass
+from datetime import date
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from parwatch.functions.predicates import is_among
@@ -77,9 +78,13 @@ class PartitionedTable:
         if had_files:
             self.rediscover()
 
-    def rediscover(self) -> None:
-        """Make the catalog aware of partitions and files that were written behind its back."""
-        self.spark.catalog.recoverPartitions(self.name)
+    def rediscover(self, partitions: Collection | None = None) -> None:
+        """Make the catalog aware of files that were written behind its back, in all partitions or the given ones."""
+        if partitions is None:
+            self.spark.catalog.recoverPartitions(self.name)
+        elif partitions:
+            self.spark.sql(f"ALTER TABLE {self.name} ADD IF NOT EXISTS {' '.join(map(self._clause, partitions))}")
+            self.spark.catalog.refreshTable(self.name)
 
     def partitions(self) -> set[str | None]:
         """The stored values of the partition column, as text."""
@@ -98,28 +103,45 @@ class PartitionedTable:
         """Add rows and leave the stored ones untouched."""
         return self._insert(self._rebalanced(rows), overwrite=False)
 
-    def put(self, rows: DataFrame, partition: str | int) -> Written:
-        """Store rows as one partition, without a shuffle. Putting them again replaces them."""
-        self.create(_columns_of(rows))
-        return self._insert(rows.withColumn(self.partition_by, F.lit(partition)), overwrite=True)
-
-    def replace(self, rows: DataFrame, partitions: Collection | None = None) -> Written:
-        """Make ``rows`` the content of the given partitions, or of the whole table along with its schema.
+    def put(self, rows: DataFrame, partition: date | int, replacing: Column | None = None) -> int:
+        """Append rows to one partition without a shuffle, and return their number.
 
-        Readers see the old files until the write commits.
+        On a retry, ``replacing`` picks what the earlier attempt may have stored. The new rows then take its place.
+        """
+        self.create(_columns_of(rows))
+        earlier = None
+        if replacing is not None:
+            self.rediscover()
+            self.recover()
+            earlier = self.read().where(replacing).select(self.partition_by).first()
+        if earlier is None:
+            return self._insert(rows.withColumn(self.partition_by, F.lit(partition)), overwrite=False).rows
+        others = self.read(earlier).where(~replacing)
+        other_rows = others.count()
+        written = self.rewrite(others.unionByName(rows.withColumn(self.partition_by, F.lit(earlier[0]))))
+        self.clear({*earlier} - written.partitions)
+        return written.rows - other_rows
+
+    def replace(self, rows: DataFrame, partitions: Collection | None = None, kept: DataFrame | None = None) -> Written:
+        """Make ``rows`` the content of the given partitions or of the whole table, beside any ``kept`` stored rows.
+
+        Those are not shuffled. Readers see the old files until the write commits.
         """
-        if partitions is None and self.exists() and self.read().columns != rows.columns:
-            self.spark.sql(f"DROP TABLE {self.name}")
         self.create(_columns_of(rows.drop(self.partition_by)))
         in_scope = self.partitions() if partitions is None else self.partitions() & _as_text(partitions)
-        written = self._insert(self._rebalanced(rows), overwrite=True, sort_by=self.sort_by)
+        content = self._rebalanced(rows) if kept is None else self._rebalanced(rows).unionByName(kept)
+        written = self._insert(content, overwrite=True, sort_by=self.sort_by)
         # An overwrite leaves alone the partitions for which it has no rows.
-        for emptied in in_scope - _as_text(written.partitions):
-            folder = f"{self.location}/{self.partition_by}={emptied or _NULL_PARTITION}"
-            rows.drop(self.partition_by).limit(0).write.mode("overwrite").parquet(folder)
-            self.spark.catalog.refreshTable(self.name)
+        self.clear(in_scope - _as_text(written.partitions))
         return written
 
+    def clear(self, partitions: Collection) -> None:
+        """Overwrite partitions with no rows."""
+        for partition in _as_text(partitions):
+            folder = f"{self.location}/{self.partition_by}={partition or _NULL_PARTITION}"
+            self.read().drop(self.partition_by).limit(0).write.mode("overwrite").parquet(folder)
+            self.spark.catalog.refreshTable(self.name)
+
     def rewrite(self, rows: DataFrame, verify: Callable[[DataFrame], None] | None = None) -> Written:
         """Replace partitions with rows derived from the table itself, so that no stop can lose any.
 
@@ -147,6 +169,9 @@ class PartitionedTable:
     def _rewrites(self) -> str:
         return f"{self.location}_rewrites"
 
+    def _clause(self, partition) -> str:
+        return f"PARTITION ({self.partition_by} = {'NULL' if partition is None else sql_text(str(partition))})"
+
     def _read_stage(self, stage: str) -> DataFrame:
         return self.spark.read.schema(_columns_of(self.read())).parquet(stage)
 

@@ -3,9 +3,12 @@
 import atexit
 import re
 import uuid
-from collections.abc import Collection
+from collections.abc import Collection, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +17,7 @@ from parwatch.config import MAX_TOKEN_LENGTH
 from parwatch.functions.clock import utc_date
 from parwatch.operators.health import health_columns
 from parwatch.sources import files, scratch
+from parwatch.sources.notes import Note
 from parwatch.sources.tables import PartitionedTable, Written, sql_text
 
 # The five price columns, then bookkeeping: the load that stored a row, and the number of delivered
@@ -30,6 +34,17 @@ _RAW_COLUMNS = f"""
 
 _BY_SERIES = ("token", "timestamp")
 
+# For each scored day, the versions of the raw days that it was scored from.
+Stamps = Mapping[date | None, list[int]]
+
+
+@dataclass(frozen=True)
+class Load:
+    """One attempt at a load. A retry must reckon with whatever earlier attempts stored under the same id."""
+
+    id: str
+    is_retry: bool = False
+
 
 def new_load_id() -> str:
     """A name for a load that was given none."""
@@ -62,14 +77,14 @@ class Warehouse:
     def __init__(self, spark: SparkSession, database: str, location: str | None = None):
         if not re.fullmatch(r"\w+", database, re.ASCII):
             raise ValueError(f"A database name holds only letters, digits and underscores, unlike {database!r}")
-        place = f"LOCATION {sql_text(location)}" if location else ""
+        place = f"LOCATION {sql_text(files.qualified(spark, location))}" if location else ""
         spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} {place}")
         self.spark = spark
         self.database = database
         self.location = spark.catalog.getDatabase(database).locationUri
         self.raw = self.table("raw_prices", "event_date", "DATE", sort_by=_BY_SERIES)
-        self.zscores = self.table("peg_zscores", "event_date", "DATE", sort_by=_BY_SERIES)
         self.health_view = f"{database}.peg_health"
+        self._scored = Note(spark, f"{self.location}/peg_zscores/scored")
 
     @classmethod
     def temporary(cls, spark: SparkSession) -> "Warehouse":
@@ -85,15 +100,26 @@ class Warehouse:
         self.raw.recover()
         return self.raw
 
+    def ensure_archive(self) -> PartitionedTable:
+        """The table, created if absent, of the rows that have been moved out of the raw table."""
+        archive = self.table("archived_prices", "event_date", "DATE")
+        archive.create(_RAW_COLUMNS)
+        return archive
+
     def mount_raw_table(self, path: str) -> None:
         """Use Parquet prices that are kept elsewhere as the raw table, to build models without a copy."""
-        self.spark.sql(f"CREATE TABLE {self.raw.name} ({schemas.PRICES}) USING parquet LOCATION {sql_text(path)}")
-
-    def begin_load(self, load_id: str) -> bool:
-        """Note that a load is about to write, and say whether this is its first attempt."""
+        if not files.exists(self.spark, path):
+            raise FileNotFoundError(f"There are no prices at {path}")
+        place = sql_text(files.qualified(self.spark, path))
+        self.spark.sql(f"CREATE TABLE {self.raw.name} ({schemas.PRICES}) USING parquet LOCATION {place}")
+
+    def begin_load(self, load_id: str | None = None) -> Load:
+        """Note that a load is about to write. Only a named one can be retried, so no other leaves a mark."""
+        if load_id is None:
+            return Load(new_load_id())
         if not re.fullmatch(r"\w[\w.-]*", load_id, re.ASCII):
             raise ValueError(f"A load id holds only letters, digits, underscores, dots and dashes, unlike {load_id!r}")
-        return files.touch(self.spark, f"{self.location}/load_attempts/{load_id}")
+        return Load(load_id, is_retry=not files.touch(self.spark, f"{self.location}/load_attempts/{load_id}"))
 
     def append_prices(
         self, prices: DataFrame, load_id: str | None = None, loaded_at: datetime | None = None
@@ -121,23 +147,96 @@ class Warehouse:
             self.publish_health_view()
         return self.spark.table(self.health_view)
 
+    @property
+    def zscores(self) -> PartitionedTable:
+        """The z-score table. Each variant has a folder of its own, and the table's name leads to the current one."""
+        return self._zscores_of(self.stored_variant())
+
     def scores(self) -> DataFrame:
-        """The z-score table, in whichever variant was built last."""
+        """The rows of the z-score table, in whichever variant was built last."""
         return self.zscores.read().drop("event_date")
 
-    def record(self, table: str, rows: DataFrame, load_id: str) -> Written:
-        """File a load's rows in a side table, such as a quarantine. Repeating the load replaces them."""
-        return self.table(table, "load_id", "STRING").put(rows, load_id)
+    def stored_variant(self) -> str | None:
+        """The variant that the z-score table holds, if it has been built."""
+        return (self._scored.read() or {}).get("variant")
+
+    def score_stamps(self) -> Stamps:
+        """What each day of the z-score table was scored from."""
+        days = (self._scored.read() or {}).get("days", [])
+        return {day and date.fromisoformat(day): stamp for day, stamp in days}
+
+    def replace_scores(
+        self,
+        variant: str,
+        scores: DataFrame,
+        stamps: Stamps,
+        days: Collection[date | None] | None = None,
+        kept: DataFrame | None = None,
+    ) -> None:
+        """Replace all z-scores, or those of some days as in ``PartitionedTable.replace``, and record their stamps.
+
+        Days bear an empty stamp while they are replaced, so a stop leaves them stale. Another variant is written
+        beside the stored one, and takes over only when it is whole.
+        """
+        table, stored, recorded = self._zscores_of(variant), self.stored_variant(), self.score_stamps()
+        untouched = {day: stamp for day, stamp in recorded.items() if days is not None and day not in days}
+        if stored == variant:
+            self._note_scores(variant, {day: [] for day in (*recorded, *stamps)} | untouched)
+            table.replace(scores, days, kept)
+        elif stored is None:
+            self._forget(table)
+            table.replace(scores)
+        elif days is None:
+            successor = replace(table, name=f"{table.name}_{variant}")
+            successor.replace(scores)
+            self._forget(successor, table)
+        else:
+            raise ValueError(f"The z-score table does not hold the {variant} variant; rebuild it instead")
+        self._note_scores(variant, untouched | stamps)
+        table.create(schemas.ZSCORES[variant])
+
+    def record(self, table: str, rows: DataFrame, load: Load | None = None) -> int:
+        """File a load's rows in a side table, such as a quarantine, and return their number. A retry replaces them."""
+        load = load or self.begin_load()
+        earlier = F.col("load_id") == load.id if load.is_retry else None
+        return self.side_table(table).put(rows.withColumn("load_id", F.lit(load.id)), datetime.now(UTC).date(), earlier)
+
+    def record_all(self, tables: Mapping[str, DataFrame], load: Load) -> dict[str, int]:
+        """``record`` into several side tables at once."""
+
+        @inheritable_thread_target(self.spark)
+        def record(table: str) -> int:
+            return self.record(table, tables[table], load)
+
+        with ThreadPoolExecutor(len(tables)) as pool:
+            return dict(zip(tables, pool.map(record, tables), strict=True))
 
     def recorded(self, table: str) -> DataFrame:
         """The rows of a side table, each with the ``load_id`` that filed it."""
-        return self.table(table, "load_id", "STRING").read()
+        return self.side_table(table).read().drop("filed_on")
+
+    def side_table(self, name: str) -> PartitionedTable:
+        """A table for ``record``. It has a partition per day, however many loads there are."""
+        return self.table(name, "filed_on", "DATE")
 
     def table(self, name: str, partition_by: str, kind: str, sort_by: tuple[str, ...] = ()) -> PartitionedTable:
         """A table of this database, in a folder of its name, whose partition column has the SQL type ``kind``."""
         qualified, folder = f"{self.database}.{name}", f"{self.location}/{name}"
         return PartitionedTable(self.spark, qualified, folder, partition_by, kind, sort_by)
 
+    def _zscores_of(self, variant: str | None) -> PartitionedTable:
+        table = self.table("peg_zscores", "event_date", "DATE", sort_by=_BY_SERIES)
+        return replace(table, location=f"{table.location}/{variant or 'unbuilt'}")
+
+    def _note_scores(self, variant: str, stamps: Stamps) -> None:
+        days = [(day and day.isoformat(), stamp) for day, stamp in stamps.items()]
+        self._scored.write({"variant": variant, "days": days})
+
+    def _forget(self, *tables: PartitionedTable) -> None:
+        """Take names out of the catalog. The tables are external, so their files stay."""
+        for table in tables:
+            self.spark.sql(f"DROP TABLE IF EXISTS {table.name}")
+
 
 def _drop_scratch_database(spark: SparkSession, database: str) -> None:
     """Keep a metastore from listing a scratch database after its files have gone."""

@@ -7,11 +7,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from parwatch import schemas
 from parwatch.functions.bands import deviation, peg_status
 from parwatch.functions.responses import Word
+from parwatch.operators import accounts
 from parwatch.operators.health import peg_health
 from parwatch.operators.ingest import oracle_updates
-from parwatch.plans import models
-from parwatch.sources import inputs
-from parwatch.sources.warehouse import Warehouse, event_dates
+from parwatch.plans import freshness, models
+from parwatch.sources import files, inputs
+from parwatch.sources.warehouse import Warehouse
 from parwatch.streaming.job import AppendingJob, StreamJob
 from parwatch.streaming.upserts import UpsertTable
 
@@ -63,7 +64,7 @@ class LatestStatus(PriceFollower):
 
 
 class ZscoreRefresher(PriceFollower):
-    """Keep the z-score table equal to a full rebuild, by rescoring the days that each batch of raw rows reaches."""
+    """Keep the z-score table equal to a full rebuild, by rescoring what each batch of raw rows reaches."""
 
     name = "zscore_refresher"
 
@@ -73,18 +74,28 @@ class ZscoreRefresher(PriceFollower):
 
     def writers(self) -> dict[str, DataStreamWriter]:
         models.ensure_zscore_table(self.warehouse, self.variant)
-        return {"results": self.prices().select("timestamp").writeStream.foreachBatch(self._refresh)}
+        arrivals = self.prices().select("token", "timestamp", freshness.source_file())
+        return {"results": arrivals.writeStream.foreachBatch(self._refresh)}
 
     def results(self) -> DataFrame:
         return self.warehouse.scores()
 
     def _refresh(self, batch: DataFrame, _batch_id: int) -> None:
-        # Another application may have appended these rows, so the table's files are listed anew.
-        self.warehouse.raw.rediscover()
-        models.refresh_zscores(self.warehouse, event_dates(batch), self.variant)
+        models.follow_arrivals(self.warehouse, batch, self.variant)
 
 
-class NewRounds(StreamJob):
+class ResponseFollower(StreamJob):
+    """A job over the oracle responses that arrive in the folder ``source``."""
+
+    def __init__(self, warehouse: Warehouse, source: str, file_format: str = "parquet"):
+        super().__init__(warehouse)
+        self.source, self.file_format = source, file_format
+
+    def responses(self) -> DataFrame:
+        return inputs.stream_responses(self.spark, self.source, self.file_format)
+
+
+class NewRounds(ResponseFollower):
     """Turn repeated polls into a change feed that carries each oracle update once, in the batch that first shows it.
 
     An update may be served again at any later time, so every one stays in the state store. It is held by an
@@ -93,23 +104,44 @@ class NewRounds(StreamJob):
 
     name = "new_rounds"
 
-    def __init__(self, warehouse: Warehouse, source: str, file_format: str = "parquet"):
-        super().__init__(warehouse)
-        self.source, self.file_format = source, file_format
-        self._table = warehouse.table(self.name, "batch_id", "BIGINT")
-
     def writers(self) -> dict[str, DataStreamWriter]:
-        responses = inputs.stream_files(self.spark, self.source, schemas.RESPONSES, self.file_format)
-        seen = oracle_updates(responses, Word.ROUND_ID, Word.ANSWER, Word.UPDATED_AT)
+        seen = oracle_updates(self.responses(), Word.ROUND_ID, Word.ANSWER, Word.UPDATED_AT)
         updates = seen.select("feed_address", "round_id", "answer", "updated_at", "decimals", "price")
-        self._table.create(updates.schema.toNullable().toDDL())
+        self.warehouse.side_table(self.name).create(f"{updates.schema.toNullable().toDDL()}, load_id STRING")
         # In a stream the current timestamp is that of the micro-batch, also when it is replayed.
         sightings = updates.withColumn("batch_time", F.current_timestamp()).groupBy(*updates.columns)
         marked = sightings.agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
         return {"results": marked.writeStream.outputMode("update").foreachBatch(self._append)}
 
     def results(self) -> DataFrame:
-        return self._table.read().drop("batch_id")
+        return self.warehouse.recorded(self.name).drop("load_id")
 
     def _append(self, batch: DataFrame, batch_id: int) -> None:
-        self._table.put(batch.where("is_new").drop("is_new"), batch_id)
+        self.warehouse.record(self.name, batch.where("is_new").drop("is_new"), self._begin_batch(batch_id))
+
+
+class FeedWarnings(ResponseFollower):
+    """Keep a table of the wanted symbols that have no feed, were never polled or are failing, until they recover."""
+
+    name = "feed_warnings"
+
+    def __init__(
+        self, warehouse: Warehouse, source: str, feeds: DataFrame, wanted: DataFrame, file_format: str = "parquet"
+    ):
+        super().__init__(warehouse, source, file_format)
+        self.registry = feeds, wanted
+        self._calls = UpsertTable(self.spark, f"{self.checkpoint}/open_calls", accounts.OPEN_CALLS, "feed_address")
+        self._warnings = UpsertTable(self.spark, self.output, accounts.WARNINGS, "token_symbol")
+
+    def writers(self) -> dict[str, DataStreamWriter]:
+        return {"results": self.responses().writeStream.foreachBatch(self._update)}
+
+    def results(self) -> DataFrame:
+        if files.exists(self.spark, self.output):
+            return self._warnings.read()
+        return accounts.feed_warnings(self._calls.read(), *self.registry)
+
+    def _update(self, batch: DataFrame, batch_id: int) -> None:
+        earlier = self._calls.read(before_batch=batch_id)
+        self._calls.replace(accounts.open_calls(earlier, batch, *self.registry), batch_id)
+        self._warnings.replace(accounts.feed_warnings(self._calls.read(), *self.registry), batch_id)

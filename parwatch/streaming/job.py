@@ -14,12 +14,11 @@ from parwatch.config import POLL_SECONDS
 from parwatch.schemas import PARQUET_OPTIONS
 from parwatch.session import overridden
 from parwatch.sources import files
-from parwatch.sources.warehouse import Warehouse
+from parwatch.sources.notes import Note
+from parwatch.sources.warehouse import Load, Warehouse
 
 log = logging.getLogger(__name__)
 
-RETRIES = 10
-
 _WATCH_SECONDS = 0.5
 
 
@@ -55,11 +54,13 @@ class StreamJob(ABC):
         # Every state partition commits files in every batch, so one machine gets no more of them than it has cores.
         return {partitions: str(min(int(self.spark.conf.get(partitions)), context.defaultParallelism))}
 
-    def run(self, interval: float = POLL_SECONDS, stop: threading.Event | None = None, retries: int = RETRIES) -> None:
+    def run(
+        self, interval: float = POLL_SECONDS, stop: threading.Event | None = None, retries: int | None = None
+    ) -> None:
         """Process new input every ``interval`` seconds, until ``stop`` is set; a batch under way is finished first.
 
-        After a failed batch the job waits one interval and resumes from its checkpoint. It gives up once that
-        has not helped ``retries`` times in a row.
+        After a failed batch the job waits one interval and resumes from its checkpoint. It never gives up,
+        unless ``retries`` says after how many failures in a row.
         """
         stop, failures = stop or threading.Event(), 0
         while not stop.is_set():
@@ -72,7 +73,7 @@ class StreamJob(ABC):
                         _await_batch(query)
             except StreamingQueryException:
                 failures += 1
-                if failures > retries:
+                if retries is not None and failures > retries:
                     raise
                 log.exception("A batch of %s failed; trying again in %s seconds", self.name, interval)
                 stop.wait(interval)
@@ -87,6 +88,14 @@ class StreamJob(ABC):
         """Catch up for the last time, because the input has ended."""
         self.catch_up()
 
+    def _begin_batch(self, batch_id: int) -> Load:
+        """A micro-batch as a load. Only the last batch begun can be replayed, so one note tells a retry."""
+        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        load_id, begun = f"{self.name}-{query_id}-{batch_id}", Note(self.spark, f"{self.checkpoint}/begun")
+        load = Load(load_id, is_retry=begun.read() == load_id)
+        begun.write(load_id)
+        return load
+
     @contextmanager
     def _started(self, **trigger) -> Iterator[list[StreamingQuery]]:
         queries = []

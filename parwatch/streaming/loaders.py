@@ -6,24 +6,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from parwatch import schemas
-from parwatch.operators.ingest import ingest
-from parwatch.plans import loads, models
+from parwatch.operators.ingest import classify_responses
+from parwatch.plans import freshness, loads, models
 from parwatch.plans.loads import LoadReport
 from parwatch.sources import inputs, landing, scratch
-from parwatch.sources.warehouse import Warehouse, new_load_id
+from parwatch.sources.warehouse import Load, Warehouse
 from parwatch.streaming.job import StreamJob
 from parwatch.streaming.upserts import UpsertTable
 
 
 class ResponseLoader(StreamJob):
-    """Append the prices in a folder of arriving responses, and file what gives no price.
+    """Append the prices in a folder of arriving responses, and file what gives no price and each symbol's account.
 
     Each micro-batch is a load with an id of its own, which lets a replayed batch skip what it has stored.
-    A batch without a good response reports ``empty`` and the stream goes on.
+    A batch without a good response reports ``empty`` and the stream goes on. JSON is read line by line, and
+    unreadable lines are filed too.
     """
 
     name = "response_loader"
+    file_format = "parquet"
 
     def __init__(
         self,
@@ -31,17 +32,21 @@ class ResponseLoader(StreamJob):
         source: str,
         feeds: DataFrame,
         wanted: DataFrame,
-        file_format: str = "parquet",
+        file_format: str | None = None,
         on_report: Callable[[LoadReport], object] = LoadReport.logged,
     ):
         super().__init__(warehouse)
-        self.source, self.file_format = source, file_format
+        self.source, self.file_format = source, file_format or self.file_format
         self.feeds, self.wanted, self.on_report = feeds, wanted, on_report
         self._found_input = False
 
     def writers(self) -> dict[str, DataStreamWriter]:
         self.warehouse.ensure_raw_table()
-        return {"load": self._arrivals().writeStream.foreachBatch(self._on_batch)}
+        if self.file_format == "json":
+            arrivals = landing.parse_response_lines(inputs.stream_lines(self.spark, self.source))
+        else:
+            arrivals = inputs.stream_responses(self.spark, self.source, self.file_format)
+        return {"load": arrivals.writeStream.foreachBatch(self._on_batch)}
 
     def results(self) -> DataFrame:
         return self.warehouse.prices()
@@ -51,38 +56,31 @@ class ResponseLoader(StreamJob):
         self._found_input = False
         super().catch_up()
         if not self._found_input:
-            self.on_report(LoadReport(new_load_id()))
-
-    def _arrivals(self) -> DataFrame:
-        return inputs.stream_files(self.spark, self.source, schemas.RESPONSES, self.file_format)
+            self.on_report(LoadReport(self.warehouse.begin_load()))
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         self._found_input = True
-        query_id = self.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        report = self._load(batch, f"{self.name}-{query_id}-{batch_id}")
-        self.on_report(self._follow_up(report, batch_id))
+        store = self._store_lines if self.file_format == "json" else self._store_responses
+        self.on_report(self._follow_up(store(batch, self._begin_batch(batch_id)), batch_id))
+
+    def _store_lines(self, parsed: DataFrame, load: Load) -> LoadReport:
+        with scratch.cached(parsed):
+            unreadable = self.warehouse.record(loads.UNREADABLE_LINES, landing.unreadable_lines(parsed), load)
+            return self._store_responses(landing.readable_responses(parsed), load).setting_aside(unreadable)
 
-    def _load(self, batch: DataFrame, load_id: str) -> LoadReport:
-        with scratch.cached(ingest(batch, self.feeds, self.wanted)) as snapshot:
-            report = loads.append_snapshot(self.warehouse, snapshot, load_id)
-        return report.setting_aside(loads.quarantine_responses(self.warehouse, batch, self.feeds, self.wanted, load_id))
+    def _store_responses(self, responses: DataFrame, load: Load) -> LoadReport:
+        with scratch.cached(classify_responses(responses, self.feeds, self.wanted)) as classified:
+            return loads.store_responses(self.warehouse, classified, self.feeds, self.wanted, load)
 
     def _follow_up(self, report: LoadReport, batch_id: int) -> LoadReport:
         return report
 
 
 class LandedFileLoader(ResponseLoader):
-    """A ``ResponseLoader`` for the pollers' own JSON-lines files, which also files unreadable lines."""
+    """A ``ResponseLoader`` for the pollers' own JSON-lines files."""
 
     name = "landed_file_loader"
-
-    def _arrivals(self) -> DataFrame:
-        return landing.parse_response_lines(inputs.stream_lines(self.spark, self.source))
-
-    def _load(self, batch: DataFrame, load_id: str) -> LoadReport:
-        with scratch.cached(batch):
-            unreadable = self.warehouse.record(loads.UNREADABLE_LINES, landing.unreadable_lines(batch), load_id)
-            return super()._load(landing.readable_responses(batch), load_id).setting_aside(unreadable.rows)
+    file_format = "json"
 
 
 class RefreshingLoader(ResponseLoader):
@@ -94,8 +92,8 @@ class RefreshingLoader(ResponseLoader):
     def writers(self) -> dict[str, DataStreamWriter]:
         writers = super().writers()
         self.warehouse.publish_health_view()
-        # Other jobs may have loaded prices, or built the other variant, while this one was stopped.
-        models.catch_up_zscores(self.warehouse)
+        # Other jobs may have changed prices, or built the other variant, while this one was stopped.
+        models.catch_up_zscores(self.warehouse, "sample")
         self._counted_batch = None
         return writers
 
@@ -103,18 +101,26 @@ class RefreshingLoader(ResponseLoader):
         return self.warehouse.scores()
 
     def _follow_up(self, report: LoadReport, batch_id: int) -> LoadReport:
-        models.refresh_zscores(self.warehouse, report.days, "sample")
+        loaded = self.warehouse.loaded_by(report.load_id, report.days)
+        models.follow_arrivals(self.warehouse, loaded.select("token", "timestamp", freshness.source_file()), "sample")
         totals = F.zeroifnull(F.sum("count")).alias("total_rows"), F.count("token").alias("distinct_tokens")
-        return report.with_totals(self._rows_per_token(report, batch_id).agg(*totals))
+        return report.with_totals(self._rows_per_token(loaded, batch_id).agg(*totals))
 
-    def _rows_per_token(self, report: LoadReport, batch_id: int) -> DataFrame:
+    def _rows_per_token(self, loaded: DataFrame, batch_id: int) -> DataFrame:
         """The raw table's rows by token. Only a run's first batch counts the whole table; later ones add their own."""
         counts = UpsertTable(self.spark, f"{self.checkpoint}/row_counts", "token STRING, count BIGINT", "token")
         if self._counted_batch == batch_id - 1:
-            added = self.warehouse.loaded_by(report.load_id, report.days).groupBy("token").count()
+            added = loaded.groupBy("token").count()
             current = counts.read().union(added).groupBy("token").agg(F.sum("count").alias("count"))
         else:
             current = self.warehouse.raw.read().groupBy("token").count()
         counts.replace(current, batch_id)
         self._counted_batch = batch_id
         return counts.read()
+
+
+class LandingWatcher(LandedFileLoader, RefreshingLoader):
+    """A ``RefreshingLoader`` for the pollers' own files.
+
+    It shares its checkpoint with ``LandedFileLoader``, so the two can take turns without loading a file twice.
+    """

@@ -8,6 +8,7 @@ Every monitor starts with a streaming aggregate, which combines a busy token's r
 """
 
 from abc import abstractmethod
+from bisect import bisect_left, bisect_right
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -16,7 +17,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from parwatch import schemas
 from parwatch.config import DAY, FRAME_SECONDS, HOUR, MAX_LOAD_DELAY, MAX_SILENCE, MINUTE
 from parwatch.functions.bands import deviation, peg_status
-from parwatch.functions.clock import epoch_seconds, period_of
+from parwatch.functions.clock import epoch_seconds, period_of, period_start
 from parwatch.functions.predicates import is_reading
 from parwatch.operators import rolling, series, summary_frames
 from parwatch.operators.skew import attach, repeat_rows, with_previous
@@ -136,10 +137,11 @@ class OrderedMonitor(Monitor):
 
     The state store holds a second until the watermark passes it, so each batch brings a later stretch of
     settled seconds than the one before. Batch operators, which split busy tokens, then work on that stretch.
-    Their output is stored under its last second, which a replay overwrites with the same rows.
+    Their output is appended to the partition of the ``period`` in which the stretch ends, and a replay replaces it.
     """
 
     horizon = 1
+    period = DAY
     schema: str
 
     def writers(self) -> dict[str, DataStreamWriter]:
@@ -154,7 +156,7 @@ class OrderedMonitor(Monitor):
         return self.spark.read.schema(schemas.PRICES).parquet(self._set_aside_folder)
 
     def results(self) -> DataFrame:
-        return self._table().read().drop("settled_through")
+        return self._table().read().drop("settled_in")
 
     @abstractmethod
     def _settled(self) -> DataFrame:
@@ -169,24 +171,31 @@ class OrderedMonitor(Monitor):
         with scratch.staged(batch, self.name, self.spark) as settled:
             first_second, last_second = settled.agg(F.min("timestamp"), F.max("timestamp")).first()
             if last_second is not None:
-                self._table().put(self._judge(settled, first_second, last_second, batch_id), last_second)
+                earlier = None
+                if self._begin_batch(batch_id).is_retry:
+                    self._table().recover()
+                    earlier = F.col("timestamp") >= first_second
+                judged = self._judge(settled, first_second, last_second, batch_id)
+                self._table().put(judged, last_second - last_second % self.period, earlier)
 
     @property
     def _set_aside_folder(self) -> str:
         return f"{self.output}_set_aside"
 
     def _table(self) -> PartitionedTable:
-        return self.warehouse.table(self.name, "settled_through", "BIGINT")
+        return self.warehouse.table(self.name, "settled_in", "BIGINT")
 
 
 class LiveZscores(OrderedMonitor):
     """The sample z-score of every on-time price, emitted once its second has settled.
 
-    The state store holds only unsettled seconds. Frames come from the job's own output of the last 24 hours,
-    and older partitions are never read again.
+    The state store holds only unsettled seconds. The whole hours inside a frame come from one summary per token and
+    hour, which is dropped when no frame can need it. Only the part hours at a frame's two ends are read as rows, from
+    the job's own output and for the batch's tokens alone.
     """
 
     name = "live_zscores"
+    period = HOUR
     schema = schemas.SAMPLE_ZSCORES
 
     def _settled(self) -> DataFrame:
@@ -197,17 +206,42 @@ class LiveZscores(OrderedMonitor):
 
     def _judge(self, settled: DataFrame, first_second: int, last_second: int, batch_id: int) -> DataFrame:
         arrived = repeat_rows(settled, "copies")
-        reach = first_second - FRAME_SECONDS
-        earlier = self._table().read().where(F.col("settled_through").between(reach, first_second - 1))
-        context = earlier.where(F.col("timestamp") >= reach).select(arrived.columns)
-        if last_second - first_second >= FRAME_SECONDS:
+        tokens = settled.select("token").distinct()
+        reach, in_every_frame = first_second - FRAME_SECONDS, last_second - FRAME_SECONDS
+        if in_every_frame >= first_second:
             # A backlog outweighs its context, so both are framed together like any history.
+            context = self._readings(reach, first_second).join(tokens, "token", "left_semi")
             framed = rolling.with_frames(arrived.union(context)).where(F.col("timestamp") >= first_second)
-        else:
-            # Earlier seconds that lie in every frame of this stretch are summarised as one.
-            merged = context.withColumn("timestamp", F.least("timestamp", F.lit(last_second - FRAME_SECONDS)))
-            framed = summary_frames.with_frames(arrived, {"frame": FRAME_SECONDS}, merged)
-        return sample_zscores_of_frames(framed)
+            return sample_zscores_of_frames(framed)
+
+        hours_start = min(in_every_frame + -in_every_frame % HOUR, first_second)
+        hours_end = max(first_second - first_second % HOUR, hours_start)
+        # Seconds that lie in every frame of this stretch are summarised as one.
+        merged = F.least("timestamp", F.lit(in_every_frame))
+        far_end = self._readings(reach, hours_start).withColumn("timestamp", merged)
+        near_end = self._readings(hours_end, first_second).withColumn("timestamp", F.lit(hours_end))
+        seconds = summary_frames.summaries(arrived.union(far_end.union(near_end).join(tokens, "token", "left_semi")))
+        hours = self._hours(hours_start, hours_end, batch_id).join(tokens, "token", "left_semi")
+        frames = {"frame": FRAME_SECONDS}
+        return sample_zscores_of_frames(summary_frames.with_frames(arrived, frames, seconds.unionByName(hours)))
+
+    def _readings(self, start: int, end: int) -> DataFrame:
+        """The rows scored so far from one second up to another. Some may have settled in the first later partition."""
+        stored = sorted(map(int, self._table().partitions()))
+        periods = stored[bisect_right(stored, start - self.period) : bisect_left(stored, end) + 1]
+        rows = self._table().read(periods).where((F.col("timestamp") >= start) & (F.col("timestamp") < end))
+        return rows.select("token", "timestamp", "price")
+
+    def _hours(self, start: int, end: int, batch_id: int) -> DataFrame:
+        """The summaries of the whole hours between two seconds. Each is made once, and ``start`` never goes back."""
+        table = UpsertTable(self.spark, f"{self.checkpoint}/hours", summary_frames.SUMMARIES, "token")
+        known = table.read(before_batch=batch_id).where(F.col("timestamp") >= start)
+        known_until = known.agg(F.nvl(F.max("timestamp") + HOUR, F.lit(start))).first()[0]
+        if known_until >= end:
+            return known
+        by_hour = self._readings(known_until, end).withColumn("timestamp", period_start(F.col("timestamp"), HOUR))
+        table.replace(known.unionByName(summary_frames.summaries(by_hour)), batch_id)
+        return table.read()
 
 
 class StatusAlerts(OrderedMonitor):

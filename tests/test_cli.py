@@ -61,6 +61,35 @@ def test_streams(run, tmp_path):
     assert_same_rows(warehouse.scores(), sample_zscores(warehouse.prices()))
 
 
+def test_a_watched_folder_with_a_cut_line(run, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing" / "a.jsonl").write_text(response_line())
+    run("catch-up --landing @/landing REGISTRY")
+    # The cut line is made up for the test.
+    lines = response_line()[:40], response_line(T0 + 1, result=result(99_000_000)), response_line(error="timeout")
+    (tmp_path / "landing" / "b.jsonl").write_text("\n".join(lines))
+    warehouse = run("watch --landing @/landing REGISTRY --until caught-up")
+    assert tuples(warehouse.scores(), "price", "zscore") == [(0.99, pytest.approx(-(0.5**0.5))), (1.0, 0.0)]
+    assert tuples(warehouse.recorded("unreadable_lines"), "raw_line", "status") == [(lines[0], "corrupt")]
+    assert tuples(warehouse.recorded("rejected_responses"), "reason") == [("call_failed",)]
+
+    assert run("archive --cutoff 2024-03-02T00:00:01").prices().count() == 1
+    assert tuples(run("refresh").scores(), "price", "zscore") == [(0.99, 0.0)]
+
+
+def test_a_cut_line_blocks_no_stream_of_json(spark, run, tmp_path):
+    for name, rows in zip(("feeds.json", "wanted.json"), registry(spark), strict=True):
+        rows.write.json(str(tmp_path / name))
+    (tmp_path / "landing").mkdir()
+    # The cut line is made up for the test.
+    (tmp_path / "landing" / "a.jsonl").write_text(f"{response_line()[:40]}\n{response_line()}")
+    source = "--responses @/landing --format json --until caught-up"
+    lists = "--feeds @/feeds.json --wanted @/wanted.json"
+    assert run(f"stream-load {source} {lists}").prices().count() == 1
+    assert run(f"stream-rounds {source}").recorded("new_rounds").count() == 1
+    run(f"stream-warnings {source} {lists}")
+
+
 @pytest.mark.usefixtures("spark")
 def test_any_query_runs_by_name(sample_dir, capsys):
     cli.main(["query", "table_stats", "--data", sample_dir])

@@ -7,7 +7,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from parwatch.config import BATCH_BYTES_SETTING, DAY, HOUR, MAX_LOAD_DELAY, MAX_SILENCE
-from parwatch.operators.zscores import population_zscores, sample_zscores
+from parwatch.operators.zscores import VARIANTS, population_zscores, sample_zscores
 from parwatch.plans import loads, models
 from parwatch.session import overridden
 from parwatch.sources.tables import PartitionedTable
@@ -19,6 +19,7 @@ from tests.compare import assert_same_rows
 from tests.rows import (
     INCOMPLETE,
     T0,
+    Crash,
     address,
     crash_after,
     prices,
@@ -85,6 +86,22 @@ def test_a_job_gives_up_on_a_batch_that_keeps_failing(warehouse, tmp_path, monke
         job.run(interval=0.1, retries=1)
 
 
+def test_without_a_limit_a_job_outlasts_any_number_of_failures(warehouse, tmp_path, monkeypatch):
+    job, stop, attempts = followers.LatestStatus(warehouse, str(tmp_path)), threading.Event(), iter(range(14))
+    upsert = UpsertTable.upsert
+
+    def fail_at_first(*arguments):
+        if next(attempts, None) is not None:
+            raise Crash
+        upsert(*arguments)
+        stop.set()
+
+    monkeypatch.setattr(UpsertTable, "upsert", fail_at_first)
+    send_prices(job, [("A", T0, 1.0)])
+    job.run(interval=0.01, stop=stop)
+    assert job.results().count() == 1
+
+
 def test_landed_files_load_once_in_bounded_batches(spark, warehouse, tmp_path):
     reports = []
     # The cut line is made up for the test.
@@ -124,12 +141,51 @@ def test_a_late_row_brings_in_a_score_that_was_alone(spark, warehouse, monkeypat
     assert job.results().isEmpty()
 
     warehouse.append_prices(prices(spark, [("A", T0 - 10, 1.1, DAY)]))
-    crash_after(monkeypatch, models, "refresh_zscores")
+    crash_after(monkeypatch, models, "follow_arrivals")
     fail_and_resume(job)
     assert job.results().count() == 1
     assert_same_rows(job.results(), population_zscores(warehouse.prices()))
 
 
+@pytest.mark.parametrize("variant", VARIANTS)
+def test_a_batch_rescores_only_its_own_tokens_near_their_new_rows(spark, warehouse, monkeypatch, variant):
+    history = [(token, T0 + hour * HOUR, 1 + hour % 7 / 1e3) for token in ("A", "B", None) for hour in range(0, 120, 6)]
+    job, score, scored = followers.ZscoreRefresher(warehouse, variant), VARIANTS[variant], []
+    warehouse.append_prices(prices(spark, history + INCOMPLETE))
+    job.catch_up()
+
+    def watched(rows):
+        scored.append(tuples(rows, "token", "timestamp"))
+        return score(rows)
+
+    monkeypatch.setitem(VARIANTS, variant, watched)
+    for late in ([("A", T0 + 54 * HOUR, 0.9)], [("UNTIMED", None, 0.6), (None, T0 + 115 * HOUR, 0.9)]):
+        warehouse.append_prices(prices(spark, late))
+        job.catch_up()
+        assert_same_rows(job.results(), score(warehouse.prices()))
+    assert scored == [
+        [("A", T0 + hour * HOUR) for hour in sorted([54, *range(30, 79, 6)])],
+        [(None, T0 + hour * HOUR) for hour in (96, 102, 108, 114, 115)] + [("UNTIMED", None)] * 2,
+    ]
+
+
+def test_a_warning_follows_late_calls_and_clears_on_recovery(spark, warehouse, tmp_path, monkeypatch):
+    job = followers.FeedWarnings(warehouse, str(tmp_path), *registry(spark))
+
+    def warnings():
+        return tuples(job.results().where("token_symbol IN ('USDC', 'NOFEED')"), "warning", "failures")
+
+    assert warnings() == [("no_feed", 0), ("not_polled", 0)]
+    send_responses(job, [(T0 + second, address(1), None, None, "timeout") for second in (10, 20, 30, 30)])
+    crash_after(monkeypatch, UpsertTable, "replace")
+    fail_and_resume(job)
+    assert warnings() == [("failing", 4), ("no_feed", 0)]
+    for second, expected in ((20, [("failing", 2), ("no_feed", 0)]), (30, [("no_feed", 0)])):
+        send_responses(job, [(T0 + second, address(1), result(10**8))])
+        job.catch_up()
+        assert warnings() == expected
+
+
 def test_latest_status_counts_a_replayed_late_row_once(warehouse, tmp_path, monkeypatch):
     job = followers.LatestStatus(warehouse, str(tmp_path))
     send_prices(job, [("A", T0, 1.0), ("B", T0, None)])
@@ -174,6 +230,26 @@ def test_live_zscores_in_short_batches_equal_the_batch_scores(spark, warehouse,
     assert job.set_aside().count() == len(INCOMPLETE) + 1
 
 
+def test_a_one_minute_batch_of_live_zscores_reads_only_the_ends_of_its_frames(spark, warehouse, tmp_path, monkeypatch):
+    rows = [(token, T0 + 60 * minute, 1 + minute % 11 / 1e4, 0) for minute in range(30 * 60 + 14) for token in "AB"]
+    job, readings, read = monitors.LiveZscores(warehouse, str(tmp_path)), monitors.LiveZscores._readings, []
+
+    def watched(*arguments):
+        read.append(readings(*arguments).count())
+        return readings(*arguments)
+
+    for delivery in (rows[:-4], rows[-4:-2]):
+        send_prices(job, delivery)
+        job.catch_up()
+    monkeypatch.setattr(monitors.LiveZscores, "_readings", watched)
+    send_prices(job, rows[-2:])
+    job.catch_up()
+    assert 0 < sum(read) <= 2 * 61
+    job.finish()
+    assert_same_rows(job.results(), sample_zscores(prices(spark, rows)))
+    assert len(job._table().partitions()) == 1
+
+
 def test_alerts_remember_statuses_and_wait_for_stragglers(warehouse, tmp_path, monkeypatch):
     job = monitors.StatusAlerts(warehouse, str(tmp_path))
     send_prices(job, [("A", T0, 0.9), ("B", T0, 1.0), ("B", T0 + HOUR, 0.9)])

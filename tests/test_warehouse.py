@@ -1,5 +1,6 @@
 """What the batch jobs leave in the warehouse, also when they fail or are repeated."""
 
+import os
 import shutil
 from datetime import UTC, date, datetime
 
@@ -9,10 +10,14 @@ from pyspark.errors import SparkRuntimeException
 from parwatch import schemas
 from parwatch.config import DAY
 from parwatch.operators import quality
-from parwatch.operators.zscores import population_zscores, sample_zscores
+from parwatch.operators.zscores import VARIANTS, population_zscores, sample_zscores
 from parwatch.plans import loads, maintenance, models
+from parwatch.plans.freshness import zscore_freshness
+from parwatch.queries import reports, scores
 from parwatch.sources import files
-from parwatch.sources.warehouse import Warehouse
+from parwatch.sources.notes import Note
+from parwatch.sources.tables import PartitionedTable
+from parwatch.sources.warehouse import Load, Warehouse
 from tests.compare import assert_same_rows
 from tests.rows import (
     INCOMPLETE,
@@ -75,15 +80,73 @@ def test_a_daily_load_reports_and_leaves_stored_files_alone(spark, loaded, caplo
     after = data_files(loaded.raw.location)
 
     assert before < after
-    assert (report.status, report.rows_loaded, report.rows_set_aside) == ("success", 4, 1)
+    assert (report.status, report.rows_loaded, report.rows_set_aside) == ("success", 4, 3)
     assert report.chunks == len(after - before)
     records = loaded.recorded(loads.LOAD_RECORDS)
     assert tuples(records, "token", "rows_loaded", "price") == [("USDC", 3, 1.01), ("USDT", 1, 1.0)]
     assert tuples(loaded.recorded(loads.OVERSIZED_SYMBOLS), "token_symbol") == [("USDC.bridged",)]
-    assert "NOFEED" in caplog.text
+    assert "1 wanted symbols without a feed" in caplog.text
     assert not loaded.zscores.exists()
 
 
+@pytest.mark.parametrize("job", [loads.daily_price_load, loads.load_and_refresh, loads.daily_monitoring_run])
+def test_every_load_files_its_rejections_and_accounts_once(spark, warehouse, job):
+    for _ in range(2):
+        job(warehouse, responses(spark, POLL), *registry(spark), load_id="monday")
+    assert tuples(warehouse.recorded(loads.REJECTED_RESPONSES), "reason") == [("call_failed",), ("not_wanted",)]
+    assert tuples(warehouse.recorded(loads.FEED_ACCOUNTS), "token_symbol", "outcome", "calls", "last_error") == [
+        ("NOFEED", "no_feed", 0, None),
+        ("USDC", "loaded", 3, None),
+        ("USDC.bridged", "too_long", 1, None),
+        ("USDT", "call_failed", 1, "timeout"),
+        ("USDT", "loaded", 1, None),
+    ]
+
+
+def test_all_of_many_symbols_without_a_feed_are_reported(spark, caplog):
+    feeds, wanted = registry(spark)
+    feedless = sorted([("NOFEED",), *((f"NONE{number}",) for number in range(49))])
+    loads.fetch_snapshot(responses(spark, POLL), feeds, wanted.union(table(spark, schemas.WANTED, feedless)))
+    count, path = caplog.records[-1].args
+    assert count == 50
+    assert tuples(spark.read.parquet(path)) == feedless
+
+
+def test_a_retry_replaces_only_its_own_rows_of_a_side_table(spark, warehouse):
+    warehouse.record("notes", spark.range(3), Load("first"))
+    assert warehouse.record("notes", spark.range(0), Load("first", is_retry=True)) == 0
+    warehouse.record("notes", spark.range(1), Load("second"))
+    warehouse.record("notes", spark.range(5), Load("third"))
+    assert warehouse.record("notes", spark.range(2), Load("third", is_retry=True)) == 2
+    assert tuples(warehouse.recorded("notes")) == [(0, "second"), (0, "third"), (1, "third")]
+
+
+def test_a_note_outlives_a_torn_write(spark, tmp_path):
+    note = Note(spark, f"{tmp_path}/note")
+    assert note.read() is None
+    for value in ("one", "two", "three"):
+        note.write(value)
+    # The cut file is made up for the test.
+    (tmp_path / "note.0.json").write_text('[4, "fo')
+    assert note.read() == "three"
+
+
+@pytest.mark.parametrize(
+    "query", [scores.peg_health, scores.peg_zscore, scores.peg_zscore_sample, reports.ordered_zscore_export]
+)
+def test_a_relative_folder_is_read_and_a_missing_one_raises(spark, odd_dir, query):
+    assert query(spark, os.path.relpath(odd_dir)).count() == query(spark, odd_dir).count() > 0
+    with pytest.raises(FileNotFoundError):
+        query(spark, "no/such/folder")
+
+
+def test_imported_timestamps_at_both_ends_of_the_range_are_scored(spark, warehouse):
+    lines = ["timestamp,token_symbol,price", *(f"{second},A,1.0" for second in (2**63 - 1, -(2**63), T0))]
+    loads.import_export_lines(warehouse, table(spark, schemas.LINES, [(n, "a.csv", x) for n, x in enumerate(lines)]))
+    models.build_models(warehouse, "sample")
+    assert tuples(warehouse.scores(), "timestamp", "zscore") == [(-(2**63), 0.0), (T0, 0.0), (2**63 - 1, 0.0)]
+
+
 def test_a_load_without_a_good_response_changes_nothing(spark, loaded):
     before = data_files(loaded.location)
     with pytest.raises(loads.NoPricesError):
@@ -157,6 +220,81 @@ def test_a_refresh_rewrites_only_the_days_that_a_late_row_reaches(spark, loaded)
         assert_same_rows(loaded.scores(), sample_zscores(loaded.prices()))
 
 
+def stale_days(warehouse):
+    return [day.day for (day,) in tuples(zscore_freshness(warehouse).where("is_stale"), "event_date")]
+
+
+def assert_catches_up(warehouse, variant):
+    models.catch_up_zscores(warehouse, variant)
+    assert stale_days(warehouse) == []
+    assert_same_rows(warehouse.scores(), VARIANTS[variant](warehouse.prices()))
+
+
+@pytest.mark.parametrize("variant", VARIANTS)
+def test_late_rows_and_corrections_make_their_day_and_the_next_stale(spark, loaded, variant):
+    models.build_models(loaded, variant)
+    assert stale_days(loaded) == []
+    loaded.append_prices(prices(spark, [("USDC", T0 + 2 * DAY - 1, 0.9)]))
+    assert stale_days(loaded) == [2, 3]
+    assert_catches_up(loaded, variant)
+
+    maintenance.merge_batches(loaded, batches(spark, [(1, T0 + 3 * DAY + 9, "USDC", 0.5)]))
+    assert stale_days(loaded) == [4, 5]
+    assert_catches_up(loaded, variant)
+
+
+def test_days_stay_stale_if_their_rescoring_stops_halfway(loaded, monkeypatch):
+    models.build_models(loaded, "sample")
+    crash_after(monkeypatch, PartitionedTable, "replace")
+    with pytest.raises(Crash):
+        models.refresh_zscores(loaded, [date(2024, 3, 2)])
+    assert stale_days(loaded) == [2, 3]
+    assert_catches_up(loaded, "sample")
+
+
+@pytest.mark.parametrize(
+    ("owner", "step", "left"),
+    [
+        (PartitionedTable, "create", "population"),
+        (PartitionedTable, "replace", "population"),
+        (Warehouse, "_forget", "population"),
+        (Note, "write", "sample"),
+    ],
+)
+def test_a_stop_while_switching_variants_leaves_one_of_them_whole(spark, loaded, monkeypatch, owner, step, left):
+    models.build_models(loaded, "population")
+    crash_after(monkeypatch, owner, step)
+    with pytest.raises(Crash):
+        models.rebuild_zscores(loaded, "sample")
+    for seen in (loaded, Warehouse(spark, f"{loaded.database}_again", loaded.location)):
+        assert seen.stored_variant() == left
+        assert_same_rows(seen.scores(), VARIANTS[left](seen.prices()))
+    assert_catches_up(loaded, "sample")
+
+
+@pytest.mark.parametrize("step", ["append", "rewrite", "clear"])
+def test_archiving_that_stops_and_is_rerun_moves_each_row_once(spark, loaded, monkeypatch, step):
+    before, cutoff = tuples(loaded.prices()), datetime(2024, 3, 4, 0, 0, 9)
+    crash_after(monkeypatch, PartitionedTable, step)
+    with pytest.raises(Crash):
+        maintenance.archive_history(loaded, cutoff)
+    assert maintenance.archive_history(loaded, cutoff).rows == 0
+    old = [row for row in before if row[0] is not None and row[0] < T0 + 2 * DAY + 9]
+    assert tuples(loaded.ensure_archive().read(), *schemas.PRICE_COLUMNS) == old
+    assert tuples(loaded.prices()) == [row for row in before if row not in old]
+
+    loaded.append_prices(prices(spark, HISTORY[:1]))
+    assert maintenance.archive_history(loaded, cutoff).rows == 1
+
+
+def test_rows_that_the_archive_lacks_stay_in_the_raw_table(loaded, monkeypatch):
+    before, append = tuples(loaded.prices()), PartitionedTable.append
+    monkeypatch.setattr(PartitionedTable, "append", lambda archive, rows: append(archive, rows.distinct()))
+    with pytest.raises(maintenance.LostRowsError):
+        maintenance.archive_history(loaded, datetime(2024, 3, 4))
+    assert tuples(loaded.prices()) == before
+
+
 def test_a_day_whose_scores_all_vanish_is_emptied(spark, warehouse):
     warehouse.append_prices(prices(spark, [("USDC", T0, 1.0), ("USDC", None, 1.0)] * 2))
     models.build_models(warehouse, "population")
