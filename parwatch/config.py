@@ -18,6 +18,9 @@ UNUSUAL_ZSCORE = 1
 OUTLIER_ZSCORE = 2
 ZSCORE_STATUSES = ("normal", "unusual", "outlier")
 
+# The longest that an alarm may come before the depeg that it announces.
+ALARM_HORIZON = 6 * HOUR
+
 # The longest symbol that the raw table takes, the pause between loads, and the load delay that is
 # still on time.
 MAX_TOKEN_LENGTH = 10

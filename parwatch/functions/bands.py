@@ -55,7 +55,7 @@ def peg_status(deviation_column: str | None = None) -> Column:
     return F.expr(DOLLAR_BANDS.status_sql(deviation_column))
 
 
-def exceeds(zscore: Column, threshold: float) -> Column:
+def exceeds(zscore: Column, threshold: Column | float) -> Column:
     """Whether the size of a z-score, rounded to nine places, is above a threshold."""
     return F.abs(zscore) >= threshold + ROUNDING_MARGIN
 

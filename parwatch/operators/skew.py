@@ -85,6 +85,17 @@ def with_previous(rows: DataFrame, name: str, value: Column, *, key: str, order:
     )
 
 
+def with_running_sum(rows: DataFrame, name: str, value: Column, *, key: str, order: Column, span: int) -> DataFrame:
+    """Add the sum of ``value`` over the key's rows up to each one, in blocks as ``with_previous``. Null is a key."""
+    blocked = rows.withColumns({"_order": order, "_block": F.floor(order / span), "_value": value})
+    totals = blocked.groupBy(key, "_block").agg(F.sum("_value").alias("_value"))
+    earlier = Window.partitionBy(key).orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
+    carried = totals.select(key, "_block", F.sum("_value").over(earlier).alias("_carried"))
+    running = blocked.withColumn(name, F.sum("_value").over(Window.partitionBy(key, "_block").orderBy("_order")))
+    total = (F.col(name) + F.zeroifnull("_carried")).alias(name)
+    return attach(running, carried, [key, "_block"]).select(*rows.columns, total)
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Turn each row into as many as its ``copies`` column says, without building one long array."""
     chunks = rows.withColumn("_left", F.explode(F.sequence(F.col(copies), F.lit(1), F.lit(-_REPEAT_CHUNK))))

@@ -1,10 +1,12 @@
 """Time-series analyses of the price history, exact and estimated."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
-from parwatch.config import BENCHMARK_TOKEN, HOUR, MAX_SILENCE
-from parwatch.operators import estimates, market, smoothing, thinning, timeline
-from parwatch.queries.scores import READINGS_SQL, peg_status_sql
+from parwatch.config import ALARM_HORIZON, BENCHMARK_TOKEN, HOUR, MAX_SILENCE
+from parwatch.operators import depegs, estimates, market, smoothing, thinning, timeline
+from parwatch.queries.scores import PEG_ZSCORE_SQL, READINGS_SQL, peg_status_sql
 from parwatch.sources.inputs import read_table
 
 TICKS_SQL = f"SELECT token, timestamp, max(price) AS price FROM ({READINGS_SQL}) GROUP BY ALL"
@@ -45,6 +47,56 @@ def depeg_episodes(spark: SparkSession, data_dir: str) -> DataFrame:
     return timeline.depeg_episodes(read_table(spark, data_dir, "prices"))
 
 
+DEPEG_RECOVERY_CURVE_SQL = f"""
+WITH steps AS (
+    SELECT token, duration_seconds, count(recovered_at) AS recovered, count(*) - count(recovered_at) AS censored,
+           CAST(sum(count(*)) OVER (PARTITION BY token ORDER BY duration_seconds DESC) AS BIGINT) AS at_risk
+    FROM (SELECT unnest([token, NULL]) AS token, recovered_at,
+                 coalesce(recovered_at, last_seen_at) - started_at AS duration_seconds
+          FROM ({DEPEG_EPISODES_SQL}))
+    GROUP BY token, duration_seconds
+)
+SELECT token, duration_seconds, at_risk, recovered, censored,
+       product(1 - recovered / at_risk) OVER (PARTITION BY token ORDER BY duration_seconds) AS still_off_peg
+FROM steps
+"""
+
+
+def depeg_recovery_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely a depeg is to outlast each length of time, per token and market-wide, counting unended ones."""
+    return depegs.recovery_curve(read_table(spark, data_dir, "prices"))
+
+
+ZSCORE_ALARM_BACKTEST_SQL = f"""
+WITH ticks AS (
+    SELECT *, abs(price - 1) > 5e-3 AS is_critical,
+           is_critical AND NOT lag(abs(price - 1) > 5e-3) OVER (PARTITION BY token ORDER BY timestamp) AS is_onset
+    FROM ({TICKS_SQL})
+    LEFT JOIN (SELECT token, timestamp, price, max(zscore) AS zscore FROM ({PEG_ZSCORE_SQL}) GROUP BY ALL)
+    USING (token, timestamp, price)
+), trials AS (
+    SELECT *, NOT is_critical AND round(abs(zscore), 9) > threshold AS is_alarm
+    FROM (SELECT *, CAST(unnest([1, 2]) AS DOUBLE) AS threshold FROM ticks)
+), judged AS (
+    SELECT *, bool_or(is_onset) OVER (own RANGE BETWEEN 1 FOLLOWING AND 21600 FOLLOWING) AS precedes_onset,
+           min(if(is_alarm, timestamp, NULL)) OVER (own RANGE BETWEEN 21600 PRECEDING AND 1 PRECEDING) AS earliest
+    FROM trials WINDOW own AS (PARTITION BY token, threshold ORDER BY timestamp)
+)
+SELECT token, threshold, count(*) FILTER (is_alarm) AS alarms,
+       count(*) FILTER (is_alarm AND precedes_onset) AS true_alarms, count(*) FILTER (is_onset) AS onsets,
+       count(earliest) FILTER (is_onset) AS announced_onsets,
+       avg(timestamp - earliest) FILTER (is_onset) AS mean_lead_seconds
+FROM judged GROUP BY ALL
+"""
+
+
+def zscore_alarm_backtest(
+    spark: SparkSession, data_dir: str, thresholds: Sequence[float] = depegs.THRESHOLDS, horizon: int = ALARM_HORIZON
+) -> DataFrame:
+    """For each z-score threshold: how many alarms came before a critical depeg, how many it announced, how early."""
+    return depegs.alarm_backtest(read_table(spark, data_dir, "prices"), thresholds, horizon)
+
+
 TIME_IN_STATUS_DAILY_SQL = f"""
 WITH held AS (
     SELECT *, {peg_status_sql()} AS status,

@@ -17,7 +17,7 @@ from parwatch.learning import (
 from parwatch.queries.history import HOURLY_CLOSES_SQL
 from parwatch.queries.scores import peg_status_sql
 from parwatch.sources.inputs import read_table, read_tables
-from parwatch.sources.warehouse import Warehouse, new_load_id
+from parwatch.sources.warehouse import Warehouse
 
 _HOURLY_PAIRS_SQL = f"""
 WITH closes AS ({HOURLY_CLOSES_SQL})
@@ -124,7 +124,7 @@ def token_peer_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def common_peg_factor(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the strongest movement that tokens share as an hourly series, and return each token's exposure to it."""
     fitted = factor.fit_common_factor(read_table(spark, data_dir, "prices"))
-    Warehouse.temporary(spark).record("common_factor", fitted.series, new_load_id())
+    Warehouse.temporary(spark).record("common_factor", fitted.series)
     return fitted.loadings
 
 

@@ -14,6 +14,12 @@ _POSITIVE_ANSWER_SQL = "(substr(result, 67, 1) < '8' AND ltrim(substr(result, 67
 GOOD_RESPONSE_SQL = f"""
 coalesce(error IS NULL AND {_WHOLE_RESULT_SQL} AND decimals BETWEEN 0 AND 255 AND {_POSITIVE_ANSWER_SQL}, false)
 """
+_DEFECT_CASES_SQL = f"""
+WHEN error IS NOT NULL THEN 'call_failed'
+WHEN result IS NULL OR NOT {_WHOLE_RESULT_SQL} THEN 'malformed'
+WHEN decimals IS NULL OR decimals NOT BETWEEN 0 AND 255 THEN 'bad_decimals'
+WHEN NOT {_POSITIVE_ANSWER_SQL} THEN 'not_positive'
+"""
 _POLL_SECOND_SQL = "epoch_us(polled_at) // 1000000"
 _POLL_DATE_SQL = "CAST(make_timestamp(epoch_us(polled_at)) AS DATE)"
 
@@ -49,6 +55,20 @@ def snapshot_sql(responses: str = "rounds") -> str:
     """
 
 
+def symbol_calls_sql(responses: str = "rounds") -> str:
+    """Each wanted symbol's calls with their outcome; for a symbol without any, one row that says why."""
+    return f"""
+    SELECT token_symbol, polled_at, error, CASE
+        WHEN address IS NULL THEN 'no_feed' WHEN NOT is_valid THEN 'bad_address'
+        WHEN polled_at IS NULL THEN 'not_polled' {_DEFECT_CASES_SQL}
+        WHEN length(token_symbol) > 10 THEN 'too_long' ELSE 'loaded'
+    END AS outcome
+    FROM (SELECT DISTINCT token_symbol, lower(feed_address) AS address, {_VALID_ADDRESS_SQL} AS is_valid
+          FROM wanted LEFT JOIN feeds USING (token_symbol))
+    LEFT JOIN {responses} ON if(is_valid, address, NULL) = lower(feed_address)
+    """
+
+
 def read_poll(spark: SparkSession, data_dir: str) -> list[DataFrame]:
     """The waiting responses, the feed registry and the wanted symbols."""
     return read_tables(spark, data_dir, "rounds", "feeds", "wanted")
@@ -81,10 +101,7 @@ SELECT *, CASE
         THEN 'unknown_feed'
     WHEN lower(feed_address) NOT IN (SELECT lower(feed_address) FROM feeds SEMI JOIN wanted USING (token_symbol))
         THEN 'not_wanted'
-    WHEN error IS NOT NULL THEN 'call_failed'
-    WHEN result IS NULL OR NOT {_WHOLE_RESULT_SQL} THEN 'malformed'
-    WHEN decimals IS NULL OR decimals NOT BETWEEN 0 AND 255 THEN 'bad_decimals'
-    WHEN NOT {_POSITIVE_ANSWER_SQL} THEN 'not_positive'
+    {_DEFECT_CASES_SQL}
 END AS reason
 FROM rounds WHERE reason IS NOT NULL
 """

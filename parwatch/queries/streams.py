@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from parwatch.queries.responses import ORACLE_UPDATES_SQL, read_poll
+from parwatch.plans import loads, models
+from parwatch.queries.responses import ORACLE_UPDATES_SQL, read_poll, symbol_calls_sql
 from parwatch.queries.scores import peg_status_sql, sample_zscores_sql
-from parwatch.queries.warehouse import warehouse_with_history
+from parwatch.queries.warehouse import LANDED_PRICES_SQL, NEW_PRICES_SQL, warehouse_with_history
 from parwatch.sources import scratch
 from parwatch.sources.inputs import read_table, read_tables
 from parwatch.sources.warehouse import Warehouse
@@ -49,6 +50,39 @@ def catch_up_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return job.results()
 
 
+CONTINUOUS_LANDED_LOAD_SQL = sample_zscores_sql(
+    f"SELECT * EXCLUDE (loaded_at) FROM prices UNION ALL ({NEW_PRICES_SQL}) UNION ALL ({LANDED_PRICES_SQL})"
+)
+
+
+def continuous_landed_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """After a daily load has left the z-scores behind, watch the pollers' files land, and return the z-scores."""
+    warehouse = warehouse_with_history(spark, data_dir)
+    responses, feeds, wanted = read_poll(spark, data_dir)
+    models.build_models(warehouse, "sample")
+    loads.daily_price_load(warehouse, responses, feeds, wanted)
+    job = loaders.LandingWatcher(warehouse, scratch.new_folder(spark, "landing"), feeds, wanted)
+    return replay_as_files(job, read_table(spark, data_dir, "response_lines"), "line_id", lines="raw_line")
+
+
+FEED_WARNINGS_SQL = f"""
+WITH calls AS (
+    SELECT *, max(polled_at) FILTER (outcome IN ('loaded', 'too_long')) OVER (PARTITION BY token_symbol) AS last_good_at
+    FROM ({symbol_calls_sql()})
+)
+SELECT token_symbol, if(count(polled_at) = 0, any_value(outcome), 'failing') AS warning, last_good_at,
+       count(polled_at) AS failures, min(polled_at) AS failing_since
+FROM calls WHERE last_good_at IS NULL OR polled_at > last_good_at GROUP BY token_symbol, last_good_at
+"""
+
+
+def stream_feed_warnings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The warnings that a stream holds open for wanted symbols that have no feed or whose feed is failing."""
+    responses, feeds, wanted = read_poll(spark, data_dir)
+    job = followers.FeedWarnings(Warehouse.temporary(spark), scratch.new_folder(spark, "responses"), feeds, wanted)
+    return replay_as_files(job, responses, "polled_at")
+
+
 def stream_peg_health(spark: SparkSession, data_dir: str) -> DataFrame:
     """The health table that a stream builds by rating each price as it arrives."""
     return _replay_prices(spark, data_dir, followers.HealthFollower)

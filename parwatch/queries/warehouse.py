@@ -6,9 +6,12 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parwatch.functions.bands import zscore_status
+from parwatch.functions.clock import first_second_from
 from parwatch.functions.predicates import is_among, is_oversized
-from parwatch.operators import ingest, quality, snapshots
-from parwatch.plans import loads, maintenance, models
+from parwatch.operators import ingest, quality, rolling, snapshots
+from parwatch.operators.zscores import sample_zscore
+from parwatch.plans import freshness, loads, maintenance, models
 from parwatch.queries import responses
 from parwatch.queries.responses import read_poll
 from parwatch.queries.scores import (
@@ -20,6 +23,7 @@ from parwatch.queries.scores import (
     sample_zscores_sql,
     zscore_status_sql,
 )
+from parwatch.schemas import PRICE_COLUMNS
 from parwatch.sources import csv_exports, landing, scratch
 from parwatch.sources.inputs import read_table
 from parwatch.sources.warehouse import Warehouse
@@ -27,7 +31,11 @@ from parwatch.sources.warehouse import Warehouse
 # A fixed load time, so that running a query again gives the same rows.
 LOAD_TIME = datetime(2024, 3, 15)
 
+# The time from which archiving leaves every frame whole, unless another is given.
+ARCHIVE_CUTOFF = datetime(2024, 3, 1)
+
 _LOAD_TIME_SQL = f"TIMESTAMP '{LOAD_TIME}'"
+_CUTOFF_SQL = f"epoch(TIMESTAMP '{ARCHIVE_CUTOFF}')"
 
 
 def new_prices_sql(relation: str = "rounds") -> str:
@@ -39,7 +47,8 @@ def new_prices_sql(relation: str = "rounds") -> str:
 
 
 NEW_PRICES_SQL = new_prices_sql()
-LANDED_PRICES_SQL = new_prices_sql(f"(FROM ({responses.READ_LANDED_RESPONSES_SQL}) WHERE status = 'ok')")
+_LANDED_RESPONSES_SQL = f"(FROM ({responses.READ_LANDED_RESPONSES_SQL}) WHERE status = 'ok')"
+LANDED_PRICES_SQL = new_prices_sql(_LANDED_RESPONSES_SQL)
 
 _MARKED_ROWS_SQL = f"""
 SELECT timestamp, token, price, false AS is_new FROM prices
@@ -105,9 +114,37 @@ def daily_load_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.recorded(loads.LOAD_RECORDS).drop("load_id")
 
 
+def feed_accounts_sql(load_name: str, relation: str) -> str:
+    """The account that a load of some responses files."""
+    return f"""(
+    SELECT '{load_name}' AS load_name, token_symbol, outcome, count(polled_at) OVER own AS calls,
+           polled_at AS last_polled_at, error AS last_error
+    FROM ({responses.symbol_calls_sql(relation)})
+    WINDOW own AS (PARTITION BY token_symbol, outcome)
+    QUALIFY row_number() OVER (own ORDER BY polled_at DESC, error DESC) = 1
+    )"""
+
+
+LOAD_FEED_ACCOUNTS_SQL = f"""
+{feed_accounts_sql("rounds", "rounds")} UNION ALL {feed_accounts_sql("landing", _LANDED_RESPONSES_SQL)}
+"""
+
+
+def load_feed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the waiting responses and then the landed ones, and return the account that each load files per symbol."""
+    warehouse = Warehouse.temporary(spark)
+    waiting, feeds, wanted = read_poll(spark, data_dir)
+    landed = landing.readable_responses(landing.parse_response_lines(read_table(spark, data_dir, "response_lines")))
+    loads.load_responses(warehouse, waiting, feeds, wanted, load_id="rounds")
+    loads.load_responses(warehouse, landed, feeds, wanted, load_id="landing")
+    filed = warehouse.recorded(loads.FEED_ACCOUNTS)
+    return filed.select(F.col("load_id").alias("load_name"), *filed.drop("load_id").columns)
+
+
 ZSCORE_FRESHNESS_SQL = f"""
 SELECT {EVENT_DATE_SQL} AS event_date, count(*) AS raw_rows, count(*) FILTER (NOT is_new) AS scored_rows,
-       bool_or(is_new) AS is_stale
+       bool_or(timestamp // 86400 IN (SELECT timestamp // 86400 + unnest([0, 1]) FROM ({NEW_PRICES_SQL}))) IS TRUE
+       AS is_stale
 FROM ({_MARKED_ROWS_SQL}) GROUP BY 1
 """
 
@@ -117,7 +154,7 @@ def zscore_freshness(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = warehouse_with_history(spark, data_dir)
     models.build_models(warehouse, "sample")
     loads.load_responses(warehouse, *read_poll(spark, data_dir))
-    return models.zscore_freshness(warehouse)
+    return freshness.zscore_freshness(warehouse)
 
 
 LOAD_AND_REFRESH_SQL = sample_zscores_sql(DAILY_PRICE_LOAD_SQL)
@@ -190,6 +227,30 @@ def compact_price_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.raw.read().drop("load_id")
 
 
+ARCHIVE_PRICE_HISTORY_SQL = f"""
+SELECT timestamp, token, price, deviation_from_1, loaded_at,
+       if(timestamp < {_CUTOFF_SQL} - 86400, 'archive', 'live') AS tier,
+       if(timestamp < {_CUTOFF_SQL}, NULL, sample_zscore) AS zscore,
+       if(timestamp < {_CUTOFF_SQL}, NULL, {zscore_status_sql()}) AS zscore_status
+FROM ({frames_sql()})
+"""
+
+
+def archive_price_history(spark: SparkSession, data_dir: str, cutoff: datetime = ARCHIVE_CUTOFF) -> DataFrame:
+    """Archive the old readings, and return both tiers. Rows from the cut-off on are scored from the live tier alone."""
+    warehouse = warehouse_with_history(spark, data_dir)
+    maintenance.archive_history(warehouse, cutoff)
+    is_scored = F.isnull("timestamp") | (F.col("timestamp") >= first_second_from(cutoff))
+    scores = {"zscore": sample_zscore(), "zscore_status": zscore_status(sample_zscore())}
+    live = rolling.with_frames(warehouse.prices()).select(
+        *PRICE_COLUMNS,
+        F.lit("live").alias("tier"),
+        *(F.when(is_scored, score).alias(name) for name, score in scores.items()),
+    )
+    archived = warehouse.ensure_archive().read().select(*PRICE_COLUMNS, F.lit("archive").alias("tier"))
+    return live.unionByName(archived, allowMissingColumns=True)
+
+
 REFRESH_ZSCORES_INCREMENTAL_SQL = f"""
 SELECT *, {EVENT_DATE_SQL} AS event_date,
        coalesce(timestamp // 86400 IN (SELECT timestamp // 86400 + unnest([0, 1]) FROM ({ACCEPTED_SNAPSHOTS_SQL})),

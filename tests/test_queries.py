@@ -5,7 +5,9 @@ import re
 
 import pytest
 
+from parwatch.operators.snapshots import loaded_records
 from parwatch.queries import history, learning, reports, responses, scores, streams, warehouse
+from parwatch.sources.inputs import read_table
 from tests.compare import assert_same_rows, plan_of, run_sql
 
 STATEMENTS = {
@@ -39,6 +41,8 @@ STATEMENTS = {
     warehouse.merge_snapshots: warehouse.MERGE_SNAPSHOTS_SQL,
     warehouse.compact_price_history: warehouse.COMPACT_PRICE_HISTORY_SQL,
     warehouse.refresh_zscores_incremental: warehouse.REFRESH_ZSCORES_INCREMENTAL_SQL,
+    warehouse.load_feed_accounts: warehouse.LOAD_FEED_ACCOUNTS_SQL,
+    warehouse.archive_price_history: warehouse.ARCHIVE_PRICE_HISTORY_SQL,
     warehouse.table_stats: warehouse.TABLE_STATS_SQL,
     warehouse.price_quality_audit: warehouse.PRICE_QUALITY_AUDIT_SQL,
     warehouse.reconcile_price_sources: warehouse.RECONCILE_PRICE_SOURCES_SQL,
@@ -63,6 +67,8 @@ STATEMENTS = {
     history.polling_gaps: history.POLLING_GAPS_SQL,
     history.depeg_episodes: history.DEPEG_EPISODES_SQL,
     history.time_in_status_daily: history.TIME_IN_STATUS_DAILY_SQL,
+    history.depeg_recovery_curve: history.DEPEG_RECOVERY_CURVE_SQL,
+    history.zscore_alarm_backtest: history.ZSCORE_ALARM_BACKTEST_SQL,
     history.hourly_candles: history.HOURLY_CANDLES_SQL,
     history.aligned_price_grid: history.ALIGNED_PRICE_GRID_SQL,
     history.spread_to_benchmark: history.SPREAD_TO_BENCHMARK_SQL,
@@ -73,6 +79,8 @@ STATEMENTS = {
     learning.status_transition_model: learning.STATUS_TRANSITION_MODEL_SQL,
     learning.sigma_clipped_baseline: learning.SIGMA_CLIPPED_BASELINE_SQL,
     streams.continuous_load_and_refresh: warehouse.LOAD_AND_REFRESH_SQL,
+    streams.continuous_landed_load: streams.CONTINUOUS_LANDED_LOAD_SQL,
+    streams.stream_feed_warnings: streams.FEED_WARNINGS_SQL,
     streams.stream_peg_health: scores.PEG_HEALTH_SQL,
     streams.stream_refresh_zscores: scores.PEG_ZSCORE_SQL,
     streams.stream_zscores: streams.LIVE_ZSCORES_SQL,
@@ -148,3 +156,10 @@ def test_load_report_lists_exactly_the_loaded_rows(spark, odd_dir):
         assert report.tokens_loaded == len({row[0] for row in loaded})
         fields = ("token", "price", "deviation_from_1")
         assert json.loads(report.records_json) == [dict(zip(fields, row, strict=True)) for row in loaded]
+
+
+def test_loaded_records_are_those_of_the_load_report(spark, odd_dir):
+    listed = responses.load_report(spark, odd_dir).collect()
+    expected = [(row.batch_id, *record.values()) for row in listed for record in json.loads(row.records_json)]
+    rows = loaded_records(read_table(spark, odd_dir, "snapshots")).collect()
+    assert sorted((row.batch_id, *json.loads(row.record_json).values()) for row in rows) == sorted(expected)

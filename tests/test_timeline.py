@@ -6,7 +6,7 @@ from datetime import date
 import pytest
 
 from parwatch.config import DAY, GROUP_LIMIT_SETTING, HOUR
-from parwatch.operators import market, quality, smoothing, timeline
+from parwatch.operators import depegs, market, quality, smoothing, timeline
 from parwatch.session import overridden
 from tests.rows import INCOMPLETE, T0, prices, tuples
 
@@ -67,6 +67,43 @@ def test_a_tick_fades_by_half_each_half_life_however_long_the_history(spark, pau
     assert [value for row in smoothed for value in row[1:]] == pytest.approx(expected, abs=1e-9)
 
 
+@pytest.mark.parametrize("group_limit", ["1000", "0"], ids=["usual", "general"])
+def test_a_tick_still_counts_after_two_months_of_silence(spark, group_limit):
+    cases = {f"{price}/{days}": (price, days) for price in (0.5, 100.0) for days in range(50, 71, 5)}
+    rows = [(token, T0 - days * DAY, price) for token, (price, days) in cases.items()]
+    with overridden(spark, {GROUP_LIMIT_SETTING: group_limit}):
+        smoothed = smoothing.ewma_deviation(prices(spark, rows + [(token, T0, 1.0) for token in cases]))
+    found = dict(tuples(smoothed.where(f"timestamp = {T0}"), "token", "ewma_stddev"))
+    assert found == pytest.approx({token: abs(price - 1) * 0.5 ** (days / 2) for token, (price, days) in cases.items()})
+
+
+def test_unended_episodes_are_at_risk_only_while_they_are_watched(spark):
+    ticks = {"A": [(0, 0.9), (10, 1.0), (20, 0.9), (20 + 3 * DAY, 1.0)], "B": [(0, 0.9), (10, 0.9)], "C": [(0, 0.9)]}
+    rows = [(token, T0 + second, price) for token, own in ticks.items() for second, price in own]
+    assert tuples(depegs.recovery_curve(prices(spark, rows * 2 + INCOMPLETE))) == [
+        (None, 0, 4, 0, 1, 1.0),
+        (None, 10, 3, 1, 1, pytest.approx(2 / 3)),
+        (None, 3 * DAY, 1, 1, 0, 0.0),
+        ("A", 10, 2, 1, 0, pytest.approx(0.5)),
+        ("A", 3 * DAY, 1, 1, 0, 0.0),
+        ("B", 10, 1, 0, 1, 1.0),
+        ("C", 0, 1, 0, 1, 1.0),
+    ]
+
+
+def test_an_alarm_announces_onsets_up_to_the_horizon_itself(spark):
+    # After five flat ticks, the two at 1.004 score the root of 5 and of 2.5. Later ones are dwarfed by the depeg.
+    calm = [(second, 1.0) for second in range(5)] + [(10, 1.004), (20, 1.004)]
+    ticks = [*calm, (110, 0.5), (111, 0.5), (112, 1.0), (120, 0.5), (121, 1.0), (122, 0.5)]
+    rows = [("A", T0 - 50 + second, price) for second, price in ticks] + [("SUNK", T0, 0.5), ("A", T0 + 62, 0.9)]
+    assert tuples(depegs.alarm_backtest(prices(spark, rows + INCOMPLETE), horizon=100)) == [
+        ("A", 1.0, 2, 2, 3, 2, 100.0),
+        ("A", 2.0, 1, 1, 3, 1, 100.0),
+        ("SUNK", 1.0, 0, 0, 0, 0, None),
+        ("SUNK", 2.0, 0, 0, 0, 0, None),
+    ]
+
+
 def test_a_delivery_is_stored_if_any_price_of_its_second_agrees(spark):
     stored = prices(spark, [("A", T0, price) for price in (0.9, 1.0, 1.0, 1.1)] + [("A", T0 + 1, None)])
     delivered = prices(spark, [("A", T0, 1.0 + 5e-13), ("A", T0, 1.0 + 5e-12), ("A", T0 + 1, 1.0), ("A", T0 + 2, 1.0)])
