@@ -33,21 +33,27 @@ def spark(tmp_path_factory):
     return session
 
 
+def tables_of_size(name: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1", pytrace=False)
+    return f"{os.environ['TEST_DATA_DIR']}/{name}"
+
+
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+    return tables_of_size("sf0.01")
 
 
 @pytest.fixture(scope="session")
 def large_dir() -> str:
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+    return tables_of_size("sf0.1")
 
 
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     """The smallest sample tables, with hand-made odd rows added."""
     folder = tmp_path_factory.mktemp("odd")
-    odd_tables.write(f"{os.environ['TEST_DATA_DIR']}/sf0.001", folder)
+    odd_tables.write(tables_of_size("sf0.001"), folder)
     return str(folder)
 
 
