@@ -7,7 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -19,12 +19,21 @@ Kernel = Callable[[pa.Array], pa.Array]
 SLICE_BYTES = 2**20
 MEMO_BYTES = 96 * 2**20
 
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+_BATCH_BYTES = 4 * SLICE_BYTES
 _ENTRY_BYTES = 140
 _BYTES_PER_CHARACTER = 5
 
 
 def map_values(values: Column, make_kernel: Callable[[], Kernel], result_type: str) -> Column:
-    """One result per text or array. Each task makes one kernel and feeds it its values in ``slices``."""
+    """One result per text or array. Each task makes one kernel and feeds it its values in ``slices``.
+
+    Unless the session has chosen a size for Arrow batches, it is given a small one: a batch is held several times
+    over, outside the executor's heap.
+    """
+    settings = SparkSession.active().conf
+    if settings.get(_BATCH_BYTES_SETTING, None) is None:
+        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
 
     @F.arrow_udf(result_type)
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
