@@ -12,7 +12,7 @@ A shingle is known by its 64-bit hash.
 """
 
 from collections.abc import Iterator
-from contextlib import ExitStack, contextmanager
+from contextlib import AbstractContextManager, ExitStack, contextmanager
 from functools import partial
 
 import numpy as np
@@ -93,11 +93,12 @@ def _components(located: DataFrame, width: int, percent: int, cell_nodes: int) -
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("width must be at least 1, and percent between 1 and 100")
     with _sketched(located, width, percent) as (members, probes), _dealt(probes, members, cell_nodes) as cells:
-        entries = probes.join(cells, "node").select("key", "node", "cell")
+        parties = probes.join(cells, "node").groupBy("key", "cell").agg(_party().alias("guest")).drop("cell")
+        meetings = attach(parties, parties.groupBy("key").agg(F.min("guest").alias("host")), ["key"])
         wanted = Sieve(cells, "locator").passed(located).select("locator", "text").dropDuplicates(["locator"])
         texts = wanted.join(cells, "locator").select("node", F.make_valid_utf8("text").alias("text"))
-        with scratch.staged(entries, "entries") as entries, scratch.staged(texts, "texts") as texts:
-            stars = _linked(entries, texts, width, percent)
+        with scratch.staged(meetings, "meetings") as meetings, scratch.staged(texts, "texts") as texts:
+            stars = _linked(meetings, texts, width, percent)
     placed = _with_component(members, stars)
     precedence = F.struct(F.isnull("locator.id").alias("is_nameless"), "locator.*")
     components = placed.groupBy("component").agg(F.min(precedence).alias("least"), F.count("*").alias("component_size"))
@@ -119,8 +120,7 @@ def _sketched(located: DataFrame, width: int, percent: int) -> Iterator[tuple[Da
             shared = stack.enter_context(scratch.staged(shared, "shared"))
         needed = _without_spares(shared, _per_band(nodes, "spares", n_bands))
         needed = stack.enter_context(scratch.staged(needed, "needed"))
-        buckets = needed.groupBy("key").agg(F.min("node").alias("least"), F.count("*").alias("size")).where("size > 1")
-        yield members, stack.enter_context(scratch.staged(attach(needed, buckets.drop("size"), ["key"]), "probes"))
+        yield members, stack.enter_context(scratch.staged(attach(needed, _telling_keys(needed), ["key"]), "probes"))
 
 
 def _sketch_texts(width: int, percent: int, texts: pa.Array) -> pa.Array:
@@ -155,7 +155,14 @@ def _without_spares(shared: DataFrame, sketches: DataFrame) -> DataFrame:
     return counted.withColumn("rank", F.row_number().over(commonest_first)).where("rank > spares").select("key", "node")
 
 
-def _dealt(probes: DataFrame, members: DataFrame, cell_nodes: int):
+def _telling_keys(needed: DataFrame) -> DataFrame:
+    """One ``key`` for each set of two or more nodes that share any, with the ``least`` of them."""
+    company = F.min("node").alias("least"), F.count("*").alias("size"), F.bit_xor(F.xxhash64("node")).alias("nodes")
+    buckets = needed.groupBy("key").agg(*company).where("size > 1")
+    return buckets.groupBy("least", "nodes").agg(F.min("key").alias("key")).drop("nodes")
+
+
+def _dealt(probes: DataFrame, members: DataFrame, cell_nodes: int) -> AbstractContextManager[DataFrame]:
     """Stage each probing node's ``locator`` and ``cell``. Nodes go by the least node that they share a key with."""
     weight = F.greatest(F.col("n_shingles") / CELL_SHINGLES, F.lit(1 / cell_nodes)).alias("weight")
     nodes = members.where("serial = node").select("node", "locator", weight)
@@ -165,8 +172,8 @@ def _dealt(probes: DataFrame, members: DataFrame, cell_nodes: int):
     return scratch.staged(attach(anchored, crowds, ["anchor"]).select("node", "locator", cell), "cells")
 
 
-def _linked(entries: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
-    """A link from each linked ``node`` to the least node of its component."""
+def _linked(first_meetings: DataFrame, texts: DataFrame, width: int, percent: int) -> DataFrame:
+    """A link from each linked ``node`` to the least of its component. Per key, all cells first meet the least."""
 
     def compare(tile: pa.Table) -> pa.Table:
         before = tile["component"].to_numpy()
@@ -180,14 +187,10 @@ def _linked(entries: DataFrame, texts: DataFrame, width: int, percent: int) -> D
         seats = meetings.groupBy(tile).agg(everyone.alias("nodes")).select("tile", F.explode("nodes").alias("node"))
         return seats.join(labelled_texts, "node").groupBy("tile").applyInArrow(compare, "node BIGINT, other BIGINT")
 
-    parties = entries.groupBy("key", "cell").agg(_party().alias("guest"))
-    hosts = parties.groupBy("key").agg(F.min("guest").alias("host"))
-    links = verified(attach(parties, hosts, ["key"]), texts.withColumn("component", F.col("node")))
-    stars = connected_components(links)
-
-    host_cells = entries.groupBy("key").agg(F.min("cell").alias("host_cell"))
-    guests = _with_component(attach(entries, host_cells, ["key"]).where("cell <> host_cell"), stars)
-    with scratch.staged(guests, "guests") as guests:
+    stars = connected_components(verified(first_meetings, texts.withColumn("component", F.col("node"))))
+    visits = first_meetings.where("guest.cell <> host.cell")
+    guests = visits.select("key", "guest.cell", F.explode("guest.nodes").alias("node"))
+    with scratch.staged(_with_component(guests, stars), "guests") as guests:
         links = scratch.materialize(verified(_open_meetings(guests), _with_component(texts, stars)), "links")
     return stars if links.isEmpty() else connected_components(stars.unionByName(links))
 
