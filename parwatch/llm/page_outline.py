@@ -28,6 +28,8 @@ _FURNITURE_WORDS = {
     *"navbar navigation newsletter notice pagination popup promo related replies search share sidebar social".split(),
     *"sponsor sponsored subscribe".split(),
 }
+# Words that make a header that of the article and not of the site.
+_ARTICLE_WORDS = {"article", "entry", "post", "story"}
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -40,6 +42,8 @@ _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?"
 _TELLING_ATTRIBUTE = re.compile("class|hidden|id|itemprop|role|style", re.IGNORECASE)
 _NAME_PART = re.compile("[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _DIGITS = re.compile("[0-9]+")
+# Eight digits are enough to tell a character from none, and Python refuses to read thousands.
+_LONG_REFERENCE = re.compile("&#0*([0-9]{8})[0-9]*")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none", re.IGNORECASE)
 
 
@@ -88,7 +92,7 @@ class Outline:
         self._assign_roles()
 
     def _add_text(self, text: str) -> None:
-        self._pieces.append(unescape(text))
+        self._pieces.append(unescape(_LONG_REFERENCE.sub(r"&#\1", text) if "&#" in text else text))
         if self._open["a"]:
             self._link_chars += len(text)
 
@@ -182,6 +186,7 @@ def _describe(tag: str, attribute_text: str) -> tuple[str, bool, bool]:
     naming = ("class", "role") if tag in _HEADINGS or tag not in _BLOCKS else ("class", "id", "role")
     names = " ".join(attributes.get(name, "") for name in naming)
     is_hidden = "hidden" in attributes or _HIDING_STYLE.search(attributes.get("style", "")) is not None
-    says_furniture |= is_hidden or not _FURNITURE_WORDS.isdisjoint(map(str.lower, _NAME_PART.findall(names)))
+    words = set(map(str.lower, _NAME_PART.findall(names)))
+    says_furniture |= is_hidden or bool(_FURNITURE_WORDS & (words - {"header"} if words & _ARTICLE_WORDS else words))
     says_article |= attributes.get("role") in ("article", "main") or attributes.get("itemprop") == "articleBody"
     return _DIGITS.sub("", names.split()[0]) if names.strip() else "", says_furniture, says_article

@@ -81,6 +81,8 @@ def test_a_site_of_nothing_but_copies_keeps_its_text(spark):
         ("<table><tr><td class=nav>gone<td>stays<tr><td>also</table>", ["stays", "also"]),
         ("<form><h1>Whole page</h1>in a form</form><div style='display: none'>gone</div>", ["Whole page", "in a form"]),
         ("<div hidden>gone</div><pre>x = 1 <span class=comment># stays</span></pre>", ["x = 1 # stays"]),
+        ("<div class=site-header><h1>gone</h1></div><div class=postHeader>stays</div>too", ["stays", "too"]),
+        pytest.param(f"&#{'0' * 5000}65;&#{'9' * 5000};", ["A\ufffd"], id="long references"),
         ("<article><h2>Teaser</h2></article><article><h1>Main</h1></article>", ["Main"]),
     ],
 )
