@@ -12,6 +12,7 @@ The tree is held as rows and built by aggregation, so a host may have any number
 containers share a *layout*, which is pruned once.
 """
 
+import math
 from collections import defaultdict
 from collections.abc import Callable
 from functools import partial
@@ -30,6 +31,8 @@ from parwatch.sources import scratch
 MIN_IMPORTANCE = 0.6
 # The pages that must have a node before repetition in it counts.
 MIN_PAGES = 3
+# A block of text on so many pages says nothing, however large the site is.
+STOCK_PAGES = 16
 
 # The weight of a node's presentation is 1 minus this to the power of its number of styles.
 _ATTENUATION = 0.9
@@ -106,7 +109,8 @@ def _style_tree(features: DataFrame, min_pages: int) -> DataFrame:
     """Each ``node``'s ``presentation`` and ``content`` importance from 0 to 1, and its mean ``chars`` per page.
 
     With m pages, a feature that is on n of them has the relative information log(m / n) / log(m). The mean of that
-    over styles, or over characters, is their entropy relative to log(m). Link text carries no information.
+    over styles, or over characters, is their entropy relative to log(m). For text, both counts end at ``STOCK_PAGES``,
+    or else a large site's pool of stock phrases would pass for variety. Link text carries no information.
     """
     tallies = features.groupBy("node", "feature").agg(
         F.count("*").alias("n"), F.sum("chars").alias("chars"), F.sum("plain_chars").alias("plain_chars")
@@ -114,11 +118,12 @@ def _style_tree(features: DataFrame, min_pages: int) -> DataFrame:
     as_style = F.when(F.col("chars") == 0, F.col("n"))
     m = F.sum(as_style)
 
-    def information(weight: Column) -> Column:
-        return F.sum(weight) - F.try_divide(F.sum(weight * F.log("n")), F.log(m))
+    def information(weight: Column, most_pages: float = math.inf) -> Column:
+        log_n, log_m = (F.log(F.least(pages, F.lit(most_pages))) for pages in (F.col("n"), m))
+        return F.sum(weight) - F.try_divide(F.sum(weight * log_n), log_m)
 
     presentation = F.when(m >= min_pages, (1 - _ATTENUATION ** F.count(as_style)) * information(as_style) / m)
-    informative_chars = F.when(m >= min_pages, information(F.col("plain_chars")))
+    informative_chars = F.when(m >= min_pages, information(F.col("plain_chars"), STOCK_PAGES))
     content = F.try_divide(F.coalesce(informative_chars, F.sum("plain_chars")), F.sum("chars"))
     # Rounded, so that the order of a sum cannot tip a node over the threshold.
     return tallies.groupBy("node").agg(
