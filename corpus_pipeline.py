@@ -5,6 +5,8 @@ Parquet and read back as the next stage's ``docs``, so a lost executor costs onl
 stages but the last return the columns that they were given, and an empty table gives an empty table.
 """
 
+from contextlib import ExitStack
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -64,6 +66,10 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the ``STAGES`` to the folder's documents, and return the last one's result."""
     docs = corpus.read_corpus_table(spark, sf_dir, "documents")
-    for name, stage in STAGES:
-        docs = scratch.materialize(stage(spark, docs, sf_dir), name)
-    return docs
+    *earlier_stages, (last_name, last_stage) = STAGES
+    with ExitStack() as written:
+        for name, stage in earlier_stages:
+            # The table before is given up once this one is written, so at most two copies of the corpus exist.
+            with written.pop_all():
+                docs = written.enter_context(scratch.staged(stage(spark, docs, sf_dir), name))
+        return scratch.materialize(last_stage(spark, docs, sf_dir), last_name)
