@@ -6,7 +6,8 @@ word with the gaps on both sides: in longer ones, the few bytes that an insult s
 around it. The score is a calibrated function of the passages with the most hits, so no amount of clean text dilutes it.
 """
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import asdict, dataclass
 from functools import partial
 from itertools import pairwise
 
@@ -18,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parwatch.llm import sampling
-from parwatch.llm.batches import Memo, Words, map_texts, split_words
+from parwatch.llm.batches import Memo, Words, map_texts, slices, split_words
 from parwatch.llm.columns import packed, unpacked
 from parwatch.operators.skew import attach
 from parwatch.sources import scratch
@@ -51,6 +52,7 @@ _FOLDS = 4
 _RIDGE = 0.1
 _NEWTON_STEPS = 50
 
+_MODEL = "dictionaries ARRAY<BINARY>, threshold DOUBLE, weights ARRAY<DOUBLE>"
 _ASCII_SIGNS_TO_BLANKS = bytes(byte if byte > 0x7F or chr(byte).isalpha() else 0x20 for byte in range(256))
 
 
@@ -71,7 +73,7 @@ def fit_toxicity(
     sample_rows: int = SAMPLE_ROWS,
     sample_bytes: int = SAMPLE_BYTES,
 ) -> ToxicityModel:
-    """Train on at most ``sample_rows`` whole texts, of ``sample_bytes`` together, from each class.
+    """Train on at most ``sample_rows`` whole texts, of ``sample_bytes`` together, from each class, in one task.
 
     ``labels`` has ``doc_id`` and ``toxic`` (0 or 1); rows with a null in either are ignored. Equal texts count once,
     as toxic if at least half of their labels say so. Without examples of both classes, every text scores near 0.
@@ -88,10 +90,16 @@ def fit_toxicity(
         }
     if len(set(label_of.values())) < 2:
         return _UNTRAINED
-    sample = sampling.drawn_texts(docs, text, label_of).toArrow().sort_by("draw")
-    is_toxic = np.array([label_of[draw] for draw in sample["draw"].to_pylist()])
     toxic_share = class_sizes[True] / sum(class_sizes.values())
-    return _Training(sample["text"].combine_chunks(), is_toxic, toxic_share).fit()
+
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sample = pa.Table.from_batches(batches).sort_by("draw")
+        is_toxic = np.array([label_of[draw] for draw in sample["draw"].to_pylist()])
+        model = _Training(sample["text"].combine_chunks(), is_toxic, toxic_share).fit()
+        yield pa.RecordBatch.from_pylist([asdict(model)])
+
+    (fitted,) = sampling.drawn_texts(docs, text, label_of).coalesce(1).mapInArrow(fit, _MODEL).collect()
+    return ToxicityModel(tuple(map(bytes, fitted.dictionaries)), fitted.threshold, np.array(fitted.weights))
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text: str = "text", cutoff: float = TOXIC_SCORE) -> DataFrame:
@@ -128,14 +136,16 @@ class _Training:
     """Fits a model to a sample. Thresholds are calibrated on texts that the dictionaries at hand have not seen."""
 
     def __init__(self, texts: pa.Array, is_toxic: np.ndarray, toxic_share: float):
-        words = _plain_words(texts)
-        indexes = [words.index[start:end] for start, end in pairwise(words.offsets)]
+        numbers, indexes = {}, []
+        for words in map(_plain_words, slices(texts)):
+            index = np.array([numbers.setdefault(word, len(numbers)) for word in words.distinct], np.int32)[words.index]
+            indexes += [index[start:end] for start, end in pairwise(words.offsets)]
         # Near copies would pass for independent evidence. They mostly share the least hash of their word triples.
         families = {(is_toxic[n], _least_triple(index)): n for n, index in enumerate(indexes)}
         self._texts = [indexes[n] for n in families.values()]
         self._is_toxic, self._toxic_share = is_toxic[list(families.values())], toxic_share
-        self._words = words.distinct
-        spelled = pa.array(words.distinct, pa.binary())
+        self._words = np.array(list(numbers), object)
+        spelled = pa.array(self._words, pa.binary())
         stems = [pc.binary_slice(spelled, 0, size).dictionary_encode().indices.to_numpy() for size in _STEM_BYTES]
         self._groupings = [np.arange(len(spelled)), *stems]
 
