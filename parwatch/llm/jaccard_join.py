@@ -181,20 +181,25 @@ def _linked(first_meetings: DataFrame, texts: DataFrame, width: int, percent: in
         components, first = np.unique(before, return_index=True)
         return pa.table({"node": components, "other": after[first]}).filter(components != after[first])
 
-    def verified(meetings: DataFrame, labelled_texts: DataFrame) -> DataFrame:
-        everyone = F.array_distinct(F.flatten(F.concat(F.collect_set("host.nodes"), F.collect_set("guest.nodes"))))
-        tile = F.array(F.least("host.cell", "guest.cell"), F.greatest("host.cell", "guest.cell")).alias("tile")
-        seats = meetings.groupBy(tile).agg(everyone.alias("nodes")).select("tile", F.explode("nodes").alias("node"))
-        return seats.join(labelled_texts, "node").groupBy("tile").applyInArrow(compare, "node BIGINT, other BIGINT")
+    def verified(seats: DataFrame, needed_texts: DataFrame) -> DataFrame:
+        return seats.join(needed_texts, "node").groupBy("tile").applyInArrow(compare, "node BIGINT, other BIGINT")
 
-    stars = connected_components(verified(first_meetings, texts.withColumn("component", F.col("node"))))
+    stars = connected_components(verified(_seats(first_meetings).withColumn("component", F.col("node")), texts))
     visits = first_meetings.where("guest.cell <> host.cell")
     guests = visits.select("key", "guest.cell", F.explode("guest.nodes").alias("node"))
     with scratch.staged(_with_component(guests, stars), "guests") as guests:
-        links = scratch.materialize(verified(_open_meetings(guests), _with_component(texts, stars)), "links")
+        seats = scratch.materialize(_with_component(_seats(_open_meetings(guests)), stars), "seats")
+    links = scratch.materialize(verified(seats, Sieve(seats, "node").passed(texts)), "links")
     return stars if links.isEmpty() else connected_components(stars.unionByName(links))
 
 
+def _seats(meetings: DataFrame) -> DataFrame:
+    """Each ``tile``, which is a pair of cells, with each ``node`` that takes part in a meeting of the two."""
+    everyone = F.array_distinct(F.flatten(F.concat(F.collect_set("host.nodes"), F.collect_set("guest.nodes"))))
+    tile = F.array(F.least("host.cell", "guest.cell"), F.greatest("host.cell", "guest.cell")).alias("tile")
+    return meetings.groupBy(tile).agg(everyone.alias("nodes")).select("tile", F.explode("nodes").alias("node"))
+
+
 def _open_meetings(guests: DataFrame) -> DataFrame:
     """Per key, the nodes outside its largest component meet the nodes of each other cell."""
     sizes = guests.groupBy("key", "component").count()
