@@ -47,7 +47,7 @@ _MIN_EVIDENCE = 7
 _PASSAGE_WINDOWS = (50, 400)
 _THRESHOLDS = np.arange(0.1, 0.8, 0.1)
 # A hit counts in proportion to its gain above the threshold, and fully from this much on.
-_FULL_HIT = 0.4
+_FULL_HIT = 0.2
 _FOLDS = 4
 _RIDGE = 0.1
 _NEWTON_STEPS = 50

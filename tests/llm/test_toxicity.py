@@ -53,6 +53,10 @@ def test_neither_length_nor_case_nor_signs_hide_a_passage(spark, model):
     assert buried >= alone == shouted >= 0.7 > without
 
 
+def test_a_short_insult_counts_like_a_long_one(spark, model):
+    assert min(scores(spark, model, "zork, zork, zork", "quibbler, quibbler, quibbler")) >= 0.7
+
+
 def test_the_model_does_not_depend_on_partitioning(spark, model):
     docs, labels = training_tables(spark)
     again = fit_toxicity(texts.with_clashes(docs.repartition(5)), labels.repartition(2))
