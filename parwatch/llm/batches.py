@@ -1,5 +1,6 @@
 """Running Python over texts inside tasks, in memory that does not grow with the task."""
 
+import gc
 from collections.abc import Callable, Hashable, Iterable, Iterator, Mapping
 from itertools import pairwise
 from typing import NamedTuple
@@ -13,33 +14,30 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
 
 from parwatch.llm.columns import whole_text
+from parwatch.llm.settings import suit_long_texts
 
 Kernel = Callable[[pa.Array], pa.Array]
 
 SLICE_BYTES = 2**20
 MEMO_BYTES = 96 * 2**20
 
-_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
-_BATCH_BYTES = 4 * SLICE_BYTES
 _ENTRY_BYTES = 140
 _BYTES_PER_CHARACTER = 5
 
 
 def map_values(values: Column, make_kernel: Callable[[], Kernel], result_type: str) -> Column:
-    """One result per text or array. Each task makes one kernel and feeds it its values in ``slices``.
-
-    Unless the session has chosen a size for Arrow batches, it is given a small one: a batch is held several times
-    over, outside the executor's heap.
-    """
-    settings = SparkSession.active().conf
-    if settings.get(_BATCH_BYTES_SETTING, None) is None:
-        settings.set(_BATCH_BYTES_SETTING, _BATCH_BYTES)
+    """One result per text or array. Each task makes one kernel and feeds it its values in ``slices``."""
+    suit_long_texts(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def in_slices(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         kernel = make_kernel()
         for batch in batches:
             yield from map(kernel, slices(batch))
+        # The worker lives on, and would keep the kernel's memo and Arrow's buffers beside those of the next task.
+        del kernel
+        gc.collect()
+        pa.default_memory_pool().release_unused()
 
     return in_slices(values)
 

@@ -6,6 +6,7 @@ from pathlib import Path
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parwatch.llm.settings import suit_long_texts
 from parwatch.llm.toxicity import ToxicityModel, fit_toxicity
 from parwatch.llm.vocabulary import Vocabulary, read_vocabulary
 from parwatch.sources.inputs import table_path
@@ -29,6 +30,7 @@ STARTING_WEIGHT = 2.0
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """The known columns of ``<data_dir>/<name>.parquet``."""
+    suit_long_texts(spark)
     return spark.read.parquet(table_path(data_dir, name)).select(*TABLE_COLUMNS[name])
 
 
