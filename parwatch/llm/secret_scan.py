@@ -19,7 +19,7 @@ from parwatch.llm import sampling
 from parwatch.llm.batches import map_texts
 from parwatch.llm.columns import packed, unpacked
 
-# The kinds of secret that have a pattern: its group ``value`` is the secret, if it has at least so many characters.
+# The kinds of secret that have a pattern. A match counts if its group ``value`` has at least so many characters.
 PATTERNS = {
     "assign": (r"""(?ai)(password|passwd|secret|token|api_?key)["']? *[:=] *["']?(?P<value>[A-Za-z0-9+/_.=-]+)""", 8),
     "access": (r"(?P<value>AKIA[A-Z0-9]+)", 16),
@@ -50,7 +50,7 @@ _KEY_ALPHABETS = (
     string.ascii_letters + string.digits + "-_",
 )
 _CLASS_SHARE = 0.5
-_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64()})
+_SPAN = pa.struct({"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "value_start": pa.int64()})
 
 
 def labelled_samples(
@@ -97,12 +97,13 @@ def find_secrets(
 ) -> DataFrame:
     """Add ``secrets``: each one's ``kind``, ``start`` and ``end`` in code points from 0, the end being exclusive.
 
-    They are ordered by start, then by kind as in ``PATTERNS``. Each pattern is matched from the left without overlap,
-    and the models add the random runs that no pattern has touched. Rows are scanned independently, and a null or
-    empty text has no secrets.
+    A span is a whole match, so that of an assignment begins with its name; ``value_start`` says from where on it has
+    to be masked. Spans are ordered by start, then by kind as in ``PATTERNS``. Each pattern is matched from the left
+    without overlap, and the models add the random runs that touch no matched value. Rows are scanned independently,
+    and a null or empty text has no secrets.
     """
     scanner = partial(_Scanner, log_ratios, min_run, min_log_ratio)
-    secrets = map_texts(text, scanner, "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT>>")
+    secrets = map_texts(text, scanner, "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, value_start: BIGINT>>")
     return unpacked(packed(docs, secrets=secrets), "secrets")
 
 
@@ -117,20 +118,20 @@ class _Scanner:
     def __call__(self, texts: pa.Array) -> pa.Array:
         return pa.array([self._scan(text) for text in texts.to_pylist()], pa.list_(_SPAN))
 
-    def _scan(self, text: str) -> list[tuple[str, int, int]]:
+    def _scan(self, text: str) -> list[tuple[str, int, int, int]]:
         spans = [
-            (kind, *match.span("value"))
+            (kind, *match.span(), match.start("value"))
             for kind, pattern, shortest in self._patterns
             for match in pattern.finditer(text)
             if len(match["value"]) >= shortest
         ]
-        spans.sort(key=_start)
-        starts, reaches = list(map(_start, spans)), list(accumulate((end for _, _, end in spans), max, initial=0))
+        values = sorted((value_start, end) for _, _, end, value_start in spans)
+        starts, reaches = [start for start, _ in values], list(accumulate((end for _, end in values), max, initial=0))
         for run in self._runs.finditer(text):
             is_untouched = reaches[bisect_left(starts, run.end())] <= run.start()
             if is_untouched and self._best_log_ratio(run[0]) >= self._min_log_ratio:
-                spans.append((RANDOM_KIND, *run.span()))
-        return sorted(spans, key=_start)
+                spans.append((RANDOM_KIND, *run.span(), run.start()))
+        return sorted(spans, key=lambda span: span[1])
 
     def _best_log_ratio(self, run: str) -> float:
         """The ratio of the stretch that looks most random, so that a long path cannot hide the key in it.
@@ -146,10 +147,6 @@ class _Scanner:
         return (totals - np.minimum.accumulate(totals)).max()
 
 
-def _start(span: tuple[str, int, int]) -> int:
-    return span[1]
-
-
 def _step_chances(counts: np.ndarray) -> np.ndarray:
     """The chance of each character after each other. A share goes by their classes, for words that were never seen."""
     member_of = np.array([[character in members for members in _CLASSES] for character in _KEY_CHARACTERS], float)

@@ -72,7 +72,7 @@ def test_secret_spans(spark, large_dir):
     stored, rows = column(large_dir, "documents", "text"), queries.secret_spans(spark, large_dir).collect()
     for row in rows:
         base = sorted(
-            (match.start(group), rank, f"{kind}:{match.start(group)}:{match.end(group)}")
+            (match.start(), rank, f"{kind}:{match.start()}:{match.end()}")
             for rank, (kind, pattern, group, shortest) in enumerate(kinds)
             for match in re.finditer(pattern, stored[row.doc_id])
             if len(match[group]) >= shortest

@@ -24,23 +24,31 @@ def log_ratios(spark):
 
 def spans(spark, log_ratios, *scanned: str) -> list[list[tuple]]:
     rows = find_secrets(texts.documents(spark, enumerate(scanned)), log_ratios).orderBy("doc_id").collect()
-    return [list(map(tuple, row.secrets)) for row in rows]
+    return [[(secret.kind, secret.start, secret.end) for secret in row.secrets] for row in rows]
 
 
 def test_patterns_with_their_lengths_order_and_code_point_offsets(spark, log_ratios):
     cases = {
-        '🙂é API_Key" : \'abcdefgh\'': [("assign", 15, 23)],
+        '🙂é API_Key" : \'abcdefgh\'': [("assign", 3, 23)],
         "password=abcdefg": [],
         "token=secret = abcdefgh": [],
         "ſecret=abcdefgh to\u212aen=abcdefgh": [],
         "passwd\t=abcdefgh": [],
-        f"token={HEX}": [("assign", 6, 38), ("hex", 6, 38)],
+        f"token={HEX}": [("assign", 0, 38), ("hex", 6, 38)],
         f"{HEX[1:]} x{HEX}g": [("hex", 33, 65)],
-        "AKIA" + "A" * 11 + " apikey:AKIA" + "B" * 12: [("assign", 23, 39), ("access", 23, 39)],
+        "AKIA" + "A" * 11 + " apikey:AKIA" + "B" * 12: [("assign", 16, 39), ("access", 23, 39)],
     }
     assert spans(spark, log_ratios, *cases) == list(cases.values())
 
 
+def test_the_value_to_mask_leaves_out_the_name(spark, log_ratios):
+    key = "q7Zk2Xv9Lw4Rb8Nc1Jd6Hf3T"
+    text = f"🙂 password = 'abcdefgh' and token={key} but {key} or {HEX}"
+    secrets = find_secrets(texts.documents(spark, [(1, text)]), log_ratios).first().secrets
+    values = [(secret.kind, text[secret.value_start : secret.end]) for secret in secrets]
+    assert values == [("assign", "abcdefgh"), ("assign", key), ("random", key), ("hex", HEX)]
+
+
 def test_the_models_tell_unseen_keys_from_identifiers(spark, log_ratios):
     chance, alphanumerics = random.Random(1), string.ascii_letters + string.digits
     alphabets = alphanumerics, alphanumerics + "+/", "0123456789ABCDEF", string.ascii_lowercase + string.digits
