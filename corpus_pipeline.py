@@ -27,8 +27,11 @@ def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 
 
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut each source's boilerplate lines and recount ``n_chars``. Every row stays, unchanged if it loses no line."""
-    cleaned = drop_boilerplate_lines(packed(docs, text="text", source="source"), "source")
+    """Cut each source's boilerplate lines and recount ``n_chars``. Every row stays, unchanged if it loses no line.
+
+    Copies count as one page, so that a much copied document reaches the next stage, which keeps one of them.
+    """
+    cleaned = drop_boilerplate_lines(packed(docs, text="text", source="source"), "source", count_copies=False)
     n_chars = F.length("clean_text").cast("long")
     rewritten = F.col("row").withField("text", F.col("clean_text")).withField("n_chars", n_chars)
     row = F.when(F.col("n_dropped") > 0, rewritten).otherwise(F.col("row"))

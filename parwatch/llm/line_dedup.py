@@ -23,18 +23,25 @@ def boilerplate_lines(
     *,
     ratio: float = BOILERPLATE_RATIO,
     min_pages: int = MIN_PAGES,
+    count_copies: bool = True,
 ) -> DataFrame:
     """``site``, ``line_hash``, ``pages`` and ``site_pages`` of each line on more than ``ratio`` of its site's pages.
 
     A line must also be on ``min_pages`` pages, since on a small site every line exceeds the ratio. Lines are
     compared without the white space around them and count once per page; blank ones never count. Every row is a
     page, be it empty or a repeat, and the rows with a null site form one site.
+
+    Without ``count_copies``, a site's pages with the same lines are one page. Use that before documents are
+    deduplicated, or else all lines of a much copied one pass for boilerplate.
     """
     if not 0 < ratio <= 1:
         raise ValueError("ratio must be above 0 and at most 1")
-    lined = packed(pages, site=site, lines=_lines(text))
+    lined = packed(pages, site=site, hashes=F.array_distinct(F.transform(_lines(text), _line_hash))).drop("row")
+    if not count_copies:
+        lined = lined.distinct()
     site_sizes = lined.groupBy("site").agg(F.count("*").alias("site_pages"))
-    sightings = lined.select("site", F.explode(F.array_distinct(F.transform("lines", _line_hash))).alias("line_hash"))
+    # A plain explode would have Spark hash every page twice more, to filter out the empty ones first.
+    sightings = lined.select("site", F.explode_outer("hashes").alias("line_hash"))
     counts = sightings.groupBy("site", "line_hash").agg(F.count("*").alias("pages"))
     repeated = counts.where((F.col("pages") >= min_pages) & (F.col("line_hash") != _line_hash(F.lit(""))))
     return attach(repeated, site_sizes, ["site"]).where(F.col("pages") / F.col("site_pages") > ratio)
@@ -47,12 +54,13 @@ def drop_boilerplate_lines(
     *,
     ratio: float = BOILERPLATE_RATIO,
     min_pages: int = MIN_PAGES,
+    count_copies: bool = True,
 ) -> DataFrame:
     """Add ``clean_text``, the text without its site's ``boilerplate_lines``, then ``n_lines`` and ``n_dropped``.
 
     Every row is returned. The other lines keep their order and spelling, and a null or empty text has no lines.
     """
-    boilerplate = boilerplate_lines(pages, site, text, ratio=ratio, min_pages=min_pages)
+    boilerplate = boilerplate_lines(pages, site, text, ratio=ratio, min_pages=min_pages, count_copies=count_copies)
     tables = scratch.materialize(_lookup_tables(boilerplate), "boilerplate")
     lined = attach(packed(pages, site=site), tables, ["site"], "left").withColumn("lines", _lines(F.col("row")[text]))
 

@@ -2,6 +2,7 @@
 
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from parwatch.llm.columns import host_of
@@ -39,8 +40,21 @@ def test_a_site_with_thousands_of_boilerplate_lines(spark):
     assert cleaned(docs, "source") == {n: f"own {n}" for n in range(6)}
 
 
-def test_odd_rows_come_back_once_each(spark):
-    result = drop_boilerplate_lines(texts.documents(spark, texts.odd_rows()), "source")
+@pytest.mark.parametrize(("count_copies", "left_of_copies"), [(True, ""), (False, "much\ncopied")])
+def test_a_page_whose_copies_are_a_third_of_the_site(spark, count_copies, left_of_copies):
+    docs = texts.documents(spark, [(n, f"menu\nown {n}" if n % 3 else "menu\nmuch\ncopied") for n in range(300)])
+    expected = {n: f"own {n}" if n % 3 else left_of_copies for n in range(300)}
+    assert cleaned(docs, "source", count_copies=count_copies) == expected
+
+
+def test_uncounted_copies_do_not_dilute_boilerplate(spark):
+    docs = texts.documents(spark, [(n, f"menu\nown {n}" if n < 5 else "copied") for n in range(1000)])
+    assert cleaned(docs, "source", count_copies=False) == {n: f"own {n}" if n < 5 else "copied" for n in range(1000)}
+
+
+@pytest.mark.parametrize("count_copies", [True, False])
+def test_odd_rows_come_back_once_each(spark, count_copies):
+    result = drop_boilerplate_lines(texts.documents(spark, texts.odd_rows()), "source", count_copies=count_copies)
     expected = [(n, text or "", len(text.split("\n")) if text else 0, 0) for n, text, _ in texts.odd_rows()]
     found = result.select("doc_id", "clean_text", "n_lines", "n_dropped").collect()
     assert Counter(map(tuple, found)) == Counter(expected)

@@ -64,6 +64,15 @@ def test_exactly_the_copies_go(outputs):
     assert sorted(row.doc_id for row in gone.elements()) == [4, 700, 701]
 
 
+def test_one_whole_copy_stays_of_a_document_that_is_a_third_of_the_corpus(spark, folder):
+    story = f"{texts.prose(30, 'headline')}\n{texts.prose(60, 'story')}"
+    bodies = {n: texts.prose(40, n) if n % 3 else story for n in range(90)}
+    docs = texts.documents(spark, [(n, f"{body}\n{FOOTER}") for n, body in bodies.items()])
+    cleaned = scratch.materialize(corpus_pipeline.remove_boilerplate(spark, docs, folder), "cleaned")
+    kept = corpus_pipeline.remove_near_duplicates(spark, cleaned, folder)
+    assert dict(kept.select("doc_id", "text").collect()) == {n: body for n, body in bodies.items() if n % 3 or not n}
+
+
 def test_the_mix_repeats_whole_documents_up_to_three_times(outputs):
     uses = Counter(outputs["mixing"])
     assert set(uses) <= set(outputs["near_duplicates"]) and max(uses.values()) == 3
