@@ -7,7 +7,8 @@ two intervals are skipped when their bounding boxes are further apart than epsil
 size, and each task goes on with one pair of blocks.
 
 How much is skipped depends on the data. If no axis spreads the vectors by more than epsilon, every block meets every
-other.
+other. So blocks are as large as a task can comfortably hold, since a vector is shuffled once for each block that its
+own meets, and intervals are screened in single precision before any cosine is taken in double.
 """
 
 import math
@@ -27,7 +28,9 @@ from parwatch.sources.ordered import numbered
 
 MIN_COSINE = 0.9
 N_AXES = 8
-BLOCK_ROWS = 4096
+# The numbers in a block: its vectors' components, counted as for the longest vector, and their coordinates.
+BLOCK_NUMBERS = 2**20
+MIN_BLOCK_ROWS = 4096
 
 _LEAF_ROWS = 512
 _FAN_OUT = 8
@@ -46,7 +49,7 @@ def link_similar_vectors(
     vec_id: str = "vec_id",
     min_cosine: float = MIN_COSINE,
     n_axes: int = N_AXES,
-    block_rows: int = BLOCK_ROWS,
+    block_rows: int | None = None,
 ) -> DataFrame:
     """For every row: its id, ``n_links``, ``component_id`` and ``kept``.
 
@@ -79,9 +82,14 @@ def link_similar_vectors(
     )
 
 
-def grid_order(vectors: DataFrame, reach: float, n_axes: int, block_rows: int) -> DataFrame:
-    """Add each ``vector``'s ``point`` on the principal axes, its ``position`` in grid order, and its ``block``."""
-    project = partial(_project, _principal_axes(vectors, n_axes))
+def grid_order(vectors: DataFrame, reach: float, n_axes: int, block_rows: int | None = None) -> DataFrame:
+    """Add each ``vector``'s ``point`` on the principal axes, its ``position`` in grid order, and its ``block``.
+
+    By default a block has the rows that make up ``BLOCK_NUMBERS``, and ``MIN_BLOCK_ROWS`` at least.
+    """
+    longest = vectors.agg(F.max(F.array_size("vector"))).first()[0] or 1
+    block_rows = block_rows or max(BLOCK_NUMBERS // (longest + n_axes), MIN_BLOCK_ROWS)
+    project = partial(_project, _principal_axes(vectors, min(longest, _MAX_FITTED), n_axes))
     projected = vectors.withColumn("point", map_values(F.col("vector"), lambda: project, "ARRAY<DOUBLE>"))
     cell = F.transform("point", lambda coordinate: F.floor(coordinate / reach))
     return numbered(projected, [cell, "point"]).withColumn("block", F.expr(f"(position - 1) div {block_rows}"))
@@ -130,9 +138,8 @@ def _verdicts(sequence: DataFrame, found: DataFrame) -> DataFrame:
     return attach(counted, names, ["root"]).select("vector", "n_links", "component_id")
 
 
-def _principal_axes(vectors: DataFrame, n_axes: int) -> np.ndarray:
+def _principal_axes(vectors: DataFrame, width: int, n_axes: int) -> np.ndarray:
     """The leading eigenvectors of the covariance of all unit vectors, as columns; those that do not exist are zero."""
-    width = min(vectors.agg(F.max(F.array_size("vector"))).first()[0] or 1, _MAX_FITTED)
 
     def task_moments(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         moments = np.zeros((width + 1, width + 1))
@@ -179,6 +186,9 @@ class _TileJoin:
         self._points = tile["point"].combine_chunks().flatten().to_numpy().reshape(len(tile), -1)
         self._rows = _scaled_rows(tile["vector"].combine_chunks())
         self._norms = np.linalg.norm(self._rows, axis=1)
+        self._rough_units = (self._rows / self._norms[:, None]).astype(np.float32)
+        # Lower by twice the most that single precision can lose in a dot product of unit vectors.
+        self._rough_cosine = min_cosine - (self._rows.shape[1] + 4) * float(np.finfo(np.float32).eps)
         self._links, self._roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
 
     def run(self, left_block: int, right_block: int) -> pa.Table:
@@ -201,14 +211,23 @@ class _TileJoin:
                     self._join(left_part, right_part)
 
     def _compare(self, left: slice, right: slice) -> None:
-        cosines = self._rows[left] @ self._rows[right].T
-        cosines /= np.outer(self._norms[left], self._norms[right])
-        ones, others = np.divmod(np.flatnonzero(cosines >= self._min_cosine), cosines.shape[1])
-        ones, others = ones + left.start, others + right.start
-        is_link = (ones < others) & (self._points[ones, 0] == self._points[others, 0])
-        ones, others = ones[is_link], others[is_link]
-        np.add.at(self._links, ones, self._copies[others])
-        np.add.at(self._links, others, self._copies[ones])
+        may_link = self._rough_units[left] @ self._rough_units[right].T >= self._rough_cosine
+        if left == right:
+            np.fill_diagonal(may_link, False)
+        if not may_link.any():
+            return
+        ones = left.start + np.flatnonzero(may_link.any(axis=1))
+        others = right.start + np.flatnonzero(may_link.any(axis=0))
+        cosines = self._rows[ones] @ self._rows[others].T
+        cosines /= np.outer(self._norms[ones], self._norms[others])
+        is_pair = (ones[:, None] < others) & (self._points[ones, :1] == self._points[others, 0])
+        is_link = is_pair & (cosines >= self._min_cosine)
+        self._links[ones] += is_link @ self._copies[others]
+        self._links[others] += np.einsum("i,ij->j", self._copies[ones], is_link)
+        rows, columns = np.nonzero(is_link & (self._roots[ones, None] != self._roots[others]))
+        self._unite(ones[rows], others[columns])
+
+    def _unite(self, ones: np.ndarray, others: np.ndarray) -> None:
         while (are_apart := self._roots[ones] != self._roots[others]).any():
             ones, others = self._roots[ones[are_apart]], self._roots[others[are_apart]]
             np.minimum.at(self._roots, np.maximum(ones, others), np.minimum(ones, others))

@@ -36,6 +36,15 @@ def test_random_vectors_with_a_mass_of_copies(spark, width, min_cosine, block_ro
     assert found(vectors, min_cosine=min_cosine, block_rows=block_rows) == by_full_matrix(matrix, min_cosine)
 
 
+def test_cosines_that_single_precision_cannot_tell_from_the_threshold(spark):
+    chance, pairs = np.random.default_rng(3), []
+    for cosine in (0.9 + 1e-12, 0.9 - 1e-12) * 300:
+        first, across = np.linalg.qr(chance.standard_normal((96, 2)))[0].T
+        pairs += [first, cosine * first + math.sqrt(1 - cosine**2) * across]
+    expected = Counter((n, 1, n - n % 2, n % 2 == 0) if n % 4 < 2 else (n, 0, n, True) for n in range(len(pairs)))
+    assert found(table(spark, enumerate(np.array(pairs).tolist()))) == expected
+
+
 def test_distant_blocks_are_skipped(spark):
     chance = np.random.default_rng(0)
     flat = chance.standard_normal((4000, 3)) @ np.linalg.qr(chance.standard_normal((40, 3)))[0].T
