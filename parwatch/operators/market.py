@@ -21,8 +21,8 @@ MIN_CORRELATION_PAIRS = 24
 def spread_to_benchmark(prices: DataFrame, benchmark: str = BENCHMARK_TOKEN, max_age: int = MAX_PRICE_AGE) -> DataFrame:
     """Each tick of the other tokens beside the benchmark's latest tick, if that is at most ``max_age`` old.
 
-    This as-of join is an equi-join on the minute: each benchmark tick is listed under the minutes in
-    which it is in force, so a tick meets 60 candidates at most and matches one.
+    The as-of match is made once for each second with a reading, among the 60 benchmark ticks at most that are
+    in force in its minute. The ticks of all tokens then take it by a plain equi-join on the second.
     """
     since, until = F.col("benchmark_timestamp"), F.col("in_force_until")
     in_force = (
@@ -35,8 +35,10 @@ def spread_to_benchmark(prices: DataFrame, benchmark: str = BENCHMARK_TOKEN, max
         .withColumn("minute", F.explode(F.sequence(period_of(since, MINUTE), period_of(until, MINUTE))))
     )
     covers = (period_of(F.col("timestamp"), MINUTE) == F.col("minute")) & F.col("timestamp").between(since, until)
-    others = series.ticks(prices.where(F.col("token") != benchmark))
-    matched = others.join(scratch.materialize(in_force, "benchmark"), covers, "left")
+    others = prices.where(F.col("token") != benchmark)
+    seconds = series.readings(others).select("timestamp").distinct()
+    by_second = seconds.join(in_force, covers).select("timestamp", since, "benchmark_price")
+    matched = series.ticks(others).join(scratch.materialize(by_second, "benchmark"), "timestamp", "left")
     spread = F.col("price") - F.col("benchmark_price")
     return matched.select("token", "timestamp", "price", since, "benchmark_price", spread.alias("spread"))
 
