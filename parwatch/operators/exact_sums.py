@@ -14,6 +14,7 @@ from parwatch.functions import wide
 from parwatch.functions.columns import compute_once, extend
 
 _UNIT_BITS = 53
+_UNIT = f"{2.0**-_UNIT_BITS}D"
 _VALUE = wide.names("_value", 2)
 _SQUARE = wide.names("_square", 4)
 _HALF_BITS = wide.DIGIT_BITS // 2
@@ -48,22 +49,43 @@ def with_statistics(summed: DataFrame, name: str, value: str, large: bool = Fals
     With n values in the set, n times each of the three is a whole number, so only the last division rounds, and
     ``large`` changes no bit of the result.
     """
-    count, unit = f"{name}_count", f"{2.0**-_UNIT_BITS}D"
-    n, values, squares = [count], *([f"{name}{digit}" for digit in digits] for digits in (_VALUE, _SQUARE))
+    return with_offset(with_moments(summed, name, large), name, value, large)
+
+
+def with_moments(summed: DataFrame, name: str, large: bool = False) -> DataFrame:
+    """The first half of ``with_statistics``: all that is the same for every value that is compared with the set."""
+    values, squares = ([f"{name}{digit}" for digit in digits] for digits in (_VALUE, _SQUARE))
     if large:
         whole = [wide.as_columns(f"{halves[0]}_whole", _rejoined(halves)) for halves in (values, squares)]
-        summed, n, values, squares = extend(summed, whole[0] | whole[1]), wide.carried(n), *map(list, whole)
-    total = wide.as_columns(f"{name}_total", wide.carried(values))
-    spread = wide.as_columns(f"{name}_spread", _less(wide.product(n, wide.carried(squares)), wide.squared(list(total))))
-    offset = _less(wide.product(n, _digits_of(value)), values)
+        summed, values, squares = extend(summed, whole[0] | whole[1]), *map(list, whole)
+    total = wide.carried(values)
+    spread = _less(wide.product(_count_digits(name, large), wide.carried(squares)), wide.squared(total))
+    moments = {f"_{name}_mean": _per_value(values, name), f"_{name}_spread": f"{_per_value(spread, name)} * {_UNIT}"}
+    return extend(summed, moments)
+
+
+def with_offset(moments: DataFrame, name: str, value: str, large: bool = False) -> DataFrame:
+    """The second half of ``with_statistics``, for rows that carry what ``with_moments`` added."""
+    values = wide.names(f"{name}{_VALUE[0]}_whole", len(_VALUE) + 1) if large else [name + digit for digit in _VALUE]
+    offset = _less(wide.product(_count_digits(name, large), _digits_of(value)), values)
+    # The arithmetic stays in projections, which compute each carry once. Inside ``compute_once`` it would be spelled
+    # out at every mention, in a method too long for the JVM to compile.
     return compute_once(
-        extend(extend(summed, total), spread),
-        F.expr(f"try_divide({wide.as_double(values)}, {count}) * {unit} AS {name}_mean"),
-        F.expr(f"nvl2({value}, try_divide({wide.as_double(offset)}, {count}) * {unit}, NULL) AS {name}_offset"),
-        F.expr(f"try_divide({wide.as_double(list(spread))}, {count}) * {unit} * {unit} AS {name}_spread"),
+        extend(moments, {f"_{name}_offset": _per_value(offset, name)}),
+        F.expr(f"_{name}_mean AS {name}_mean"),
+        F.expr(f"nvl2({value}, _{name}_offset, NULL) AS {name}_offset"),
+        F.expr(f"_{name}_spread AS {name}_spread"),
     )
 
 
+def _count_digits(name: str, large: bool) -> list[str]:
+    return wide.carried([f"{name}_count"]) if large else [f"{name}_count"]
+
+
+def _per_value(digits: list[str], name: str) -> str:
+    return f"try_divide({wide.as_double(digits)}, {name}_count) * {_UNIT}"
+
+
 def _rejoined(digits: list[str]) -> list[str]:
     """A sum of whole digits from the sums of their halves. It has one digit more."""
     own = [f"{digit}_low + shiftleft({digit}_high & {_HALF_MASK}, {_HALF_BITS})" for digit in digits]

@@ -34,7 +34,10 @@ def with_frames(prices: DataFrame, frames: Mapping[str, int]) -> DataFrame:
     """``rolling.with_frames`` for tokens whose deviations are all smaller than ``exact_sums.VALUE_LIMIT``."""
     # Ordered before the digits are added, so that only the narrow rows are shuffled and sorted.
     ordered = exact_sums.with_digits(_by_span(prices, frames), DEVIATION)
-    return _with_statistics(_with_sums(ordered, frames, exact_sums.sums("")), frames, prices.columns, large=False)
+    framed = _with_sums(ordered, frames, exact_sums.sums(""))
+    for frame in frames:
+        framed = exact_sums.with_statistics(framed, frame, DEVIATION)
+    return framed.select(*prices.columns, *_statistics(frames))
 
 
 def with_frames_by_second(prices: DataFrame, frames: Mapping[str, int]) -> DataFrame:
@@ -47,7 +50,12 @@ def with_frames_by_second(prices: DataFrame, frames: Mapping[str, int]) -> DataF
     by_second = exact_sums.with_digits(prices, DEVIATION).groupBy(*_SECOND)
     seconds = by_second.agg(*(F.expr(aggregate).alias(f"second{part}") for part, aggregate in parts.items()))
     summed = _with_sums(_by_span(seconds, frames), frames, {part: f"sum(second{part})" for part in parts})
-    return _with_statistics(attach(prices, summed, _SECOND), frames, prices.columns, large=True)
+    for frame in frames:
+        summed = exact_sums.with_moments(summed, frame, large=True)
+    framed = attach(prices, summed, _SECOND)
+    for frame in frames:
+        framed = exact_sums.with_offset(framed, frame, DEVIATION, large=True)
+    return framed.select(*prices.columns, *_statistics(frames))
 
 
 def _by_span(rows: DataFrame, frames: Mapping[str, int]) -> DataFrame:
@@ -68,14 +76,11 @@ def _with_sums(ordered: DataFrame, frames: Mapping[str, int], aggregates: Mappin
     return extend(ordered, sums).where(F.col("_span").eqNullSafe(span_of(F.col("timestamp"), frames)))
 
 
-def _with_statistics(summed: DataFrame, frames: Mapping[str, int], columns: list[str], large: bool) -> DataFrame:
-    for frame in frames:
-        summed = exact_sums.with_statistics(summed, frame, DEVIATION, large)
-    fields = ("rows", "count", "mean", "offset", "spread")
-    return summed.select(*columns, *(f"{frame}_{field}" for frame in frames for field in fields))
+def _statistics(frames: Mapping[str, int]) -> list[str]:
+    return [f"{frame}_{field}" for frame in frames for field in ("rows", "count", "mean", "offset", "spread")]
 
 
 def _over_frame(aggregate: str, seconds: int) -> str:
     before = f"{aggregate} OVER ({_RUNNING} RANGE BETWEEN UNBOUNDED PRECEDING AND {seconds + 1} PRECEDING)"
     # Rows without a timestamp are all peers, and so would all count as being before each other.
-    return f"{aggregate} OVER ({_RUNNING}) - if(timestamp IS NULL, 0L, coalesce({before}, 0L))"
+    return f"coalesce({aggregate} OVER ({_RUNNING}), 0L) - if(timestamp IS NULL, 0L, coalesce({before}, 0L))"

@@ -67,6 +67,7 @@ class ZscoreRefresher(PriceFollower):
     """Keep the z-score table equal to a full rebuild, by rescoring what each batch of raw rows reaches."""
 
     name = "zscore_refresher"
+    keeps_state = False
 
     def __init__(self, warehouse: Warehouse, variant: str = "population"):
         super().__init__(warehouse)

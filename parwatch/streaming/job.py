@@ -32,6 +32,9 @@ class StreamJob(ABC):
     name: str
     source: str
 
+    # Whether a batch may fill the state store in proportion to its rows.
+    keeps_state = True
+
     def __init__(self, warehouse: Warehouse):
         self.warehouse = warehouse
         self.spark = warehouse.spark

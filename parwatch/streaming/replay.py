@@ -16,7 +16,8 @@ from parwatch.streaming.job import StreamJob
 
 MIN_DELIVERIES = 3
 
-# A large table comes in more deliveries, so that the state of one batch stays in proportion to the cluster.
+# A job that ``keeps_state`` gets a large table in more deliveries, so that the state of one batch stays in proportion
+# to the cluster. Any other would only repeat more often the work that a batch does on the days before its own.
 _MAX_ROWS_PER_CORE = 1_000_000
 _MIN_ROWS_PER_FILE = 10_000
 
@@ -32,7 +33,7 @@ def replay_as_files(
     They land as Parquet, or as text if a column of ``lines`` is named. All deliveries are written in one pass,
     and each then appears whole, so the source folder must be on the file system of the scratch space.
     """
-    stretches, rows_per_core = split(rows, order, least)
+    stretches, rows_per_core = split(rows, order, least, job.keeps_state)
     delivery = F.coalesce(*(F.when(stretch, f"{number:06}") for number, stretch in enumerate(stretches)))
     waiting = scratch.new_folder(job.spark, "deliveries")
     (
@@ -47,17 +48,18 @@ def replay_as_files(
 
 def replay_as_loads(job: StreamJob, prices: DataFrame, least: int = MIN_DELIVERIES) -> DataFrame:
     """Append prices to the raw table of the job's warehouse, in load order, and return the job's results."""
-    stretches, _ = split(prices, "loaded_at", least)
+    stretches, _ = split(prices, "loaded_at", least, job.keeps_state)
     return _run(job, [partial(job.warehouse.append_prices, prices.where(stretch)) for stretch in stretches])
 
 
-def split(rows: DataFrame, order: str, least: int) -> tuple[list[Column], int]:
+def split(rows: DataFrame, order: str, least: int, bounded: bool = True) -> tuple[list[Column], int]:
     """Tests for consecutive stretches of ``order`` of about equal size, nulls last; and a stretch's rows per core.
 
-    There are at least ``least`` of them, unless equal values of ``order`` fill more than one.
+    There are ``least`` of them, unless equal values of ``order`` fill more than one. If their size is to be
+    ``bounded``, a large table has more.
     """
     total, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
-    count = max(least, total // (_MAX_ROWS_PER_CORE * cores) + 1)
+    count = max(least, total // (_MAX_ROWS_PER_CORE * cores) + 1) if bounded else least
     key = F.col(order)
     ends = F.percentile_approx(key, [part / count for part in range(1, count + 1)])
     # As text, an end comes back to Spark without passing through Python's time zone.

@@ -6,8 +6,10 @@ import pytest
 
 from parwatch.operators import ingest, reports, timeline
 from parwatch.operators.health import peg_health
-from parwatch.operators.zscores import population_zscores
+from parwatch.operators.zscores import population_zscores, sample_zscores
+from parwatch.session import overridden
 from parwatch.sources.inputs import read_table, read_tables
+from parwatch.sources.warehouse import with_event_date
 from tests.compare import plan_of
 
 
@@ -52,3 +54,10 @@ def test_ingest_shuffles_no_response_and_checks_addresses_only_in_the_registry(s
 @pytest.mark.parametrize("analysis", [timeline.depeg_episodes, timeline.time_in_status_daily, timeline.hourly_candles])
 def test_timelines_reuse_one_shuffle(history, analysis):
     assert count("Exchange", plan_of(analysis(history))) == 1
+
+
+@pytest.mark.usefixtures("small_groups")
+def test_a_busy_token_is_scored_by_methods_short_enough_for_the_jvm_to_compile(spark, history, capsys):
+    with overridden(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        with_event_date(sample_zscores(history)).explain("codegen")
+    assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000

@@ -12,7 +12,7 @@ from parwatch.plans import loads, models
 from parwatch.session import overridden
 from parwatch.sources.tables import PartitionedTable
 from parwatch.sources.warehouse import Warehouse
-from parwatch.streaming import followers, loaders, monitors
+from parwatch.streaming import followers, loaders, monitors, replay
 from parwatch.streaming.replay import split
 from parwatch.streaming.upserts import UpsertTable
 from tests.compare import assert_same_rows
@@ -279,3 +279,12 @@ def test_windows_of_a_vanished_token_close_while_others_go_on(warehouse, tmp_pat
     assert [token for (token,) in tuples(job.results(), "token")] == while_running
     job.finish()
     assert [token for (token,) in tuples(job.results(), "token")] == at_the_end
+
+
+def test_a_longer_history_is_not_rescored_more_often(spark, warehouse, monkeypatch):
+    history = prices(spark, [("A", T0 + hour * HOUR, 1 + hour % 7 / 1e3) for hour in range(60)])
+    monkeypatch.setattr(replay, "_MAX_ROWS_PER_CORE", 3)
+    scores = replay.replay_as_loads(followers.ZscoreRefresher(warehouse), history)
+    assert_same_rows(scores, population_zscores(history))
+    assert warehouse.raw.read().select("load_id").distinct().count() == replay.MIN_DELIVERIES
+    assert len(split(history, "loaded_at", replay.MIN_DELIVERIES)[0]) > replay.MIN_DELIVERIES
