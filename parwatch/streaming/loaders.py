@@ -87,6 +87,7 @@ class RefreshingLoader(ResponseLoader):
     """A ``ResponseLoader`` that leaves the sample z-score table equal to a full rebuild after every batch."""
 
     name = "refreshing_loader"
+    keeps_state = False
     _counted_batch: int | None = None
 
     def writers(self) -> dict[str, DataStreamWriter]:

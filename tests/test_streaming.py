@@ -288,3 +288,11 @@ def test_a_longer_history_is_not_rescored_more_often(spark, warehouse, monkeypat
     assert_same_rows(scores, population_zscores(history))
     assert warehouse.raw.read().select("load_id").distinct().count() == replay.MIN_DELIVERIES
     assert len(split(history, "loaded_at", replay.MIN_DELIVERIES)[0]) > replay.MIN_DELIVERIES
+
+
+def test_more_responses_do_not_refresh_the_scores_more_often(spark, warehouse, tmp_path, monkeypatch):
+    polls, reports = responses(spark, [(T0 + hour * HOUR, address(1), result(10**8 + hour)) for hour in range(60)]), []
+    monkeypatch.setattr(replay, "_MAX_ROWS_PER_CORE", 3)
+    job = loaders.RefreshingLoader(warehouse, str(tmp_path), *registry(spark), on_report=reports.append)
+    assert_same_rows(replay.replay_as_files(job, polls, "polled_at"), sample_zscores(warehouse.health()))
+    assert (len(reports), reports[-1].total_rows) == (replay.MIN_DELIVERIES, 60)
