@@ -4,7 +4,7 @@ A monitor reads prices in the order of their loading and waits ``max_delay`` sec
 is on time if it is complete and was loaded within that delay; no other row counts. An on-time row is
 never behind the watermark, so results depend on neither batching nor restarts.
 
-Every monitor starts with a streaming aggregate, which combines a busy token's rows before the shuffle.
+A monitor that uses the state store starts with an aggregate, which combines a busy token's rows before the shuffle.
 """
 
 from abc import abstractmethod
@@ -20,7 +20,7 @@ from parwatch.functions.bands import deviation, peg_status
 from parwatch.functions.clock import epoch_seconds, period_of, period_start
 from parwatch.functions.predicates import is_reading
 from parwatch.operators import rolling, series, summary_frames
-from parwatch.operators.skew import attach, repeat_rows, with_previous
+from parwatch.operators.skew import attach, with_previous
 from parwatch.operators.zscores import sample_zscores_of_frames
 from parwatch.sources import files, inputs, scratch
 from parwatch.sources.tables import PartitionedTable
@@ -41,15 +41,16 @@ class Monitor(PriceFollower):
         self._end_marks = f"{self.checkpoint}/end_of_input"
 
     def events(self) -> DataFrame:
-        """The on-time readings with a watermarked ``event_time``. An end-of-input mark has no token or price."""
+        """The ``arrivals`` with a watermarked ``event_time``."""
+        timed = self.arrivals().withColumn("event_time", F.timestamp_seconds("timestamp"))
+        return timed.withWatermark("event_time", f"{self._wait} seconds")
+
+    def arrivals(self) -> DataFrame:
+        """The on-time readings. An end-of-input mark has no token or price."""
         files.make_folder(self.spark, self._end_marks)
         marks = inputs.stream_files(self.spark, self._end_marks, "timestamp BIGINT")
         on_time = self.prices().where(self._is_on_time()).select("token", "timestamp", "price")
-        return (
-            on_time.unionByName(marks, allowMissingColumns=True)
-            .withColumn("event_time", F.timestamp_seconds("timestamp"))
-            .withWatermark("event_time", f"{self._wait} seconds")
-        )
+        return on_time.unionByName(marks, allowMissingColumns=True)
 
     def finish(self) -> None:
         """Emit everything pending. Only input moves a watermark, so a mark is sent that says time has passed."""
@@ -135,7 +136,7 @@ class SilentTokens(WindowMonitor):
 class OrderedMonitor(Monitor):
     """A monitor that needs each token's seconds in order.
 
-    The state store holds a second until the watermark passes it, so each batch brings a later stretch of
+    A second is held back until the wait for its stragglers is over, so each batch brings a later stretch of
     settled seconds than the one before. Batch operators, which split busy tokens, then work on that stretch.
     Their output is appended to the partition of the ``period`` in which the stretch ends, and a replay replaces it.
     """
@@ -147,7 +148,7 @@ class OrderedMonitor(Monitor):
     def writers(self) -> dict[str, DataStreamWriter]:
         self._table().create(self.schema)
         return {
-            "results": self._settled().writeStream.foreachBatch(self._on_batch),
+            "results": self._stream().writeStream.foreachBatch(self._on_batch),
             "set_aside": file_sink(self.prices().where(~self._is_on_time()), self._set_aside_folder),
         }
 
@@ -159,8 +160,12 @@ class OrderedMonitor(Monitor):
         return self._table().read().drop("settled_in")
 
     @abstractmethod
-    def _settled(self) -> DataFrame:
-        """The ``events`` aggregated by second, with their ``timestamp``."""
+    def _stream(self) -> DataFrame:
+        """The stream whose batches bring the seconds to judge, with their ``timestamp``."""
+
+    def _settle(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """The rows whose second a batch settles. A watermarked aggregate emits no others."""
+        return batch
 
     @abstractmethod
     def _judge(self, settled: DataFrame, first_second: int, last_second: int, batch_id: int) -> DataFrame:
@@ -168,7 +173,8 @@ class OrderedMonitor(Monitor):
 
     def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
         # Staged into the warehouse's session, because a stateful stream's own has no adaptive execution.
-        with scratch.staged(batch, self.name, self.spark) as settled:
+        with scratch.staged(batch, self.name, self.spark) as staged:
+            settled = self._settle(staged, batch_id)
             first_second, last_second = settled.agg(F.min("timestamp"), F.max("timestamp")).first()
             if last_second is not None:
                 earlier = None
@@ -189,29 +195,41 @@ class OrderedMonitor(Monitor):
 class LiveZscores(OrderedMonitor):
     """The sample z-score of every on-time price, emitted once its second has settled.
 
-    The state store holds only unsettled seconds. The whole hours inside a frame come from one summary per token and
-    hour, which is dropped when no frame can need it. Only the part hours at a frame's two ends are read as rows, from
-    the job's own output and for the batch's tokens alone.
+    Only the rows of unsettled seconds wait, in a table beside the checkpoint; all others are scored by the batch that
+    brings them. The whole hours inside a frame come from one summary per token and hour, which is dropped when no frame
+    can need it. Only the part hours at a frame's two ends are read as rows, from the job's own output and for the
+    batch's tokens alone.
     """
 
     name = "live_zscores"
+    keeps_state = False
     period = HOUR
     schema = schemas.SAMPLE_ZSCORES
 
-    def _settled(self) -> DataFrame:
-        # Counting per input split keeps a mass of equal rows from being unpacked again by one task.
-        by_split = self.events().withColumn("split", F.spark_partition_id())
-        counted = by_split.groupBy("event_time", "token", "price", "split").agg(F.count("price").alias("copies"))
-        return counted.where("copies > 0").select("token", _second(), "price", "copies")
+    def _stream(self) -> DataFrame:
+        return self.arrivals()
+
+    def _settle(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        waiting = UpsertTable(self.spark, f"{self.checkpoint}/waiting", batch.schema.toDDL(), "token")
+        # The newest row is always among those that wait, so they also tell how far the job has settled.
+        earlier = waiting.read(before_batch=batch_id)
+        rows = earlier.unionByName(batch.where(~self._is_settled_by(earlier)))
+        is_settled = self._is_settled_by(rows)
+        waiting.replace(rows.where(~is_settled), batch_id)
+        return rows.where(is_settled & is_reading())
+
+    def _is_settled_by(self, seen: DataFrame) -> Column:
+        """Whether the wait for a row's second is over once some rows have been seen."""
+        newest = seen.agg(F.max("timestamp")).first()[0]
+        return F.lit(False) if newest is None else F.col("timestamp") <= newest - self._wait
 
     def _judge(self, settled: DataFrame, first_second: int, last_second: int, batch_id: int) -> DataFrame:
-        arrived = repeat_rows(settled, "copies")
         tokens = settled.select("token").distinct()
         reach, in_every_frame = first_second - FRAME_SECONDS, last_second - FRAME_SECONDS
         if in_every_frame >= first_second:
             # A backlog outweighs its context, so both are framed together like any history.
             context = self._readings(reach, first_second).join(tokens, "token", "left_semi")
-            framed = rolling.with_frames(arrived.union(context)).where(F.col("timestamp") >= first_second)
+            framed = rolling.with_frames(settled.union(context)).where(F.col("timestamp") >= first_second)
             return sample_zscores_of_frames(framed)
 
         hours_start = min(in_every_frame + -in_every_frame % HOUR, first_second)
@@ -220,10 +238,10 @@ class LiveZscores(OrderedMonitor):
         merged = F.least("timestamp", F.lit(in_every_frame))
         far_end = self._readings(reach, hours_start).withColumn("timestamp", merged)
         near_end = self._readings(hours_end, first_second).withColumn("timestamp", F.lit(hours_end))
-        seconds = summary_frames.summaries(arrived.union(far_end.union(near_end).join(tokens, "token", "left_semi")))
+        seconds = summary_frames.summaries(settled.union(far_end.union(near_end).join(tokens, "token", "left_semi")))
         hours = self._hours(hours_start, hours_end, batch_id).join(tokens, "token", "left_semi")
         frames = {"frame": FRAME_SECONDS}
-        return sample_zscores_of_frames(summary_frames.with_frames(arrived, frames, seconds.unionByName(hours)))
+        return sample_zscores_of_frames(summary_frames.with_frames(settled, frames, seconds.unionByName(hours)))
 
     def _readings(self, start: int, end: int) -> DataFrame:
         """The rows scored so far from one second up to another. Some may have settled in the first later partition."""
@@ -250,7 +268,7 @@ class StatusAlerts(OrderedMonitor):
     name = "status_alerts"
     schema = "token STRING, timestamp BIGINT, price DOUBLE, old_status STRING, new_status STRING"
 
-    def _settled(self) -> DataFrame:
+    def _stream(self) -> DataFrame:
         ticks = self.events().groupBy("event_time", "token").agg(F.max("price").alias("price"))
         return ticks.where("price IS NOT NULL").select("token", _second(), "price")
 

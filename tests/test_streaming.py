@@ -10,6 +10,7 @@ from parwatch.config import BATCH_BYTES_SETTING, DAY, HOUR, MAX_LOAD_DELAY, MAX_
 from parwatch.operators.zscores import VARIANTS, population_zscores, sample_zscores
 from parwatch.plans import loads, models
 from parwatch.session import overridden
+from parwatch.sources import files
 from parwatch.sources.tables import PartitionedTable
 from parwatch.sources.warehouse import Warehouse
 from parwatch.streaming import followers, loaders, monitors, replay
@@ -296,3 +297,19 @@ def test_more_responses_do_not_refresh_the_scores_more_often(spark, warehouse, t
     job = loaders.RefreshingLoader(warehouse, str(tmp_path), *registry(spark), on_report=reports.append)
     assert_same_rows(replay.replay_as_files(job, polls, "polled_at"), sample_zscores(warehouse.health()))
     assert (len(reports), reports[-1].total_rows) == (replay.MIN_DELIVERIES, 60)
+
+
+def test_live_zscores_hold_back_only_the_rows_of_unsettled_seconds(spark, warehouse, tmp_path, monkeypatch):
+    rows = [("A", T0 + 60 * minute, 1 + minute % 11 / 1e4, 0) for minute in range(26 * 60)] * 2
+    job = monitors.LiveZscores(warehouse, str(tmp_path))
+    send_prices(job, rows)
+    crash_after(monkeypatch, UpsertTable, "replace")
+    fail_and_resume(job)
+    waiting = UpsertTable(spark, f"{job.checkpoint}/waiting", "timestamp BIGINT", "token").read()
+    assert tuples(waiting) == sorted((row[1],) for row in rows if row[1] >= rows[-1][1] - MAX_LOAD_DELAY)
+    assert not files.exists(spark, f"{job.checkpoint}/results/state")
+
+    # Delivered out of load order, after its second was scored.
+    send_prices(job, [("A", T0 + HOUR, 0.5, 0)])
+    job.finish()
+    assert_same_rows(job.results(), sample_zscores(prices(spark, rows)))
