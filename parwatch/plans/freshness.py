@@ -30,8 +30,9 @@ def versions_of(rows: DataFrame) -> Versions:
 
 
 def raw_versions(warehouse: Warehouse, days: Days | None = None) -> Versions:
-    """The versions of all days of the raw table, or of some. No column is read."""
-    return versions_of(warehouse.raw.read(days).select("event_date", source_file()))
+    """The versions of all days of the raw table, or of some. No column is read, and one row stands for each file."""
+    first_rows = warehouse.raw.read(days).where(F.col("_metadata.row_index") == 0)
+    return versions_of(first_rows.select("event_date", source_file()))
 
 
 def stamps_of(versions: Versions, days: Days) -> Stamps:

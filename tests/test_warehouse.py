@@ -8,10 +8,10 @@ import pytest
 from pyspark.errors import SparkRuntimeException
 
 from parwatch import schemas
-from parwatch.config import DAY
+from parwatch.config import DAY, HOUR
 from parwatch.operators import quality
 from parwatch.operators.zscores import VARIANTS, population_zscores, sample_zscores
-from parwatch.plans import loads, maintenance, models
+from parwatch.plans import freshness, loads, maintenance, models
 from parwatch.plans.freshness import zscore_freshness
 from parwatch.queries import reports, scores
 from parwatch.sources import files
@@ -353,3 +353,13 @@ def test_a_compaction_that_stopped_while_swapping_days_is_completed(loaded, monk
     # The worst moment to stop: a day's old files are gone, and its new ones are not yet in place.
     shutil.rmtree(min(data_files(loaded.raw.location)).parent)
     assert tuples(loaded.prices(), "token", "timestamp", "price") == readings
+
+
+def test_versions_take_one_row_of_each_file(spark, warehouse, monkeypatch):
+    rows = [("A", T0 + hour * HOUR, 1.0) for hour in range(48)] + [("A", None, 1.0)] * 3
+    for _ in range(2):
+        warehouse.append_prices(prices(spark, rows))
+    every_row = warehouse.raw.read().select("event_date", freshness.source_file())
+    assert freshness.raw_versions(warehouse) == freshness.versions_of(every_row)
+    monkeypatch.setattr(freshness, "versions_of", lambda named: named.count())
+    assert freshness.raw_versions(warehouse) == len(data_files(warehouse.raw.location))
