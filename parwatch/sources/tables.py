@@ -10,11 +10,15 @@ from pyspark.sql import functions as F
 
 from parwatch.functions.predicates import is_among
 from parwatch.schemas import PARQUET_OPTIONS
+from parwatch.session import overridden
 from parwatch.sources import files
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 _OPTIONS = {"partitionOverwriteMode": "dynamic"} | PARQUET_OPTIONS
 
+# A rebalanced task holds few partitions. With a file open for each, its rows need not be sorted by partition first.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": "8"}
+
 
 def sql_text(text: str) -> str:
     """A string literal, for the clauses of DDL that take no parameters."""
@@ -101,7 +105,8 @@ class PartitionedTable:
 
     def append(self, rows: DataFrame) -> Written:
         """Add rows and leave the stored ones untouched."""
-        return self._insert(self._rebalanced(rows), overwrite=False)
+        with overridden(rows.sparkSession, _UNSORTED_WRITES):
+            return self._insert(self._rebalanced(rows), overwrite=False)
 
     def put(self, rows: DataFrame, partition: date | int, replacing: Column | None = None) -> int:
         """Append rows to one partition without a shuffle, and return their number.

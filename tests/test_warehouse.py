@@ -363,3 +363,18 @@ def test_versions_take_one_row_of_each_file(spark, warehouse, monkeypatch):
     assert freshness.raw_versions(warehouse) == freshness.versions_of(every_row)
     monkeypatch.setattr(freshness, "versions_of", lambda named: named.count())
     assert freshness.raw_versions(warehouse) == len(data_files(warehouse.raw.location))
+
+
+@pytest.mark.parametrize("days", [3, 30])
+def test_an_append_keeps_several_files_open_and_still_writes_one_a_day(spark, warehouse, monkeypatch, days):
+    rows = prices(spark, [("A", T0 + index % days * DAY + index, 1.0) for index in range(120)])
+    insert, open_files = type(rows.write).insertInto, []
+
+    def watched(*arguments, **options):
+        open_files.append(int(spark.conf.get("spark.sql.maxConcurrentOutputFileWriters")))
+        insert(*arguments, **options)
+
+    monkeypatch.setattr(type(rows.write), "insertInto", watched)
+    assert warehouse.append_prices(rows).chunks == len(data_files(warehouse.raw.location)) == days
+    assert min(open_files) > 1
+    assert tuples(warehouse.prices()) == tuples(rows)
