@@ -56,5 +56,9 @@ TEST_FROM = 1_709_596_800
 GROUP_LIMIT = 250_000
 GROUP_LIMIT_SETTING = "spark.parwatch.groupLimit"
 
+# About how many rows a task is given when a large history is scored, and the session setting that changes it.
+TASK_ROWS = 500_000
+TASK_ROWS_SETTING = "spark.parwatch.taskRows"
+
 # The session setting for the most input bytes in one micro-batch. Unset, a batch takes all that has arrived.
 BATCH_BYTES_SETTING = "spark.parwatch.batchBytes"

@@ -30,17 +30,20 @@ def span_of(seconds: Column, frames: Mapping[str, int]) -> Column:
     return period_of(seconds, _FRAMES_PER_SPAN * max(frames.values()))
 
 
-def with_frames(prices: DataFrame, frames: Mapping[str, int]) -> DataFrame:
-    """``rolling.with_frames`` for tokens whose deviations are all smaller than ``exact_sums.VALUE_LIMIT``."""
+def with_frames(prices: DataFrame, frames: Mapping[str, int], tasks: int | None = None) -> DataFrame:
+    """``rolling.with_frames`` for tokens whose deviations are all smaller than ``exact_sums.VALUE_LIMIT``.
+
+    The window runs in so many ``tasks``, or else in as many as Spark chooses.
+    """
     # Ordered before the digits are added, so that only the narrow rows are shuffled and sorted.
-    ordered = exact_sums.with_digits(_by_span(prices, frames), DEVIATION)
+    ordered = exact_sums.with_digits(_by_span(prices, frames, tasks), DEVIATION)
     framed = _with_sums(ordered, frames, exact_sums.sums(""))
     for frame in frames:
         framed = exact_sums.with_statistics(framed, frame, DEVIATION)
     return framed.select(*prices.columns, *_statistics(frames))
 
 
-def with_frames_by_second(prices: DataFrame, frames: Mapping[str, int]) -> DataFrame:
+def with_frames_by_second(prices: DataFrame, frames: Mapping[str, int], tasks: int | None = None) -> DataFrame:
     """``with_frames``, to the last bit, for such tokens however often they are polled.
 
     Their rows are summed per second before the shuffle, the one window runs over those sums, and the rows are joined
@@ -49,7 +52,7 @@ def with_frames_by_second(prices: DataFrame, frames: Mapping[str, int]) -> DataF
     parts = exact_sums.sums("", large=True)
     by_second = exact_sums.with_digits(prices, DEVIATION).groupBy(*_SECOND)
     seconds = by_second.agg(*(F.expr(aggregate).alias(f"second{part}") for part, aggregate in parts.items()))
-    summed = _with_sums(_by_span(seconds, frames), frames, {part: f"sum(second{part})" for part in parts})
+    summed = _with_sums(_by_span(seconds, frames, tasks), frames, {part: f"sum(second{part})" for part in parts})
     for frame in frames:
         summed = exact_sums.with_moments(summed, frame, large=True)
     framed = attach(prices, summed, _SECOND)
@@ -58,12 +61,13 @@ def with_frames_by_second(prices: DataFrame, frames: Mapping[str, int]) -> DataF
     return framed.select(*prices.columns, *_statistics(frames))
 
 
-def _by_span(rows: DataFrame, frames: Mapping[str, int]) -> DataFrame:
+def _by_span(rows: DataFrame, frames: Mapping[str, int], tasks: int | None) -> DataFrame:
     """Each row in its own span and any that its frames reach, sorted by a clock ``_at`` that no frame can overflow."""
     longest, timestamp = max(frames.values()), F.col("timestamp")
     last_reached = span_of(F.least(timestamp, F.lit(_LAST_SECOND - longest)) + longest, frames)
     placed = rows.withColumn("_span", F.explode_outer(F.sequence(span_of(timestamp, frames), last_reached)))
-    clocked = extend(placed.repartition("token", "_span"), {"_at": f"timestamp + if(_span < 0, {longest + 1}, 0)"})
+    dealt = placed.repartition(tasks, "token", "_span") if tasks else placed.repartition("token", "_span")
+    clocked = extend(dealt, {"_at": f"timestamp + if(_span < 0, {longest + 1}, 0)"})
     return clocked.sortWithinPartitions("token", "_span", "_at")
 
 

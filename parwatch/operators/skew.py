@@ -1,12 +1,15 @@
-"""Building blocks that keep a hot key from ending up in one task."""
+"""Building blocks that keep a hot key, or too large a share of a table, from ending up in one task."""
 
+import math
 from collections.abc import Callable, Sequence
+from contextlib import AbstractContextManager
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from parwatch.config import GROUP_LIMIT, GROUP_LIMIT_SETTING
+from parwatch.config import GROUP_LIMIT, GROUP_LIMIT_SETTING, TASK_ROWS, TASK_ROWS_SETTING
 from parwatch.functions.predicates import is_among
+from parwatch.session import overridden
 
 Transform = Callable[[DataFrame], DataFrame]
 
@@ -24,6 +27,25 @@ def is_crowded(rows: DataFrame, groups_per_task: int = 1) -> Column:
     return F.count("*") * groups_per_task > group_limit(rows)
 
 
+def task_count(rows: DataFrame) -> int | None:
+    """How many tasks hold the rows at ``TASK_ROWS`` each, in whole turns of all cores; None if one task does.
+
+    The rows are counted at once. Prices compress so well that their shuffled bytes, by which adaptive execution sizes
+    its tasks, say little of the memory that sorting or grouping them takes.
+    """
+    spark = rows.sparkSession
+    needed = rows.count() / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
+    cores = spark.sparkContext.defaultParallelism
+    return math.ceil(needed / cores) * cores if needed > 1 else None
+
+
+def sized_shuffles(rows: DataFrame) -> AbstractContextManager[None]:
+    """Give the ``task_count`` of some rows to every shuffle that runs inside a block."""
+    tasks = task_count(rows)
+    settings = {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    return overridden(rows.sparkSession, settings if tasks else {})
+
+
 def route(
     rows: DataFrame,
     key: str,

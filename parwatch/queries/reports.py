@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from parwatch.config import BENCHMARK_TOKEN, FEATURED_TOKENS, HEALTH_SLICE_ROWS, ZSCORE_SLICE_ROWS
 from parwatch.operators import reports
 from parwatch.operators.health import peg_health
+from parwatch.operators.skew import Transform, sized_shuffles
 from parwatch.operators.zscores import population_zscores
 from parwatch.plans import exports, pages
 from parwatch.queries.scores import PEG_HEALTH_SQL, PEG_ZSCORE_SQL, READINGS_SQL, frames_sql, peg_zscore
@@ -44,6 +45,13 @@ def _shown_health(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.hide_tokens(_health(spark, data_dir))
 
 
+def _score_report(spark: SparkSession, data_dir: str, report: Transform) -> DataFrame:
+    """A report that groups the shown z-scores of the whole history, computed in tasks of bounded size."""
+    health = _shown_health(spark, data_dir)
+    with sized_shuffles(health):
+        return scratch.materialize(report(population_zscores(health)), "report")
+
+
 def _publish(page: pages.Page) -> pages.Page:
     return pages.publish_page(page, scratch.new_folder(pages.session_of(page), "datasets"))
 
@@ -265,7 +273,7 @@ FROM ({PEG_ZSCORE_SQL}) WHERE token <> 'DAI' AND timestamp IS NOT NULL AND zscor
 
 def zscore_heatmap(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cells of the token-by-time z-score heatmap over the whole history."""
-    return reports.zscore_heatmap(population_zscores(_shown_health(spark, data_dir)))
+    return _score_report(spark, data_dir, reports.zscore_heatmap)
 
 
 ZSCORE_HISTOGRAM_SQL = f"""

@@ -6,16 +6,20 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
+from parwatch.config import TASK_ROWS_SETTING
 from parwatch.operators import skew
 from parwatch.operators.anomalies import robust_zscores
 from parwatch.operators.components import connected_components
 from parwatch.operators.medians import group_medians
 from parwatch.operators.zscores import sample_zscores
+from parwatch.queries import reports
 from parwatch.session import overridden
 from parwatch.sources import ordered
+from tests.compare import assert_same_rows
 from tests.rows import T0, prices, table, tuples
 
 ROWS = 60_000
+SMALL_TASKS = {TASK_ROWS_SETTING: "500"}
 
 
 def ways_taken(rows):
@@ -139,3 +143,29 @@ def test_numbering_is_gapless_across_files_and_spreads_equal_rows(spark):
         tasks = ordered.sort_globally(rows, ["x"]).select(F.spark_partition_id().alias("task")).toPandas()["task"]
     assert tuples(numbered) == [(position, x) for position, (x,) in enumerate(tuples(rows), start=1)]
     assert tasks.value_counts().max() < 5_000
+
+
+@pytest.fixture
+def many_tokens(spark, tmp_path) -> str:
+    """A folder with a price table of 6,000 rows, of which no token has more than ten."""
+    levels = (1.0, 1.0001, 1.0, 1.0001, 1.003, 0.99, 1.0, 1.004, 0.98, 1.0)
+    rows = [(f"T{token}", T0 + 60 * step, price) for token in range(600) for step, price in enumerate(levels)]
+    prices(spark, rows).write.parquet(f"{tmp_path}/prices.parquet")
+    return str(tmp_path)
+
+
+def largest_file(stored) -> int:
+    return stored.groupBy("_metadata.file_path").count().agg(F.max("count")).first()[0]
+
+
+def test_scoring_takes_more_tasks_for_more_rows(spark, many_tokens):
+    with overridden(spark, SMALL_TASKS):
+        scores = sample_zscores(spark.read.parquet(f"{many_tokens}/prices.parquet"))
+    assert scores.withColumn("task", F.spark_partition_id()).toPandas()["task"].value_counts().max() < 1_000
+
+
+def test_heatmap_cells_are_grouped_in_tasks_of_bounded_size(spark, many_tokens):
+    with overridden(spark, SMALL_TASKS):
+        cells = reports.zscore_heatmap(spark, many_tokens)
+    assert largest_file(cells) < 1_000
+    assert_same_rows(cells, reports.zscore_heatmap(spark, many_tokens))
