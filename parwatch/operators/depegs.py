@@ -9,7 +9,7 @@ from parwatch.config import ALARM_HORIZON, DAY, OUTLIER_ZSCORE, UNUSUAL_ZSCORE
 from parwatch.functions.bands import exceeds, peg_status
 from parwatch.functions.predicates import is_reading
 from parwatch.operators import rolling, timeline
-from parwatch.operators.skew import with_previous, with_running_sum
+from parwatch.operators.skew import sized_shuffles, with_previous, with_running_sum
 from parwatch.sources import scratch
 
 THRESHOLDS = (UNUSUAL_ZSCORE, OUTLIER_ZSCORE)
@@ -43,7 +43,12 @@ def alarm_backtest(
     An alarm is a tick that is not critical but whose population z-score exceeds the threshold. An onset is a critical
     tick after one that is not. An alarm announces the onsets up to ``horizon`` seconds after it.
     """
-    events = _alarms_and_onsets(prices, thresholds)
+    with sized_shuffles(prices):
+        return scratch.materialize(_announcements(_alarms_and_onsets(prices, thresholds), horizon), "backtest")
+
+
+def _announcements(events: DataFrame, horizon: int) -> DataFrame:
+    """The counts and the mean lead of each trial, from its ``_alarms_and_onsets``."""
     timestamp, is_alarm, is_onset = F.col("timestamp"), F.col("is_alarm"), F.col("is_onset")
     ahead = with_previous(events, "next", F.when(is_onset, timestamp), key="trial", order=-timestamp, span=DAY)
     # Each onset is moved to just before the start of its horizon, from where the next alarm is its earliest.

@@ -7,14 +7,14 @@ import pytest
 from pyspark.sql import functions as F
 
 from parwatch.config import TASK_ROWS_SETTING
-from parwatch.operators import skew
+from parwatch.operators import depegs, skew
 from parwatch.operators.anomalies import robust_zscores
 from parwatch.operators.components import connected_components
 from parwatch.operators.medians import group_medians
 from parwatch.operators.zscores import sample_zscores
 from parwatch.queries import reports
 from parwatch.session import overridden
-from parwatch.sources import ordered
+from parwatch.sources import ordered, scratch
 from tests.compare import assert_same_rows
 from tests.rows import T0, prices, table, tuples
 
@@ -169,3 +169,18 @@ def test_heatmap_cells_are_grouped_in_tasks_of_bounded_size(spark, many_tokens):
         cells = reports.zscore_heatmap(spark, many_tokens)
     assert largest_file(cells) < 1_000
     assert_same_rows(cells, reports.zscore_heatmap(spark, many_tokens))
+
+
+def test_a_backtest_groups_its_ticks_in_tasks_of_bounded_size(spark, many_tokens, monkeypatch):
+    history, store, largest = spark.read.parquet(f"{many_tokens}/prices.parquet"), scratch._store, []
+    expected = tuples(depegs.alarm_backtest(history))
+
+    def watched(*arguments):
+        stored = store(*arguments)
+        largest.append(largest_file(stored))
+        return stored
+
+    monkeypatch.setattr(scratch, "_store", watched)
+    with overridden(spark, SMALL_TASKS):
+        assert tuples(depegs.alarm_backtest(history)) == expected
+    assert max(largest) < 1_000
