@@ -183,7 +183,7 @@ FROM ({_latest_sql(PEG_ZSCORE_SQL, "zscore_status")})
 
 def latest_zscore_per_token(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every token's current z-score, 24-hour statistics and anomaly status from the whole history."""
-    return reports.current_zscores(population_zscores(_shown_health(spark, data_dir)))
+    return _score_report(spark, data_dir, reports.current_zscores)
 
 
 ORDERED_HEALTH_EXPORT_SQL = f"""

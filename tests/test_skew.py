@@ -184,3 +184,10 @@ def test_a_backtest_groups_its_ticks_in_tasks_of_bounded_size(spark, many_tokens
     with overridden(spark, SMALL_TASKS):
         assert tuples(depegs.alarm_backtest(history)) == expected
     assert max(largest) < 1_000
+
+
+def test_newest_scores_are_picked_in_tasks_of_bounded_size(spark, many_tokens):
+    with overridden(spark, SMALL_TASKS):
+        newest = reports.latest_zscore_per_token(spark, many_tokens)
+    assert largest_file(newest) < 100
+    assert tuples(newest) == tuples(reports.latest_zscore_per_token(spark, many_tokens))
