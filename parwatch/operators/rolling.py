@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from parwatch.config import FRAME_SECONDS
 from parwatch.functions.bands import deviation
 from parwatch.operators import exact_sums, prefix_frames, summary_frames
-from parwatch.operators.skew import is_crowded, route, task_count
+from parwatch.operators.skew import branch, census, is_crowded, task_count
 
 
 def with_frames(prices: DataFrame, frames: Mapping[str, int] | None = None) -> DataFrame:
@@ -23,28 +23,29 @@ def with_frames(prices: DataFrame, frames: Mapping[str, int] | None = None) -> D
 
     For the default name these are ``frame_rows`` (null prices included), ``frame_count``, ``frame_mean``,
     ``frame_offset`` (the row's own distance from that mean) and ``frame_spread`` (the sum of all squared
-    distances from it). Aggregating passes run at once, to size the tasks and to choose each token's way.
+    distances from it). An aggregating pass runs at once, to size the tasks and to choose each token's way.
     """
     frames = frames or {"frame": FRAME_SECONDS}
-    tasks = task_count(prices)
     is_wild = F.max(F.abs(deviation())) >= exact_sums.VALUE_LIMIT
+    span = prefix_frames.span_of(F.col("timestamp"), frames)
+    total, (unusual_tokens, wild_tokens) = census(prices, "token", [is_crowded(prices) | is_wild, is_wild], [span])
+    tasks = task_count(prices.sparkSession, total)
 
     def pre_aggregated(rows: DataFrame) -> DataFrame:
-        return route(
+        return branch(
             rows,
             "token",
+            wild_tokens,
             usual=lambda tame: prefix_frames.with_frames_by_second(tame, frames, tasks),
             general=lambda wild: summary_frames.with_frames(wild, frames),
-            unless=is_wild,
         )
 
-    return route(
+    return branch(
         prices,
         "token",
+        unusual_tokens,
         usual=lambda rows: prefix_frames.with_frames(rows, frames, tasks),
         general=pre_aggregated,
-        unless=is_crowded(prices) | is_wild,
-        within=[prefix_frames.span_of(F.col("timestamp"), frames)],
     )
 
 

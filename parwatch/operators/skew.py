@@ -4,7 +4,7 @@ import math
 from collections.abc import Callable, Sequence
 from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parwatch.config import GROUP_LIMIT, GROUP_LIMIT_SETTING, TASK_ROWS, TASK_ROWS_SETTING
@@ -13,6 +13,9 @@ from parwatch.session import overridden
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Some keys, or None if they are too many to list.
+Keys = set | None
+
 _MAX_LISTED = 10_000
 _REPEAT_CHUNK = 4096
 
@@ -27,21 +30,20 @@ def is_crowded(rows: DataFrame, groups_per_task: int = 1) -> Column:
     return F.count("*") * groups_per_task > group_limit(rows)
 
 
-def task_count(rows: DataFrame) -> int | None:
-    """How many tasks hold the rows at ``TASK_ROWS`` each, in whole turns of all cores; None if one task does.
+def task_count(spark: SparkSession, rows: int) -> int | None:
+    """How many tasks hold so many rows at ``TASK_ROWS`` each, in whole turns of all cores; None if one task does.
 
-    The rows are counted at once. Prices compress so well that their shuffled bytes, by which adaptive execution sizes
-    its tasks, say little of the memory that sorting or grouping them takes.
+    Prices compress so well that their shuffled bytes, by which adaptive execution sizes its tasks, say little of the
+    memory that sorting or grouping them takes.
     """
-    spark = rows.sparkSession
-    needed = rows.count() / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
+    needed = rows / int(spark.conf.get(TASK_ROWS_SETTING, str(TASK_ROWS)))
     cores = spark.sparkContext.defaultParallelism
     return math.ceil(needed / cores) * cores if needed > 1 else None
 
 
 def sized_shuffles(rows: DataFrame) -> AbstractContextManager[None]:
     """Give the ``task_count`` of some rows to every shuffle that runs inside a block."""
-    tasks = task_count(rows)
+    tasks = task_count(rows.sparkSession, rows.count())
     settings = {"spark.sql.shuffle.partitions": str(tasks), "spark.sql.adaptive.coalescePartitions.enabled": "false"}
     return overridden(rows.sparkSession, settings if tasks else {})
 
@@ -61,18 +63,42 @@ def route(
     groups are aggregated at once. Their keys are listed in a filter that reaches the scan; if they are too many
     to list, every key takes the general way.
     """
-    exceptions = rows.groupBy(key, *within).agg(unless.alias("_excepted")).where("_excepted").select(key)
-    listed = exceptions.orderBy(key).take(_MAX_LISTED + 1)
-    if len(listed) > _MAX_LISTED:
-        listed = exceptions.distinct().orderBy(key).take(_MAX_LISTED + 1)
+    return branch(rows, key, _excepted(rows, key, unless, within), usual=usual, general=general)
+
+
+def branch(rows: DataFrame, key: str, listed: Keys, *, usual: Transform, general: Transform) -> DataFrame:
+    """Transform the rows of the ``listed`` keys the ``general`` way, and all others the ``usual`` way."""
+    if listed is None:
+        return general(rows)
     if not listed:
         return usual(rows)
-    if len(listed) > _MAX_LISTED:
-        return general(rows)
-    is_listed = is_among(key, {row[key] for row in listed})
+    is_listed = is_among(key, listed)
     return usual(rows.where(~is_listed)).unionByName(general(rows.where(is_listed)))
 
 
+def census(
+    rows: DataFrame, key: str, tests: Sequence[Column], within: Sequence[Column | str] = ()
+) -> tuple[int, list[Keys]]:
+    """The number of rows, and for each aggregate test the keys that ``route`` would list for it, in one pass."""
+    flags = {f"_test_{index}": test for index, test in enumerate(tests)}
+    groups = rows.groupBy(key, *within).agg(F.count("*").alias("_rows"), *(flags[flag].alias(flag) for flag in flags))
+    # The groups that pass no test are only counted, all under the null key.
+    merged = groups.groupBy(F.when(F.expr(" OR ".join(flags)), F.col(key)).alias("_key"))
+    totals = merged.agg(F.sum("_rows").alias("_rows"), *(F.bool_or(flag).alias(flag) for flag in flags))
+    found = totals.orderBy("_key").take(_MAX_LISTED + 1)
+    if len(found) > _MAX_LISTED:
+        return rows.count(), [_excepted(rows, key, test, within) for test in tests]
+    return sum(row["_rows"] for row in found), [{row["_key"] for row in found if row[flag]} for flag in flags]
+
+
+def _excepted(rows: DataFrame, key: str, test: Column, within: Sequence[Column | str]) -> Keys:
+    exceptions = rows.groupBy(key, *within).agg(test.alias("_excepted")).where("_excepted").select(key)
+    listed = exceptions.orderBy(key).take(_MAX_LISTED + 1)
+    if len(listed) > _MAX_LISTED:
+        listed = exceptions.distinct().orderBy(key).take(_MAX_LISTED + 1)
+    return None if len(listed) > _MAX_LISTED else {row[key] for row in listed}
+
+
 def attach(rows: DataFrame, per_key: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join to each row the one ``per_key`` row with its keys. Null keys equal each other.
 

@@ -191,3 +191,12 @@ def test_newest_scores_are_picked_in_tasks_of_bounded_size(spark, many_tokens):
         newest = reports.latest_zscore_per_token(spark, many_tokens)
     assert largest_file(newest) < 100
     assert tuples(newest) == tuples(reports.latest_zscore_per_token(spark, many_tokens))
+
+
+def test_a_census_counts_all_rows_and_lists_the_keys_of_each_test(uneven, monkeypatch):
+    tests = [F.count("*") > 12, F.count("*") == 13, F.count("*") > 99]
+    assert skew.census(uneven, "token", tests) == (45, [{None, "HOT"}, {"HOT"}, set()])
+    assert skew.census(uneven, "token", tests[1:]) == (45, [{"HOT"}, set()])
+    assert skew.census(uneven.limit(0), "token", tests[:1]) == (0, [set()])
+    monkeypatch.setattr(skew, "_MAX_LISTED", 1)
+    assert skew.census(uneven, "token", tests) == (45, [None, {"HOT"}, set()])
