@@ -43,6 +43,11 @@ def sums(name: str, large: bool = False) -> dict[str, str]:
     return counts | {f"{name}{digit}{part}": f"sum({parts[part].format(digit)})" for digit, part in digits}
 
 
+def terms() -> dict[str, str]:
+    """What one price row ``with_digits`` adds to each of the ``sums`` of a nameless set that is not large."""
+    return {"_rows": "1L", "_count": "bigint(price IS NOT NULL)"} | {digit: digit for digit in _VALUE + _SQUARE}
+
+
 def with_statistics(summed: DataFrame, name: str, value: str, large: bool = False) -> DataFrame:
     """From the ``sums`` of a set, add its ``mean``, its ``spread`` and the ``offset`` of a value from that mean.
 

@@ -6,23 +6,30 @@ flat frame needs exactly 0, so they are ``exact_sums``.
 
 A token's history is cut into spans of several frames. Rows near the end of a span are copied into the next as
 context, so the spans are independent and a long history spreads over many tasks.
+
+A busy token's spans are cut again, into slots that recur with the length of the frame: for 24 hours, the same five
+minutes of every day. A frame starts and ends in one slot, and a single row of sums stands for all that lies between.
 """
 
-from collections.abc import Mapping
+import math
+from collections import Counter
+from collections.abc import Collection, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parwatch.functions.bands import DEVIATION
-from parwatch.functions.clock import period_of
+from parwatch.functions.clock import period_of, utc_date
 from parwatch.functions.columns import extend
+from parwatch.functions.predicates import is_among
 from parwatch.operators import exact_sums
-from parwatch.operators.skew import attach
+from parwatch.operators.skew import attach, census, is_crowded
 
 _FRAMES_PER_SPAN = 7
+_SLOTS = 288
 _LAST_SECOND = 2**63 - 1
 _SECOND = ("token", "timestamp")
-_RUNNING = "PARTITION BY token, _span ORDER BY _at"
+_WINDOW_KEYS = ("token", "_span", "_lane")
 
 
 def span_of(seconds: Column, frames: Mapping[str, int]) -> Column:
@@ -30,14 +37,43 @@ def span_of(seconds: Column, frames: Mapping[str, int]) -> Column:
     return period_of(seconds, _FRAMES_PER_SPAN * max(frames.values()))
 
 
-def with_frames(prices: DataFrame, frames: Mapping[str, int], tasks: int | None = None) -> DataFrame:
+def fitting_slots(prices: DataFrame, frames: Mapping[str, int], busy: set) -> set:
+    """Those of some busy tokens whose every slot is small enough for a task. Their rows are counted at once."""
+    length = max(frames.values())
+    if not busy or length < _SLOTS or length != min(frames.values()):
+        return set()
+    timestamp = F.col("timestamp")
+    # A frame draws on the slots of up to two spans.
+    overflows_count = F.count("*") * 2 * _SLOTS >= exact_sums.COUNT_LIMIT
+    overflows_clock = F.bool_or(~timestamp.between(-_LAST_SECOND // 2, _LAST_SECOND // 2))
+    is_unfit = is_crowded(prices) | overflows_count | overflows_clock
+    slot = [span_of(timestamp, frames), _slot(length)]
+    _, (unfit,) = census(prices.where(is_among("token", busy)), "token", [is_unfit], slot)
+    return set() if unfit is None else busy - unfit
+
+
+def with_frames(
+    prices: DataFrame,
+    frames: Mapping[str, int],
+    tasks: int | None = None,
+    slotted: Collection = (),
+    by_day: bool = False,
+) -> DataFrame:
     """``rolling.with_frames`` for tokens whose deviations are all smaller than ``exact_sums.VALUE_LIMIT``.
 
-    The window runs in so many ``tasks``, or else in as many as Spark chooses.
+    The window runs in so many ``tasks``, or else in as many as Spark chooses. With ``by_day``, each of those
+    ``tasks`` gets the days of one span only. The ``slotted`` tokens come from ``fitting_slots``.
     """
+    shares = _tasks_by_span(prices, frames, tasks) if by_day and tasks else None
+    rows = _in_slots(prices, max(frames.values()), slotted) if slotted else prices
     # Ordered before the digits are added, so that only the narrow rows are shuffled and sorted.
-    ordered = exact_sums.with_digits(_by_span(prices, frames, tasks), DEVIATION)
-    framed = _with_sums(ordered, frames, exact_sums.sums(""))
+    ordered = exact_sums.with_digits(_by_span(rows, frames, tasks, shares), DEVIATION)
+    if slotted:
+        terms = {part: f"coalesce(_between.{part}, {term})" for part, term in exact_sums.terms().items()}
+        marked = extend(ordered, {"_is_price": "_between IS NULL"} | {f"_term{part}": terms[part] for part in terms})
+        framed = _with_sums(marked, frames, {part: f"sum(_term{part})" for part in terms}).where("_is_price")
+    else:
+        framed = _with_sums(ordered, frames, exact_sums.sums(""))
     for frame in frames:
         framed = exact_sums.with_statistics(framed, frame, DEVIATION)
     return framed.select(*prices.columns, *_statistics(frames))
@@ -61,19 +97,90 @@ def with_frames_by_second(prices: DataFrame, frames: Mapping[str, int], tasks: i
     return framed.select(*prices.columns, *_statistics(frames))
 
 
-def _by_span(rows: DataFrame, frames: Mapping[str, int], tasks: int | None) -> DataFrame:
-    """Each row in its own span and any that its frames reach, sorted by a clock ``_at`` that no frame can overflow."""
-    longest, timestamp = max(frames.values()), F.col("timestamp")
+def _slot(length: int) -> Column:
+    return F.expr(f"int(pmod(timestamp, {length}) div {_slot_seconds(length)})")
+
+
+def _slot_seconds(length: int) -> int:
+    return math.ceil(length / _SLOTS)
+
+
+def _in_slots(prices: DataFrame, length: int, slotted: Collection) -> DataFrame:
+    """Give each slot of some tokens a ``_lane``, which is a window of its own.
+
+    One second before each turn of a slot comes an extra row, with the sums ``_between`` that turn and the one before.
+    It lies in all frames that end in this turn, and in no other of its lane.
+    """
+    is_slotted, parts, reach = is_among("token", slotted), exact_sums.sums(""), {"reach": length - 1}
+    start = F.expr(f"timestamp - pmod(timestamp, {length}) % {_slot_seconds(length)}").alias("timestamp")
+    timed = exact_sums.with_digits(prices.where(is_slotted & F.isnotnull("timestamp")), DEVIATION)
+    turns = timed.groupBy("token", start).agg(*(F.expr(parts[part]).alias(f"turn{part}") for part in parts))
+    summed = _with_sums(_by_span(turns, reach, None), reach, {part: f"sum(turn{part})" for part in parts})
+    between = summed.select(
+        "token",
+        _slot(length).alias("_lane"),
+        (F.col("timestamp") - 1).alias("timestamp"),
+        F.struct(*(F.expr(f"reach{part} - turn{part}").alias(part) for part in parts)).alias("_between"),
+    )
+    in_lanes = prices.withColumn("_lane", F.when(is_slotted, _slot(length)))
+    return in_lanes.unionByName(between, allowMissingColumns=True)
+
+
+def _reached_spans(timestamp: Column, frames: Mapping[str, int]) -> tuple[Column, Column]:
+    """The first and the last span with frames that hold a second."""
+    longest = max(frames.values())
     last_reached = span_of(F.least(timestamp, F.lit(_LAST_SECOND - longest)) + longest, frames)
-    placed = rows.withColumn("_span", F.explode_outer(F.sequence(span_of(timestamp, frames), last_reached)))
-    dealt = placed.repartition(tasks, "token", "_span") if tasks else placed.repartition("token", "_span")
-    clocked = extend(dealt, {"_at": f"timestamp + if(_span < 0, {longest + 1}, 0)"})
-    return clocked.sortWithinPartitions("token", "_span", "_at")
+    return span_of(timestamp, frames), last_reached
+
+
+def _tasks_by_span(prices: DataFrame, frames: Mapping[str, int], tasks: int) -> dict[int | None, int]:
+    """Share about so many tasks among the spans of the calendar by their rows. None stands for all other spans."""
+    timestamp = F.col("timestamp")
+    is_dated = utc_date(timestamp).isNotNull()
+    reached = [F.when(is_dated, span) for span in _reached_spans(timestamp, frames)]
+    sizes = Counter({None: 1})
+    for first, last, rows in prices.groupBy(*reached).count().collect():
+        sizes.update(dict.fromkeys((first, last), rows))
+    total = sizes.total()
+    return {span: math.ceil(tasks * rows / total) for span, rows in sizes.most_common()}
+
+
+def _dealt_by_shares(placed: DataFrame, shares: Mapping[int | None, int]) -> DataFrame:
+    """Spread the windows of each span over its own share of the tasks."""
+    ranges, tasks = {}, 0
+    for span, share in shares.items():
+        ranges[span] = f"named_struct('first', {tasks}, 'size', {share})"
+        tasks += share
+    others = ranges.pop(None)
+    listed = ", ".join(f"{span}L, {own}" for span, own in ranges.items())
+    own = F.expr(f"coalesce(try_element_at(map({listed}), _span), {others})" if ranges else others)
+    slot = F.zeroifnull("_lane") if "_lane" in placed.columns else F.lit(0)
+    task = own["first"] + F.pmod(F.hash("token", slot), own["size"])
+    # A window keeps this shuffle only if it is by one of its keys, so the lane's remainder names the task.
+    return placed.withColumn("_lane", slot * tasks + task).repartitionById(tasks, "_lane")
+
+
+def _by_span(
+    rows: DataFrame, frames: Mapping[str, int], tasks: int | None, shares: Mapping[int | None, int] | None = None
+) -> DataFrame:
+    """Each row in its own span and any that its frames reach, sorted by a clock ``_at`` that no frame can overflow."""
+    placed = rows.withColumn("_span", F.explode_outer(F.sequence(*_reached_spans(F.col("timestamp"), frames))))
+    if shares:
+        dealt = _dealt_by_shares(placed, shares)
+    else:
+        dealt = placed.repartition(tasks, *_window_keys(placed)) if tasks else placed.repartition(*_window_keys(placed))
+    clocked = extend(dealt, {"_at": f"timestamp + if(_span < 0, {max(frames.values()) + 1}, 0)"})
+    return clocked.sortWithinPartitions(*_window_keys(clocked), "_at")
+
+
+def _window_keys(rows: DataFrame) -> list[str]:
+    return [key for key in _WINDOW_KEYS if key in rows.columns]
 
 
 def _with_sums(ordered: DataFrame, frames: Mapping[str, int], aggregates: Mapping[str, str]) -> DataFrame:
+    running = f"PARTITION BY {', '.join(_window_keys(ordered))} ORDER BY _at"
     sums = {
-        f"{frame}{part}": _over_frame(aggregate, seconds)
+        f"{frame}{part}": _over_frame(aggregate, running, seconds)
         for frame, seconds in frames.items()
         for part, aggregate in aggregates.items()
     }
@@ -84,7 +191,7 @@ def _statistics(frames: Mapping[str, int]) -> list[str]:
     return [f"{frame}_{field}" for frame in frames for field in ("rows", "count", "mean", "offset", "spread")]
 
 
-def _over_frame(aggregate: str, seconds: int) -> str:
-    before = f"{aggregate} OVER ({_RUNNING} RANGE BETWEEN UNBOUNDED PRECEDING AND {seconds + 1} PRECEDING)"
+def _over_frame(aggregate: str, running: str, seconds: int) -> str:
+    before = f"{aggregate} OVER ({running} RANGE BETWEEN UNBOUNDED PRECEDING AND {seconds + 1} PRECEDING)"
     # Rows without a timestamp are all peers, and so would all count as being before each other.
-    return f"coalesce({aggregate} OVER ({_RUNNING}), 0L) - if(timestamp IS NULL, 0L, coalesce({before}, 0L))"
+    return f"coalesce({aggregate} OVER ({running}), 0L) - if(timestamp IS NULL, 0L, coalesce({before}, 0L))"

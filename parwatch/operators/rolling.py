@@ -3,7 +3,7 @@
 The frame of a row at second ``t`` holds its token's rows from ``t - seconds`` through ``t``. Null tokens form
 one group, and a token's rows without a timestamp frame only each other.
 
-Tokens take the single window of ``prefix_frames``: over their rows, or over their seconds if they are polled too often
+Tokens take the single window of ``prefix_frames``: over their rows, or over their seconds if even a slot is too large
 for a task. Only one with a price too wild for exact sums takes the way of ``summary_frames``.
 """
 
@@ -14,22 +14,30 @@ from pyspark.sql import functions as F
 
 from parwatch.config import FRAME_SECONDS
 from parwatch.functions.bands import deviation
+from parwatch.functions.clock import utc_date
 from parwatch.operators import exact_sums, prefix_frames, summary_frames
 from parwatch.operators.skew import branch, census, is_crowded, task_count
 
 
-def with_frames(prices: DataFrame, frames: Mapping[str, int] | None = None) -> DataFrame:
+def with_frames(prices: DataFrame, frames: Mapping[str, int] | None = None, by_day: bool = False) -> DataFrame:
     """Add to each row the statistics of its deviations over frames given as ``{name: seconds}``.
 
     For the default name these are ``frame_rows`` (null prices included), ``frame_count``, ``frame_mean``,
     ``frame_offset`` (the row's own distance from that mean) and ``frame_spread`` (the sum of all squared
     distances from it). An aggregating pass runs at once, to size the tasks and to choose each token's way.
+
+    With ``by_day`` the rows are ready to be stored by UTC day: a large history's tasks hold few days each, and within
+    a task a token's rows lie together.
     """
     frames = frames or {"frame": FRAME_SECONDS}
     is_wild = F.max(F.abs(deviation())) >= exact_sums.VALUE_LIMIT
     span = prefix_frames.span_of(F.col("timestamp"), frames)
     total, (unusual_tokens, wild_tokens) = census(prices, "token", [is_crowded(prices) | is_wild, is_wild], [span])
     tasks = task_count(prices.sparkSession, total)
+    slotted = set()
+    if unusual_tokens:
+        slotted = prefix_frames.fitting_slots(prices, frames, unusual_tokens - wild_tokens)
+        unusual_tokens -= slotted
 
     def pre_aggregated(rows: DataFrame) -> DataFrame:
         return branch(
@@ -40,13 +48,14 @@ def with_frames(prices: DataFrame, frames: Mapping[str, int] | None = None) -> D
             general=lambda wild: summary_frames.with_frames(wild, frames),
         )
 
-    return branch(
+    framed = branch(
         prices,
         "token",
         unusual_tokens,
-        usual=lambda rows: prefix_frames.with_frames(rows, frames, tasks),
-        general=pre_aggregated,
+        usual=lambda rows: prefix_frames.with_frames(rows, frames, tasks, slotted, by_day),
+        general=lambda rows: _gathered_by_day(pre_aggregated(rows)) if by_day and tasks else pre_aggregated(rows),
     )
+    return _gathered_by_day(framed) if by_day and not tasks else framed
 
 
 def frame_stddev(sample: bool = False, frame: str = "frame") -> Column:
@@ -70,3 +79,8 @@ def rolling_statistics(prices: DataFrame, seconds: int = FRAME_SECONDS) -> DataF
         frame_stddev().alias("rolling_stddev_pop"),
         frame_stddev(sample=True).alias("rolling_stddev_samp"),
     )
+
+
+def _gathered_by_day(rows: DataFrame) -> DataFrame:
+    dated = rows.withColumn("_day", utc_date(F.col("timestamp")))
+    return dated.hint("rebalance", "_day").sortWithinPartitions("_day", "token", "timestamp").drop("_day")

@@ -10,13 +10,13 @@ from parwatch.functions.bands import deviation, zscore_status
 from parwatch.operators.rolling import frame_stddev, frame_zscore, with_frames
 
 
-def population_zscores(prices: DataFrame, min_observations: int = MIN_OBSERVATIONS) -> DataFrame:
+def population_zscores(prices: DataFrame, min_observations: int = MIN_OBSERVATIONS, by_day: bool = False) -> DataFrame:
     """Score by the population standard deviation.
 
     A row alone in its frame is left out, though it still counts in later frames, and a flat frame gives
-    a null score.
+    a null score. ``by_day`` arranges the rows as in ``with_frames``.
     """
-    framed = with_frames(prices).where(F.col("frame_rows") >= min_observations)
+    framed = with_frames(prices, by_day=by_day).where(F.col("frame_rows") >= min_observations)
     return framed.select(
         "token",
         "timestamp",
@@ -29,9 +29,9 @@ def population_zscores(prices: DataFrame, min_observations: int = MIN_OBSERVATIO
     ).withColumn("zscore_status", zscore_status(F.col("zscore")))
 
 
-def sample_zscores(prices: DataFrame) -> DataFrame:
+def sample_zscores(prices: DataFrame, by_day: bool = False) -> DataFrame:
     """Score by the sample standard deviation. Every row is kept, and scores 0 where that is 0 or undefined."""
-    return sample_zscores_of_frames(with_frames(prices))
+    return sample_zscores_of_frames(with_frames(prices, by_day=by_day))
 
 
 def sample_zscores_of_frames(framed: DataFrame) -> DataFrame:
@@ -52,4 +52,4 @@ def sample_zscore() -> Column:
     return F.when(frame_stddev(sample=True) > 0, frame_zscore(sample=True)).otherwise(0.0)
 
 
-VARIANTS: dict[str, Callable[[DataFrame], DataFrame]] = {"population": population_zscores, "sample": sample_zscores}
+VARIANTS: dict[str, Callable[..., DataFrame]] = {"population": population_zscores, "sample": sample_zscores}

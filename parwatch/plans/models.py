@@ -35,8 +35,8 @@ def rebuild_zscores(warehouse: Warehouse, variant: str) -> None:
     health = warehouse.health()
     # Mounted prices are not stored by day.
     versions = freshness.raw_versions(warehouse) if "event_date" in warehouse.raw.read().columns else {}
-    scores = with_event_date(VARIANTS[variant](health))
-    warehouse.replace_scores(variant, scores, freshness.stamps_of(versions, versions))
+    scores = with_event_date(VARIANTS[variant](health, by_day=True))
+    warehouse.replace_scores(variant, scores, freshness.stamps_of(versions, versions), arranged=True)
 
 
 def ensure_zscore_table(warehouse: Warehouse, variant: str) -> None:
@@ -132,9 +132,9 @@ def token_states(warehouse: Warehouse, load_id: str | None = None) -> DataFrame:
 
 def _score_days(warehouse: Warehouse, days: Days, variant: str, versions: Versions) -> None:
     if days:
-        scores = with_event_date(VARIANTS[variant](warehouse.raw.read(with_neighbours(days, -1))))
+        scores = with_event_date(VARIANTS[variant](warehouse.raw.read(with_neighbours(days, -1)), by_day=True))
         own = scores.where(is_among("event_date", days))
-        warehouse.replace_scores(variant, own, freshness.stamps_of(versions, days), days)
+        warehouse.replace_scores(variant, own, freshness.stamps_of(versions, days), days, arranged=True)
 
 
 def _score_spans(warehouse: Warehouse, days: Days, variant: str, versions: Versions, spans: DataFrame) -> None:

@@ -127,15 +127,24 @@ class PartitionedTable:
         self.clear({*earlier} - written.partitions)
         return written.rows - other_rows
 
-    def replace(self, rows: DataFrame, partitions: Collection | None = None, kept: DataFrame | None = None) -> Written:
+    def replace(
+        self,
+        rows: DataFrame,
+        partitions: Collection | None = None,
+        kept: DataFrame | None = None,
+        arranged: bool = False,
+    ) -> Written:
         """Make ``rows`` the content of the given partitions or of the whole table, beside any ``kept`` stored rows.
 
-        Those are not shuffled. Readers see the old files until the write commits.
+        Those are not shuffled. Rows that come ``arranged``, in order and with few partitions in each task, are neither
+        shuffled nor sorted. Readers see the old files until the write commits.
         """
         self.create(_columns_of(rows.drop(self.partition_by)))
         in_scope = self.partitions() if partitions is None else self.partitions() & _as_text(partitions)
-        content = self._rebalanced(rows) if kept is None else self._rebalanced(rows).unionByName(kept)
-        written = self._insert(content, overwrite=True, sort_by=self.sort_by)
+        new_rows = rows if arranged else self._rebalanced(rows)
+        content = new_rows if kept is None else new_rows.unionByName(kept)
+        with overridden(rows.sparkSession, _UNSORTED_WRITES if arranged else {}):
+            written = self._insert(content, overwrite=True, sort_by=() if arranged else self.sort_by)
         # An overwrite leaves alone the partitions for which it has no rows.
         self.clear(in_scope - _as_text(written.partitions))
         return written

@@ -172,6 +172,7 @@ class Warehouse:
         stamps: Stamps,
         days: Collection[date | None] | None = None,
         kept: DataFrame | None = None,
+        arranged: bool = False,
     ) -> None:
         """Replace all z-scores, or those of some days as in ``PartitionedTable.replace``, and record their stamps.
 
@@ -182,13 +183,13 @@ class Warehouse:
         untouched = {day: stamp for day, stamp in recorded.items() if days is not None and day not in days}
         if stored == variant:
             self._note_scores(variant, {day: [] for day in (*recorded, *stamps)} | untouched)
-            table.replace(scores, days, kept)
+            table.replace(scores, days, kept, arranged)
         elif stored is None:
             self._forget(table)
-            table.replace(scores)
+            table.replace(scores, arranged=arranged)
         elif days is None:
             successor = replace(table, name=f"{table.name}_{variant}")
-            successor.replace(scores)
+            successor.replace(scores, arranged=arranged)
             self._forget(successor, table)
         else:
             raise ValueError(f"The z-score table does not hold the {variant} variant; rebuild it instead")

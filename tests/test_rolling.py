@@ -101,6 +101,26 @@ def test_a_busy_token_gets_the_same_bits(spark):
     assert tuples(by_second) == tuples(by_row)
 
 
+@pytest.mark.parametrize("seconds", [288, HOUR, DAY])
+def test_slots_and_tasks_by_day_change_no_bit(spark, seconds):
+    rng, frames = random.Random(seconds), {"frame": seconds}
+    scattered = [start + rng.randrange(-2 * seconds, 2 * seconds) for start in (0, SPAN_START) for _ in range(200)]
+    steps = (0, 1, seconds - 1, seconds, seconds + 1)
+    rows = [("STEPS", second + step, rng.choice([None, *TAME["FAR"]])) for second in scattered for step in steps]
+    history = prices(spark, rows + random_rows(TAME, seed=seconds))
+    in_slots = prefix_frames.with_frames(history, frames, tasks=4, slotted={"STEPS", "FLAT", None}, by_day=True)
+    assert tuples(in_slots) == tuples(prefix_frames.with_frames(history, frames))
+
+
+@pytest.mark.usefixtures("small_groups")
+def test_slots_are_only_for_tokens_that_they_spread(spark):
+    rows = [(token, T0 + hour * HOUR, 1.0) for token in ("EVEN", None) for hour in range(20)]
+    rows += [("BURST", T0, 1.0), ("UNTIMED", None, 1.0)] * 13 + [("ANCIENT", -(2**63), 1.0)]
+    history, tokens = table(spark, "token STRING, timestamp BIGINT, price DOUBLE", rows), {row[0] for row in rows}
+    assert prefix_frames.fitting_slots(history, {"frame": DAY}, tokens) == {"EVEN", None}
+    assert prefix_frames.fitting_slots(history, {"short": HOUR, "long": DAY}, tokens) == set()
+
+
 def test_a_wild_price_leaves_no_trace_outside_its_frames(spark):
     rows = random_rows(TAME | WILD, seed=3)
     assert_exact_frames(rolling.with_frames(prices(spark, rows)), rows)

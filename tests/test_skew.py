@@ -6,16 +6,18 @@ import statistics
 import pytest
 from pyspark.sql import functions as F
 
-from parwatch.config import TASK_ROWS_SETTING
+from parwatch.config import DAY, TASK_ROWS_SETTING
 from parwatch.operators import depegs, skew
 from parwatch.operators.anomalies import robust_zscores
 from parwatch.operators.components import connected_components
 from parwatch.operators.medians import group_medians
 from parwatch.operators.zscores import sample_zscores
+from parwatch.plans import models
 from parwatch.queries import reports
 from parwatch.session import overridden
 from parwatch.sources import ordered, scratch
-from tests.compare import assert_same_rows
+from parwatch.sources.tables import PartitionedTable
+from tests.compare import assert_same_rows, plan_of
 from tests.rows import T0, prices, table, tuples
 
 ROWS = 60_000
@@ -164,6 +166,37 @@ def test_scoring_takes_more_tasks_for_more_rows(spark, many_tokens):
     assert scores.withColumn("task", F.spark_partition_id()).toPandas()["task"].value_counts().max() < 1_000
 
 
+def test_a_rebuild_writes_scores_from_the_tasks_that_compute_them(spark, warehouse, monkeypatch):
+    rows = [(f"T{token}", T0 + step * DAY // 2, 1 + step % 5 / 1e3) for token in range(100) for step in range(36)]
+    warehouse.append_prices(prices(spark, [*rows, ("T1", None, 1.0), (None, T0, None)]))
+    insert, plans = PartitionedTable._insert, []
+
+    def watched(self, rows, *arguments, **options):
+        plans.append(plan_of(rows))
+        return insert(self, rows, *arguments, **options)
+
+    monkeypatch.setattr(PartitionedTable, "_insert", watched)
+    with overridden(spark, SMALL_TASKS):
+        models.build_models(warehouse, "sample")
+    assert [plan.count("Exchange ") for plan in plans] == [1]
+    assert_same_rows(warehouse.scores(), sample_zscores(warehouse.prices()))
+    tasks = warehouse.zscores.read().groupBy(F.substring_index("_metadata.file_name", "-", 2))
+    for _, scores, days in tasks.agg(F.count("*"), F.count_distinct("event_date")).collect():
+        assert scores < 1_000
+        assert days <= 7
+
+
+def test_an_evenly_polled_busy_token_is_spread_without_a_join(spark, request):
+    history = prices(spark, [("HOT", T0 + step * 290, 1 + step % 11 / 1e4) for step in range(3_000)])
+    expected = tuples(sample_zscores(history))
+    request.getfixturevalue("small_groups")
+    with overridden(spark, SMALL_TASKS):
+        scores = sample_zscores(history)
+    assert "Join " not in plan_of(scores)
+    assert tuples(scores) == expected
+    assert scores.withColumn("task", F.spark_partition_id()).toPandas()["task"].value_counts().max() < 1_000
+
+
 def test_heatmap_cells_are_grouped_in_tasks_of_bounded_size(spark, many_tokens):
     with overridden(spark, SMALL_TASKS):
         cells = reports.zscore_heatmap(spark, many_tokens)
