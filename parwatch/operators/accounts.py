@@ -20,10 +20,19 @@ def feed_accounts(classified: DataFrame, feeds: DataFrame, wanted: DataFrame) ->
     A symbol without a call has one row, whose outcome says why.
     """
     outcome = F.coalesce("reason", F.when(is_oversized(), TOO_LONG).otherwise("loaded")).alias("outcome")
+    calls = classified.dropna(subset="token_symbol").select("token_symbol", outcome, "polled_at", "error")
+    # The maximum of a struct takes a sort, so the many calls without an error are combined before it.
+    without_error = (
+        calls.where("error IS NULL")
+        .groupBy("token_symbol", "outcome")
+        .agg(F.count("*").alias("calls"), F.max("polled_at").alias("polled_at"))
+    )
     called = (
-        classified.dropna(subset="token_symbol")
-        .groupBy("token_symbol", outcome)
-        .agg(F.count("*").alias("calls"), F.max(F.struct("polled_at", "error")).alias("last"))
+        calls.where("error IS NOT NULL")
+        .withColumn("calls", F.lit(1))
+        .unionByName(without_error, allowMissingColumns=True)
+        .groupBy("token_symbol", "outcome")
+        .agg(F.sum("calls").alias("calls"), F.max(F.struct("polled_at", "error")).alias("last"))
     )
     uncalled = wanted_symbols(feeds, wanted).selectExpr("token_symbol", "if_uncalled AS outcome", "0L AS calls")
     most_calls = F.max("calls").over(Window.partitionBy("token_symbol"))

@@ -4,13 +4,14 @@ import re
 
 import pytest
 
-from parwatch.operators import ingest, reports, timeline
+from parwatch.operators import accounts, ingest, reports, timeline
 from parwatch.operators.health import peg_health
 from parwatch.operators.zscores import population_zscores, sample_zscores
 from parwatch.session import overridden
 from parwatch.sources.inputs import read_table, read_tables
 from parwatch.sources.warehouse import with_event_date
 from tests.compare import plan_of
+from tests.rows import table, tuples
 
 
 def count(node: str, plan: str) -> int:
@@ -61,3 +62,19 @@ def test_a_busy_token_is_scored_by_methods_short_enough_for_the_jvm_to_compile(s
     with overridden(spark, {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         with_event_date(sample_zscores(history)).explain("codegen")
     assert 0 < max(map(int, re.findall(r"maxMethodCodeSize:(\d+)", capsys.readouterr().out))) < 8000
+
+
+def test_accounts_combine_calls_without_an_error_before_any_sort(spark):
+    calls = [(1, None, None), (2, None, None), (3, "late", "call_failed"), (3, "busy", "call_failed")]
+    calls += [(4, "busy", "malformed"), (5, None, "malformed"), (5, None, "malformed")]
+    classified = table(spark, "second INT, error STRING, reason STRING", calls).selectExpr(
+        "timestamp_seconds(second) AS polled_at", "error", "reason", "'A' AS token_symbol"
+    )
+    feeds = table(spark, "token_symbol STRING, feed_address STRING", [("A", "0x" + "1" * 40)])
+    found = accounts.feed_accounts(classified, feeds, feeds.select("token_symbol"))
+    assert re.search(r"HashAggregate.*partial_max\(polled_at", plan_of(found))
+    assert tuples(found.selectExpr("outcome", "calls", "unix_seconds(last_polled_at)", "last_error")) == [
+        ("call_failed", 2, 3, "late"),
+        ("loaded", 2, 2, None),
+        ("malformed", 3, 5, None),
+    ]
